@@ -1,0 +1,116 @@
+"""Exponential averages and MACD: recurrences, which Spark's window functions cannot express.
+
+The four running averages form a state that changes linearly with each price. The state after a
+segment is therefore ``decay ** rows @ state before + state the segment reaches from zero``, so the
+segments of a long series are summarised in parallel, chained, and then smoothed in parallel.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+from tickloom.operators.series import SEGMENT, Series
+
+_STATE_SIZE = 4
+
+
+@dataclass(frozen=True)
+class Smoother:
+    """The periods of one exponential average of the price and of the three behind MACD."""
+
+    ema: int
+    fast: int
+    slow: int
+    signal: int
+
+    @property
+    def names(self) -> list[str]:
+        """The columns that ``values`` fills."""
+        return [f"ema_{self.ema}", "macd_line", "macd_signal", "macd_hist"]
+
+    def opening_state(self, first_price: float) -> np.ndarray:
+        """The state that makes every average start at the first price."""
+        return np.array([first_price, first_price, first_price, 0.0])
+
+    def states(self, prices: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """The plain, fast, slow and signal averages after each price."""
+        ema = _smooth(prices, self.ema, before[0])
+        fast = _smooth(prices, self.fast, before[1])
+        slow = _smooth(prices, self.slow, before[2])
+        return np.column_stack([ema, fast, slow, _smooth(fast - slow, self.signal, before[3])])
+
+    def values(self, states: np.ndarray) -> dict[str, np.ndarray]:
+        """The published columns for these states."""
+        ema, fast, slow, signal = states.T
+        return dict(zip(self.names, (ema, fast - slow, signal, fast - slow - signal), strict=True))
+
+    def decay(self) -> np.ndarray:
+        """The matrix by which one step carries the state forward."""
+        return np.column_stack([self.states(np.zeros(1), unit)[0] for unit in np.eye(_STATE_SIZE)])
+
+
+def _smooth(values: np.ndarray, period: int, before: float) -> np.ndarray:
+    seeded = pd.Series(np.concatenate(([before], values)))
+    return seeded.ewm(span=period, adjust=False).mean().to_numpy()[1:]
+
+
+def with_smoothed(series: Series, price: str, smoother: Smoother) -> DataFrame:
+    """The rows of ``series`` with the smoother's columns added."""
+    columns = series.short.columns
+    schema = StructType(
+        [*series.short.schema, *(StructField(name, DoubleType()) for name in smoother.names)]
+    )
+    layout = to_arrow_schema(schema)
+    order = [(name, "ascending") for name in series.order]
+
+    def smooth(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by(order)
+        prices = rows[price].to_numpy()
+        if "before" in rows.column_names:
+            before = rows["before"][0].as_py()
+        else:
+            before = smoother.opening_state(prices[0])
+        added = smoother.values(smoother.states(prices, before))
+        return pa.table({**{name: rows[name] for name in columns}, **added}, schema=layout)
+
+    smoothed = series.short.groupBy(*series.keys).applyInArrow(smooth, schema)
+    if series.long is None:
+        return smoothed
+    seeded = series.long.join(_states_before_segments(series, price, smoother), series.segment_keys)
+    return smoothed.unionByName(seeded.groupBy(*series.segment_keys).applyInArrow(smooth, schema))
+
+
+def _states_before_segments(series: Series, price: str, smoother: Smoother) -> DataFrame:
+    """For each segment, the state ``before`` its first row."""
+    segment_keys = series.segment_keys
+    key_schema = series.segments.select(*segment_keys).schema.toDDL()
+    order = [(name, "ascending") for name in series.order]
+    decay = smoother.decay()
+
+    def summarise(rows: pa.Table) -> pa.Table:
+        prices = rows.sort_by(order)[price].to_numpy()
+        reached = smoother.states(prices, np.zeros(_STATE_SIZE))[-1]
+        summary = {"first_price": prices[:1], "length": [len(prices)], "reached": [reached]}
+        return pa.table({**{name: rows[name][:1] for name in segment_keys}, **summary})
+
+    def chain(summaries: pa.Table) -> pa.Table:
+        summaries = summaries.sort_by(SEGMENT)
+        states = [smoother.opening_state(summaries["first_price"][0].as_py())]
+        for summary in summaries.select(["length", "reached"]).to_pylist()[:-1]:
+            carried = np.linalg.matrix_power(decay, summary["length"]) @ states[-1]
+            states.append(carried + summary["reached"])
+        return summaries.select(segment_keys).append_column("before", pa.array(states))
+
+    summary_schema = f"{key_schema}, first_price DOUBLE, length BIGINT, reached ARRAY<DOUBLE>"
+    return (
+        series.segments.select(*segment_keys, *series.order, price)
+        .groupBy(*segment_keys)
+        .applyInArrow(summarise, summary_schema)
+        .groupBy(*series.keys)
+        .applyInArrow(chain, f"{key_schema}, before ARRAY<DOUBLE>")
+    )
