@@ -7,6 +7,7 @@ import pytest
 
 from tickloom import settings
 from tickloom.session import build_session
+from tickloom.workspace import shared_root
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -23,6 +24,7 @@ def spark():
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    shared_root(session)
     return session
 
 

@@ -3,7 +3,9 @@
 import importlib
 import math
 from collections.abc import Iterable
+from contextlib import AbstractContextManager
 from datetime import UTC, datetime, timedelta
+from unittest import mock
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.catalog import Query
 from tickloom.schemas import TABLES
+from tickloom.sources.folders import Folder
 
 # 09:15 on a Friday at the market.
 OPENING = datetime(2025, 11, 28, 2, 15, tzinfo=UTC)
@@ -43,6 +46,22 @@ def trade(seconds: float, price: float | None, quantity: int | None = 100, **fie
     return {**core, "trade_timestamp": at(seconds), **fields}
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_before(table_path: str) -> AbstractContextManager:
+    """Kill any job just before its write to this table would become visible."""
+    rename = Folder.rename
+
+    def interrupted(folder: Folder, old_name: str, new_name: str) -> None:
+        if folder.path == table_path:
+            raise Stopped
+        rename(folder, old_name, new_name)
+
+    return mock.patch.object(Folder, "rename", interrupted)
+
+
 def records(rows: DataFrame) -> list[dict]:
     """The rows as dictionaries, with instants that know their zone."""
     return rows.toArrow().to_pylist()

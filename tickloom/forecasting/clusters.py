@@ -26,7 +26,7 @@ def cluster_stocks(
     profiles = checkpoint(profiles)
     moments = (F.struct(F.avg(name), F.stddev_pop(name)) for name in measures)
     count, *spreads = profiles.agg(F.count("*"), *moments).first()
-    if not count:
+    if not any(deviation for _, deviation in spreads):
         return profiles.withColumn("cluster_id", F.lit(1))
 
     standardized = (

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import parse_instant
-from tickloom.schemas import ddl
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _LOSSLESS = {
@@ -12,14 +11,16 @@ _LOSSLESS = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
-_END = "_end_of_payload"
-
-# The JSON values that each column type accepts, as tests of ``schema_of_variant``. Integers
-# beyond 64 bits show up as decimals of 19 or more digits.
-_ACCEPTS = {
-    "STRING": r"RLIKE r'^(STRING|BIGINT|DECIMAL\((19|[23]\d),0\))'",
-    "DOUBLE": "RLIKE '^(DECIMAL|BIGINT|DOUBLE)'",
-    "BIGINT": "= 'BIGINT'",
+_JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+")'
+
+# Each column type from a value's JSON text, in which a string begins with "_". A number too large
+# for a double arrives as a quoted "Infinity".
+_CONVERSIONS = {
+    "STRING": (
+        "CASE WHEN startswith({0}, '_') THEN substr({0}, 2) WHEN {0} RLIKE '^-?[0-9]+$' THEN {0} END"
+    ),
+    "DOUBLE": "try_cast(btrim({0}, '\"') AS DOUBLE)",
+    "BIGINT": "try_cast({0} AS BIGINT)",
 }
 
 
@@ -28,36 +29,33 @@ def encode(*fields: Column | str) -> Column:
     return F.to_json(F.struct(*fields), _LOSSLESS)
 
 
+def decode_own(payload: Column | str, schema: str) -> Column:
+    """The fields, as columns, of a payload that ``encode`` wrote and so needs no checks."""
+    return F.inline(F.array(F.from_json(payload, schema, _LOSSLESS)))
+
+
 def decode(messages: DataFrame, fields: dict[str, str]) -> DataFrame:
     """Add the declared ``fields`` of each JSON ``payload`` as columns, and ``malformed``.
 
     A payload is malformed unless it is exactly one well-formed object; all its fields are then
-    null. Otherwise a missing or wrongly typed field is null and leaves the others intact.
+    null. Otherwise a missing or wrongly typed field is null and leaves the others intact. Text may
+    also be sent as an integer.
     """
-    # ``from_json`` ignores whatever follows the first value. Inside an array, a marker is the
-    # second element only if the payload was one complete value.
-    framed = F.concat(F.lit("["), "payload", F.lit(f',{{"{_END}":true}}]'))
-    layout = f"ARRAY<STRUCT<{ddl(dict.fromkeys(fields, 'VARIANT'))}, {_END} BOOLEAN>>"
+    # ``from_json`` is lenient in two ways. It cannot tell "1.5" from 1.5, so every string, names
+    # included, is first given a leading "_". And it ignores whatever follows the first value, so
+    # the payload goes into an array, where a marker comes second only if it was one whole value.
+    marked = F.regexp_replace("payload", _JSON_STRING, '"_$1')
+    framed = F.concat(F.lit("["), marked, F.lit(',{"marker":true}]'))
+    layout = f"ARRAY<STRUCT<marker BOOLEAN, {', '.join(f'_{name} STRING' for name in fields)}>>"
     # Filters stay above a generator, so each payload is parsed once however many follow.
     parsed = messages.withColumn("_json", F.explode(F.array(F.from_json(framed, layout, _STRICT))))
-    intact = f"size(_json) = 2 AND get(_json, 1).{_END} AND get(_json, 0) IS NOT NULL"
-    return (
-        parsed.withColumn("malformed", F.expr(f"({intact}) IS NOT TRUE"))
-        .withColumns({name: _field(name, sql_type) for name, sql_type in fields.items()})
-        .drop("_json")
-    )
+    body = F.expr("IF(get(_json, 1).marker, get(_json, 0), NULL)")
+    typed = [_field(name, sql_type).alias(name) for name, sql_type in fields.items()]
+    decoded = F.inline(F.array(F.struct(F.isnull("_body").alias("malformed"), *typed)))
+    return parsed.withColumn("_body", body).select(*messages.columns, decoded)
 
 
 def _field(name: str, sql_type: str) -> Column:
     if sql_type == "TIMESTAMP":
         return parse_instant(_field(name, "STRING"))
-    value = f"get(_json, 0).{name}"
-    return F.expr(
-        f"CASE WHEN NOT malformed AND schema_of_variant({value}) {_ACCEPTS[sql_type]} "
-        f"THEN try_cast({value} AS {sql_type}) END"
-    )
-
-
-def decode_own(payload: Column | str, schema: str) -> Column:
-    """The fields, as columns, of a payload that ``encode`` wrote and so needs no checks."""
-    return F.inline(F.array(F.from_json(payload, schema, _LOSSLESS)))
+    return F.expr(_CONVERSIONS[sql_type].format(f"_body._{name}"))

@@ -9,7 +9,7 @@ from tickloom.jobs.quarantine import set_aside
 from tickloom.operators import keyed
 from tickloom.operators.bars import monthly_averages
 from tickloom.operators.ingest import conform_lines
-from tickloom.schemas import MONEY_PRICES, SYMBOL
+from tickloom.schemas import DOUBLE_PRICES, MONEY_PRICES, SYMBOL
 from tickloom.sources.bar_files import DAILY, MINUTE, VALUES, BarFileTree, CsvBarTable
 from tickloom.sources.store import KeyedTable
 from tickloom.workspace import checkpoint
@@ -23,6 +23,15 @@ def minute_price_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, MINUTE_KEYS, sort_by=MINUTE_KEYS)
 
 
+def monthly_files(spark: SparkSession, path: str) -> CsvBarTable:
+    """Monthly averages as CSV files."""
+    schema = (
+        f"sector STRING, ticker STRING, {SYMBOL} STRING, month_start DATE, {DOUBLE_PRICES}, "
+        "volume DOUBLE, bar_count BIGINT, observed_close DOUBLE"
+    )
+    return CsvBarTable(spark, path, schema, time="month_start")
+
+
 def _usable(lines: DataFrame, quarantine: str) -> DataFrame:
     """Read the files once, set the rejected lines aside and return the others."""
     only_rejected = F.when(F.isnotnull("reject_reason"), F.col("line"))
@@ -64,6 +73,5 @@ def write_monthly_averages(tree: BarFileTree, output: str, quarantine: str) -> D
     Returns the rows that were written.
     """
     months = checkpoint(monthly_averages(_usable(tree.lines([DAILY]), quarantine)))
-    files = months.withColumn("ticker", F.col(SYMBOL))
-    CsvBarTable(tree.spark, output, files.schema, time="month_start").replace(files)
+    monthly_files(tree.spark, output).replace(months.withColumn("ticker", F.col(SYMBOL)))
     return months

@@ -198,7 +198,8 @@ def _within_reach(book: DataFrame, commands: DataFrame, with_levels: bool) -> Da
 
 def _replay(log: pa.Table, opening: pa.Table | None, layout: pa.Schema) -> pa.Table:
     """Run one symbol's commands through its book and keep the records that ``layout`` names."""
-    book, carried = _open_book(opening)
+    book = _open_book(opening)
+    carried = {order.entry_seq: (order, order.remaining_quantity) for order in book}
     as_row = attrgetter(*_ORDER_COLUMNS)
     journal = {record: [] for record in layout.names[1:]}
     commands = log.sort_by("seq").select(_COMMAND_COLUMNS).to_pydict().values()
@@ -227,19 +228,20 @@ def _replay(log: pa.Table, opening: pa.Table | None, layout: pa.Schema) -> pa.Ta
             journal[LEVEL].extend((seq, *level, *sizes) for level, sizes in book.levels.items())
 
     if ENTRY in journal:
-        departed = (order for order in carried if not order.remaining_quantity)
-        journal[ENTRY].extend(map(as_row, (*book, *departed)))
+        entered = (order for order in book if order.entry_seq not in carried)
+        reduced = (order for order, had in carried.values() if order.remaining_quantity < had)
+        journal[ENTRY].extend(map(as_row, (*entered, *reduced)))
     return _as_table(log[SYMBOL][0], journal, layout)
 
 
-def _open_book(opening: pa.Table | None) -> tuple[OrderBook, list[Order]]:
+def _open_book(opening: pa.Table | None) -> OrderBook:
     book = OrderBook()
     for row in opening.to_pylist() if opening else ():
         if row.get("order_count"):
             book.adjust_level(row["order_type"], row["price"], row["order_count"], row["quantity"])
         else:
             book.rest(Order(*(row[name] for name in _ORDER_COLUMNS)))
-    return book, list(book)
+    return book
 
 
 def _as_table(symbol: pa.Scalar, journal: dict[str, list[tuple]], layout: pa.Schema) -> pa.Table:

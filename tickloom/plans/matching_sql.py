@@ -16,7 +16,7 @@ def normalized(commands: str) -> str:
         WHEN quantity < 0 OR quantity IS NULL AND action_type = 'NEW' THEN 'quantity'
     END AS reject_reason
     FROM (
-        SELECT seq, order_id, user_id,
+        SELECT seq, received_at, order_id, user_id,
             upper(regexp_replace(stock_symbol, '^[\s\v]+|[\s\v]+$', '', 'g')) AS stock_symbol,
             upper(order_type) AS order_type,
             upper(coalesce(nullif(action_type, ''), 'NEW')) AS action_type, price, quantity,
@@ -26,4 +26,4 @@ def normalized(commands: str) -> str:
         FROM {commands})"""
 
 
-COMMANDS_NORMALIZE = normalized("order_commands")
+COMMANDS_NORMALIZE = f"SELECT * EXCLUDE (received_at) FROM ({normalized('order_commands')})"
