@@ -13,8 +13,12 @@ from pyspark.sql.types import StructType
 
 from tickloom.catalog import Query
 from tickloom.schemas import TABLES
+from tickloom.settings import Setting
 from tickloom.sources.folders import Folder
 
+ARROW_BATCH_ROWS = Setting("spark.sql.execution.arrow.maxRecordsPerBatch", 10_000)
+FILE_SPLIT_BYTES = Setting("spark.sql.files.maxPartitionBytes", 2**27)
+
 # 09:15 on a Friday at the market.
 OPENING = datetime(2025, 11, 28, 2, 15, tzinfo=UTC)
 

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import at, records, stock_list, table, tuples
+from tests.support import FILE_SPLIT_BYTES, at, records, stock_list, table, tuples
 from tickloom.jobs import csv_loads
 from tickloom.operators import keyed
 from tickloom.operators.bars import monthly_averages
@@ -72,20 +72,17 @@ def test_restoring_keeps_odd_names_inside_the_tree(spark, tmp_path):
     assert all(root in path.parents for path in tmp_path.rglob("*.csv"))
 
 
-def test_the_last_line_wins_even_when_a_file_is_split(spark, tree, tmp_path):
+def test_the_last_line_wins_even_when_a_file_is_split(spark, tree, tmp_path, configure):
     lines = [f"AAA,2025-11-28 09:15:00,1,1,1,2.675,{volume}.9" for volume in range(3000)]
     lines += ["AAA,2025-11-28 09:15:00,1,1,1,,1", "BBB,2025-11-28 09:15:00,1,1,1,1,1"]
     files = tree({"minute/Power/AAA.csv": "\r\n".join([HEADER, *lines])})
     paths = str(tmp_path / "table"), str(tmp_path / "rejected")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
-    try:
-        assert files.lines().select("block").distinct().count() > 3
-        assert files.lines().count() == len(lines)
-        for _ in range(2):
-            loaded = csv_loads.load_minute_files(files, stock_list(spark, "AAA"), *paths)
-            assert tuples(loaded, "close_price", "volumes") == [(Decimal("2.68"), 2999)]
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    configure(FILE_SPLIT_BYTES, 20_000)
+    assert files.lines().select("block").distinct().count() > 3
+    assert files.lines().count() == len(lines)
+    for _ in range(2):
+        loaded = csv_loads.load_minute_files(files, stock_list(spark, "AAA"), *paths)
+        assert tuples(loaded, "close_price", "volumes") == [(Decimal("2.68"), 2999)]
     assert tuples(spark.read.parquet(paths[1]), "reject_reason") == [("price",), ("unlisted",)]
 
 

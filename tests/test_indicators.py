@@ -5,9 +5,10 @@ from datetime import timedelta
 
 import pytest
 
-from tests.support import assert_same_rows, at, column, table, trade, tuples
+from tests.support import ARROW_BATCH_ROWS, assert_same_rows, at, column, table, trade, tuples
 from tickloom.operators import alerts, candles, indicators
-from tickloom.operators.indicators import Periods
+from tickloom.operators.feed import indicator_feed, with_indicators
+from tickloom.operators.price_scan import Periods
 from tickloom.operators.trades import price_series
 
 
@@ -20,7 +21,7 @@ def trades(spark):
 
 
 def test_indicators_of_the_first_trades(trades):
-    feed = indicators.indicator_feed(price_series(trades)).checkpoint()
+    feed = indicator_feed(price_series(trades)).checkpoint()
     expected = {
         "sma_10": [100, 100.5, 100, 100.5],
         "ema_10": [100, 100.181818, 99.966942, 100.336589],
@@ -38,7 +39,7 @@ def test_indicators_of_the_first_trades(trades):
 
 def test_a_flat_run_is_a_tie_for_all_but_rsi(spark):
     flat = table(spark, "trades", [trade(second, 0.1, 0) for second in range(40)])
-    signals = indicators.with_all_indicators(price_series(flat))
+    signals = with_indicators(price_series(flat))
     names = ("signal_sma", "signal_macd", "signal_bb", "signal_rsi", "rsi_14", "vwap")
     assert set(tuples(signals, *names)) == {("HOLD", "HOLD", "HOLD", "BUY", 0.0, None)}
 
@@ -48,9 +49,26 @@ def test_slow_averages_remember_prices_from_many_segments_ago(spark, cut_series)
     rows = [trade(0, 1e6), *(trade(rng.randrange(9), rng.uniform(5, 6)) for _ in range(200))]
     archive = table(spark, "trades", rows).checkpoint()
     periods = Periods(sma=50, ema=400, rsi=3, macd_fast=100, macd_slow=900, macd_signal=300)
-    whole = indicators.indicator_feed(price_series(archive), periods)
+    whole = indicator_feed(price_series(archive), periods)
     cut_series(15)
-    assert_same_rows(indicators.indicator_feed(price_series(archive), periods), whole)
+    assert_same_rows(indicator_feed(price_series(archive), periods), whole)
+
+
+@pytest.mark.parametrize(("batch_rows", "segment_rows"), [(1, 12), (7, 12), (7, 1000)])
+def test_windows_and_feed_agree_wherever_batches_end(spark, configure, cut_series, batch_rows, segment_rows):
+    rng = random.Random(9)
+    rows = [
+        trade(second, rng.choice([0.0, 5.0, 5.1, 1e5]), rng.randrange(3), stock_symbol=symbol)
+        for second, symbol in enumerate(rng.choices("ABCDEF", [20, 9, 3, 1, 1, 1], k=120))
+    ]
+    configure(ARROW_BATCH_ROWS, batch_rows)
+    cut_series(segment_rows)
+    series = price_series(table(spark, "trades", rows).checkpoint())
+    windowed = series
+    for add in ("sma", "bollinger_bands", "vwap", "rsi", "previous_price"):
+        windowed = getattr(indicators, add)(windowed)
+    names = ("seq", "sma_10", "bb_upper", "bb_lower", "vwap", "rsi_14", "prev_price")
+    assert_same_rows(with_indicators(series).select(*names), windowed.rows.select(*names))
 
 
 def test_a_move_of_exactly_one_percent_does_not_alert(trades):

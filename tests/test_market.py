@@ -8,7 +8,15 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, records, run_sql, stock_list, table, tuples
+from tests.support import (
+    ARROW_BATCH_ROWS,
+    assert_same_rows,
+    records,
+    run_sql,
+    stock_list,
+    table,
+    tuples,
+)
 from tickloom.operators.correlation import correlated_pairs
 from tickloom.operators.market import top_movers
 from tickloom.operators.surveillance import connected_components
@@ -68,18 +76,15 @@ def test_moves_are_rounded_half_away_from_zero(spark):
     ]
 
 
-def test_long_chains_and_hubs_become_stars(spark):
+def test_long_chains_and_hubs_become_stars(spark, configure):
     rng = random.Random(4)
     names = [str(number) for number in rng.sample(range(10_000), 700)]
     chain, spokes, pair = names[:400], names[400:698], names[698:]
     links = [*pairwise(chain), *((spokes[0], other) for other in spokes[1:]), pair]
     rng.shuffle(links)
     edges = spark.createDataFrame([sorted(link) for link in links], "low STRING, high STRING")
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
-    try:
-        stars = tuples(connected_components(edges), "low", "high")
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    configure(ARROW_BATCH_ROWS, 20)
+    stars = tuples(connected_components(edges), "low", "high")
     rings = [sorted(ring) for ring in (chain, spokes, pair)]
     assert stars == sorted((ring[0], other) for ring in rings for other in ring[1:])
 

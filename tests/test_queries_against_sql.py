@@ -13,6 +13,9 @@ WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 SEGMENT_ROWS = {
     "price_alerts": 300,
     "trade_vwap": 300,
+    "trade_rsi": 300,
+    "trade_sma_bollinger": 300,
+    "alert_digest": 300,
     "indicator_feed": 300,
     "trading_signals": 300,
     "signal_backtest": 100,

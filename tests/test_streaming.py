@@ -12,7 +12,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_same_rows, at, column, stock_list, stop_before, table, trade, tuples
 from tickloom.jobs.orders import history_table, import_orders, order_table
-from tickloom.operators.indicators import Periods, indicator_feed
+from tickloom.operators.feed import indicator_feed
+from tickloom.operators.price_scan import Periods
 from tickloom.operators.trades import price_series
 from tickloom.schemas import TABLES
 from tickloom.sources.topics import Topic

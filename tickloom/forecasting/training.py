@@ -4,6 +4,7 @@ A series that fits a task is learned there. A longer one is learned segment by s
 segment gives a summary, and the model is solved from their sum.
 """
 
+import json
 from typing import Protocol
 
 import numpy as np
@@ -56,8 +57,13 @@ def fit_models(closes: DataFrame, learner: Learner) -> DataFrame:
     series = as_series(closes)
     whole = Window.partitionBy(*SERIES)
     scaler = {"scale_min": F.min("close").over(whole), "scale_max": F.max("close").over(whole)}
-    short = _with_scaled(keyed.spread(series.short, SYMBOL).withColumns(scaler))
-    scores = _score(short, SERIES, series.order, learner)
+    short = (
+        keyed.spread(series.short, SYMBOL)
+        .withColumns({**scaler, "length": F.count("*").over(whole)})
+        .where(F.col("length") > learner.lookback)
+        .drop("length")
+    )
+    scores = _score(_with_scaled(short), SERIES, series.order, learner)
     if series.long is not None:
         scores = scores.unionByName(_fit_segments(series, learner))
     errors = {
@@ -94,8 +100,10 @@ def _fit_segments(series: Series, learner: Learner) -> DataFrame:
         .groupBy(*SERIES)
         .applyInArrow(solve, f"{_SERIES_SCHEMA}, weights ARRAY<DOUBLE>")
     )
-    # Each segment receives the weights in one extra row, rather than on every row.
-    handouts = series.segments.select(*series.segment_keys).distinct().join(weights, SERIES)
+    # Each segment receives the weights in one extra row, rather than on every row. They go as
+    # JSON, since Arrow is very slow to write a column of mostly null arrays.
+    as_text = weights.withColumn("weights", F.to_json("weights"))
+    handouts = series.segments.select(*series.segment_keys).distinct().join(as_text, SERIES)
     informed = segments.unionByName(handouts, allowMissingColumns=True)
     return (
         _score(informed, series.segment_keys, order, learner)
@@ -116,7 +124,7 @@ def _score(rows: DataFrame, keys: list[str], order: list[str], learner: Learner)
         weights, naive, residual = np.zeros((3, 0))
         if len(runs):
             if "weights" in group.column_names:
-                weights = np.array(group["weights"].drop_null()[0].as_py())
+                weights = np.array(json.loads(group["weights"].drop_null()[0].as_py()), float)
             else:
                 weights = learner.solve(learner.summarise(runs))
             naive = runs[:, -1] - runs[:, -2]

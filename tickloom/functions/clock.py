@@ -10,6 +10,7 @@ MARKET_ZONE = "+07:00"
 OPENING_HOUR, CLOSING_HOUR = 9, 15
 FRIDAY = 4
 
+_HOUR, _DAY = 3600, 86_400
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"\d\d:\d\d:\d\d"
 
@@ -38,13 +39,18 @@ def wall_clock(instant: Column | str, zone: str = MARKET_ZONE) -> Column:
 
 def market_date(instant: Column | str, zone: str = MARKET_ZONE) -> Column:
     """The date in ``zone`` at the instant."""
-    return wall_clock(instant, zone).cast("date")
+    return F.date_from_unix_date(F.floor(_local_seconds(instant, zone) / _DAY).cast("int"))
 
 
 def in_trading_hours(instant: Column | str, zone: str = MARKET_ZONE) -> Column:
     """Whether the market is open at the instant. It has no holidays and no lunch break."""
-    clock = wall_clock(instant, zone)
-    return (F.weekday(clock) <= FRIDAY) & F.hour(clock).between(OPENING_HOUR, CLOSING_HOUR - 1)
+    time_of_day = F.pmod(_local_seconds(instant, zone), _DAY)
+    is_weekday = F.weekday(market_date(instant, zone)) <= FRIDAY
+    return is_weekday & time_of_day.between(OPENING_HOUR * _HOUR, CLOSING_HOUR * _HOUR - 1)
+
+
+def _local_seconds(instant: Column | str, zone: str) -> Column:
+    return F.unix_seconds(F.from_utc_timestamp(instant, zone))
 
 
 def month_start(day: Column | str) -> Column:

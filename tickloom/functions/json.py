@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import parse_instant
+from tickloom.functions.rules import with_columns_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _LOSSLESS = {
@@ -47,12 +48,11 @@ def decode(messages: DataFrame, fields: dict[str, str]) -> DataFrame:
     marked = F.regexp_replace("payload", _JSON_STRING, '"_$1')
     framed = F.concat(F.lit("["), marked, F.lit(',{"marker":true}]'))
     layout = f"ARRAY<STRUCT<marker BOOLEAN, {', '.join(f'_{name} STRING' for name in fields)}>>"
-    # Filters stay above a generator, so each payload is parsed once however many follow.
-    parsed = messages.withColumn("_json", F.explode(F.array(F.from_json(framed, layout, _STRICT))))
-    body = F.expr("IF(get(_json, 1).marker, get(_json, 0), NULL)")
-    typed = [_field(name, sql_type).alias(name) for name, sql_type in fields.items()]
-    decoded = F.inline(F.array(F.struct(F.isnull("_body").alias("malformed"), *typed)))
-    return parsed.withColumn("_body", body).select(*messages.columns, decoded)
+    parsed = with_columns_once(messages, {"_json": F.from_json(framed, layout, _STRICT)})
+    bodies = parsed.withColumn("_body", F.expr("IF(get(_json, 1).marker, get(_json, 0), NULL)"))
+    typed = {name: _field(name, sql_type) for name, sql_type in fields.items()}
+    decoded = with_columns_once(bodies, {"malformed": F.isnull("_body"), **typed})
+    return decoded.drop("_json", "_body")
 
 
 def _field(name: str, sql_type: str) -> Column:

@@ -1,6 +1,6 @@
 """Named checks on a row, for reject reasons and audit findings."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,3 +13,14 @@ def each_broken(**rules: Column) -> Column:
     """One row for each rule whose condition is true, holding the rule's name."""
     names = F.array(*(F.when(broken, name) for name, broken in rules.items()))
     return F.explode(F.array_compact(names))
+
+
+def with_columns_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add or replace costly columns that later filters test.
+
+    Spark pushes a filter below a projection by repeating the projected expression for each use.
+    It cannot do so with a generator, so a one-row generator has them computed once.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    kept = (name for name in rows.columns if name not in columns)
+    return rows.select(*kept, F.inline(F.array(values)))

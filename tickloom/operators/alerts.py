@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import market_date
 from tickloom.functions.numbers import percent_change
 from tickloom.operators.candles import ONE_MINUTE, tumbling_window
-from tickloom.operators.indicators import with_all_indicators
+from tickloom.operators.feed import with_indicators
+from tickloom.operators.indicators import previous_price
 from tickloom.operators.trades import PRICE, QUANTITY, TIME, has_volume, price_series
 from tickloom.schemas import BUY, HOLD, SELL, SYMBOL
 
@@ -42,10 +43,7 @@ def price_jumps(trades: DataFrame, threshold: float = PRICE_THRESHOLD) -> DataFr
 
 def price_alerts(trades: DataFrame, threshold: float = PRICE_THRESHOLD) -> DataFrame:
     """The trades that moved more than ``threshold`` percent from the one before them in time."""
-    series = price_series(trades, "trade_id").trailing(
-        1, lambda ordered: {"prev_price": F.lag(PRICE).over(ordered)}
-    )
-    return price_jumps(series.rows, threshold)
+    return price_jumps(previous_price(price_series(trades, "trade_id")).rows, threshold)
 
 
 def window_volumes(trades: DataFrame, width: timedelta = ONE_MINUTE, *extra: Column) -> DataFrame:
@@ -75,7 +73,7 @@ def daily_digest(trades: DataFrame) -> DataFrame:
     jump = F.when(is_price_jump(), F.abs(price_change()))
     signal_counts = {f"{label.lower()}_signals": label for label in (BUY, SELL, HOLD)}
     by_trade = (
-        with_all_indicators(price_series(trades))
+        with_indicators(price_series(trades))
         .groupBy(SYMBOL, market_date(TIME).alias("market_date"))
         .agg(
             F.count(jump).alias("price_alert_count"),

@@ -1,17 +1,14 @@
-"""Technical indicators and trading signals at every row of a price series.
+"""Single indicators as window functions, and the signals that indicators give.
 
-Each function takes a ``Series`` with ``matched_price`` and ``matched_quantity``, as made by
-``trades.price_series``. Those that return a ``Series`` can be chained on a single shuffle.
+Each takes and returns a ``Series``, as made by ``trades.price_series``, so that several share one
+shuffle. The exponential average and MACD are in ``feed``.
 """
 
-from dataclasses import dataclass
-from datetime import timedelta
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import market_date, shifted
-from tickloom.functions.numbers import percent_change
 from tickloom.functions.signals import (
     OVERBOUGHT,
     OVERSOLD,
@@ -19,115 +16,74 @@ from tickloom.functions.signals import (
     range_signal,
     trend_signal,
 )
-from tickloom.operators import keyed
-from tickloom.operators.series import Series, join_next
-from tickloom.operators.smoothing import Smoother, with_smoothed
-from tickloom.operators.trades import PRICE, QUANTITY, TIME
-from tickloom.schemas import SYMBOL
-from tickloom.workspace import checkpoint
+from tickloom.operators.price_scan import NO_LOSS, Periods
+from tickloom.operators.series import Series
+from tickloom.operators.trades import PRICE, QUANTITY
 
-# Stands in for a mean loss of zero in RSI.
-NO_LOSS = 1e-9
 
+def previous_price(series: Series, price: str = PRICE) -> Series:
+    """Add ``prev_price``, the price of the row before."""
+    return series.trailing(1, lambda ordered: {"prev_price": F.lag(price).over(ordered)})
 
-@dataclass(frozen=True)
-class Periods:
-    """How many rows each indicator covers, and the bands' width in standard deviations."""
 
-    sma: int = 10
-    ema: int = 10
-    rsi: int = 14
-    macd_fast: int = 12
-    macd_slow: int = 26
-    macd_signal: int = 9
-    bands: int = 20
-    band_width: float = 2.0
+def sma(series: Series, period: int = Periods.sma, price: str = PRICE) -> Series:
+    """Add ``sma_PERIOD``: the mean of the last ``period`` prices, or of those there are."""
 
-    @property
-    def smoother(self) -> Smoother:
-        return Smoother(self.ema, self.macd_fast, self.macd_slow, self.macd_signal)
+    def mean(ordered: WindowSpec) -> dict[str, Column]:
+        return {f"sma_{period}": F.avg(price).over(ordered.rowsBetween(1 - period, 0))}
 
-    @property
-    def reach(self) -> int:
-        """How many earlier prices the moving indicators need."""
-        return max(self.sma - 1, self.bands - 1, self.rsi + 1)
-
-    @property
-    def indicator_columns(self) -> list[str]:
-        """The nine indicator values, in the order in which they are published."""
-        ema, *macd = self.smoother.names
-        return [f"sma_{self.sma}", ema, "vwap", f"rsi_{self.rsi}", *macd, "bb_upper", "bb_lower"]
-
-    @property
-    def feed_columns(self) -> list[str]:
-        """The columns of the indicator feed."""
-        return ["seq", SYMBOL, TIME, PRICE, QUANTITY, *self.indicator_columns, "signal"]
-
-
-STANDARD_PERIODS = Periods()
-
-
-def sma(ordered: WindowSpec, period: int, price: str = PRICE) -> Column:
-    """The mean of the last ``period`` prices, or of those there are."""
-    return F.avg(price).over(ordered.rowsBetween(1 - period, 0))
+    return series.trailing(period - 1, mean)
 
 
 def bollinger_bands(
-    ordered: WindowSpec, period: int, width: float, price: str = PRICE
-) -> dict[str, Column]:
-    """``bb_upper`` and ``bb_lower``: ``width`` sample deviations around the moving mean."""
-    middle = sma(ordered, period, price)
-    margin = F.stddev_samp(price).over(ordered.rowsBetween(1 - period, 0)) * width
-    return {"bb_upper": middle + margin, "bb_lower": middle - margin}
+    series: Series,
+    period: int = Periods.bands,
+    width: float = Periods.band_width,
+    price: str = PRICE,
+) -> Series:
+    """Add ``sma_PERIOD``, and ``bb_upper`` and ``bb_lower`` at ``width`` sample deviations."""
+    middle = f"sma_{period}"
+
+    def moments(ordered: WindowSpec) -> dict[str, Column]:
+        frame = ordered.rowsBetween(1 - period, 0)
+        return {middle: F.avg(price).over(frame), "deviation": F.stddev_samp(price).over(frame)}
+
+    margin = F.col("deviation") * width
+    return series.trailing(period - 1, moments).with_columns(
+        bb_upper=F.col(middle) + margin, bb_lower=F.col(middle) - margin
+    )
 
 
-def rsi(ordered: WindowSpec, period: int, price: str = PRICE) -> Column:
-    """Relative strength from the simple means of the last ``period + 1`` gains and losses.
+def rsi(series: Series, period: int = Periods.rsi, price: str = PRICE) -> Series:
+    """Add ``rsi_PERIOD``, from the simple means of the last ``period + 1`` gains and losses.
 
     The first row counts as no change, so it and any flat run give 0.
     """
-    change = F.col(price) - F.lag(price).over(ordered)
-    frame = ordered.rowsBetween(-period, 0)
-    gain = F.avg(F.greatest(change, F.lit(0.0))).over(frame)
-    loss = F.avg(F.greatest(-change, F.lit(0.0))).over(frame)
-    return 100 - 100 / (1 + gain / F.when(loss == 0, NO_LOSS).otherwise(loss))
-
 
-def with_moving_indicators(series: Series, periods: Periods = STANDARD_PERIODS) -> Series:
-    """Add both moving means, the bands, RSI and ``prev_price``; unused ones are pruned."""
-
-    def columns(ordered: WindowSpec) -> dict[str, Column]:
+    def means(ordered: WindowSpec) -> dict[str, Column]:
+        change, frame = F.col(price) - F.lag(price).over(ordered), ordered.rowsBetween(-period, 0)
         return {
-            "prev_price": F.lag(PRICE).over(ordered),
-            f"sma_{periods.sma}": sma(ordered, periods.sma),
-            f"sma_{periods.bands}": sma(ordered, periods.bands),
-            f"rsi_{periods.rsi}": rsi(ordered, periods.rsi),
-            **bollinger_bands(ordered, periods.bands, periods.band_width),
+            "mean_gain": F.avg(F.greatest(change, F.lit(0.0))).over(frame),
+            "mean_loss": F.avg(F.greatest(-change, F.lit(0.0))).over(frame),
         }
 
-    return series.trailing(periods.reach, columns)
+    strength = F.expr(f"100 - 100 / (1 + mean_gain / IF(mean_loss = 0, {NO_LOSS}, mean_loss))")
+    return series.trailing(period + 1, means).with_columns(**{f"rsi_{period}": strength})
+
 
+def vwap(series: Series, name: str = "vwap", within: Sequence[str] = ()) -> Series:
+    """Add the running volume-weighted average price, and ``NAME_quantity``, the shares behind it.
 
-def with_traded_totals(series: Series, prefix: str = "cumulative", *within: str) -> Series:
-    """Add the running ``PREFIX_quantity`` and ``PREFIX_value``, restarting with ``within``."""
+    It restarts whenever the ``within`` columns change, and is null while nothing was traded.
+    """
     totals = {
-        f"{prefix}_quantity": (F.sum, QUANTITY),
-        f"{prefix}_value": (F.sum, F.col(PRICE) * F.col(QUANTITY)),
+        f"{name}_value": (F.sum, F.col(PRICE) * F.col(QUANTITY)),
+        f"{name}_quantity": (F.sum, QUANTITY),
     }
-    return series.running(within, **totals)
-
-
-def vwap(prefix: str = "cumulative") -> Column:
-    """The volume-weighted average price from those totals; null while nothing was traded."""
-    return F.try_divide(f"{prefix}_value", f"{prefix}_quantity")
-
-
-def with_ema_macd(series: Series, periods: Periods = STANDARD_PERIODS) -> DataFrame:
-    """Add the exponential average and the MACD line, signal and histogram."""
-    return with_smoothed(series, PRICE, periods.smoother)
+    return series.running(within, **totals).with_columns(**{name: F.try_divide(*totals)})
 
 
-def with_signals(indicators: DataFrame, periods: Periods = STANDARD_PERIODS) -> DataFrame:
+def with_signals(indicators: DataFrame, periods: Periods) -> DataFrame:
     """Add one label per indicator and their combination, in which any BUY wins.
 
     Labels compare levels, not crossings. ``signal_without_macd`` combines only the other three.
@@ -145,56 +101,3 @@ def with_signals(indicators: DataFrame, periods: Periods = STANDARD_PERIODS) ->
             "signal_without_macd": combined_signal("signal_sma", "signal_rsi", "signal_bb"),
         }
     )
-
-
-def with_all_indicators(series: Series, periods: Periods = STANDARD_PERIODS) -> DataFrame:
-    """Add every indicator and signal."""
-    series = with_traded_totals(with_moving_indicators(series, periods))
-    return with_signals(with_ema_macd(series, periods).withColumn("vwap", vwap()), periods)
-
-
-def indicator_feed(series: Series, periods: Periods = STANDARD_PERIODS) -> DataFrame:
-    """One message per trade with its nine indicator values and its signal, HOLD included."""
-    return with_all_indicators(series, periods).select(*periods.feed_columns)
-
-
-def daily_screen(daily: DataFrame, periods: Periods = STANDARD_PERIODS) -> DataFrame:
-    """Each stock's indicators on its newest daily close, and since when its signal has held."""
-    closes = daily.selectExpr(
-        SYMBOL,
-        "bar_date",
-        "close_price",
-        f"double(close_price) AS {PRICE}",
-        f"volumes AS {QUANTITY}",
-    )
-    history = with_all_indicators(Series.bounded(closes, [SYMBOL], ["bar_date"]), periods)
-    by_date = Window.partitionBy(SYMBOL).orderBy("bar_date")
-    turned = ~F.col("signal").eqNullSafe(F.lag("signal").over(by_date))
-    screened = history.select(
-        SYMBOL,
-        "bar_date",
-        "close_price",
-        *periods.indicator_columns,
-        "signal",
-        F.max(F.when(turned, F.col("bar_date"))).over(by_date).alias("signal_since"),
-    )
-    return keyed.latest(screened, [SYMBOL], "bar_date")
-
-
-def backtest_signals(signals: DataFrame, hold: timedelta = timedelta(minutes=5)) -> DataFrame:
-    """Per symbol and signal, how the price had moved by the first trade ``hold`` or more later.
-
-    A signal is scored if its price is positive and that exit falls on the same market day.
-    """
-    day = market_date(TIME).alias("day")
-    entries = checkpoint(signals.select("seq", SYMBOL, day, TIME, PRICE, "signal"))
-    joined = join_next(entries, entries.drop("signal"), [SYMBOL, "day"], shifted(TIME, hold), TIME)
-    price = F.col(PRICE)
-    exit_price = F.when(price > 0, F.col("next")[PRICE])
-    return joined.groupBy(SYMBOL, "signal").agg(
-        F.count("*").alias("signal_count"),
-        F.count(exit_price).alias("scored_count"),
-        F.count_if(exit_price > price).alias("rise_count"),
-        F.count_if(exit_price < price).alias("fall_count"),
-        F.avg(percent_change(exit_price, price)).alias("mean_return_pct"),
-    )

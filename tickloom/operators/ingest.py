@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MARKET_ZONE, in_trading_hours, parse_date
 from tickloom.functions.numbers import finite_or_null, parse_double, parse_money, parse_truncated
-from tickloom.functions.rules import first_failed
+from tickloom.functions.rules import first_failed, with_columns_once
 from tickloom.operators import keyed
 from tickloom.operators.stocks import tag_sector
 from tickloom.schemas import PRICES, SYMBOL
+from tickloom.workspace import checkpoint
 
 # The two vendor feeds.
 PRIMARY, FALLBACK = "primary", "fallback"
@@ -28,15 +29,21 @@ def clean_vendor_bars(raw: DataFrame, in_cents: bool = False) -> DataFrame:
     rounded as written. Replayed rows stay; picking a winner per day removes them anyway.
     """
     parse_price = parse_money if in_cents else parse_double
-    bars = raw.select(
-        "seq",
-        "feed_name",
-        F.upper(F.trim("ticker")).alias(SYMBOL),
-        parse_date(F.substring(F.trim("bar_time"), 1, 10)).alias("bar_date"),
-        *(parse_price(F.trim(name)).alias(name) for name in PRICES),
-        F.zeroifnull(parse_truncated(F.trim("volume"))).alias("volumes"),
+    keys = {
+        SYMBOL: F.upper(F.trim("ticker")),
+        "bar_date": parse_date(F.substring(F.trim("bar_time"), 1, 10)),
+    }
+    return (
+        with_columns_once(raw, keys)
+        .where(f"{SYMBOL} != '' AND bar_date IS NOT NULL")
+        .select(
+            "seq",
+            "feed_name",
+            *keys,
+            *(parse_price(F.trim(name)).alias(name) for name in PRICES),
+            F.zeroifnull(parse_truncated(F.trim("volume"))).alias("volumes"),
+        )
     )
-    return bars.where(f"{SYMBOL} != '' AND bar_date IS NOT NULL")
 
 
 def prefer_primary(bars: DataFrame) -> DataFrame:
@@ -88,7 +95,7 @@ def first_complete_bars(vendor: DataFrame, stocks: DataFrame) -> tuple[DataFrame
     primary = vendor.where(F.col("feed_name") == PRIMARY)
     reason = first_failed(incomplete=has_all_prices(), unlisted=F.col("listed"))
     judged = keyed.flag_known(primary, stocks, SYMBOL, "listed").withColumn("reject_reason", reason)
-    accepted, rejected = keyed.split_rejects(judged.drop("listed"))
+    accepted, rejected = keyed.split_rejects(checkpoint(judged.drop("listed")))
     return keyed.earliest(accepted, [SYMBOL, "bar_date"], "seq"), rejected
 
 

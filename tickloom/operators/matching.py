@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from dataclasses import fields, replace
 from operator import attrgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions.clock import parse_instant
 from tickloom.functions.numbers import is_finite
-from tickloom.functions.rules import first_failed
+from tickloom.functions.rules import first_failed, with_columns_once
 from tickloom.operators import keyed
 from tickloom.operators.order_book import Order, OrderBook
 from tickloom.operators.series import SEGMENT, Series
@@ -71,13 +72,13 @@ def normalize_commands(commands: DataFrame) -> DataFrame:
     unreadable, received. An UPDATE may leave out its price or quantity.
     """
     created = parse_instant(F.col("created_timestamp"), offsets=False)
-    cleaned = commands.withColumns(
+    cleaned = with_columns_once(
+        commands,
         {
             SYMBOL: F.upper(F.btrim(SYMBOL, F.lit(" \t\n\v\f\r"))),
             "order_type": F.upper("order_type"),
             "action_type": F.expr(f"coalesce(nullif(upper(action_type), ''), '{NEW}')"),
-            "command_time": F.coalesce(created, "received_at"),
-        }
+        },
     )
     action, price, quantity = F.col("action_type"), F.col("price"), F.col("quantity")
     is_cancel, is_update = action == CANCEL, action == UPDATE
@@ -89,7 +90,8 @@ def normalize_commands(commands: DataFrame) -> DataFrame:
         price=is_cancel | (is_update & price.isNull()) | (is_finite(price) & (price > 0)),
         quantity=is_cancel | (is_update & quantity.isNull()) | (quantity >= 0),
     )
-    return cleaned.withColumn("reject_reason", reason).drop("created_timestamp")
+    judged = {"command_time": F.coalesce(created, "received_at"), "reject_reason": reason}
+    return cleaned.withColumns(judged).drop("created_timestamp")
 
 
 def match_orders(
@@ -171,7 +173,7 @@ def _within_reach(book: DataFrame, commands: DataFrame, with_levels: bool) -> Da
 
     They are the orders that a command names, and those at the front of each side, up to the first
     that would outlast all the quantity which the commands can bring in. The orders behind it can
-    never trade; ``with_levels`` they are summed up per price, as rows with an ``order_count``.
+    never trade; ``with_levels`` they are summed up per price, as rows that count their ``orders``.
     """
     named_ids = commands.where(F.col("action_type") != NEW)
     named = keyed.lookup(book, named_ids, [SYMBOL, "order_id"])
@@ -186,12 +188,10 @@ def _within_reach(book: DataFrame, commands: DataFrame, with_levels: bool) -> Da
     queued = in_priority(unnamed).running(depth=(F.sum, size)).rows
     reachable = F.expr("depth - remaining_quantity <= incoming")
     opening = named.unionByName(queued.where(reachable).select(*named.columns))
-    if not with_levels:
-        return opening
     levels = (
-        queued.where(~reachable)
+        queued.where(~reachable & F.lit(with_levels))
         .groupBy(SYMBOL, "order_type", "price")
-        .agg(F.count("*").alias("order_count"), F.sum("remaining_quantity").alias("quantity"))
+        .agg(F.count("*").alias("orders"), F.sum("remaining_quantity").alias("remaining_quantity"))
     )
     return opening.unionByName(levels, allowMissingColumns=True)
 
@@ -202,7 +202,7 @@ def _replay(log: pa.Table, opening: pa.Table | None, layout: pa.Schema) -> pa.Ta
     carried = {order.entry_seq: (order, order.remaining_quantity) for order in book}
     as_row = attrgetter(*_ORDER_COLUMNS)
     journal = {record: [] for record in layout.names[1:]}
-    commands = log.sort_by("seq").select(_COMMAND_COLUMNS).to_pydict().values()
+    commands = map(_values, log.sort_by("seq").select(_COMMAND_COLUMNS).columns)
 
     for seq, micros, action, order_id, user_id, side, price, quantity, snapshot in zip(*commands):
         order, fill_price = None, None
@@ -234,13 +234,24 @@ def _replay(log: pa.Table, opening: pa.Table | None, layout: pa.Schema) -> pa.Ta
     return _as_table(log[SYMBOL][0], journal, layout)
 
 
+def _values(column: pa.ChunkedArray) -> list:
+    """The same as ``to_pylist``, about ten times faster."""
+    if not column.null_count:
+        return column.to_numpy().tolist()
+    values = np.full(len(column), None)
+    values[column.is_valid().to_numpy()] = column.drop_null().to_numpy()
+    return values.tolist()
+
+
 def _open_book(opening: pa.Table | None) -> OrderBook:
     book = OrderBook()
-    for row in opening.to_pylist() if opening else ():
-        if row.get("order_count"):
-            book.adjust_level(row["order_type"], row["price"], row["order_count"], row["quantity"])
-        else:
-            book.rest(Order(*(row[name] for name in _ORDER_COLUMNS)))
+    if opening:
+        for count, *values in zip(*map(_values, opening.select(["orders", *_ORDER_COLUMNS]))):
+            order = Order(*values)
+            if count is None:
+                book.rest(order)
+            else:
+                book.adjust_level(order.order_type, order.price, count, order.remaining_quantity)
     return book
 
 

@@ -24,6 +24,9 @@ LEAD_IN = "_lead_in"
 _SAMPLED_PER_SEGMENT = 250
 _MAX_BROADCAST_KEYS = 100_000
 
+# Segments are hashed to tasks, which evens out only if a task takes several.
+_SEGMENTS_PER_TASK = 4
+
 # How each running aggregate joins a segment's own value to the value carried into it.
 _COMBINE = {
     F.sum: lambda own, carried: F.coalesce(carried + own, own, carried),
@@ -51,6 +54,8 @@ class Series:
     long: DataFrame | None = None
     segments: DataFrame | None = None
     descending: bool = False
+    # How many copied rows each segment of ``long`` currently has in front of it.
+    lead_in: int = 0
 
     @classmethod
     def of(
@@ -79,20 +84,27 @@ class Series:
     @property
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""
-        return self.short if self.long is None else self.short.unionByName(self.long.drop(SEGMENT))
+        if self.long is None:
+            return self.short
+        return self.short.unionByName(self.own_rows().drop(SEGMENT))
 
     @property
     def segment_keys(self) -> list[str]:
         """The columns that identify a segment."""
         return [*self.keys, SEGMENT]
 
+    def with_columns(self, **columns: Column) -> Self:
+        """Add columns that read only their own row."""
+        long = None if self.long is None else self.long.withColumns(columns)
+        return replace(self, short=self.short.withColumns(columns), long=long)
+
     def trailing(self, reach: int, columns: Callable[[WindowSpec], dict[str, Column]]) -> Self:
         """Add window columns that look at most ``reach`` rows back."""
         short = self.short.withColumns(columns(self._window(self.keys)))
         if self.long is None:
             return replace(self, short=short)
         long = self.with_lead_in(reach).withColumns(columns(self._window(self.segment_keys)))
-        return replace(self, short=short, long=long.where(~F.col(LEAD_IN)).drop(LEAD_IN))
+        return replace(self, short=short, long=long, lead_in=max(reach, self.lead_in, 1))
 
     def running(
         self, within: Sequence[str] = (), inclusive: bool = True, **aggregates: Aggregate
@@ -124,23 +136,31 @@ class Series:
             name: _COMBINE[fold](F.col(name), F.col("_carry")[name]) for name, fold in folds.items()
         }
         long = (
-            self.long.withColumns(over(self.segment_keys))
+            self.own_rows()
+            .withColumns(over(self.segment_keys))
             .join(totals.select(*group, carry.alias("_carry")), group)
             .withColumns(combined)
             .drop("_carry")
         )
-        return replace(self, short=short, long=long)
+        return replace(self, short=short, long=long, lead_in=0)
 
     def numbered(self, name: str) -> Self:
         """Add each row's position in its series, from 1."""
         return self.running(**{name: (F.sum, F.lit(1))})
 
+    def own_rows(self) -> DataFrame:
+        """``long`` without any copied rows."""
+        return self.long.where(~F.col(LEAD_IN)).drop(LEAD_IN) if self.lead_in else self.long
+
     def with_lead_in(self, reach: int) -> DataFrame:
         """``long``, plus for each segment a copy of the ``reach`` rows before it.
 
         The copies are marked in ``LEAD_IN``. They can come from several segments, as nothing
         guarantees that the previous one has enough rows.
         """
+        reach = max(reach, 1)
+        if reach <= self.lead_in:
+            return self.long
         ordered = self._across_segments()
         spans = (
             self.segments.groupBy(*self.segment_keys)
@@ -163,7 +183,7 @@ class Series:
             .withColumns({SEGMENT: F.col("_to"), LEAD_IN: F.lit(True)})
             .drop("_from_end", "_to", "_needed")
         )
-        own = self.long.withColumn(LEAD_IN, F.lit(False))
+        own = self.own_rows().withColumn(LEAD_IN, F.lit(False))
         return own.unionByName(copies, allowMissingColumns=True)
 
     def _cut(self, short: DataFrame, long: DataFrame, count: int) -> Self:
@@ -192,17 +212,22 @@ def _find_long_keys(
     largest = segment_rows or MAX_SEGMENT_ROWS.get(spark)
     share = min(1.0, _SAMPLED_PER_SEGMENT / smallest)
     sample = rows.select(*keys).sample(share, seed=0)
-    lengths = sample.groupBy(*keys).agg((F.count("*") / share).alias("length"))
-    total, longest = lengths.agg(F.sum("length"), F.max("length")).first()
-    size = max(smallest, min(largest, (total or 0) / SHUFFLE_PARTITIONS.get(spark)))
-    if (longest or 0) <= size:
-        return None, 0
-
-    lengths = checkpoint(lengths.where(F.col("length") > size))
-    key_count, long_total = lengths.agg(F.count("*"), F.sum("length")).first()
-    long_keys = lengths.select(*keys)
+    lengths = sample.groupBy(*keys).agg((F.count("*") / share).alias("length")).persist()
+    try:
+        total, longest = lengths.agg(F.sum("length"), F.max("length")).first()
+        fair_share = (total or 0) / SHUFFLE_PARTITIONS.get(spark)
+        limit = max(smallest, min(largest, fair_share))
+        if (longest or 0) <= limit:
+            return None, 0
+        long_lengths = checkpoint(lengths.where(F.col("length") > limit))
+    finally:
+        lengths.unpersist()
+
+    key_count, long_total = long_lengths.agg(F.count("*"), F.sum("length")).first()
+    long_keys = long_lengths.select(*keys)
     if key_count <= _MAX_BROADCAST_KEYS:
         long_keys = F.broadcast(long_keys)
+    size = max(smallest, min(largest, fair_share / _SEGMENTS_PER_TASK))
     return long_keys, math.ceil((long_total or size) / size)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.clock import market_date
 from tickloom.jobs import trade_logs
-from tickloom.operators import alerts, candles, indicators, surveillance, trades
+from tickloom.operators import alerts, candles, feed, indicators, surveillance, trades
 from tickloom.operators.series import Series
 from tickloom.operators.trades import PRICE, TIME
 from tickloom.schemas import SYMBOL, TRADE_TOPIC
@@ -42,38 +42,34 @@ def price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_sma_bollinger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving means of 10 and 20 trades and Bollinger bands at every trade."""
-    moving = indicators.with_moving_indicators(_prices(spark, data_dir))
+    moving = indicators.sma(indicators.bollinger_bands(_prices(spark, data_dir)))
     return moving.rows.select(*_TRADE, "sma_10", "sma_20", "bb_upper", "bb_lower")
 
 
 def trade_rsi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relative strength index at every trade."""
-    moving = indicators.with_moving_indicators(_prices(spark, data_dir))
-    return moving.rows.select(*_TRADE, "rsi_14")
+    return indicators.rsi(_prices(spark, data_dir)).rows.select(*_TRADE, "rsi_14")
 
 
 def trade_ema_macd(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exponential average and MACD at every trade, over each stock's whole history."""
-    smoothed = indicators.with_ema_macd(_prices(spark, data_dir))
+    smoothed = feed.with_indicators(_prices(spark, data_dir))
     return smoothed.select(*_TRADE, "ema_10", "macd_line", "macd_signal", "macd_hist")
 
 
 def trade_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume-weighted average price at every trade, overall and within the market day."""
     dated = read_table(spark, data_dir, "trades").withColumn("day", market_date(TIME))
-    series = indicators.with_traded_totals(trades.price_series(dated, "day"))
-    return indicators.with_traded_totals(series, "session", "day").rows.select(
-        *_TRADE,
-        "cumulative_quantity",
-        indicators.vwap().alias("vwap"),
-        indicators.vwap("session").alias("session_vwap"),
+    overall = indicators.vwap(trades.price_series(dated, "day"))
+    return indicators.vwap(overall, "session_vwap", within=["day"]).rows.selectExpr(
+        *_TRADE, "vwap_quantity AS cumulative_quantity", "vwap", "session_vwap"
     )
 
 
 def trading_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade labelled BUY, SELL or HOLD by four indicators and by their combination."""
     labels = ("signal_sma", "signal_rsi", "signal_macd", "signal_bb")
-    signals = indicators.with_all_indicators(_prices(spark, data_dir))
+    signals = feed.with_indicators(_prices(spark, data_dir))
     return signals.select(*_TRADE, *labels, "signal", "signal_without_macd")
 
 
@@ -90,7 +86,7 @@ def alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How prices moved in the five minutes after each kind of signal."""
-    return indicators.backtest_signals(indicators.with_all_indicators(_prices(spark, data_dir)))
+    return feed.backtest_signals(feed.with_indicators(_prices(spark, data_dir)))
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:

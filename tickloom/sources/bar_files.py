@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions.clock import MARKET_ZONE, parse_date, parse_wall_clock
 from tickloom.functions.rules import first_failed
+from tickloom.operators import keyed
 from tickloom.schemas import PRICES, SYMBOL, TEXT_PRICES
 from tickloom.sources.folders import Folder
 from tickloom.sources.store import Table
@@ -125,6 +126,11 @@ class CsvBarTable(Table):
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, time: str):
         super().__init__(spark, path, schema, partition_by=["sector", "ticker"], sort_by=[time])
 
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        # The cost lies in the number of files, not in their bytes.
+        spread = keyed.spread(rows, *self.partition_by)
+        return spread.sortWithinPartitions(*self.partition_by, *self.sort_by)
+
     def _save(self, rows: DataFrame, path: str) -> None:
         rows.write.partitionBy(self.partition_by).csv(path, **self._OPTIONS)
 

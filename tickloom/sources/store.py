@@ -115,19 +115,20 @@ class Table:
             if not _COMMIT_FOLDER.fullmatch(commit.folder):
                 raise ValueError(f"A label holds only letters, digits, '_' and '-': {label!r}")
             pending = f"_pending-{uuid.uuid4().hex}"
-            self._save(self._arrange(rows), f"{self.folder.path}/{pending}")
+            self._save(self._arrange(self._conform(rows)), f"{self.folder.path}/{pending}")
             self.folder.rename(pending, commit.folder)
         return self._scan([commit]).drop(COMMIT)
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Order rows for pruning. Rebalancing merges small partitions and splits large ones."""
+    def _conform(self, rows: DataFrame) -> DataFrame:
         rows = rows.selectExpr(*(f"CAST({f.name} AS {_sql(f)}) AS {f.name}" for f in self.schema))
-        if self.partition_by:
-            rows = self._rename_partitions(rows, "", _EMPTY_PARTITION)
-            rows = rows.hint("rebalance", *self.partition_by)
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        return rows
+        return self._rename_partitions(rows, "", _EMPTY_PARTITION)
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Sort for pruning. Ranges share a large partition among tasks, with few files each."""
+        order = [*self.partition_by, *self.sort_by]
+        if self.partition_by and self.sort_by:
+            rows = rows.repartitionByRange(*order)
+        return rows.sortWithinPartitions(*order) if order else rows
 
     def _save(self, rows: DataFrame, path: str) -> None:
         rows.write.partitionBy(self.partition_by).parquet(path)

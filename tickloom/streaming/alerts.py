@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from datetime import timedelta
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,7 +17,13 @@ from tickloom.schemas import SYMBOL
 from tickloom.sources.messages import decode_trades, price_alert_messages, volume_alert_messages
 from tickloom.sources.store import KeyedTable, Table
 from tickloom.sources.topics import Topic
-from tickloom.streaming.runner import BACK_TO_BACK, fold_in_order, log_and_publish, run_batches
+from tickloom.streaming.runner import (
+    BACK_TO_BACK,
+    Columns,
+    fold_in_order,
+    log_and_publish,
+    run_batches,
+)
 from tickloom.workspace import in_parallel
 
 _MINUTE = [SYMBOL, "window_start"]
@@ -60,10 +65,10 @@ def combined_alert_table(
 def with_previous_price(trades: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
     """Add ``prev_price`` to a stream: the symbol's last non-null price in order of arrival."""
 
-    def step(rows: pd.DataFrame, state: tuple | None) -> tuple[pd.DataFrame, tuple]:
-        prices = pd.Series(np.append(state or np.nan, rows[PRICE])).ffill().to_numpy()
-        rows["prev_price"] = prices[:-1]
-        return rows, (float(prices[-1]),)
+    def step(rows: Columns, state: tuple | None) -> tuple[Columns, tuple]:
+        prices = np.append(state or np.nan, rows[PRICE])
+        last_known = prices[np.maximum.accumulate(np.arange(len(prices)) * ~np.isnan(prices))]
+        return rows | {"prev_price": last_known[:-1]}, (float(last_known[-1]),)
 
     # pandas cannot hold every instant that Spark can, so times pass through it as integers.
     trades = trades.withColumn(TIME, F.unix_micros(TIME))

@@ -3,7 +3,6 @@
 from datetime import timedelta
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +14,7 @@ from tickloom.operators.trades import LATENESS, TIME, is_priced
 from tickloom.schemas import DOUBLE_PRICES, PRICES, SYMBOL
 from tickloom.sources.messages import candle_messages, day_candle_messages, decode_trades
 from tickloom.sources.topics import Topic
-from tickloom.streaming.runner import BACK_TO_BACK, fold_in_order, run_batches
+from tickloom.streaming.runner import BACK_TO_BACK, Columns, fold_in_order, run_batches
 
 CANDLE_SCHEMA = (
     f"{SYMBOL} STRING, start_time TIMESTAMP, end_time TIMESTAMP, {DOUBLE_PRICES}, volume BIGINT"
@@ -77,7 +76,7 @@ def start_day_candles(
     )
 
 
-def _revise_day(arrived: pd.DataFrame, state: tuple | None) -> tuple[pd.DataFrame, tuple]:
+def _revise_day(arrived: Columns, state: tuple | None) -> tuple[Columns, tuple]:
     before = np.frombuffer(state[0] if state else b"", _BAR)
     incoming = np.rec.fromarrays([arrived[name] for name in _BAR.names], _BAR)
     versions = np.concatenate([before, incoming])
@@ -86,8 +85,8 @@ def _revise_day(arrived: pd.DataFrame, state: tuple | None) -> tuple[pd.DataFram
 
     candle = _day_candle(bars)
     unchanged = state is not None and candle == _day_candle(before)
-    key = {name: arrived[name].iloc[0] for name in (SYMBOL, "bar_date")}
-    return pd.DataFrame([] if unchanged else [key | candle]), (bars.tobytes(),)
+    row = {SYMBOL: arrived[SYMBOL][0], "bar_date": arrived["bar_date"][0], **candle}
+    return {} if unchanged else {name: [value] for name, value in row.items()}, (bars.tobytes(),)
 
 
 def _day_candle(bars: np.ndarray) -> dict:

@@ -3,33 +3,30 @@
 from datetime import timedelta
 from functools import partial
 
-import numpy as np
-import pandas as pd
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.operators.indicators import (
-    NO_LOSS,
-    STANDARD_PERIODS,
-    Periods,
-    indicator_feed,
-    with_signals,
-)
+from tickloom.operators.feed import NO_STARTS, STANDARD_PERIODS, feed_columns, indicator_feed
+from tickloom.operators.indicators import with_signals
+from tickloom.operators.price_scan import MEMORY_SCHEMA, NO_HISTORY, Memory, Periods, scan
 from tickloom.operators.trades import PRICE, QUANTITY, TIME, price_series, priced
 from tickloom.schemas import SYMBOL, ddl
 from tickloom.sources.messages import decode_trades, indicator_messages
 from tickloom.sources.store import Table
 from tickloom.sources.topics import Topic
-from tickloom.streaming.runner import BACK_TO_BACK, fold_in_order, log_and_publish, run_batches
-
-_STATE_SCHEMA = "recent ARRAY<DOUBLE>, averages ARRAY<DOUBLE>, value DOUBLE, quantity BIGINT"
+from tickloom.streaming.runner import (
+    BACK_TO_BACK,
+    Columns,
+    fold_in_order,
+    log_and_publish,
+    run_batches,
+)
 
 
 def _schema(periods: Periods, time_type: str) -> str:
     trade = f"seq BIGINT, {SYMBOL} STRING, {TIME} {time_type}, {PRICE} DOUBLE, {QUANTITY} BIGINT"
-    return f"{trade}, {ddl(dict.fromkeys(periods.indicator_columns, 'DOUBLE'))}"
+    return f"{trade}, {ddl(dict.fromkeys(periods.columns, 'DOUBLE'))}"
 
 
 def indicator_log(spark: SparkSession, path: str, periods: Periods = STANDARD_PERIODS) -> Table:
@@ -52,12 +49,12 @@ def start_indicators(
     trades = priced(decode_trades(messages)).withColumn(TIME, F.unix_micros(TIME))
     step = partial(_continue_indicators, periods)
     values = fold_in_order(
-        trades, [SYMBOL], ["seq"], step, _schema(periods, "BIGINT"), _STATE_SCHEMA
+        trades, [SYMBOL], ["seq"], step, _schema(periods, "BIGINT"), MEMORY_SCHEMA
     )
     feed = with_signals(values.withColumn(TIME, F.timestamp_micros(TIME)), periods)
     log = indicator_log(messages.sparkSession, log_path, periods)
     handle = log_and_publish(log, sink, indicator_messages)
-    return run_batches(feed.select(*periods.feed_columns), handle, state_dir, every)
+    return run_batches(feed.select(*feed_columns(periods)), handle, state_dir, every)
 
 
 def start_batch_indicators(
@@ -79,47 +76,8 @@ def start_batch_indicators(
 
 
 def _continue_indicators(
-    periods: Periods, trades: pd.DataFrame, state: tuple | None
-) -> tuple[pd.DataFrame, tuple]:
-    prices, quantities = trades[PRICE].to_numpy(), trades[QUANTITY].to_numpy()
-    smoother = periods.smoother
-    recent, averages, value, quantity = state or ([], smoother.opening_state(prices[0]), 0.0, 0)
-    known = np.concatenate([recent, prices])
-    states = smoother.states(prices, averages)
-    values = np.cumsum(np.append(value, prices * quantities))[1:]
-    totals = quantity + np.cumsum(quantities)
-
-    moving = _moving_indicators(known, periods)
-    columns = {
-        **{name: trades[name].to_numpy() for name in trades},
-        **{name: column[len(recent) :] for name, column in moving.items()},
-        **smoother.values(states),
-        "vwap": values / np.where(totals == 0, np.nan, totals),
-    }
-    carried = known[-periods.reach :], states[-1], values[-1], totals[-1]
-    return pd.DataFrame(columns), tuple(part.tolist() for part in carried)
-
-
-def _moving_indicators(prices: np.ndarray, periods: Periods) -> dict[str, np.ndarray]:
-    """The moving mean, bands and RSI of ``operators.indicators``, which streams cannot window."""
-
-    def frames(values: np.ndarray, size: int) -> np.ndarray:
-        return sliding_window_view(np.append(np.full(size - 1, np.nan), values), size)
-
-    def mean(values: np.ndarray, size: int) -> np.ndarray:
-        return np.nanmean(frames(values, size), axis=1)
-
-    middle = mean(prices, periods.bands)
-    squares = np.nansum((frames(prices, periods.bands) - middle[:, None]) ** 2, axis=1)
-    freedom = np.minimum(np.arange(len(prices)), periods.bands - 1)
-    margin = periods.band_width * np.sqrt(squares / np.where(freedom == 0, np.nan, freedom))
-
-    changes = np.diff(prices, prepend=prices[0])
-    gain = mean(np.maximum(changes, 0), periods.rsi + 1)
-    loss = mean(np.maximum(-changes, 0), periods.rsi + 1)
-    return {
-        f"sma_{periods.sma}": mean(prices, periods.sma),
-        f"rsi_{periods.rsi}": 100 - 100 / (1 + gain / np.where(loss == 0, NO_LOSS, loss)),
-        "bb_upper": middle + margin,
-        "bb_lower": middle - margin,
-    }
+    periods: Periods, trades: Columns, state: tuple | None
+) -> tuple[Columns, tuple]:
+    memory = Memory(*state) if state else NO_HISTORY
+    values, memory = scan(periods, trades[PRICE], trades[QUANTITY], NO_STARTS, memory)
+    return trades | {name: values[name] for name in periods.columns}, tuple(memory)

@@ -4,7 +4,6 @@ from datetime import timedelta
 from functools import partial
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +14,7 @@ from tickloom.operators.bars import usable_minute_bars
 from tickloom.schemas import SYMBOL
 from tickloom.sources.messages import prediction_messages
 from tickloom.sources.topics import Topic
-from tickloom.streaming.runner import BACK_TO_BACK, fold_in_order, run_batches
+from tickloom.streaming.runner import BACK_TO_BACK, Columns, fold_in_order, run_batches
 
 PREDICTION_SCHEMA = (
     f"{SYMBOL} STRING, bar_time TIMESTAMP, seq BIGINT, close_price DOUBLE, "
@@ -63,19 +62,17 @@ def start_predictions(
     )
 
 
-def _runs_of_new_bars(
-    lookback: int, bars: pd.DataFrame, state: tuple | None
-) -> tuple[pd.DataFrame, tuple]:
+def _runs_of_new_bars(lookback: int, bars: Columns, state: tuple | None) -> tuple[Columns, tuple]:
     """For each bar later than all before it, its close and up to ``lookback`` earlier ones."""
     newest, held = state or (np.iinfo(np.int64).min, [])
-    minutes = bars["minute"].to_numpy()
+    minutes = bars["minute"]
     newest_so_far = np.maximum.accumulate(np.append(newest, minutes))
     accepted = np.flatnonzero(minutes > newest_so_far[:-1])
-    closes = np.append(held, bars["close_price"].to_numpy()[accepted])
+    closes = np.append(held, bars["close_price"][accepted])
     ends = np.arange(len(held), len(closes)) + 1
     ready = accepted[ends >= lookback]
     runs = {
-        **{name: bars[name].to_numpy()[ready] for name in (SYMBOL, "seq", "minute")},
+        **{name: bars[name][ready] for name in (SYMBOL, "seq", "minute")},
         "closes": [closes[max(end - lookback - 1, 0) : end] for end in ends[ends >= lookback]],
     }
-    return pd.DataFrame(runs), (int(newest_so_far[-1]), closes[-lookback:].tolist())
+    return runs, (int(newest_so_far[-1]), closes[-lookback:].tolist())

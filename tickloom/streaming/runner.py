@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from datetime import timedelta
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +18,8 @@ from tickloom.workspace import in_parallel
 BACK_TO_BACK = timedelta(0)
 
 Handler = Callable[[DataFrame, str], object]
-Step = Callable[[pd.DataFrame, tuple | None], tuple[pd.DataFrame, tuple]]
+Columns = dict[str, np.ndarray]
+Step = Callable[[Columns, tuple | None], tuple[Columns, tuple]]
 
 
 def run_batches(
@@ -77,11 +79,14 @@ def fold_in_order(
     """
 
     def advance(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState):
-        rows = pd.concat(chunks).sort_values(list(order), ignore_index=True)
-        emitted, new_state = step(rows, state.getOption)
+        # Plain arrays, because most keys bring few rows and pandas has a high cost per call.
+        parts = list(chunks)
+        rows = {name: np.concatenate([part[name].values for part in parts]) for name in parts[0]}
+        in_order = np.lexsort([rows[name] for name in reversed(order)])
+        emitted, new_state = step({name: rows[name][in_order] for name in rows}, state.getOption)
         state.update(new_state)
-        if len(emitted):
-            yield emitted
+        if any(map(len, emitted.values())):
+            yield pd.DataFrame(emitted)
 
     return stream.groupBy(*keys).applyInPandasWithState(
         advance, output_schema, state_schema, "append", GroupStateTimeout.NoTimeout
