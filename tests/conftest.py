@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.hostile_tables import HostileTables
 from tickloom import settings
 from tickloom.session import build_session
 from tickloom.workspace import shared_root
@@ -45,6 +46,19 @@ def sample_dir(data_root) -> str:
     return str(odd if odd.is_dir() else data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def hostile_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("hostile")
+    HostileTables(seed=1).write(folder)
+    return str(folder)
+
+
+@pytest.fixture(params=["sample", "hostile"])
+def data_dir(request) -> str:
+    """Realistic tables, then tables of edge values."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def configure(spark):
     """Change size limits for one test."""

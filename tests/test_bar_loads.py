@@ -121,7 +121,8 @@ def test_months_catch_up_after_a_stop_between_the_tables(spark, vendor, stocks,
 
     rebuilt = bars.monthly_bars(daily_bars.daily_store(spark, store_path).read())
     assert_same_rows(months.drop("new_bars"), rebuilt)
-    rewritten = daily_bars.monthly_store(spark, monthly_path).read_after(1)
+    monthly = daily_bars.monthly_store(spark, monthly_path)
+    rewritten = monthly.read_commits(monthly.commits()[1:])
     assert tuples(rewritten, "stock_symbol", "bar_count", "new_bars") == [("AAA", 2, 1)]
     assert tuples(spark.read.parquet(quarantine), "stock_symbol") == [("CCC",)]
 

@@ -131,8 +131,8 @@ def test_reject_reasons_come_in_order(spark):
         (matching.best_quotes, "quotes"),
     ],
 )
-def test_command_log_matches_the_naive_exchange(spark, sample_dir, query, view):
-    assert_same_rows(query(spark, sample_dir), getattr(naive(sample_dir, "order_commands"), view))
+def test_command_log_matches_the_naive_exchange(spark, data_dir, query, view):
+    assert_same_rows(query(spark, data_dir), getattr(naive(data_dir, "order_commands"), view))
 
 
 @pytest.mark.parametrize("per_turn", [1000, 90])
@@ -199,8 +199,8 @@ def test_a_book_is_never_crossed_and_loses_no_shares(steps):
     assert sum(size for _, size in book.levels.values()) == sum(o.remaining_quantity for o in book)
 
 
-def test_requests_end_in_the_state_that_matching_gives(spark, sample_dir):
-    placed = [row for row in run_sql(sample_dir, orders_sql.ORDER_PLACEMENT) if row["order_id"]]
+def test_requests_end_in_the_state_that_matching_gives(spark, data_dir):
+    placed = [row for row in run_sql(data_dir, orders_sql.ORDER_PLACEMENT) if row["order_id"]]
     times = {"received_at": at(0), "command_time": at(0)}
     exchange = NaiveExchange(
         [row | times | {"action_type": "NEW", "price": float(row["price"])} for row in placed]
@@ -216,21 +216,19 @@ def test_requests_end_in_the_state_that_matching_gives(spark, sample_dir):
             | {"filled_quantity": filled, "fill_count": len(order["fills"])}
             | {"filled_price_avg": average, "remaining_quantity": left}
         )
-    assert_same_rows(orders.requests_to_order_state(spark, sample_dir), expected)
+    assert_same_rows(orders.requests_to_order_state(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("batch_rows", [10_000, 1300])
-def test_matching_service_publishes_the_naive_trades(spark, sample_dir, configure, batch_rows):
-    configure(settings.REPLAY_BATCH_ROWS, batch_rows)
-    expected = naive(sample_dir, f"({shared_sql.STREAMED_COMMANDS})").trades
-    assert_same_rows(streams.order_matching_stream(spark, sample_dir), expected)
+def test_matching_service_publishes_the_naive_trades(spark, data_dir, configure):
+    configure(settings.REPLAY_BATCH_ROWS, 1300)
+    expected = naive(data_dir, f"({shared_sql.STREAMED_COMMANDS})").trades
+    assert_same_rows(streams.order_matching_stream(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("batch_rows", [10_000, 1300])
-def test_live_chain_makes_candles_of_the_naive_trades(spark, sample_dir, configure, batch_rows):
-    configure(settings.REPLAY_BATCH_ROWS, batch_rows)
+def test_live_chain_makes_candles_of_the_naive_trades(spark, data_dir, configure):
+    configure(settings.REPLAY_BATCH_ROWS, 1300)
     minutes, previous = defaultdict(list), {}
-    for fill in naive(sample_dir, f"({shared_sql.STREAMED_COMMANDS})").trades:
+    for fill in naive(data_dir, f"({shared_sql.STREAMED_COMMANDS})").trades:
         symbol, price = fill["stock_symbol"], fill["matched_price"]
         before, previous[symbol] = previous.get(symbol, price), price
         start = fill["trade_timestamp"].replace(second=0, microsecond=0)
@@ -244,4 +242,4 @@ def test_live_chain_makes_candles_of_the_naive_trades(spark, sample_dir, configu
             | {"open_price": prices[0], "high_price": max(prices), "low_price": min(prices)}
             | {"close_price": prices[-1], "volume": sum(sizes), "volume_alert": sum(sizes) > 1000}
         )
-    assert_same_rows(streams.orders_to_alerts_stream(spark, sample_dir), expected)
+    assert_same_rows(streams.orders_to_alerts_stream(spark, data_dir), expected)

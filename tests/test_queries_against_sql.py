@@ -29,10 +29,10 @@ SEGMENT_ROWS = {
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, sample_dir, name):
-    expected = run_sql(sample_dir, sql_of(QUERIES[name]))
-    result = QUERIES[name](spark, sample_dir)
-    assert expected, "the sample tables should exercise every query"
+def test_query_matches_its_sql(spark, data_dir, name):
+    expected = run_sql(data_dir, sql_of(QUERIES[name]))
+    result = QUERIES[name](spark, data_dir)
+    assert expected, "the tables should exercise every query"
     assert result.columns == list(expected[0])
     assert_same_rows(result, expected)
 

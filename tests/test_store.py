@@ -43,7 +43,7 @@ def test_a_labelled_write_happens_once(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path), SCHEMA)
     table.append(rows((1, "first")), "batch-0")
     replayed = table.append(rows((1, "again")), "batch-0")
-    assert tuples(replayed, "day", "note") == content(table) == [(1, "first")]
+    assert tuples(replayed.read(), "day", "note") == content(table) == [(1, "first")]
     with pytest.raises(ValueError, match="label"):
         table.append(rows(), "../elsewhere")
 

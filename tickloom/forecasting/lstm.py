@@ -26,6 +26,8 @@ class Lstm:
     hidden: int = 4
     epochs: int = 5
     batch_size: int = 512
+    # Errors are propagated this many steps back; the network itself reads the whole window.
+    backward_steps: int = 15
     learning_rate: float = 0.05
     seed: int = 0
 
@@ -35,7 +37,7 @@ class Lstm:
         weights = np.random.default_rng(self.seed).normal(0, 0.3, gate_count + self.hidden)
         mean, square = np.zeros((2, len(weights)))
         for step, batch in enumerate(self._batches(runs) * self.epochs, 1):
-            gradient = self.gradient(weights, np.diff(batch) / unit)
+            gradient = self.gradient(np.float32(weights), np.float32(np.diff(batch) / unit))
             mean += (1 - _MEAN_DECAY) * (gradient - mean)
             square += (1 - _SQUARE_DECAY) * (gradient**2 - square)
             size = np.sqrt(square / (1 - _SQUARE_DECAY**step)) + 1e-8
@@ -70,7 +72,7 @@ class Lstm:
         output, steps = self._forward(matrix, changes[:, :-1])
         error = (readout @ output - changes[:, -1]) / len(changes)
         d_matrix, d_hidden, d_cell = np.zeros_like(matrix), np.outer(readout, error), 0
-        for inputs, gates, fresh, old_cell, squashed in reversed(steps):
+        for inputs, gates, fresh, old_cell, squashed in reversed(steps[-self.backward_steps :]):
             admit, keep, show = gates
             d_cell = d_cell + d_hidden * show * (1 - squashed**2)
             d_gates = np.stack([d_cell * fresh, d_cell * old_cell, d_hidden * squashed])
@@ -82,8 +84,8 @@ class Lstm:
 
     def _forward(self, matrix: np.ndarray, changes: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
         """The last hidden state of each window, and what each step keeps for the way back."""
-        hidden, cell = np.zeros((2, self.hidden, len(changes)))
-        bias, steps = np.ones((1, len(changes))), []
+        hidden, cell = np.zeros((2, self.hidden, len(changes)), matrix.dtype)
+        bias, steps = np.ones((1, len(changes)), matrix.dtype), []
         for change in changes.T:
             inputs = np.concatenate([hidden, change[None], bias])
             # A shifted tanh is a logistic curve, so one call serves the gates and the new value.

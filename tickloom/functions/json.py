@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.functions.clock import parse_instant
 from tickloom.functions.rules import with_columns_once
@@ -30,9 +31,9 @@ def encode(*fields: Column | str) -> Column:
     return F.to_json(F.struct(*fields), _LOSSLESS)
 
 
-def decode_own(payload: Column | str, schema: str) -> Column:
-    """The fields, as columns, of a payload that ``encode`` wrote and so needs no checks."""
-    return F.inline(F.array(F.from_json(payload, schema, _LOSSLESS)))
+def decode_own(payload: Column | str, schema: StructType | str) -> Column:
+    """The struct in a payload that ``encode`` wrote, which needs no checks."""
+    return F.from_json(payload, schema, _LOSSLESS)
 
 
 def decode(messages: DataFrame, fields: dict[str, str]) -> DataFrame:

@@ -42,4 +42,4 @@ def audit_logins(
 def write_holdings(trades: DataFrame, table_path: str) -> DataFrame:
     """Replace the holdings table with what the trades give, and return it."""
     rows = holdings(trades)
-    return Table.like(rows, table_path).replace(rows)
+    return Table.like(rows, table_path).replace(rows).read()

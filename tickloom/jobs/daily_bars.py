@@ -16,7 +16,7 @@ from tickloom.operators.bars import monthly_bars
 from tickloom.operators.stocks import tag_sector
 from tickloom.schemas import DOUBLE_PRICES, SYMBOL, TABLES
 from tickloom.sources.messages import daily_bar_messages
-from tickloom.sources.store import KeyedTable, Table
+from tickloom.sources.store import KeyedTable, Table, Written
 from tickloom.sources.topics import Topic
 from tickloom.workspace import checkpoint, in_parallel
 
@@ -72,10 +72,11 @@ def load_missing_days(
     """Add the days after each stock's last stored one. Returns the added bars as stored."""
     store = daily_store(vendor.sparkSession, store_path)
     clean = ingest.clean_vendor_bars(vendor)
-    return _load(ingest.incremental_bars(clean, stocks, store.read(), start, as_of), store, topic)
+    bars = ingest.incremental_bars(clean, stocks, store.read(), start, as_of)
+    return _load(bars, store, topic).read()
 
 
-def _load(bars: DataFrame, store: KeyedTable, topic: Topic) -> DataFrame:
+def _load(bars: DataFrame, store: KeyedTable, topic: Topic) -> Written:
     bars = checkpoint(bars)
     topic.publish_new(daily_bar_messages(bars))
     return store.upsert(bars)
@@ -123,12 +124,13 @@ def refresh_months(spark: SparkSession, daily_path: str, monthly_path: str) -> D
     daily, monthly = daily_store(spark, daily_path), monthly_store(spark, monthly_path)
     labels = (commit.label for commit in monthly.commits() if commit.label.startswith(_UP_TO))
     covered = max((int(label.removeprefix(_UP_TO)) for label in labels), default=0)
-    newest = max((commit.number for commit in daily.commits()), default=0)
-    if newest > covered:
+    if missed := [commit for commit in daily.commits() if commit.number > covered]:
         bars = daily.read()
         if covered:
-            month = month_start("bar_date")
-            touched = daily.read_after(covered).withColumn("month", month)
-            bars = keyed.lookup(bars.withColumn("month", month), touched, [SYMBOL, "month"])
-        monthly.upsert(monthly_bars(bars, F.count("seq").alias("new_bars")), f"{_UP_TO}{newest}")
+            # Spelt out as days, the touched months let the scan skip the rest of the history.
+            days = F.expr("explode(sequence(month, last_day(month))) AS bar_date")
+            months = daily.read_commits(missed).select(SYMBOL, month_start("bar_date").alias("month"))
+            bars = daily.lookup(months.distinct().select(SYMBOL, days))
+        candles = monthly_bars(bars, F.count("seq").alias("new_bars"))
+        monthly.upsert(candles, f"{_UP_TO}{missed[-1].number}")
     return monthly.read()

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.clock import MARKET_ZONE
-from tickloom.operators import keyed
 from tickloom.operators.ingest import clean_minute_bars
 from tickloom.schemas import DOUBLE_PRICES, SYMBOL
 from tickloom.sources.messages import minute_bar_messages
@@ -33,12 +32,11 @@ def ingest_minutes(
     of order.
     """
     store = minute_store(feed.sparkSession, store_path)
-    bars = clean_minute_bars(feed, stocks, zone)
+    bars = checkpoint(clean_minute_bars(feed, stocks, zone))
     if store.exists():
-        stored = keyed.not_older(store.read(), feed, "bar_time")
-        versions = stored.selectExpr(*MINUTE_KEYS, "seq AS stored_seq")
-        bars = bars.join(versions, MINUTE_KEYS, "left").where("stored_seq >= seq IS NOT TRUE")
-    bars = checkpoint(bars)
+        versions = store.lookup(bars).selectExpr(*MINUTE_KEYS, "seq AS stored_seq")
+        is_newer = "stored_seq IS NULL OR stored_seq < seq"
+        bars = checkpoint(bars.join(versions, MINUTE_KEYS, "left").where(is_newer))
     topic.publish_new(minute_bar_messages(bars, zone))
     store.upsert(bars)
 

@@ -63,7 +63,7 @@ def refresh_models(
             .selectExpr(*SERIES, "coalesce(version, 0) + 1 AS version")
         )
         models = fit_models(keyed.lookup(closes, due, SERIES), learner).join(due, SERIES)
-    return store.append(models.withColumn("run_date", F.lit(run_date)))
+    return store.append(models.withColumn("run_date", F.lit(run_date))).read()
 
 
 def train_models(

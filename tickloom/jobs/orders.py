@@ -93,7 +93,7 @@ def process_requests(
     pending, rejected = _judge_requests(log, accounts, stocks)
     journal = checkpoint(match_orders(requests.new_commands(pending), [NOTICE, FILL]))
     trades, events = book_views.trades(journal), book_views.status_events(journal)
-    final = orders.apply_events(orders.without_events(pending), events, "event_no")
+    final = orders.apply_events(orders.without_events(pending), events, "event_no").drop("has_news")
     *_, written = in_parallel(
         log.sparkSession,
         lambda: set_aside(rejected, quarantine),
@@ -101,7 +101,7 @@ def process_requests(
         lambda: Table.like(events, history_path).append_new(events, ["seq", "event_no"]),
         lambda: Table.like(final, orders_path).replace(final),
     )
-    return written
+    return written.read()
 
 
 def judge_event_messages(decoded: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -138,10 +138,7 @@ def rebuild_order_state(
         lambda: import_orders(placed, table_path),
     )
     accepted, rejected = keyed.split_rejects(judged)
+    changed = orders.apply_events(orders.without_events(placed), accepted).where("has_news")
     table = order_table(spark, table_path)
-    in_parallel(
-        spark,
-        lambda: set_aside(rejected, quarantine),
-        lambda: table.upsert(orders.apply_events(orders.without_events(placed), accepted)),
-    )
+    in_parallel(spark, lambda: set_aside(rejected, quarantine), lambda: table.upsert(changed))
     return table.read()

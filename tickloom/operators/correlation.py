@@ -52,7 +52,7 @@ def correlated_pairs(
     histories = returns.groupBy(SYMBOL).agg(F.collect_list(point).alias("points"))
     histories = checkpoint(tag_sector(histories.where(F.size("points") >= min_days), stocks))
 
-    sizes = histories.groupBy("sector").agg(F.count("*").alias("members"))
+    sizes = checkpoint(histories.groupBy("sector").agg(F.count("*").alias("members")))
     sized = histories.join(sizes, "sector")
     bucketed = sized.where(F.col("members") <= hash_above).withColumn("bucket", F.lit(0))
     if not sizes.where(F.col("members") > hash_above).isEmpty():

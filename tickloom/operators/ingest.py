@@ -46,13 +46,14 @@ def clean_vendor_bars(raw: DataFrame, in_cents: bool = False) -> DataFrame:
     )
 
 
-def prefer_primary(bars: DataFrame) -> DataFrame:
-    """The latest version of each day, from one feed per symbol.
+def latest_versions(vendor: DataFrame) -> DataFrame:
+    """Each feed's last version of each day, which leaves a symbol at most two rows per date."""
+    known = vendor.where(F.col("feed_name").isin(PRIMARY, FALLBACK))
+    return keyed.latest(known, [SYMBOL, "feed_name", "bar_date"], "seq")
 
-    The fallback serves only symbols with no primary bar at all, never single days.
-    """
-    known = bars.where(F.col("feed_name").isin(PRIMARY, FALLBACK))
-    days = keyed.latest(known, [SYMBOL, "feed_name", "bar_date"], "seq")
+
+def prefer_primary(days: DataFrame) -> DataFrame:
+    """One feed per symbol: the fallback serves those without any primary bar, never single days."""
     is_primary = F.col("feed_name") == PRIMARY
     chosen = is_primary == F.bool_or(is_primary).over(Window.partitionBy(SYMBOL))
     return days.withColumn("chosen", chosen).where("chosen").drop("chosen")
@@ -77,7 +78,7 @@ def incremental_bars(
     """The clean vendor bars that extend each stock's history. Older corrections are left out."""
     ranges = missing_ranges(stocks, stored, start, as_of).select(SYMBOL, "from_date")
     wanted = (
-        vendor.where(F.col("bar_date") <= as_of)
+        latest_versions(vendor.where(F.col("bar_date") <= as_of))
         .join(ranges, SYMBOL)
         .where("bar_date >= from_date")
         .drop("from_date")
@@ -87,7 +88,8 @@ def incremental_bars(
 
 def backfill_bars(vendor: DataFrame, stocks: DataFrame, start: date, as_of: date) -> DataFrame:
     """Every listed stock's clean vendor bars from ``start`` through ``as_of``."""
-    return tag_sector(prefer_primary(vendor.where(F.col("bar_date").between(start, as_of))), stocks)
+    days = latest_versions(vendor.where(F.col("bar_date").between(start, as_of)))
+    return tag_sector(prefer_primary(days), stocks)
 
 
 def first_complete_bars(vendor: DataFrame, stocks: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -9,8 +9,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions import json
 from tickloom.settings import SHUFFLE_PARTITIONS
 
+_BROADCAST_BYTES = 32 * 2**20
+_BYTES_PER_ROW = 32
+
 
 def latest(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     """Each key's last row by ``order``."""
@@ -36,6 +40,22 @@ def lookup(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame
     return rows.join(wanted.select(*keys), list(keys), "left_semi").selectExpr(*rows.columns)
 
 
+def narrow(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``lookup`` for a large table and a batch that is cheap to read again.
+
+    The batch is measured first. Its range of keys lets the scan skip files, such as all those of
+    earlier days, and if its keys are small enough to broadcast, the table is not shuffled.
+    """
+    width = F.sum(F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_ROW)
+    ends = (json.encode(*(pick(key).alias(key) for key in keys)) for pick in (F.min, F.max))
+    size, *ends = batch.agg(width, *ends).first()
+    wanted = batch.select(*keys)
+    low, high = (json.decode_own(F.lit(end), wanted.schema) for end in ends)
+    for key in keys:
+        stored = stored.where(F.col(key).between(low[key], high[key]))
+    return lookup(stored, F.broadcast(wanted) if (size or 0) <= _BROADCAST_BYTES else wanted, keys)
+
+
 def absent(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``known``."""
     return rows.join(known.select(*keys), list(keys), "left_anti").selectExpr(*rows.columns)
@@ -61,9 +81,3 @@ def split_rejects(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows without a ``reject_reason``, which lose that column, and the rows with one."""
     accepted = judged.where("reject_reason IS NULL").drop("reject_reason")
     return accepted, judged.where("reject_reason IS NOT NULL")
-
-
-def not_older(stored: DataFrame, batch: DataFrame, time: str) -> DataFrame:
-    """The stored rows from the batch's earliest ``time`` on, so that scans skip older files."""
-    earliest_micros = batch.agg(F.unix_micros(F.min(time))).first()[0]
-    return stored.where(F.col(time) >= F.timestamp_micros(F.lit(earliest_micros).cast("bigint")))

@@ -173,17 +173,25 @@ def _within_reach(book: DataFrame, commands: DataFrame, with_levels: bool) -> Da
 
     They are the orders that a command names, and those at the front of each side, up to the first
     that would outlast all the quantity which the commands can bring in. The orders behind it can
-    never trade; ``with_levels`` they are summed up per price, as rows that count their ``orders``.
+    never trade; ``with_levels`` they are summed up per price, as rows that count their
+    ``orders``. Otherwise orders priced beyond every command need not even be ranked.
     """
     named_ids = commands.where(F.col("action_type") != NEW)
     named = keyed.lookup(book, named_ids, [SYMBOL, "order_id"])
+    offered = f"IF(action_type = '{CANCEL}', 0, quantity) AS quantity"
     incoming = (
-        commands.selectExpr(SYMBOL, f"IF(action_type = '{CANCEL}', 0, quantity) AS quantity")
-        .union(named.select(SYMBOL, "remaining_quantity"))
+        commands.selectExpr(SYMBOL, "price", offered)
+        .union(named.select(SYMBOL, "price", "remaining_quantity"))
         .groupBy(SYMBOL)
-        .agg(F.expr("coalesce(sum(CAST(quantity AS DECIMAL(20))), 0) AS incoming"))
+        .agg(
+            F.expr("coalesce(sum(CAST(quantity AS DECIMAL(20))), 0) AS incoming"),
+            F.min("price").alias("lowest"),
+            F.max("price").alias("highest"),
+        )
     )
-    unnamed = keyed.absent(book, named_ids, [SYMBOL, "order_id"]).join(incoming, SYMBOL)
+    unnamed = keyed.absent(book, named_ids, [SYMBOL, "order_id"]).join(checkpoint(incoming), SYMBOL)
+    if not with_levels:
+        unnamed = unnamed.where(f"IF(order_type = '{BUY}', price >= lowest, price <= highest)")
     size = F.col("remaining_quantity").cast("decimal(20)")
     queued = in_priority(unnamed).running(depth=(F.sum, size)).rows
     reachable = F.expr("depth - remaining_quantity <= incoming")

@@ -28,11 +28,11 @@ _SET_BY_EVENT = {
 }
 
 
-def validate_events(events: DataFrame, orders: DataFrame) -> DataFrame:
+def check_events(events: DataFrame) -> DataFrame:
     """Prepare events for the history, and give the unusable ones a ``reject_reason``.
 
-    Missing fills count as 0 and the average is rounded to cents. An event needs a status, a time,
-    an average that fits a price, and a stored order.
+    Missing fills count as 0 and the average is rounded to cents. An event needs a status, a time
+    and an average that fits a price.
     """
     average = "filled_price_avg_at_event"
     prepared = events.withColumns(
@@ -44,9 +44,14 @@ def validate_events(events: DataFrame, orders: DataFrame) -> DataFrame:
     reason = first_failed(
         incomplete=F.isnotnull("status_at_event") & F.isnotnull("event_timestamp"),
         average=F.isnotnull(average),
-        unknown_order=F.col("known"),
     )
-    flagged = keyed.flag_known(prepared, orders, "order_id", "known")
+    return prepared.withColumn("reject_reason", reason)
+
+
+def validate_events(events: DataFrame, orders: DataFrame) -> DataFrame:
+    """``check_events``, which here also rejects the events of orders that are not stored."""
+    flagged = keyed.flag_known(check_events(events), orders, "order_id", "known")
+    reason = F.coalesce("reject_reason", first_failed(unknown_order=F.col("known")))
     return flagged.withColumn("reject_reason", reason).drop("known")
 
 
@@ -57,23 +62,28 @@ def without_events(orders: DataFrame) -> DataFrame:
 
 
 def apply_events(orders: DataFrame, events: DataFrame, *ties: str) -> DataFrame:
-    """The orders that have events, in their new state. Each event must be given only once.
+    """The orders after these events, each of which must be given only once.
 
     Fills in events are running totals, so only the event with the highest ``seq`` matters, even
-    if its time is older. ``ties`` orders events with the same ``seq``.
+    if its time is older. ``ties`` orders events with the same ``seq``. ``has_news`` marks the
+    orders that had any event.
     """
     order = F.struct("seq", *ties)
     newest = events.groupBy("order_id").agg(
         F.max_by(F.struct(*_SET_BY_EVENT.values()), order).alias("event"),
         F.count("*").alias("events"),
     )
-    outdated = F.col("last_event_seq") > F.col("event.seq")
+    unmoved = F.isnull("event") | (F.col("last_event_seq") > F.col("event.seq"))
     state = {
-        column: F.when(outdated, F.col(column)).otherwise(F.col("event")[source])
+        column: F.when(unmoved, F.col(column)).otherwise(F.col("event")[source])
         for column, source in _SET_BY_EVENT.items()
     }
-    state["event_count"] = F.col("event_count") + F.col("events")
-    return orders.join(newest, "order_id").withColumns(state).selectExpr(*orders.columns)
+    state["event_count"] = F.col("event_count") + F.zeroifnull("events")
+    return (
+        orders.join(newest, "order_id", "left")
+        .withColumns(state)
+        .selectExpr(*orders.columns, "event IS NOT NULL AS has_news")
+    )
 
 
 def order_progress(orders: DataFrame) -> DataFrame:
@@ -92,9 +102,8 @@ def order_progress(orders: DataFrame) -> DataFrame:
 
 def current_orders(orders: DataFrame, archive: DataFrame) -> DataFrame:
     """Every order in the state that an archive of events, which may repeat rows, leaves it in."""
-    placed = without_events(orders)
-    accepted, _ = keyed.split_rejects(validate_events(distinct_events(archive), orders))
-    return keyed.upsert(placed, apply_events(placed, accepted), ["order_id"])
+    accepted, _ = keyed.split_rejects(check_events(distinct_events(archive)))
+    return apply_events(without_events(orders), accepted)
 
 
 def distinct_events(archive: DataFrame) -> DataFrame:
@@ -131,13 +140,15 @@ def execution_stats(orders: DataFrame) -> DataFrame:
     orders = checkpoint(
         orders.select("order_id", *side, "status", "quantity", "filled_quantity", waited)
     )
-    totals = orders.groupBy(*side).agg(
-        F.count("*").alias("order_count"),
-        F.count_if(status == FILLED).alias("filled_count"),
-        F.count_if(status == CANCELLED).alias("cancelled_count"),
-        F.count_if(status.isin(*OPEN_STATUSES)).alias("open_count"),
-        F.expr("try_divide(coalesce(sum(filled_quantity), 0), sum(quantity)) AS fill_rate"),
-        F.count("wait").alias("waits"),
+    totals = checkpoint(
+        orders.groupBy(*side).agg(
+            F.count("*").alias("order_count"),
+            F.count_if(status == FILLED).alias("filled_count"),
+            F.count_if(status == CANCELLED).alias("cancelled_count"),
+            F.count_if(status.isin(*OPEN_STATUSES)).alias("open_count"),
+            F.expr("try_divide(coalesce(sum(filled_quantity), 0), sum(quantity)) AS fill_rate"),
+            F.count("wait").alias("waits"),
+        )
     )
     # ``median`` would gather all of a busy stock's waits in one task; ranking them does not.
     waits = orders.select("order_id", *side, "wait").dropna(subset=["wait"])

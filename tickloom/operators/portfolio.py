@@ -32,9 +32,8 @@ def _holdings(trades: DataFrame) -> DataFrame:
 def valuations(accounts: DataFrame, trades: DataFrame) -> DataFrame:
     """Every account's cash, its holdings at each stock's last traded price, and their sum."""
     trades = checkpoint(settled(trades).drop("trade_id", "buy_order_id", "sell_order_id"))
-    last_prices = trades.groupBy(SYMBOL).agg(
-        F.max_by(PRICE, F.struct(TIME, "seq")).alias("last_price")
-    )
+    last_price = F.max_by(PRICE, F.struct(TIME, "seq")).alias("last_price")
+    last_prices = checkpoint(trades.groupBy(SYMBOL).agg(last_price))
     positions = (
         _holdings(trades)
         .join(last_prices, SYMBOL)

@@ -47,7 +47,7 @@ class BarFileTree:
     def restore(cls, archive: DataFrame, root: str) -> "BarFileTree":
         """Write out an archive of ``file_path``, ``modified_at`` and ``file_text`` in parallel."""
         spark = archive.sparkSession
-        files = archive.select("file_path", "file_text").hint("rebalance")
+        files = keyed.spread(archive.select("file_path", "file_text"), "file_path")
         files.foreachPartition(partial(_write_files, Folder(spark, root).uri))
         return cls(spark, root, archive.select("file_path", "modified_at"))
 
@@ -59,11 +59,13 @@ class BarFileTree:
         is the line's ticker or, failing that, the file's name up to any underscore.
         """
         path = F.split("file_path", "/")
+        has_all_fields = F.size(F.split("line", ",")) == _FIELD_COUNT
+        parsed = F.from_csv(F.when(has_all_fields, F.col("line")), LINE_SCHEMA, {"quote": ""})
         fields = self._raw_lines(grains).select(
             "*",
             path[0].alias("grain"),
             path[1].alias("sector"),
-            F.inline(F.array(F.from_csv("line", LINE_SCHEMA, {"quote": ""}))),
+            F.inline(F.array(parsed)),
         )
         file_name = F.substring_index(F.regexp_replace(path[2], r"\.csv\z", ""), "_", 1)
         is_daily, time = F.col("grain") == DAILY, F.col("time")
@@ -75,7 +77,7 @@ class BarFileTree:
             }
         )
         reason = first_failed(
-            field_count=F.size(F.split("line", ",")) == _FIELD_COUNT,
+            field_count=has_all_fields,
             time=F.isnotnull("bar_date") & (is_daily | F.isnotnull("bar_time")),
         )
         return timed.withColumn("reject_reason", reason).drop("ticker", "time")

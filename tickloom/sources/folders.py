@@ -1,5 +1,7 @@
 """The few folder operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
 
@@ -8,7 +10,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._java = partial(getattr, spark._jvm)
+        self._path_of = self._java("org.apache.hadoop.fs.Path")
         self._handle = self._path_of(self.path)
         self._files = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -21,7 +24,13 @@ class Folder:
         """The names of the entries, sorted; none if the folder is missing."""
         if not self._files.exists(self._handle):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._handle))
+        # Joined in the JVM, because a call per entry adds up in a table with many writes.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(
+            self._files.listStatus(self._handle)
+        )
+        listing = self._java("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        lines = listing.mkString("\n").split("\n")
+        return sorted(line.rpartition("/")[2] for line in lines if line)
 
     def rename(self, old_name: str, new_name: str) -> None:
         """Rename an entry in one step."""

@@ -17,6 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tickloom.operators import keyed
 from tickloom.sources.folders import Folder
+from tickloom.workspace import checkpoint
 
 COMMIT = "commit"
 APPEND, REPLACE = "append", "replace"
@@ -85,29 +86,40 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned DataFrame."""
-        return self._scan(_current(self.commits())).drop(COMMIT)
+        return self.read_commits(_current(self.commits()))
+
+    def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
+        """The rows that these commits wrote."""
+        return self._scan(commits).drop(COMMIT)
 
     def read_latest(self, keys: Sequence[str]) -> DataFrame:
         """Each key's row from the last write that holds it. A write holds a key at most once."""
         return self._latest(_current(self.commits()), keys)
 
-    def read_after(self, number: int) -> DataFrame:
-        """The rows written by the commits after the one with this number."""
-        return self._scan([c for c in self.commits() if c.number > number]).drop(COMMIT)
+    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose key is not stored."""
+        if not self.exists():
+            return rows
+        rows = checkpoint(rows)
+        return keyed.absent(rows, keyed.narrow(self.read(), rows, keys), keys)
 
-    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Add ``rows`` and return them as written."""
+    def append(self, rows: DataFrame, label: str = "") -> "Written":
+        """Add ``rows``."""
         return self._write(rows, APPEND, label)
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add the rows whose key is not stored yet, and return those."""
-        return self.append(keyed.absent(rows, self.read(), keys) if self.exists() else rows)
+    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> "Written":
+        """Add the rows whose key is not stored yet."""
+        return self.append(self.unseen(rows, keys))
 
-    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Make ``rows`` the whole content and return them as written."""
+    def replace(self, rows: DataFrame, label: str = "") -> "Written":
+        """Make ``rows`` the whole content."""
         return self._write(rows, REPLACE, label)
 
-    def _write(self, rows: DataFrame, mode: str, label: str) -> DataFrame:
+    def compact(self) -> None:
+        """Merge all writes into one, so that reading is a plain scan of few files again."""
+        self.replace(self.read())
+
+    def _write(self, rows: DataFrame, mode: str, label: str) -> "Written":
         commits = self.commits()
         commit = next((c for c in commits if label and c.label == label), None)
         if commit is None:
@@ -117,7 +129,7 @@ class Table:
             pending = f"_pending-{uuid.uuid4().hex}"
             self._save(self._arrange(self._conform(rows)), f"{self.folder.path}/{pending}")
             self.folder.rename(pending, commit.folder)
-        return self._scan([commit]).drop(COMMIT)
+        return Written(self, commit)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         rows = rows.selectExpr(*(f"CAST({f.name} AS {_sql(f)}) AS {f.name}" for f in self.schema))
@@ -136,7 +148,7 @@ class Table:
     def _load(self, schema: StructType, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
 
-    def _scan(self, commits: list[Commit]) -> DataFrame:
+    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows of these commits, with a ``commit`` column that sorts by age."""
         schema = StructType([*self.schema, StructField(COMMIT, StringType())])
         if not commits:
@@ -155,6 +167,17 @@ class Table:
         return rows.withColumns(renamed) if renamed else rows
 
 
+class Written(NamedTuple):
+    """The receipt for a write."""
+
+    table: Table
+    commit: Commit
+
+    def read(self) -> DataFrame:
+        """The rows of this write as they were stored."""
+        return self.table.read_commits([self.commit])
+
+
 class KeyedTable(Table):
     """A table with one row per key, in which a later write replaces an earlier one.
 
@@ -185,17 +208,18 @@ class KeyedTable(Table):
             rows = keyed.upsert(rows, self._latest(commits[1:], self.keys), self.keys)
         return rows.where(self.keep)
 
-    def upsert(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Insert or replace ``rows``, which hold each key once, and return them as written."""
+    def lookup(self, batch: DataFrame) -> DataFrame:
+        """The rows for a batch's keys. Only those are merged, not the whole table."""
+        versions = keyed.narrow(self._scan(_current(self.commits())), batch, self.keys)
+        return keyed.latest(versions, self.keys, COMMIT).drop(COMMIT).where(self.keep)
+
+    def upsert(self, rows: DataFrame, label: str = "") -> Written:
+        """Insert or replace ``rows``, which hold each key once."""
         written = self.append(rows, label)
         if len(_current(self.commits())) > self.max_commits:
             self.compact()
         return written
 
-    def compact(self) -> None:
-        """Merge all layers, so that reading is a plain scan again."""
-        self.replace(self.read())
-
 
 def _current(commits: list[Commit]) -> list[Commit]:
     """The last replacement and everything after it."""

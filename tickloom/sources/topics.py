@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions import json
-from tickloom.operators import keyed
 from tickloom.schemas import SYMBOL
-from tickloom.sources.store import COMMIT, Table
+from tickloom.sources.store import APPEND, COMMIT, Table
 
 MESSAGE_SCHEMA = "message_id STRING, message_key STRING, payload STRING"
 
@@ -92,19 +91,21 @@ class Topic(Table):
 
     def publish_new(self, messages: DataFrame) -> None:
         """Publish the messages whose id was not published before."""
-        if self.exists():
-            messages = keyed.absent(messages, self.read(), ["message_id"])
-        self.publish(messages)
+        self.publish(self.unseen(messages, ["message_id"]))
 
     def read_fields(self, schema: str) -> DataFrame:
         """The fields of every message."""
-        return self.read().select(json.decode_own("payload", schema))
+        return _fields(self.read(), schema)
 
     def read_current(self, schema: str) -> DataFrame:
         """The fields of the last message published under each id."""
-        return self.read_latest(["message_id"]).select(json.decode_own("payload", schema))
+        return _fields(self.read_latest(["message_id"]), schema)
 
     def read_stream(self) -> DataFrame:
         """Follow the topic. Batches of messages arrive whole and in the order of publication."""
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(f"{self.folder.path}/{COMMIT}=*")
+        return reader.parquet(f"{self.folder.path}/{COMMIT}=*-{APPEND}-*")
+
+
+def _fields(messages: DataFrame, schema: str) -> DataFrame:
+    return messages.select(F.inline(F.array(json.decode_own("payload", schema))))

@@ -145,19 +145,18 @@ def start_combined_alerts(
     def handle(trades: DataFrame, label: str) -> None:
         volumes = window_volumes(trades)
         if totals.exists():
-            stored = keyed.not_older(totals.read(), volumes, "window_start")
             volumes = (
-                volumes.union(keyed.lookup(stored, volumes, _MINUTE))
+                volumes.union(totals.lookup(volumes))
                 .groupBy(*_MINUTE, "window_end")
                 .agg(F.sum("total_volume").alias("total_volume"))
             )
         found = price_jumps(trades, price_threshold)
         found = found.withColumn("window_start", interval_start(TIME))
-        touched, _ = in_parallel(
+        written, _ = in_parallel(
             spark, lambda: totals.upsert(volumes, label), lambda: jumps.append(found, label)
         )
-        recent = keyed.not_older(jumps.read(), touched, "window_start")
-        combined.upsert(recent.join(touched, _MINUTE), label)
+        touched = written.read()
+        combined.upsert(keyed.narrow(jumps.read(), touched, _MINUTE).join(touched, _MINUTE), label)
 
     trades = (
         decode_trades(messages)

@@ -70,7 +70,7 @@ def start_batch_indicators(
 
     def handle(trades: DataFrame, label: str) -> None:
         logged = log.append(indicator_feed(price_series(trades), periods), label)
-        sink.publish(indicator_messages(logged), label)
+        sink.publish(indicator_messages(logged.read()), label)
 
     return run_batches(priced(decode_trades(messages)), handle, state_dir, every)
 

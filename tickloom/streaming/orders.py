@@ -108,12 +108,12 @@ def start_order_state(
     rejects = rejected_messages(spark, quarantine)
 
     def handle(decoded: DataFrame, label: str) -> None:
-        named = checkpoint(keyed.lookup(orders.read(), decoded, ["order_id"]))
+        named = checkpoint(orders.lookup(decoded))
         accepted, rejected = judge_event_messages(decoded, named)
         logged, _ = in_parallel(
             spark, lambda: history.append(accepted, label), lambda: rejects.append(rejected, label)
         )
-        orders.upsert(apply_events(named, logged), label)
+        orders.upsert(apply_events(named, logged.read()).where("has_news"), label)
 
     return run_batches(wire.decode_events(messages), handle, state_dir, every)
 
@@ -132,12 +132,8 @@ def start_trade_archive(
 
     def handle(judged: DataFrame, label: str) -> None:
         complete, rejected = keyed.split_rejects(judged)
-        fresh = keyed.earliest(complete.select("seq", *TRADE_FIELDS), ["trade_id"], "seq")
-        if archive.exists():
-            # Narrowed to this batch's ids first, the archive is scanned but never shuffled.
-            repeats = keyed.lookup(archive.read(), complete, ["trade_id"])
-            fresh = keyed.absent(fresh, repeats, ["trade_id"])
-        dated = fresh.withColumn("market_date", market_date(TIME))
+        firsts = keyed.earliest(complete.select("seq", *TRADE_FIELDS), ["trade_id"], "seq")
+        dated = archive.unseen(firsts, ["trade_id"]).withColumn("market_date", market_date(TIME))
         in_parallel(
             spark,
             lambda: archive.append(tag_sector(dated, stocks, keep_unlisted=True), label),
@@ -172,8 +168,7 @@ def start_fill_candles(
             place.alias("last_fill"),
         )
         if table.exists():
-            stored = keyed.not_older(table.read().drop("volume_alert"), parts, "start_time")
-            parts = parts.unionByName(keyed.lookup(stored, parts, _CANDLE_KEYS))
+            parts = parts.unionByName(table.lookup(parts).drop("volume_alert"))
         merged = parts.groupBy(*_CANDLE_KEYS).agg(
             F.min_by("open_price", "first_fill").alias("open_price"),
             F.max("high_price").alias("high_price"),

@@ -35,7 +35,11 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, for a plan that reads them several times or would grow in a loop."""
+    """Compute ``rows`` once, for a plan that reads them several times or would grow in a loop.
+
+    It also prepares an aggregate for a join on its own key: Spark splits a skewed join only if
+    both sides come straight from a shuffle.
+    """
     shared_root(rows.sparkSession)
     return rows.checkpoint()
 
