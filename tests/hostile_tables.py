@@ -25,6 +25,8 @@ SECTORS = ["Cafés & Co", "Cafés & Co", "", "007", "a=b%20", "Cafés & Co"]
 USERS = ["1", "9", "10", "01", "", "ü", None]
 EMAILS = ["a@b.example", "A@b.example", "c@d.example"]
 ORDERS = [f"order-{number}" for number in range(40)]
+ROUTES = ["login"] * 4 + ["place"] * 3 + ["register", "logout", "cancel"]
+VENDOR_DAYS = ["10-09", "10-10", "10-11", "10-31", "11-27", "11-28", "11-29", "11-31"]
 STATUSES = ["PENDING", "PARTIALLY_FILLED", "FILLED", "CANCELLED", "filled", ""]
 DOUBLES = [10.0, 10.0, 10.1, 9.9, 2.675, 0.0, -3.0, 1e-7, 99999999.995, math.nan, math.inf, None]
 QUANTITIES = [1, 100, 500, 500, 1001, 0, -700, 3_000_000_000, None]
@@ -53,7 +55,8 @@ class HostileTables:
 
     def instant(self) -> datetime:
         hours, seconds = self.pick([0, 0, 9, 9, 15, 33]), self.pick([0, 1, 59, 60, 70, 300, 1800])
-        return MIDNIGHT + timedelta(hours=hours, seconds=seconds, microseconds=self.pick([0, 0, -1]))
+        just_before = timedelta(microseconds=self.pick([0, 0, 1]))
+        return MIDNIGHT + timedelta(hours=hours, seconds=seconds) - just_before
 
     def maybe(self, value):
         return None if self.random.random() < 0.05 else value
@@ -76,7 +79,7 @@ class HostileTables:
         def request():
             return {
                 "received_at": self.instant(),
-                "route": self.pick(["login"] * 4 + ["place"] * 3 + ["register", "logout", "cancel"]),
+                "route": self.pick(ROUTES),
                 "user_email": self.pick([*EMAILS * 3, " a@B.example ", "Đ@Ô.x", "a@b", "", None]),
                 "user_name": self.maybe(""),
                 "password_ok": self.pick([True, False, False, None]),
@@ -157,7 +160,7 @@ class HostileTables:
 
     def vendor_bars(self) -> list[dict]:
         def bar():
-            day = self.pick(["10-09", "10-10", "10-11", "10-31", "11-27", "11-28", "11-29", "11-31"])
+            day = self.pick(VENDOR_DAYS)
             return {
                 "feed_name": self.pick(["primary", "fallback", "fallback", "Primary"]),
                 "ticker": self.pick(SYMBOLS),
@@ -204,7 +207,8 @@ class HostileTables:
             return ",".join([self.pick(SYMBOLS[:-1]), time, *numbers]) + self.pick(["\n", "\r\n"])
 
         return [
-            {"file_path": f"{grain}/{sector}/{name}", "modified_at": self.pick([MIDNIGHT, self.instant()])}
+            {"file_path": f"{grain}/{sector}/{name}"}
+            | {"modified_at": self.pick([MIDNIGHT, self.instant()])}
             | {"file_text": "".join(line(grain) for _ in range(self.pick([0, 1, 30])))}
             for grain in ("daily", "minute")
             for sector in ("Cafés & Co", "007", "a=b%20", "_x", "all", "All")

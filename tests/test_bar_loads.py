@@ -87,7 +87,9 @@ def test_incremental_load_survives_a_stop_and_a_rerun(spark, vendor, stocks, sto
     assert {("AAA", 7, 1.0), ("AAA", 8, 4.0)} <= set(stored)
 
 
-def test_backfill_reloads_only_while_a_stock_has_no_bars(spark, vendor, stocks, store_path, tmp_path):
+def test_backfill_reloads_only_while_a_stock_has_no_bars(
+    spark, vendor, stocks, store_path, tmp_path
+):
     arguments = vendor, stocks, store_path, Topic(spark, str(tmp_path / "topic")), START, AS_OF
     for _ in range(2):
         assert closes(daily_bars.backfill(*arguments)) == [
@@ -101,7 +103,9 @@ def test_backfill_reloads_only_while_a_stock_has_no_bars(spark, vendor, stocks,
     assert len(daily_bars.daily_store(spark, store_path).commits()) == 2
 
 
-def test_holes_are_filled_by_the_first_complete_primary_bar(spark, vendor, stocks, history, tmp_path):
+def test_holes_are_filled_by_the_first_complete_primary_bar(
+    spark, vendor, stocks, history, tmp_path
+):
     paths = str(tmp_path / "prices"), str(tmp_path / "rejected")
     daily_bars.price_table(spark, paths[0]).replace(history.selectExpr("*", "false AS inserted"))
     for _ in range(2):
@@ -111,7 +115,9 @@ def test_holes_are_filled_by_the_first_complete_primary_bar(spark, vendor, stock
     assert tuples(spark.read.parquet(paths[1]), "seq", "reject_reason") == [(8, "unlisted")]
 
 
-def test_months_catch_up_after_a_stop_between_the_tables(spark, vendor, stocks, store_path, tmp_path):
+def test_months_catch_up_after_a_stop_between_the_tables(
+    spark, vendor, stocks, store_path, tmp_path
+):
     monthly_path, quarantine = str(tmp_path / "monthly"), str(tmp_path / "rejected")
     arguments = vendor.where("seq != 4"), stocks, store_path, monthly_path, quarantine, START, AS_OF
     daily_bars.refresh_months(spark, store_path, monthly_path)
@@ -137,7 +143,10 @@ def test_minute_runs_may_repeat_or_come_out_of_order(spark, stocks, tmp_path):
     for run in ("seq > 2", "seq <= 2", "false", "true"):
         minute_bars.ingest_minutes(feed.where(run), stocks, path, topic)
     stored = minute_bars.minute_store(spark, path).read()
-    assert tuples(stored, "bar_time", "close_price", "volumes") == [(at(0), None, 0), (at(60), 0, 0)]
+    assert tuples(stored, "bar_time", "close_price", "volumes") == [
+        (at(0), None, 0),
+        (at(60), 0, 0),
+    ]
     assert tuples(topic.read(), "message_id") == [("2",), ("3",)]
 
 

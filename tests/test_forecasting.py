@@ -29,7 +29,8 @@ def series(sample_dir) -> dict[tuple[str, str], np.ndarray]:
 
 def day_closes(spark, values):
     rows = [("AAA", "day", date(2025, 1, 1) + timedelta(n), float(v)) for n, v in enumerate(values)]
-    return spark.createDataFrame(rows, "stock_symbol STRING, grain STRING, bar_date DATE, close DOUBLE")
+    schema = "stock_symbol STRING, grain STRING, bar_date DATE, close DOUBLE"
+    return spark.createDataFrame(rows, schema)
 
 
 def rms(values) -> float:
@@ -43,7 +44,8 @@ def walk_with_momentum(length: int) -> np.ndarray:
 
 @pytest.mark.parametrize("query", [forecasts.price_model_training, forecasts.lstm_model_training])
 def test_every_long_series_gets_a_model_that_beats_the_last_close(spark, sample_dir, series, query):
-    trained = {(row["stock_symbol"], row["grain"]): row for row in records(query(spark, sample_dir))}
+    rows = records(query(spark, sample_dir))
+    trained = {(row["stock_symbol"], row["grain"]): row for row in rows}
     assert trained.keys() == {key for key, values in series.items() if len(values) > 60}
     for key, model in trained.items():
         values = series[key]
@@ -116,7 +118,10 @@ def test_a_callers_model_may_be_an_expression_or_a_pandas_udf(spark):
 
 @pytest.mark.parametrize(
     ("query", "grain", "rows"),
-    [(forecasts.forecast_short_term, "day", 15), (forecasts.forecast_medium_long_term, "month", 17)],
+    [
+        (forecasts.forecast_short_term, "day", 15),
+        (forecasts.forecast_medium_long_term, "month", 17),
+    ],
 )
 def test_forecasts_start_near_the_last_close(spark, sample_dir, series, query, grain, rows):
     by_symbol = defaultdict(list)
@@ -144,7 +149,7 @@ def test_backtest_is_about_as_good_as_the_last_close_and_blind_to_the_holdout(
 
     walk = walk_with_momentum(120)
     original, altered = (
-        column(predict.backtest(day_closes(spark, values), Autoregression()), "predicted_close", "step")
+        tuples(predict.backtest(day_closes(spark, values), Autoregression()), "predicted_close")
         for values in (walk, np.append(walk[:-15], walk[-15:] * 9))
     )
     assert original == altered
@@ -222,8 +227,8 @@ def test_trend_model_ranks_as_well_as_the_last_return(spark, sample_dir):
     both = scored.merge(pd.DataFrame(examples))
     assert len(both) == len(scored) == len(examples)
     assert both["rise_probability"].between(0, 1).all()
-    model, baseline = (area_under_curve(both[c], both["rose"]) for c in ("rise_probability", "change"))
-    assert model > max(0.5, baseline - 0.02)
+    baseline = area_under_curve(both["change"], both["rose"])
+    assert area_under_curve(both["rise_probability"], both["rose"]) > max(0.5, baseline - 0.02)
 
 
 def test_trend_model_without_training_examples_says_even_odds(spark, tiny_dir, tmp_path):

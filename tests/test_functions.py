@@ -22,7 +22,8 @@ def utc(*parts: int) -> datetime:
 
 def test_only_plain_finite_numbers_are_prices(spark):
     cases = {"12.5": 12.5, "+.5": 0.5, "-3.": -3.0, "41e2": 4100.0, "1E-2": 0.01}
-    cases |= dict.fromkeys(["", "-", ".", "NaN", "inf", "1,5", "1d", " 1", "1\n", "1e999", "١", None])
+    cases |= dict.fromkeys(["", "-", ".", "NaN", "inf", "1,5", "1d", "1e999", "١"])
+    cases |= dict.fromkeys([" 1", "1\n", None])
     assert evaluate(spark, numbers.parse_double, cases) == cases
 
 
@@ -96,7 +97,8 @@ def decode(spark, payloads) -> list[dict]:
 
 def test_anything_but_one_object_is_malformed(spark):
     good = '{"size": 1}'
-    payloads = [None, "", "42", "null", '"x"', f"[{good}]", good[:-1], "{'size': 1}", '{"size": 01}']
+    payloads = [None, "", "42", "null", '"x"', f"[{good}]", good[:-1]]
+    payloads += ["{'size': 1}", '{"size": 01}', '{"marker": true}]', f'{good},{{"marker":true}}]']
     payloads += [good + tail for tail in (" x", "]", "}", good, f",{good}")]
     payloads += ['{"size": 1,}', '{"price": NaN}', '{"size": 1, "other": [1,}', '{"name": "a\nb"}']
     blank = {"malformed": True, **dict.fromkeys(FIELDS)}

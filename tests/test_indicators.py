@@ -55,7 +55,9 @@ def test_slow_averages_remember_prices_from_many_segments_ago(spark, cut_series)
 
 
 @pytest.mark.parametrize(("batch_rows", "segment_rows"), [(1, 12), (7, 12), (7, 1000)])
-def test_windows_and_feed_agree_wherever_batches_end(spark, configure, cut_series, batch_rows, segment_rows):
+def test_windows_and_feed_agree_wherever_batches_end(
+    spark, configure, cut_series, batch_rows, segment_rows
+):
     rng = random.Random(9)
     rows = [
         trade(second, rng.choice([0.0, 5.0, 5.1, 1e5]), rng.randrange(3), stock_symbol=symbol)

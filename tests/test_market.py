@@ -26,9 +26,10 @@ from tickloom.sources.tables import read_tables
 
 def daily_closes(spark, closes: dict[str, list]):
     rows = [
-        {"stock_symbol": symbol, "bar_date": date(2025, 1, 1) + timedelta(n), "close_price": Decimal(c)}
+        {"stock_symbol": symbol, "bar_date": date(2025, 1, 1) + timedelta(number)}
+        | {"close_price": Decimal(close)}
         for symbol, values in closes.items()
-        for n, c in enumerate(values)
+        for number, close in enumerate(values)
     ]
     return table(spark, "daily_prices", rows)
 
@@ -90,7 +91,8 @@ def test_long_chains_and_hubs_become_stars(spark, configure):
 
 
 def test_small_blocks_find_the_same_pairs(spark, sample_dir):
-    pairs = correlated_pairs(*read_tables(spark, sample_dir, "daily_prices", "stocks"), block_size=3)
+    daily, stocks = read_tables(spark, sample_dir, "daily_prices", "stocks")
+    pairs = correlated_pairs(daily, stocks, block_size=3)
     assert_same_rows(pairs, run_sql(sample_dir, bars_sql.CORRELATED_PAIRS))
 
 

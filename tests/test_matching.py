@@ -39,7 +39,7 @@ def naive(data_dir: str, commands: str) -> NaiveExchange:
 
 
 def busy_log(count: int) -> list[dict]:
-    """Commands that build deep books, reuse ids, and are not received in the order of their days."""
+    """Commands that build deep books, reuse ids, and mix up the days they were received on."""
     rng = random.Random(7)
     log = []
     for number in range(count):
@@ -54,14 +54,16 @@ def busy_log(count: int) -> list[dict]:
             "received_at": at(86_400 * (number * 3 // count + rng.randint(0, 1))),
             "user_id": rng.choice([None, "1", "2"]),
         }
-        log.append(command(action, f"o{rng.randrange(count // 4)}", side, price, quantity, **fields))
+        order_id = f"o{rng.randrange(count // 4)}"
+        log.append(command(action, order_id, side, price, quantity, **fields))
     return log
 
 
 def test_one_cross_trades_at_the_resting_price(spark):
     log = [command(None, "b", "BUY", 145.67, 100), command("", "s", "sell", 140.0, 100)]
     journal = match_orders(accepted(spark, log), [NOTICE, FILL, ENTRY])
-    assert tuples(book_views.trades(journal), "matched_price", "matched_quantity") == [(145.67, 100)]
+    trades = book_views.trades(journal)
+    assert tuples(trades, "matched_price", "matched_quantity") == [(145.67, 100)]
     events = book_views.status_events(journal)
     assert tuples(events, "seq", "event_no", "order_id", "status_at_event") == [
         (1, 1, "b", "PENDING"),
@@ -205,13 +207,14 @@ def test_requests_end_in_the_state_that_matching_gives(spark, data_dir):
     exchange = NaiveExchange(
         [row | times | {"action_type": "NEW", "price": float(row["price"])} for row in placed]
     )
+    as_placed = ("seq", "user_id", "stock_symbol", "order_type", "quantity")
     expected = []
     for row in placed:
         order = exchange.orders[row["seq"]]
         filled, average = fill_totals(order)
         left = order["remaining_quantity"]
         expected.append(
-            {name: row[name] for name in ("seq", "user_id", "stock_symbol", "order_type", "quantity")}
+            {name: row[name] for name in as_placed}
             | {"status": ("PARTIALLY_FILLED" if left else "FILLED") if filled else "PENDING"}
             | {"filled_quantity": filled, "fill_count": len(order["fills"])}
             | {"filled_price_avg": average, "remaining_quantity": left}
@@ -225,6 +228,13 @@ def test_matching_service_publishes_the_naive_trades(spark, data_dir, configure)
     assert_same_rows(streams.order_matching_stream(spark, data_dir), expected)
 
 
+def test_matching_service_publishes_the_naive_events(spark, data_dir):
+    expected = naive(data_dir, f"({shared_sql.STREAMED_COMMANDS})").events
+    for event in expected:
+        del event["stock_symbol"]
+    assert_same_rows(streams.order_event_stream(spark, data_dir), expected)
+
+
 def test_live_chain_makes_candles_of_the_naive_trades(spark, data_dir, configure):
     configure(settings.REPLAY_BATCH_ROWS, 1300)
     minutes, previous = defaultdict(list), {}

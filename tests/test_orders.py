@@ -52,7 +52,8 @@ def test_order_requests_fail_at_their_first_fault(spark):
         (place(), None),
     ]
     log = table(spark, "api_requests", [request for request, _ in cases])
-    judged = requests.validate_orders(log, table(spark, "accounts", [USER]), stock_list(spark, "AAA"))
+    users = table(spark, "accounts", [USER])
+    judged = requests.validate_orders(log, users, stock_list(spark, "AAA"))
     assert column(judged, "reject_reason") == [reason for _, reason in cases]
 
 
@@ -71,7 +72,8 @@ def test_the_first_request_for_a_free_address_wins_once(spark, tmp_path):
 
     assert column(accounts.register_users(log, path), "outcome") == [o for _, o in cases]
     assert "CREATED" not in column(accounts.register_users(log, path), "outcome")
-    assert tuples(accounts.account_table(spark, path).read(), "user_id", "user_email", "balance") == [
+    stored = accounts.account_table(spark, path).read()
+    assert tuples(stored, "user_id", "user_email", "balance") == [
         (7, "Ann@desk.example", None),
         (8, "ann@desk.example", 0),
         (9, "b.c@a.b.example", 0),
@@ -81,7 +83,8 @@ def test_the_first_request_for_a_free_address_wins_once(spark, tmp_path):
 def test_the_last_usable_event_sets_the_state(spark):
     def event(status, filled, average, seconds=0, order_id="a"):
         fills = {"filled_quantity_at_event": filled, "filled_price_avg_at_event": average}
-        return {"order_id": order_id, "status_at_event": status, "event_timestamp": at(seconds)} | fills
+        named = {"order_id": order_id, "status_at_event": status}
+        return {**named, **fills, "event_timestamp": at(seconds)}
 
     placed = [{"order_id": name, "quantity": 10, "status": "PENDING"} for name in "ab"]
     archive = [
@@ -93,9 +96,8 @@ def test_the_last_usable_event_sets_the_state(spark):
         event(None, 1, 1.0),
         event("FILLED", 1, 1.0, order_id="unknown"),
     ]
-    current = orders.order_progress(
-        orders.current_orders(table(spark, "stock_orders", placed), table(spark, "order_events", archive))
-    )
+    inputs = table(spark, "stock_orders", placed), table(spark, "order_events", archive)
+    current = orders.order_progress(orders.current_orders(*inputs))
     names = ("order_id", "status", "filled_price_avg", "remaining_quantity", "event_count")
     assert tuples(current, *names) == [
         ("a", "FILLED", Decimal("2.68"), 0, 2),
@@ -113,7 +115,8 @@ def test_commands_are_published_once_and_the_matcher_accepts_them(spark, tiny_di
         answers = desk.place_orders(log, users, stocks, table_path, topic, quarantine)
         cancels = desk.cancel_orders(log, stored, topic).where("outcome = 'CANCEL'")
     placed, rejected = keyed.split_rejects(answers)
-    assert tuples(desk.order_table(spark, table_path).read(), "order_id") == tuples(placed, "order_id")
+    written = desk.order_table(spark, table_path).read()
+    assert tuples(written, "order_id") == tuples(placed, "order_id")
     assert tuples(spark.read.parquet(quarantine), "seq") == tuples(rejected, "seq")
 
     received = topic.read().selectExpr("*", "timestamp(NULL) AS received_at")
@@ -124,7 +127,8 @@ def test_commands_are_published_once_and_the_matcher_accepts_them(spark, tiny_di
         commands.where("action_type = 'NEW'").select(*order, "command_time"),
         requests.new_commands(placed).select(*order, "command_time"),
     )
-    assert tuples(commands.where("action_type = 'CANCEL'"), "order_id") == tuples(cancels, "order_id")
+    sent_cancels = commands.where("action_type = 'CANCEL'")
+    assert tuples(sent_cancels, "order_id") == tuples(cancels, "order_id")
 
 
 def test_rerunning_the_order_flow_changes_nothing(spark, tiny_dir, tmp_path):
@@ -169,11 +173,14 @@ def test_bar_messages_hold_every_field_of_their_bar(spark, sample_dir):
     expected = {}
     for bar in run_sql(sample_dir, sql):
         clock = bar["bar_time"].astimezone(timezone(timedelta(hours=7)))
-        prices = {name.removesuffix("_price"): bar[name] for name in PRICES}
+        prices = {
+            name.removesuffix("_price"): bar[name] if math.isfinite(bar[name] or 0) else None
+            for name in PRICES
+        }
         expected[bar["seq"], bar["stock_symbol"]] = {
             "ticker": bar["stock_symbol"],
             "datetime": f"{clock:%Y-%m-%d %H:%M:%S}",
-            **{name: p if p is not None and math.isfinite(p) else None for name, p in prices.items()},
+            **prices,
             "volume": bar["volumes"] or 0,
         }
     published = records(loads.bar_messages_publish(spark, sample_dir))

@@ -50,7 +50,8 @@ def test_moving_windows_reach_across_several_segments(rows, descending):
         }
 
     series = Series.of(rows, ["key"], ["time", "seq"], descending, segment_rows=20)
-    assert_same_rows(series.trailing(45, columns).rows, rows.withColumns(columns(plain(descending))))
+    expected = rows.withColumns(columns(plain(descending)))
+    assert_same_rows(series.trailing(45, columns).rows, expected)
 
 
 @pytest.mark.parametrize("inclusive", [True, False])

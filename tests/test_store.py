@@ -1,13 +1,21 @@
 """Written tables and topics: whole writes, replays and upserts."""
 
 from dataclasses import dataclass, field
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import at, records, tuples
+from tests.support import at, records, stock_list, tuples
 from tickloom.sources.store import KeyedTable, Table
-from tickloom.sources.topics import MESSAGE_SCHEMA, Topic, from_kafka_records, to_kafka_records
+from tickloom.sources.tables import read_jdbc_table
+from tickloom.sources.topics import (
+    MESSAGE_SCHEMA,
+    Topic,
+    as_messages,
+    from_kafka_records,
+    to_kafka_records,
+)
 
 SCHEMA = "day INT, note STRING"
 
@@ -104,12 +112,34 @@ def test_a_topic_mirrors_each_message_once(spark, tmp_path):
 
 
 def test_kafka_records_keep_key_payload_and_order(spark):
-    outgoing = to_kafka_records(spark.createDataFrame([("7", "AAA", "{}")], MESSAGE_SCHEMA))
-    header = {"key": "message_id", "value": b"7"}
-    assert records(outgoing) == [{"key": "AAA", "value": "{}", "headers": [header]}]
+    fills = spark.createDataFrame(
+        [("AAA", 10, 1, "c"), ("AAA", 9, 2, "b"), ("AAA", 9, 1, "a")],
+        "stock_symbol STRING, seq BIGINT, fill_no INT, id STRING",
+    )
+    outgoing = records(to_kafka_records(as_messages(fills, fills["id"], "id")))
+    header = {"key": "message_id", "value": b"a"}
+    assert outgoing[0] == {"key": "AAA", "value": '{"id":"a"}', "headers": [header]}
+    assert [record["headers"][0]["value"] for record in outgoing] == [b"a", b"b", b"c"]
 
     incoming = spark.createDataFrame(
         [(0, 6, at(0), b"c"), (2, 5, at(0), b"b"), (0, 5, at(0), b"a")],
         "partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY",
     )
     assert [text for _, text in tuples(from_kafka_records(incoming), "seq", "payload")] == [*"abc"]
+
+
+def test_a_database_table_is_read_in_splits_over_its_range(spark):
+    stocks, session = stock_list(spark, "AAA"), mock.Mock()
+    as_stored = stocks.selectExpr("0 AS extra", "* EXCEPT (stock_id)", "int(stock_id) AS STOCK_ID")
+    session.read.load.side_effect = [spark.createDataFrame([(3, 90)], "lo INT, hi INT"), as_stored]
+    read = read_jdbc_table(session, "stocks", {"url": "jdbc:made-up"}, "stock_id", splits=4)
+    assert read.dtypes == stocks.dtypes
+    session.read.load.assert_called_with(
+        format="jdbc",
+        url="jdbc:made-up",
+        dbtable="stocks",
+        partitionColumn="stock_id",
+        lowerBound="3",
+        upperBound="90",
+        numPartitions="4",
+    )

@@ -10,7 +10,16 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, at, column, stock_list, stop_before, table, trade, tuples
+from tests.support import (
+    assert_same_rows,
+    at,
+    column,
+    stock_list,
+    stop_before,
+    table,
+    trade,
+    tuples,
+)
 from tickloom.jobs.orders import history_table, import_orders, order_table
 from tickloom.operators.feed import indicator_feed
 from tickloom.operators.price_scan import Periods
@@ -78,8 +87,9 @@ def test_candles_are_republished_until_their_minute_is_closed(spark, inbox, path
 
 def test_a_volume_alert_is_updated_by_late_trades_and_corrections(spark, inbox, path):
     sink, log = Topic(spark, path("alerts")), alerts.volume_alert_log(spark, path("log"))
+    never_heavy = [trade(9000, 1.0, 2000), trade(9001, 1.0, -1500)]
     batches = [
-        [trade(0, None, 1000), trade(60, 1.0, 1001), trade(9000, 1.0, 2000), trade(9001, 1.0, -1500)],
+        [trade(0, None, 1000), trade(60, 1.0, 1001), *never_heavy],
         [trade(1, 1.0, 1), trade(61, 1.0, 0), trade(9002, 1.0, 1)],
         [trade(62, 1.0, -1)],
     ]
@@ -217,7 +227,8 @@ def test_the_archive_keeps_the_first_complete_copy_of_a_trade(spark, inbox, path
 
 def test_a_revised_minute_can_lower_the_high_of_the_day(spark, tmp_path, path):
     def bar(seconds, close, high=None):
-        return {"stock_symbol": "A", "bar_time": at(seconds), "close_price": close, "high_price": high}
+        prices = {"close_price": close, "high_price": high}
+        return {"stock_symbol": "AAA", "bar_time": at(seconds), **prices}
 
     feed, sink = Inbox(spark, tmp_path / "feed", "minute_bars"), Topic(spark, path("candles"))
     for batch in ([bar(0, 5.0, 50.0), bar(60, 6.0, 0.0)], [bar(0, 5.0)], [bar(0, 5.0)]):
@@ -229,15 +240,20 @@ def test_a_revised_minute_can_lower_the_high_of_the_day(spark, tmp_path, path):
 
 
 def test_counters_survive_a_restart_and_are_then_forgotten(spark, tmp_path, path):
-    def failure(seconds, email="ann@desk.example"):
-        return {"route": "login", "user_email": email, "received_at": at(seconds)}
+    def failure(seconds, user=0):
+        return {"route": "login", "user_email": f"{user}@desk.example", "received_at": at(seconds)}
 
-    users = [{"user_id": n, "user_email": f"{name}@desk.example"} for n, name in enumerate(["ann", "bob"])]
+    first_id = 2**62 + 1
+    users = [{"user_id": first_id + n, "user_email": f"{n}@desk.example"} for n in range(40)]
     requests = Inbox(spark, tmp_path / "requests", "api_requests")
     service = logins.start_lockouts, table(spark, "accounts", users), path("log"), path("state")
-    for batch in ([failure(0), failure(9)], [*map(failure, (9, 9, 10, 11)), failure(900, "bob@desk.example")]):
+    bystanders = [failure(20, user) for user in range(1, 40)]
+    for batch in (map(failure, (0, 9)), [*map(failure, (9, 9, 10, 11)), *bystanders]):
         requests.add(*batch)
-        query = requests.run(*service)
+        requests.run(*service)
     lockouts = logins.lockout_log(spark, path("log")).read()
-    assert tuples(lockouts, "first_failure_at", "blocked_until") == [(at(0), at(310))]
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    names = ("user_id", "first_failure_at", "blocked_until")
+    assert tuples(lockouts, *names) == [(first_id, at(0), at(310))]
+
+    requests.add(failure(900, 1))
+    assert requests.run(*service).lastProgress["stateOperators"][0]["numRowsTotal"] == 1

@@ -19,7 +19,8 @@ _JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+")'
 # for a double arrives as a quoted "Infinity".
 _CONVERSIONS = {
     "STRING": (
-        "CASE WHEN startswith({0}, '_') THEN substr({0}, 2) WHEN {0} RLIKE '^-?[0-9]+$' THEN {0} END"
+        "CASE WHEN startswith({0}, '_') THEN substr({0}, 2) "
+        "WHEN {0} RLIKE '^-?[0-9]+$' THEN {0} END"
     ),
     "DOUBLE": "try_cast(btrim({0}, '\"') AS DOUBLE)",
     "BIGINT": "try_cast({0} AS BIGINT)",

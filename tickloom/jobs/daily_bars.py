@@ -129,8 +129,8 @@ def refresh_months(spark: SparkSession, daily_path: str, monthly_path: str) -> D
         if covered:
             # Spelt out as days, the touched months let the scan skip the rest of the history.
             days = F.expr("explode(sequence(month, last_day(month))) AS bar_date")
-            months = daily.read_commits(missed).select(SYMBOL, month_start("bar_date").alias("month"))
-            bars = daily.lookup(months.distinct().select(SYMBOL, days))
+            changed = daily.read_commits(missed).withColumn("month", month_start("bar_date"))
+            bars = daily.lookup(changed.select(SYMBOL, "month").distinct().select(SYMBOL, days))
         candles = monthly_bars(bars, F.count("seq").alias("new_bars"))
         monthly.upsert(candles, f"{_UP_TO}{missed[-1].number}")
     return monthly.read()

@@ -6,6 +6,7 @@ window over it is safe however many stocks there are.
 
 from collections.abc import Sequence
 from datetime import date
+from operator import methodcaller
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -76,20 +77,23 @@ def monthly_bars(daily: DataFrame, *extra: Column) -> DataFrame:
 
 
 def monthly_averages(
-    written: DataFrame, divisor: Literal["calendar", "observed"] = "calendar"
+    daily: DataFrame, divisor: Literal["calendar", "observed"] = "calendar"
 ) -> DataFrame:
-    """Monthly averages, to the cent, of daily bars whose prices and ``volume`` are still text.
+    """Monthly averages, to the cent, of daily prices and ``volume``, given as numbers or text.
 
     Sums are exact. By default they are divided by the month's calendar days, which understates
     prices; ``"observed"`` divides by its bars. ``observed_close`` is the plain mean either way.
     """
     values = (*PRICES, "volume")
-    parsed = written.select(
+    as_double, as_exact = parse_double, parse_decimal
+    if dict(daily.dtypes)["close_price"] != "string":
+        as_double, as_exact = methodcaller("cast", "double"), methodcaller("try_cast", EXACT)
+    parsed = daily.select(
         "sector",
         SYMBOL,
         month_start("bar_date").alias("month_start"),
-        *(parse_double(F.col(name)).alias(name) for name in values),
-        *(parse_decimal(F.col(name)).alias(f"exact_{name}") for name in values),
+        *(as_double(F.col(name)).alias(name) for name in values),
+        *(as_exact(F.col(name)).alias(f"exact_{name}") for name in values),
     )
     # A month with a value too large for a decimal has no exact sum and uses the double one.
     exact = (

@@ -20,7 +20,7 @@ from tickloom.functions.clock import market_date, shifted
 from tickloom.functions.numbers import percent_change
 from tickloom.operators import keyed
 from tickloom.operators.indicators import with_signals
-from tickloom.operators.price_scan import MEMORY_SCHEMA, NO_HISTORY, Memory, Periods, chain, scan
+from tickloom.operators.price_scan import NO_HISTORY, Memory, Periods, chain, scan
 from tickloom.operators.series import SEGMENT, Series, join_next
 from tickloom.operators.trades import PRICE, QUANTITY, TIME
 from tickloom.schemas import SYMBOL, ddl

@@ -138,7 +138,9 @@ def clean_minute_bars(feed: DataFrame, stocks: DataFrame, zone: str = MARKET_ZON
     return tag_sector(keyed.latest(cleaned, [SYMBOL, "bar_time"], "seq"), stocks)
 
 
-def conform_lines(lines: DataFrame, stocks: DataFrame, symbol_width: int | None = None) -> DataFrame:
+def conform_lines(
+    lines: DataFrame, stocks: DataFrame, symbol_width: int | None = None
+) -> DataFrame:
     """File lines as typed bars: prices in cents, whole ``volumes``, and a ``reject_reason``.
 
     ``symbol_width`` cuts symbols to fit a table that has a fixed width for them.

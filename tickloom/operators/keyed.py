@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickloom.functions import json
 from tickloom.settings import SHUFFLE_PARTITIONS
 
-_BROADCAST_BYTES = 32 * 2**20
+BROADCAST_BYTES = 32 * 2**20
 _BYTES_PER_ROW = 32
 
 
@@ -53,7 +53,7 @@ def narrow(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     low, high = (json.decode_own(F.lit(end), wanted.schema) for end in ends)
     for key in keys:
         stored = stored.where(F.col(key).between(low[key], high[key]))
-    return lookup(stored, F.broadcast(wanted) if (size or 0) <= _BROADCAST_BYTES else wanted, keys)
+    return lookup(stored, F.broadcast(wanted) if (size or 0) <= BROADCAST_BYTES else wanted, keys)
 
 
 def absent(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:

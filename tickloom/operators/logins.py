@@ -86,7 +86,8 @@ def label_attempts(
         f"explode(array({slot}, {slot} + 1)) AS block_slot",
     )
     in_block = F.expr(
-        f"{EMAIL} = blocked_email AND {slot} = block_slot AND struct(at, seq) >= locked AND at < ends"
+        f"{EMAIL} = blocked_email AND {slot} = block_slot "
+        "AND struct(at, seq) >= locked AND at < ends"
     )
     outcome = (
         F.when(~F.col("known"), "UNKNOWN_USER")

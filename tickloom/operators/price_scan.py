@@ -37,7 +37,8 @@ class Periods:
     @property
     def decays(self) -> list[float]:
         """The share of itself that the plain, fast, slow and signal average keeps at each step."""
-        return [1 - 2 / (n + 1) for n in (self.ema, self.macd_fast, self.macd_slow, self.macd_signal)]
+        spans = self.ema, self.macd_fast, self.macd_slow, self.macd_signal
+        return [1 - 2 / (span + 1) for span in spans]
 
     @property
     def columns(self) -> list[str]:

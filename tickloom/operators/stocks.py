@@ -19,6 +19,11 @@ def tag_sector(rows: DataFrame, stocks: DataFrame, keep_unlisted: bool = False)
     return rows.join(sectors, SYMBOL, "left" if keep_unlisted else "inner")
 
 
+def stock_list(stocks: DataFrame) -> DataFrame:
+    """Every stock's symbol and name, sorted by name."""
+    return stocks.orderBy("stock_name", "stock_id").select(SYMBOL, "stock_name")
+
+
 def search(stocks: DataFrame, texts: Sequence[str], suggestions: int = 10) -> DataFrame:
     """For each text, the stocks whose symbol or name contains it, whatever the case.
 

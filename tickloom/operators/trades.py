@@ -99,7 +99,7 @@ def size_quantiles(
             F.percentile_approx(QUANTITY, shares, round(1 / rank_error)).alias("quantiles"),
         )
     )
-    columns = {f"p{percentile}": F.get("quantiles", at) for at, percentile in enumerate(percentiles)}
+    columns = {f"p{rank}": F.get("quantiles", at) for at, rank in enumerate(percentiles)}
     return sizes.withColumns(columns).drop("quantiles")
 
 

@@ -37,6 +37,12 @@ def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.monthly_bars(read_table(spark, data_dir, "daily_prices"))
 
 
+def monthly_mean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listed stock's mean prices and volume per month, over the days on which it traded."""
+    daily = stocks.tag_sector(*read_tables(spark, data_dir, "daily_prices", "stocks"))
+    return bars.monthly_averages(daily.withColumnRenamed("volumes", "volume"), divisor="observed")
+
+
 def daily_bars_from_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One candle per stock and market day from the minute feed."""
     return bars.day_candles(read_table(spark, data_dir, "minute_bars"))
@@ -66,6 +72,11 @@ def last_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.quote_board(*read_tables(spark, data_dir, "stocks", "daily_prices", "minute_bars"))
 
 
+def stock_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The symbol and name of every stock, in name order."""
+    return stocks.stock_list(read_table(spark, data_dir, "stocks"))
+
+
 def stock_search(
     spark: SparkSession, data_dir: str, texts: Sequence[str] = SEARCH_TEXTS
 ) -> DataFrame:

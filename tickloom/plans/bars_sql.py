@@ -14,6 +14,13 @@ SELECT stock_symbol, date_trunc('month', bar_date)::DATE AS month_start,
     max(bar_date) AS bar_date, {sql.folded("bar_date")}, count(*) AS bar_count
 FROM daily_prices GROUP BY 1, 2"""
 
+_WRITTEN_BARS = f"""
+    SELECT major AS sector, stock_symbol, bar_date, {sql.each_price("{}::VARCHAR")},
+        volumes::VARCHAR AS volume
+    FROM daily_prices JOIN stocks USING (stock_symbol)"""
+
+MONTHLY_MEAN_BARS = sql.monthly_averages(_WRITTEN_BARS, "count(*)")
+
 DAILY_BARS_FROM_MINUTES = f"""
 SELECT stock_symbol, {sql.market_date("bar_time")} AS bar_date, {sql.folded("bar_time")},
     count(*) AS bar_count
@@ -69,6 +76,8 @@ LAST_PRICES = f"""
 SELECT *, (last_price - previous_close) / nullif(previous_close, 0) * 100 AS change_pct
 FROM ({_QUOTES})"""
 
+STOCK_LIST = "SELECT stock_symbol, stock_name FROM stocks ORDER BY stock_name, stock_id"
+
 STOCK_SEARCH = """
 SELECT search_text, stock_symbol, stock_name,
     row_number() OVER (PARTITION BY search_text ORDER BY stock_name, stock_id) AS position,

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tickloom.jobs import csv_loads, daily_bars, minute_bars
 from tickloom.operators import ingest
+from tickloom.operators.stocks import tag_sector
 from tickloom.plans.dates import AS_OF, FEED_START
-from tickloom.schemas import SYMBOL
+from tickloom.schemas import PRICES, SYMBOL
 from tickloom.sources.bar_files import DAILY, MINUTE, BarFileTree
 from tickloom.sources.tables import read_table, read_tables
 from tickloom.sources.topics import Topic
@@ -22,6 +23,15 @@ def vendor_bars_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.distinct().withColumnsRenamed({SYMBOL: "ticker", "volumes": "volume"})
 
 
+def preferred_vendor_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listed stock's latest vendor bar per day: the primary's, or else the fallback's."""
+    vendor, stocks = read_tables(spark, data_dir, "vendor_bars", "stocks")
+    days = ingest.latest_versions(ingest.clean_vendor_bars(vendor))
+    return tag_sector(ingest.prefer_primary(days), stocks).select(
+        SYMBOL, "bar_date", "sector", *PRICES, F.col("volumes").alias("volume")
+    )
+
+
 def vendor_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily bars that the primary vendor has since corrected."""
     vendor, daily = read_tables(spark, data_dir, "vendor_bars", "daily_prices")

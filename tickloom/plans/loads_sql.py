@@ -40,17 +40,21 @@ def _from_one_feed(ranges: str) -> str:
     return f"""
     SELECT stock_symbol, bar_date, major AS sector, {_PRICES}, volume
     FROM ({VENDOR_BARS_NORMALIZE})
-    JOIN ({ranges}) ON ticker = stock_symbol AND bar_date BETWEEN from_date AND '2025-11-28'
+    JOIN ({ranges}) ON ticker = stock_symbol AND bar_date BETWEEN from_date AND to_date
     JOIN stocks USING (stock_symbol)
     WHERE feed_name IN ('primary', 'fallback')
     QUALIFY feed_name = max(feed_name) OVER (PARTITION BY ticker)
         AND seq = max(seq) OVER (PARTITION BY ticker, feed_name, bar_date)"""
 
 
+PREFERRED_VENDOR_BARS = _from_one_feed(
+    "SELECT stock_symbol, DATE '-infinity' AS from_date, DATE 'infinity' AS to_date FROM stocks"
+)
+
 DAILY_BARS_INCREMENTAL_LOAD = _from_one_feed(MISSING_BAR_RANGES)
 
 _BACKFILL_RANGES = """
-    SELECT stock_symbol, DATE '2025-10-10' AS from_date FROM stocks
+    SELECT stock_symbol, DATE '2025-10-10' AS from_date, DATE '2025-11-28' AS to_date FROM stocks
     WHERE EXISTS (FROM stocks ANTI JOIN daily_prices USING (stock_symbol))"""
 
 DAILY_BARS_BACKFILL = f"""
@@ -124,17 +128,6 @@ WHERE {_HAS_PRICES} AND volumes IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY stock_symbol, bar_time
     ORDER BY modified_at DESC, file_path DESC, line_no DESC) = 1"""
 
-# Sums are taken in units of 1e-18, so that dividing them is integer arithmetic.
-_UNITS = f"coalesce(sum(replace(({sql.exact('{}')})::VARCHAR, '.', '')::HUGEINT), 0)"
-_HALF_EVEN = """sign({}) * (abs({}) // cent + (abs({}) % cent * 2 > cent
-    OR abs({}) % cent * 2 = cent AND abs({}) // cent % 2 = 1)::INT) / 100"""
-
-MONTHLY_AVERAGE_ROLLUP = f"""
-SELECT sector, stock_symbol, month_start, {sql.each_price(_HALF_EVEN)},
-    {_HALF_EVEN.replace("{}", "volume")} AS volume, bar_count, observed_close
-FROM (
-    SELECT sector, stock_symbol, date_trunc('month', bar_date)::DATE AS month_start,
-        day(last_day(month_start))::HUGEINT * 10000000000000000 AS cent,
-        {sql.each_price(_UNITS)}, {_UNITS.replace("{}", "volume")} AS volume,
-        count(*) AS bar_count, avg({sql.number("close_price")}) AS observed_close
-    FROM ({_FILE_LINES}) WHERE grain = 'daily' GROUP BY 1, 2, 3)"""
+MONTHLY_AVERAGE_ROLLUP = sql.monthly_averages(
+    f"FROM ({_FILE_LINES}) WHERE grain = 'daily'", "day(last_day(month_start))"
+)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs.orders import match_command_log
 from tickloom.operators import book_views, keyed, matching
-from tickloom.schemas import SYMBOL
+from tickloom.schemas import COMMAND_TOPIC, SYMBOL
+from tickloom.sources.messages import decode_commands, on_topic
 from tickloom.sources.tables import read_table
 from tickloom.workspace import scratch_folder
 
@@ -14,6 +15,12 @@ def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.split_rejects(matching.normalize_commands(commands))[0]
 
 
+def command_messages_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw JSON order commands as typed rows, with the unreadable ones marked."""
+    messages = on_topic(read_table(spark, data_dir, "topic_messages"), COMMAND_TOPIC)
+    return decode_commands(messages).drop("payload")
+
+
 def commands_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order commands cleaned for matching, with the reason for each rejection."""
     return matching.normalize_commands(read_table(spark, data_dir, "order_commands")).select(

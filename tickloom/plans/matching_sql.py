@@ -26,4 +26,6 @@ def normalized(commands: str) -> str:
         FROM {commands})"""
 
 
+COMMAND_MESSAGES_DECODE = sql.STREAMED_COMMANDS
+
 COMMANDS_NORMALIZE = f"SELECT * EXCLUDE (received_at) FROM ({normalized('order_commands')})"

@@ -1,11 +1,12 @@
 """Queries on orders: requests, status events and stored state."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.jobs import orders as desk
-from tickloom.operators import orders
+from tickloom.operators import keyed, orders, requests
 from tickloom.schemas import EVENT_TOPIC, SYMBOL
-from tickloom.sources.messages import on_topic
+from tickloom.sources.messages import decode_events, on_topic
 from tickloom.sources.tables import read_table, read_tables
 from tickloom.sources.topics import Topic
 from tickloom.workspace import scratch_folder
@@ -45,6 +46,12 @@ def requests_to_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def event_messages_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw JSON status messages as typed rows, with the unreadable ones marked."""
+    messages = on_topic(read_table(spark, data_dir, "topic_messages"), EVENT_TOPIC)
+    return decode_events(messages).drop("payload")
+
+
 def order_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order history after the raw status messages were validated and archived."""
     work = scratch_folder(spark)
@@ -61,6 +68,13 @@ def current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.order_progress(stored)
 
 
+def order_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored orders that users have asked to cancel, fetched by id all at once."""
+    log, stored = read_tables(spark, data_dir, "api_requests", "stock_orders")
+    ids = requests.on_route(log, "cancel").select(F.lower("order_id").alias("order_id"))
+    return keyed.lookup(stored, ids.distinct(), ["order_id"])
+
+
 def user_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's orders, newest first, with stock details."""
     return orders.user_history(*read_tables(spark, data_dir, "stock_orders", "stocks"))

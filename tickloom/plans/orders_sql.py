@@ -76,10 +76,16 @@ def orders_after(events: str) -> str:
         QUALIFY seq = max(seq) OVER (PARTITION BY order_id)) USING (order_id)"""
 
 
+EVENT_MESSAGES_DECODE = sql.STREAMED_EVENTS
+
 ORDER_HISTORY_APPEND = accepted_events(f"({sql.STREAMED_EVENTS})")
 
 CURRENT_ORDERS = orders_after(accepted_events("order_events"))
 
+ORDER_LOOKUP = """
+FROM stock_orders
+WHERE order_id IN (SELECT lower(order_id) FROM api_requests WHERE route = 'cancel')"""
+
 USER_ORDER_HISTORY = f"""
 SELECT order_id, user_id,
     row_number() OVER (PARTITION BY user_id ORDER BY created_timestamp DESC NULLS FIRST, order_id)

@@ -63,6 +63,23 @@ def folded(order: str) -> str:
         sum(volumes)::BIGINT AS volumes"""
 
 
+def monthly_averages(written: str, divisor: str) -> str:
+    """Monthly sums of written numbers over a divisor, rounded half to even at two places."""
+    # Sums are taken in units of 1e-18, so that dividing them is integer arithmetic.
+    units = f"coalesce(sum(replace(({exact('{}')})::VARCHAR, '.', '')::HUGEINT), 0)"
+    half_even = """sign({}) * (abs({}) // cent + (abs({}) % cent * 2 > cent
+        OR abs({}) % cent * 2 = cent AND abs({}) // cent % 2 = 1)::INT) / 100"""
+    return f"""
+    SELECT sector, stock_symbol, month_start, {each_price(half_even)},
+        {half_even.replace("{}", "volume")} AS volume, bar_count, observed_close
+    FROM (
+        SELECT sector, stock_symbol, date_trunc('month', bar_date)::DATE AS month_start,
+            {divisor}::HUGEINT * 10000000000000000 AS cent,
+            {each_price(units)}, {units.replace("{}", "volume")} AS volume,
+            count(*) AS bar_count, avg({number("close_price")}) AS observed_close
+        FROM ({written}) GROUP BY 1, 2, 3)"""
+
+
 def decoded(topic: str, fields: dict[str, str]) -> str:
     """A topic's messages with their typed fields."""
 

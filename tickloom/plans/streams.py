@@ -9,7 +9,14 @@ from tickloom.forecasting.linear import weighted_mean
 from tickloom.forecasting.predict import Model
 from tickloom.jobs.orders import import_orders, order_table
 from tickloom.operators.orders import order_progress
-from tickloom.schemas import COMMAND_TOPIC, EVENT_TOPIC, TRADE_FIELDS, TRADE_TOPIC, ddl
+from tickloom.schemas import (
+    COMMAND_TOPIC,
+    EVENT_FIELDS,
+    EVENT_TOPIC,
+    TRADE_FIELDS,
+    TRADE_TOPIC,
+    ddl,
+)
 from tickloom.sources.messages import on_topic
 from tickloom.sources.tables import read_table, stream_table
 from tickloom.sources.topics import Topic
@@ -82,15 +89,26 @@ def indicator_stream_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return _indicator_log(spark, data_dir, indicators.start_batch_indicators)
 
 
+def _match_commands(spark: SparkSession, data_dir: str) -> tuple[Topic, Topic]:
+    work = scratch_folder(spark)
+    topics = Topic(spark, f"{work}/trades"), Topic(spark, f"{work}/events")
+    paths = f"{work}/rejected", f"{work}/state"
+    _replay_topic(spark, data_dir, COMMAND_TOPIC, orders.start_matching, *topics, *paths)
+    return topics
+
+
 def order_matching_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades that the matching service published."""
-    work = scratch_folder(spark)
-    trades = Topic(spark, f"{work}/trades")
-    outputs = trades, Topic(spark, f"{work}/events"), f"{work}/rejected", f"{work}/state"
-    _replay_topic(spark, data_dir, COMMAND_TOPIC, orders.start_matching, *outputs)
+    trades, _ = _match_commands(spark, data_dir)
     return trades.read_fields(f"seq BIGINT, fill_no INT, {ddl(TRADE_FIELDS)}")
 
 
+def order_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order status events that the matching service published."""
+    _, events = _match_commands(spark, data_dir)
+    return events.read_fields(f"seq BIGINT, event_no INT, {ddl(EVENT_FIELDS)}")
+
+
 def orders_to_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candles and alerts that the live chain makes of the order commands."""
     work = scratch_folder(spark)

@@ -19,10 +19,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Follow a table as a stream whose first batch holds every row that is already there."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:
+    """Follow a table as a stream.
+
+    The first batch holds every row that is already there, unless ``options`` of Spark's file
+    source, such as ``maxBytesPerTrigger``, limit it.
+    """
+    reader = spark.readStream.schema(TABLES[name]).options(**options)
     # A plain path would have to be a folder; a pattern may also match a single file.
-    return spark.readStream.schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def read_jdbc_table(

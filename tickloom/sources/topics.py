@@ -11,17 +11,23 @@ from tickloom.schemas import SYMBOL
 from tickloom.sources.store import APPEND, COMMIT, Table
 
 MESSAGE_SCHEMA = "message_id STRING, message_key STRING, payload STRING"
+_ORDER_COLUMNS = ("seq", "fill_no", "event_no")
 
 # The low bits of a Kafka message's ``seq`` hold its partition, the others its offset.
 _PARTITION_BITS = 16
 
 
 def as_messages(rows: DataFrame, message_id: Column, *fields: Column | str) -> DataFrame:
-    """One JSON message per row, keyed by symbol, holding ``fields`` or else every column."""
+    """One JSON message per row, keyed by symbol, holding ``fields`` or else every column.
+
+    ``position`` is the order in which a broker must receive the messages of one key.
+    """
+    position = F.array(F.lit(0), *(name for name in _ORDER_COLUMNS if name in rows.columns))
     return rows.select(
         message_id.cast("string").alias("message_id"),
         F.col(SYMBOL).alias("message_key"),
         json.encode(*(fields or rows.columns)).alias("payload"),
+        position.alias("position"),
     )
 
 
@@ -38,8 +44,12 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Messages as Kafka records. The id travels in a header, for consumers that drop repeats."""
-    return messages.selectExpr(
+    """Messages as Kafka records. The id travels in a header, for consumers that drop repeats.
+
+    Kafka keeps a key in order only if one producer sends it, so each key goes to one task.
+    """
+    in_order = messages.repartition("message_key").sortWithinPartitions("position")
+    return in_order.selectExpr(
         "message_key AS key",
         "payload AS value",
         "array(struct('message_id' AS key, CAST(message_id AS BINARY) AS value)) AS headers",
