@@ -1,6 +1,7 @@
 """The Spark session and the sample tables that all tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -20,6 +21,9 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
+            # Thousands of tiny plans: compiling them quickly matters more than compiling them well.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             # Far from both UTC and the market, so that any reliance on the session's zone shows.
             "spark.sql.session.timeZone": "America/St_Johns",
         },
@@ -59,6 +63,26 @@ def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Run a function for all the module's selected cases at once, as each mostly waits on Spark.
+
+    Takes the function and the names of the cases' parameters; gives a function that waits for one
+    case's result. Such a module must not change the session's settings.
+    """
+
+    def start(function, *names: str):
+        tests = (item for item in request.session.items if item.module is request.module)
+        cases = (test.callspec.params for test in tests if hasattr(test, "callspec"))
+        calls = [tuple(map(case.get, names)) for case in cases if case.keys() == set(names)]
+        running = {arguments: pool.submit(function, *arguments) for arguments in calls}
+        return lambda *arguments: running[arguments].result()
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def configure(spark):
     """Change size limits for one test."""

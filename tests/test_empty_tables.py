@@ -16,6 +16,11 @@ def empty_dir(tiny_dir, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, side_by_side, empty_dir):
+    return side_by_side(lambda name: named_queries()[name](spark, empty_dir).collect(), "name")
+
+
 @pytest.mark.parametrize("name", named_queries())
-def test_no_rows_in_no_rows_out(spark, empty_dir, name):
-    assert named_queries()[name](spark, empty_dir).collect() == []
+def test_no_rows_in_no_rows_out(result_of, name):
+    assert result_of(name) == []

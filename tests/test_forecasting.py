@@ -210,6 +210,23 @@ def test_retraining_is_repeatable_and_short_series_are_reported(spark, tmp_path)
     assert tuples(models.model_versions(spark, store), "version", "window_count") == [(1, 18)]
 
 
+@pytest.mark.parametrize(
+    ("query", "value"),
+    [
+        (forecasts.price_model_training, "train_rmse"),
+        (forecasts.lstm_model_training, "train_rmse"),
+        (forecasts.forecast_medium_long_term, "predicted_close"),
+        (forecasts.forecast_backtest, "predicted_close"),
+        (forecasts.rolling_minute_predictions, "predicted_close"),
+        (forecasts.trend_classifier, "rise_probability"),
+    ],
+)
+def test_zero_flat_and_wild_prices_give_finite_results(spark, hostile_dir, query, value):
+    values = np.array(tuples(query(spark, hostile_dir), value), float)
+    assert len(values)
+    assert np.isfinite(values).all()
+
+
 def area_under_curve(scores: pd.Series, labels: pd.Series) -> float:
     return (scores.rank()[labels].mean() - (labels.sum() + 1) / 2) / (~labels).sum()
 

@@ -24,6 +24,12 @@ from tickloom.plans import bars_sql, shared_sql, trades
 from tickloom.sources.tables import read_tables
 
 
+@pytest.fixture(params=["large", "hostile"])
+def data_dir(request, data_root, hostile_dir) -> str:
+    """Tables large enough to make sketches approximate, then tables of edge values."""
+    return hostile_dir if request.param == "hostile" else str(data_root / "sf0.1")
+
+
 def daily_closes(spark, closes: dict[str, list]):
     rows = [
         {"stock_symbol": symbol, "bar_date": date(2025, 1, 1) + timedelta(number)}
@@ -34,8 +40,7 @@ def daily_closes(spark, closes: dict[str, list]):
     return table(spark, "daily_prices", rows)
 
 
-def test_size_quantiles_are_within_half_a_percent_of_their_rank(spark, data_root):
-    data_dir = str(data_root / "sf0.1")
+def test_size_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
     sql = """
         SELECT stock_symbol, list(matched_quantity) AS sizes FROM trades
         WHERE stock_symbol IS NOT NULL AND matched_quantity > 0 GROUP BY 1"""
@@ -51,8 +56,7 @@ def test_size_quantiles_are_within_half_a_percent_of_their_rank(spark, data_root
             assert (sizes <= row[name]).mean() >= share - 0.005
 
 
-def test_active_traders_are_within_five_percent(spark, data_root):
-    data_dir = str(data_root / "sf0.1")
+def test_active_traders_are_within_five_percent(spark, data_dir):
     sql = f"""
         SELECT {shared_sql.market_date("trade_timestamp")} AS market_date,
             ['symbol', 'sector', '', 'market'][grouping(major, stock_symbol) + 1] AS scope,

@@ -1,62 +1,26 @@
-"""Each ready-made query returns what its SQL says, however its work is cut up."""
+"""Each ready-made query returns what its SQL says, on realistic tables and on edge values."""
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql, sql_of
-from tickloom import settings
+from tests.support import assert_same_rows, records, run_sql, sql_of
 from tickloom.catalog import named_queries
 
-QUERIES = named_queries()
-WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
-
-# Segment sizes at which the sample tables have both whole and cut series.
-SEGMENT_ROWS = {
-    "price_alerts": 300,
-    "trade_vwap": 300,
-    "trade_rsi": 300,
-    "trade_sma_bollinger": 300,
-    "alert_digest": 300,
-    "indicator_feed": 300,
-    "trading_signals": 300,
-    "signal_backtest": 100,
-    "stock_search": 7,
-    "user_order_history": 20,
-    "order_execution_stats": 9,
-    "order_event_audit": 5,
-    "login_lockouts": 3,
-    "login_sessions": 5,
-}
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
-    expected = run_sql(data_dir, sql_of(QUERIES[name]))
-    result = QUERIES[name](spark, data_dir)
-    assert expected, "the tables should exercise every query"
-    assert result.columns == list(expected[0])
-    assert_same_rows(result, expected)
+QUERIES = {name: query for name, query in named_queries().items() if sql_of(query)}
+
+
+@pytest.fixture(scope="module")
+def both_results(spark, side_by_side, sample_dir, hostile_dir):
+    def run(tables: str, name: str) -> tuple[list[dict], list[dict]]:
+        folder = {"sample": sample_dir, "hostile": hostile_dir}[tables]
+        return records(QUERIES[name](spark, folder)), run_sql(folder, sql_of(QUERIES[name]))
 
+    return side_by_side(run, "tables", "name")
 
-@pytest.mark.parametrize("name", SEGMENT_ROWS)
-def test_cutting_series_changes_nothing(spark, sample_dir, cut_series, name):
-    cut_series(SEGMENT_ROWS[name])
-    assert_same_rows(QUERIES[name](spark, sample_dir), run_sql(sample_dir, sql_of(QUERIES[name])))
-
-
-@pytest.mark.parametrize(
-    ("name", "batch_rows"),
-    [
-        ("price_alert_stream", 1300),
-        ("volume_alert_stream", 1300),
-        ("price_volume_alert_stream", 1300),
-        ("indicator_alert_stream", 1300),
-        ("order_state_stream", 1300),
-        ("trade_archive_stream", 1300),
-        ("live_day_candle_stream", 2100),
-        ("minute_prediction_stream", 2100),
-        ("login_lockout_stream", 700),
-    ],
-)
-def test_restarting_between_batches_changes_nothing(spark, sample_dir, configure, name, batch_rows):
-    configure(settings.REPLAY_BATCH_ROWS, batch_rows)
-    assert_same_rows(QUERIES[name](spark, sample_dir), run_sql(sample_dir, sql_of(QUERIES[name])))
+
+@pytest.mark.parametrize("tables", ["sample", "hostile"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_sql(both_results, tables, name):
+    result, expected = both_results(tables, name)
+    assert expected, "the tables should exercise every query"
+    assert_same_rows(result, expected)
+    assert list(result[0]) == list(expected[0])

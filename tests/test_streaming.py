@@ -14,6 +14,7 @@ from tests.support import (
     assert_same_rows,
     at,
     column,
+    run_sql,
     stock_list,
     stop_before,
     table,
@@ -24,6 +25,7 @@ from tickloom.jobs.orders import history_table, import_orders, order_table
 from tickloom.operators.feed import indicator_feed
 from tickloom.operators.price_scan import Periods
 from tickloom.operators.trades import price_series
+from tickloom.plans import shared_sql, streams
 from tickloom.schemas import TABLES
 from tickloom.sources.topics import Topic
 from tickloom.streaming import alerts, candles, indicators, logins, orders
@@ -150,6 +152,14 @@ def test_indicators_continue_with_any_periods_or_start_afresh(spark, inbox, path
     assert (first["symbol"], first["SMA_3"], first["BB_upper"]) == ("AAA", 10.0, None)
 
 
+def test_a_log_in_one_batch_gets_indicators_in_time_order(spark, hostile_dir):
+    priced = f"FROM ({shared_sql.STREAMED_TRADES}) WHERE {shared_sql.IS_PRICED}"
+    result = streams.indicator_stream_per_batch(spark, hostile_dir)
+    everything = shared_sql.with_indicators(priced, "trade_timestamp, seq")
+    sql = f"SELECT {', '.join(result.columns)} FROM ({everything})"
+    assert_same_rows(result, run_sql(hostile_dir, sql))
+
+
 def order(order_id: str, side: str, price: float, quantity: int) -> dict:
     named = {"order_id": order_id, "user_id": 1, "stock_symbol": " aaa", "order_type": side}
     return {**named, "price": price, "quantity": quantity}

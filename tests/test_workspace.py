@@ -1,11 +1,9 @@
-"""Where intermediate results go, and the command line."""
+"""Where intermediate results go."""
 
 from unittest import mock
 
 import pytest
 
-from tickloom.__main__ import main
-from tickloom.catalog import named_queries
 from tickloom.workspace import in_parallel, scratch_folder, shared_root
 
 
@@ -39,18 +37,3 @@ def test_parallel_actions_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         in_parallel(spark, lambda: 1 / 0, lambda: done.append(spark.range(3).count()))
     assert done == [3]
-
-
-def test_the_command_line_describes_every_query(capsys):
-    main(["list"])
-    lines = capsys.readouterr().out.splitlines()
-    assert [line.split()[0] for line in lines] == list(named_queries())
-
-
-def test_the_command_line_writes_a_result(spark, tiny_dir, tmp_path):
-    output = str(tmp_path / "ranges")
-    with mock.patch("tickloom.__main__.build_session", return_value=spark):
-        main(["run", "missing_bar_ranges", tiny_dir, "--as-of", "2026-01-05", "--output", output])
-        with pytest.raises(SystemExit):
-            main(["run", "weekly_bars", tiny_dir, "--as-of", "2026-01-05"])
-    assert {str(row.to_date) for row in spark.read.parquet(output).collect()} == {"2026-01-05"}

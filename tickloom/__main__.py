@@ -1,41 +1,76 @@
-"""Command line: list the ready-made queries, or run one over a folder of tables."""
+"""Run a query, a recurring job or a live service over a folder of tables."""
 
 import argparse
 import inspect
 from collections.abc import Sequence
 from datetime import date
 
-from tickloom.catalog import named_queries
+from tickloom.catalog import named_queries, public_functions
+from tickloom.deployment import Jobs, Services
 from tickloom.session import build_session
 
+COMMANDS = {
+    "query": named_queries(),
+    "job": public_functions(Jobs),
+    "service": public_functions(Services),
+}
 
-def main(argv: Sequence[str] | None = None) -> None:
-    queries = named_queries()
+# Parameters that some queries and jobs take.
+_PARAMETERS = {
+    "as_of": (date.fromisoformat, "the day that counts as today"),
+    "start": (date.fromisoformat, "the first day to take from the vendor feeds"),
+    "folder": (str, "a tree of CSV bar files"),
+}
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name and describe every query")
-    run = commands.add_parser("run", help="run one query")
-    run.add_argument("query", choices=queries, metavar="QUERY")
-    run.add_argument("data_dir", help="folder of input tables, one NAME.parquet each")
-    run.add_argument("--output", help="new folder for the result; without it, some rows are shown")
-    run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "orc"])
-    run.add_argument("--as-of", type=date.fromisoformat, help="the day that counts as today")
-    args = parser.parse_args(argv)
+    commands.add_parser("list", help="name and describe everything that can be run")
+    query = commands.add_parser("query", help="compute one result")
+    job = commands.add_parser("job", help="update the warehouse once")
+    service = commands.add_parser("service", help="follow a stream")
+    for command, names in zip((query, job, service), COMMANDS.values(), strict=True):
+        command.add_argument("name", choices=names, metavar="NAME")
+        command.add_argument("data_dir", help="folder of input tables, one NAME.parquet each")
+    for command in (job, service):
+        command.add_argument("warehouse", help="folder for tables, topics, rejects and state")
+        command.add_argument("--kafka", metavar="SERVERS", help="brokers that carry the topics")
+    for command in (query, job):
+        for name, (parse, meaning) in _PARAMETERS.items():
+            command.add_argument(f"--{name.replace('_', '-')}", type=parse, help=meaning)
+    query.add_argument("--output", help="new folder for the result; else some rows are shown")
+    query.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "orc"])
+    service.add_argument("--once", action="store_true", help="stop when nothing is waiting")
+    return parser
 
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = _parser()
+    args = parser.parse_args(argv)
     if args.command == "list":
-        for name, query in queries.items():
-            print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
+        for command, functions in COMMANDS.items():
+            for name, function in functions.items():
+                print(f"{command:8}{name:29}{inspect.getdoc(function).splitlines()[0]}")
         return
 
-    query = queries[args.query]
-    options = {"as_of": args.as_of} if args.as_of else {}
-    if options and "as_of" not in inspect.signature(query).parameters:
-        parser.error(f"{args.query} does not depend on the day")
-    result = query(build_session(), args.data_dir, **options)
-    if args.output:
-        result.write.option("header", True).save(args.output, args.format)
+    function = COMMANDS[args.command][args.name]
+    options = {name: value for name in _PARAMETERS if (value := getattr(args, name, None))}
+    try:
+        inspect.signature(function).bind(*[None] * (2 if args.command == "query" else 1), **options)
+    except TypeError as mismatch:
+        parser.error(f"{args.name}: {mismatch}")
+
+    spark = build_session()
+    if args.command == "job":
+        function(Jobs(spark, args.data_dir, args.warehouse, args.kafka), **options)
+    elif args.command == "service":
+        services = Services(spark, args.data_dir, args.warehouse, args.kafka)
+        function(services, **({"every": None} if args.once else {})).awaitTermination()
+    elif args.output:
+        function(spark, args.data_dir, **options).write.save(args.output, args.format, header=True)
     else:
-        result.show(truncate=False)
+        function(spark, args.data_dir, **options).show(truncate=False)
 
 
 if __name__ == "__main__":

@@ -1,4 +1,4 @@
-"""The ready-made queries by name, for the command line."""
+"""Queries, jobs and services by name, for the command line."""
 
 import inspect
 from collections.abc import Callable
@@ -10,13 +10,18 @@ from tickloom.plans import accounts, bars, forecasts, loads, matching, orders, s
 Query = Callable[[SparkSession, str], DataFrame]
 
 
-def named_queries() -> dict[str, Query]:
-    """Every public function of the query modules."""
+def public_functions(owner: object) -> dict[str, Callable]:
+    """The public functions that a module or a class itself defines."""
     return {
         name: member
-        for module in (loads, bars, trades, matching, orders, accounts, forecasts, streams)
-        for name, member in vars(module).items()
+        for name, member in vars(owner).items()
         if inspect.isfunction(member)
-        and member.__module__ == module.__name__
+        and inspect.getmodule(member) is inspect.getmodule(owner)
         and not name.startswith("_")
     }
+
+
+def named_queries() -> dict[str, Query]:
+    """Every ready-made query."""
+    modules = loads, bars, trades, matching, orders, accounts, forecasts, streams
+    return {name: query for module in modules for name, query in public_functions(module).items()}
