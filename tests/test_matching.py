@@ -11,15 +11,8 @@ from tests.naive_exchange import NaiveExchange, fill_totals
 from tests.support import assert_same_rows, at, column, records, run_sql, table, tuples
 from tickloom import settings
 from tickloom.operators import book_views, keyed
-from tickloom.operators.matching import (
-    BOOK_KEYS,
-    ENTRY,
-    FILL,
-    NOTICE,
-    book_changes,
-    match_orders,
-    normalize_commands,
-)
+from tickloom.operators.journal import ENTRY, FILL, NOTICE
+from tickloom.operators.matching import BOOK_KEYS, book_changes, match_orders, normalize_commands
 from tickloom.operators.order_book import Order, OrderBook
 from tickloom.plans import matching, matching_sql, orders, orders_sql, shared_sql, streams
 
@@ -185,11 +178,11 @@ def test_only_orders_that_change_are_written_back(spark):
 def test_a_book_is_never_crossed_and_loses_no_shares(steps):
     book, entered = OrderBook(), []
     for seq, (side, order_id, price, quantity) in enumerate(steps):
+        order = Order(seq, order_id, None, side, float(price), quantity)
         if side == "CANCEL":
-            book.withdraw(order_id)
-            assert all(order.order_id != order_id for order in book)
+            book.resolve("CANCEL", order)
+            assert all(resting.order_id != order_id for resting in book)
             continue
-        order = Order(seq, order_id, None, side, float(price), quantity)
         entered.append(order)
         for resting, _ in book.submit(order):
             assert resting.price <= price if side == "BUY" else resting.price >= price

@@ -18,7 +18,7 @@ from tickloom.forecasting.scaling import fit_scalers, scale, scale_span
 from tickloom.operators import keyed
 from tickloom.operators.series import Series
 from tickloom.schemas import SYMBOL
-from tickloom.workspace import checkpoint
+from tickloom.workspace import join_side
 
 _SERIES_SCHEMA = f"{SYMBOL} STRING, grain STRING"
 _SCORE_SCHEMA = (
@@ -79,7 +79,7 @@ def _with_scaled(closes: DataFrame) -> DataFrame:
 
 def _fit_segments(series: Series, learner: Learner) -> DataFrame:
     order = series.order
-    scalers = checkpoint(fit_scalers(series.segments))
+    scalers = join_side(fit_scalers(series.segments))
     segments = _with_scaled(series.with_lead_in(learner.lookback).join(scalers, SERIES))
 
     def summarise(rows: pa.Table) -> pa.Table:

@@ -12,7 +12,7 @@ from tickloom.forecasting.training import Learner, fit_models
 from tickloom.operators import keyed
 from tickloom.schemas import SYMBOL
 from tickloom.sources.store import Table
-from tickloom.workspace import checkpoint, in_parallel
+from tickloom.workspace import in_parallel, join_side
 
 DEFAULT_LEARNER = Autoregression()
 
@@ -56,7 +56,7 @@ def refresh_models(
         models = fit_models(closes, learner).withColumn("version", F.lit(1))
     else:
         seen = keyed.latest(store.read(), SERIES, "version")
-        due = checkpoint(
+        due = join_side(
             series_lengths(closes)
             .join(seen, SERIES, "left")
             .where(f"close_count - {learner.lookback} > coalesce(window_count, 0)")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tickloom.jobs.quarantine import set_aside
 from tickloom.operators import book_views, keyed, orders, requests
-from tickloom.operators.matching import FILL, NOTICE, match_orders, normalize_commands
+from tickloom.operators.journal import FILL, NOTICE
+from tickloom.operators.matching import match_orders, normalize_commands
 from tickloom.schemas import CANCEL, EVENT_FIELDS, MONEY, TABLES, ddl
 from tickloom.sources.messages import cancel_messages, decode_events, new_order_messages
 from tickloom.sources.store import KeyedTable, Table

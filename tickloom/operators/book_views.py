@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import market_date
 from tickloom.functions.ids import joined_id
 from tickloom.operators import keyed
-from tickloom.operators.matching import FILL, LEVEL, NOTICE, QUOTE, in_priority, match_orders
+from tickloom.operators.journal import FILL, LEVEL, NOTICE, QUOTE
+from tickloom.operators.matching import in_priority, match_orders
 from tickloom.operators.series import Series
 from tickloom.schemas import (
     BUY,
@@ -19,7 +20,7 @@ from tickloom.schemas import (
     SYMBOL,
     UPDATE,
 )
-from tickloom.workspace import checkpoint
+from tickloom.workspace import checkpoint, join_side
 
 # The details of the status event with which each action begins, and of a fill's events.
 ACTION_DETAILS = {NEW: "Order received", UPDATE: "Order updated", CANCEL: "Order cancelled"}
@@ -137,7 +138,7 @@ def closing_depth(commands: DataFrame) -> DataFrame:
     closings = commands.groupBy(SYMBOL, market_date("received_at").alias("market_date")).agg(
         F.max("seq").alias("seq")
     )
-    closings = checkpoint(closings.drop(SYMBOL))
+    closings = join_side(closings.drop(SYMBOL))
     journal = match_orders(keyed.flag_known(commands, closings, "seq", "snapshot"), [LEVEL])
     best_first = Window.partitionBy("seq", "order_type").orderBy(
         F.expr(f"IF(order_type = '{BUY}', -price, price)")

@@ -10,7 +10,7 @@ than its pairs, at the price of missing a few. A reported pair is always exact.
 """
 
 import math
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from tickloom.operators import keyed
 from tickloom.operators.market import MIN_RETURNS, with_returns
 from tickloom.operators.stocks import tag_sector
 from tickloom.schemas import SYMBOL
-from tickloom.workspace import checkpoint
+from tickloom.workspace import checkpoint, join_side
 
 _PAIR_SCHEMA = (
     "symbol_a STRING, symbol_b STRING, sector STRING, shared_days BIGINT, correlation DOUBLE"
@@ -34,6 +34,9 @@ _QUARTER_RECALL = 0.95
 # Returns count as constant when their variance is lost in the rounding of their squares.
 _FLAT = 1e-12
 
+_DAYS_PER_QUARTER = 92
+_DATES_AT_ONCE = 4096
+
 
 def correlated_pairs(
     daily: DataFrame,
@@ -52,7 +55,7 @@ def correlated_pairs(
     histories = returns.groupBy(SYMBOL).agg(F.collect_list(point).alias("points"))
     histories = checkpoint(tag_sector(histories.where(F.size("points") >= min_days), stocks))
 
-    sizes = checkpoint(histories.groupBy("sector").agg(F.count("*").alias("members")))
+    sizes = join_side(histories.groupBy("sector").agg(F.count("*").alias("members")))
     sized = histories.join(sizes, "sector")
     bucketed = sized.where(F.col("members") <= hash_above).withColumn("bucket", F.lit(0))
     if not sizes.where(F.col("members") > hash_above).isEmpty():
@@ -89,7 +92,7 @@ def _hash_buckets(histories: DataFrame, threshold: float, block_size: int) -> Da
         .agg(F.collect_list("point").alias("points"))
     )
     signed = quarters.mapInArrow(
-        partial(map, partial(_sign_quarters, threshold)),
+        lambda batches: (_sign_quarters(threshold, batch) for batch in batches),
         f"{SYMBOL} STRING, sector STRING, first_day INT, codes ARRAY<BIGINT>",
     )
     buckets = checkpoint(
@@ -98,7 +101,7 @@ def _hash_buckets(histories: DataFrame, threshold: float, block_size: int) -> Da
         )
     )
     sizes = buckets.groupBy("sector", "bucket").agg(F.count("*").alias("members"))
-    return buckets.join(checkpoint(sizes.where("members > 1")), ["sector", "bucket"])
+    return buckets.join(join_side(sizes.where("members > 1")), ["sector", "bucket"])
 
 
 def _sign_quarters(threshold: float, quarters: pa.RecordBatch) -> pa.RecordBatch:
@@ -106,13 +109,14 @@ def _sign_quarters(threshold: float, quarters: pa.RecordBatch) -> pa.RecordBatch
     same_side = 1 - math.acos(threshold) / math.pi
     first_days, bits = quarters["first_day"].to_numpy(), quarters["bits"].to_numpy()
     rows, days, changes = _flatten(quarters["points"])
-    vectors = np.zeros((len(quarters), 92))
+    vectors = np.zeros((len(quarters), _DAYS_PER_QUARTER))
     vectors[rows, days - first_days[rows]] = changes
 
     codes = [None] * len(quarters)
     for first_day, width in set(zip(first_days.tolist(), bits.tolist(), strict=True)):
         tables = math.ceil(-math.log(1 - _QUARTER_RECALL) / same_side**width)
-        planes = np.random.default_rng(abs(first_day)).standard_normal((92, tables, width))
+        shape = _DAYS_PER_QUARTER, tables, width
+        planes = np.random.default_rng(abs(first_day)).standard_normal(shape)
         chosen = np.flatnonzero((first_days == first_day) & (bits == width))
         sides = np.tensordot(vectors[chosen], planes, 1) > 0
         for row, row_codes in zip(chosen, sides @ (1 << np.arange(width)), strict=True):
@@ -127,23 +131,34 @@ def _flatten(points: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return pc.list_parent_indices(points).to_numpy(), days.to_numpy(), changes.to_numpy()
 
 
+def _dense_stretches(points: pa.Array) -> Iterator[np.ndarray]:
+    """For a bounded number of dates at a time: which stocks have a return, and those returns."""
+    rows, days, changes = _flatten(points)
+    calendar, stocks_that_day = np.unique(days, return_counts=True)
+    calendar = calendar[stocks_that_day > 1]
+    for start in range(0, len(calendar), _DATES_AT_ONCE):
+        dates = calendar[start : start + _DATES_AT_ONCE]
+        chosen = np.isin(days, dates)
+        cells = rows[chosen], np.searchsorted(dates, days[chosen])
+        stretch = np.zeros((2, len(points), len(dates)))
+        stretch[0][cells], stretch[1][cells] = 1, changes[chosen]
+        yield stretch
+
+
 def _correlate(tile: pa.Table, threshold: float, min_days: int) -> pa.Table:
     """The qualifying pairs between two blocks, or within one, over each pair's common dates."""
     tile = tile.sort_by(SYMBOL)
-    rows, days, changes = _flatten(tile["points"].combine_chunks())
-    calendar, columns = np.unique(days, return_inverse=True)
-    present, values = np.zeros((2, len(tile), len(calendar)))
-    present[rows, columns], values[rows, columns] = 1, changes
-
     block = tile["block"].to_numpy()
     first, second = tile["first_block"][0].as_py(), tile["second_block"][0].as_py()
     left, right = np.flatnonzero(block == first), np.flatnonzero(block == second)
-    x, has_x, y, has_y = values[left], present[left], values[right].T, present[right].T
-    shared, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
-    squares_x, squares_y = x**2 @ has_y, has_x @ y**2
+    sums = np.zeros((6, len(left), len(right)))
+    for present, values in _dense_stretches(tile["points"].combine_chunks()):
+        x, has_x, y, has_y = values[left], present[left], values[right].T, present[right].T
+        sums += [has_x @ has_y, x @ has_y, has_x @ y, x**2 @ has_y, has_x @ y**2, x @ y]
+    shared, sum_x, sum_y, squares_x, squares_y, products = sums
     with np.errstate(divide="ignore", invalid="ignore"):
         spread_x, spread_y = squares_x - sum_x**2 / shared, squares_y - sum_y**2 / shared
-        correlation = (x @ y - sum_x * sum_y / shared) / np.sqrt(spread_x * spread_y)
+        correlation = (products - sum_x * sum_y / shared) / np.sqrt(spread_x * spread_y)
     varies = (spread_x > _FLAT * squares_x) & (spread_y > _FLAT * squares_y)
     found = (shared >= min_days) & varies & (correlation >= threshold)
     if first == second:

@@ -1,4 +1,4 @@
-"""All indicators and signals at every row of a price series, and reports built on them.
+"""All indicators and signals at every row of a price series.
 
 The exponential averages need a pass through Python. The other indicators ride along in it, which
 is several times cheaper than stacking their windows underneath.
@@ -6,28 +6,20 @@ is several times cheaper than stacking their windows underneath.
 
 import json
 from collections.abc import Iterator
-from datetime import timedelta
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tickloom.functions.clock import market_date, shifted
-from tickloom.functions.numbers import percent_change
 from tickloom.operators import keyed
 from tickloom.operators.indicators import with_signals
-from tickloom.operators.price_scan import NO_HISTORY, Memory, Periods, chain, scan
-from tickloom.operators.series import SEGMENT, Series, join_next
+from tickloom.operators.price_scan import NO_HISTORY, STANDARD_PERIODS, Memory, Periods, chain, scan
+from tickloom.operators.series import SEGMENT, Series
 from tickloom.operators.trades import PRICE, QUANTITY, TIME
 from tickloom.schemas import SYMBOL, ddl
-from tickloom.workspace import checkpoint
-
-STANDARD_PERIODS = Periods()
-NO_STARTS = np.zeros(0, np.int64)
 
 
 def feed_columns(periods: Periods) -> list[str]:
@@ -41,16 +33,16 @@ def with_indicators(series: Series, periods: Periods = STANDARD_PERIODS) -> Data
     The segments of a long series are first summarised in parallel. Chaining the summaries gives
     the memory that each segment starts from, which reaches it as one extra row that sorts first.
     """
-    rows, keys = series.short, series.keys
     added = dict.fromkeys([*periods.columns, "prev_price"], "DOUBLE")
-    schema = f"{rows.schema.toNullable().toDDL()}, {ddl(added)}"
-    step = partial(_scan_batches, periods, rows.columns)
+    schema = f"{series.short.schema.toNullable().toDDL()}, {ddl(added)}"
+    rows, group = series.short.selectExpr("*", "string(NULL) AS memory"), series.keys
     if series.long is not None:
-        keys = series.segment_keys
+        group = series.segment_keys
         for more in (series.own_rows(), _opening_memories(series, periods)):
             rows = rows.unionByName(more, allowMissingColumns=True)
-    ordered = keyed.spread(rows, *keys).sortWithinPartitions(*keys, *series.order)
-    return with_signals(ordered.mapInArrow(partial(step, keys), schema), periods)
+    ordered = keyed.spread(rows, *group).sortWithinPartitions(*group, *series.order).drop(SEGMENT)
+    scanned = ordered.mapInArrow(partial(_scan_batches, periods, series.keys), schema)
+    return with_signals(scanned, periods)
 
 
 def indicator_feed(series: Series, periods: Periods = STANDARD_PERIODS) -> DataFrame:
@@ -67,7 +59,7 @@ def _opening_memories(series: Series, periods: Periods) -> DataFrame:
     def summarise(rows: pa.Table) -> pa.Table:
         rows, memory = rows.sort_by(order), NO_HISTORY
         for batch in rows.to_batches(max_chunksize=10_000):
-            _, memory = scan(periods, *_trades(batch), NO_STARTS, memory)
+            _, memory = scan(periods, *_trades(batch), memory)
         summary = {"memory": [json.dumps(memory)], "first": rows[PRICE][:1], "length": [len(rows)]}
         return pa.table({**{name: rows[name][:1] for name in keys}, **summary})
 
@@ -88,74 +80,31 @@ def _opening_memories(series: Series, periods: Periods) -> DataFrame:
 
 
 def _scan_batches(
-    periods: Periods, columns: list[str], keys: list[str], batches: Iterator[pa.RecordBatch]
+    periods: Periods, keys: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Scan a task's sorted rows. A series that goes on in the next batch keeps its memory."""
     memory, last_key = NO_HISTORY, None
+    for rows in _cut_before_memories(batches):
+        key = rows.select(keys)
+        if handed := rows["memory"][0].as_py():
+            memory, rows = Memory(*json.loads(handed)), rows[1:]
+        elif key[:1].to_pylist() != last_key:
+            memory = NO_HISTORY
+        last_key = key[-1:].to_pylist()
+        if len(rows):
+            changed = [pc.not_equal(rows[name][1:], rows[name][:-1]) for name in keys]
+            starts = np.flatnonzero(np.any(changed, axis=0)) + 1
+            values, memory = scan(periods, *_trades(rows), memory, starts)
+            for name, column in values.items():
+                rows = rows.append_column(name, pa.array(column, from_pandas=True))
+            yield rows.drop_columns("memory")
+
+
+def _cut_before_memories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        handed = np.flatnonzero(batch["memory"].is_valid()) if SEGMENT in keys else NO_STARTS
-        for start, end in pairwise(sorted({0, *handed.tolist(), len(batch)})):
-            rows = batch[start:end]
-            key = rows.select(keys)
-            if start in handed:
-                memory, rows = Memory(*json.loads(rows["memory"][0].as_py())), rows[1:]
-            elif key[:1].to_pylist() != last_key:
-                memory = NO_HISTORY
-            last_key = key[-1:].to_pylist()
-            if len(rows):
-                changed = [pc.not_equal(rows[name][1:], rows[name][:-1]) for name in keys]
-                starts = np.flatnonzero(np.any(changed, axis=0)) + 1
-                values, memory = scan(periods, *_trades(rows), starts, memory)
-                added = {name: pa.array(value, from_pandas=True) for name, value in values.items()}
-                yield pa.record_batch({**{name: rows[name] for name in columns}, **added})
+        cuts = {0, *np.flatnonzero(batch["memory"].is_valid()).tolist(), len(batch)}
+        yield from (batch[start:end] for start, end in pairwise(sorted(cuts)))
 
 
 def _trades(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return rows[PRICE].to_numpy(), rows[QUANTITY].to_numpy()
-
-
-def daily_screen(daily: DataFrame, periods: Periods = STANDARD_PERIODS) -> DataFrame:
-    """Each stock's indicators on its newest daily close, and since when its signal has held."""
-    closes = daily.selectExpr(
-        SYMBOL, "bar_date", f"double(close_price) AS {PRICE}", f"volumes AS {QUANTITY}"
-    )
-    history = with_indicators(Series.bounded(closes, [SYMBOL], ["bar_date"]), periods)
-    values = history.select(SYMBOL, "bar_date", PRICE, *periods.columns, "signal")
-    # The newest signal has held since the bar after the last one with any other signal.
-    newest_first = Window.partitionBy(SYMBOL).orderBy(F.desc("bar_date"))
-    newest = checkpoint(
-        keyed.latest(values, [SYMBOL, "signal"], "bar_date")
-        .withColumn("other_until", F.lead("bar_date").over(newest_first))
-        .withColumn("age", F.row_number().over(newest_first))
-        .where("age = 1")
-    )
-    runs = (
-        daily.join(newest.select(SYMBOL, "other_until"), SYMBOL)
-        .where("bar_date <= other_until IS NOT TRUE")
-        .groupBy(SYMBOL)
-        .agg(
-            F.max_by("close_price", "bar_date").alias("close_price"),
-            F.min("bar_date").alias("signal_since"),
-        )
-    )
-    return newest.join(runs, SYMBOL).select(
-        SYMBOL, "bar_date", "close_price", *periods.columns, "signal", "signal_since"
-    )
-
-
-def backtest_signals(signals: DataFrame, hold: timedelta = timedelta(minutes=5)) -> DataFrame:
-    """Per symbol and signal, how the price had moved by the first trade ``hold`` or more later.
-
-    A signal is scored if its price is positive and that exit falls on the same market day.
-    """
-    day = market_date(TIME).alias("day")
-    entries = checkpoint(signals.select("seq", SYMBOL, day, TIME, PRICE, "signal"))
-    joined = join_next(entries, entries.drop("signal"), [SYMBOL, "day"], shifted(TIME, hold), TIME)
-    price = F.col(PRICE)
-    exit_price = F.when(price > 0, F.col("next")[PRICE])
-    return joined.groupBy(SYMBOL, "signal").agg(
-        F.count("*").alias("signal_count"),
-        F.count(exit_price).alias("scored_count"),
-        F.count_if(exit_price > price).alias("rise_count"),
-        F.count_if(exit_price < price).alias("fall_count"),
-        F.avg(percent_change(exit_price, price)).alias("mean_return_pct"),
-    )

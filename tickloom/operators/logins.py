@@ -18,7 +18,7 @@ from tickloom.functions.clock import micros, shifted
 from tickloom.operators import keyed
 from tickloom.operators.requests import on_route
 from tickloom.operators.series import Series, join_next
-from tickloom.workspace import checkpoint
+from tickloom.workspace import checkpoint, join_side
 
 EMAIL = "user_email"
 SUCCESS = "SUCCESS"
@@ -75,7 +75,7 @@ def label_attempts(
     )
     logins = keyed.flag_known(logins, accounts, EMAIL, "known")
     failures = logins.where("known AND password_ok IS NOT TRUE").select(EMAIL, "at", "seq")
-    counted = checkpoint(_counted_failures(failures, rule))
+    counted = join_side(_counted_failures(failures, rule))
 
     # A block overlaps at most two slots of its own length, which makes finding it an equi-join.
     slot = f"(at - pmod(at, {rule.block_micros})) DIV {rule.block_micros}"

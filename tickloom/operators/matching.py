@@ -6,16 +6,11 @@ matched in *turns* instead: each turn takes a bounded run of commands and only t
 that the run can reach, while the rest of the book stays a distributed table. No task holds a whole
 log or a whole book, and a lost executor costs one turn.
 
-The result is a *journal* with one struct column per requested kind of record; ``book_views`` turns
-it into trades, status events, quotes and depth.
+The result is a ``journal``, which ``book_views`` turns into trades, events, quotes and depth.
 """
 
 from collections.abc import Sequence
-from dataclasses import fields, replace
-from operator import attrgetter
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,45 +20,23 @@ from tickloom.functions.clock import parse_instant
 from tickloom.functions.numbers import is_finite
 from tickloom.functions.rules import first_failed, with_columns_once
 from tickloom.operators import keyed
-from tickloom.operators.order_book import Order, OrderBook
+from tickloom.operators.journal import (
+    COMMAND_COLUMNS,
+    ENTRY,
+    LEVEL,
+    ORDER_SCHEMA,
+    QUOTE,
+    journal_schema,
+    run_commands,
+)
 from tickloom.operators.series import SEGMENT, Series
 from tickloom.schemas import BUY, CANCEL, NEW, SELL, SYMBOL, UPDATE
 from tickloom.settings import COMMANDS_PER_TURN
-from tickloom.workspace import checkpoint, scratch_folder
+from tickloom.workspace import checkpoint, join_side, scratch_folder
 
-ORDER_SCHEMA = (
-    "entry_seq BIGINT, order_id STRING, user_id STRING, order_type STRING, price DOUBLE, "
-    "remaining_quantity BIGINT, filled_quantity BIGINT, filled_value DOUBLE"
-)
 BOOK_SCHEMA = f"{SYMBOL} STRING, {ORDER_SCHEMA}"
 BOOK_KEYS = (SYMBOL, "entry_seq")
 
-NOTICE, FILL, QUOTE, LEVEL, ENTRY = "notice", "fill", "quote", "level", "entry"
-_RECORDS = {
-    # A command took effect on this order.
-    NOTICE: f"seq BIGINT, micros BIGINT, action_type STRING, target STRUCT<{ORDER_SCHEMA}>",
-    # Two orders traded; both are shown as they are afterwards.
-    FILL: (
-        "seq BIGINT, micros BIGINT, fill_no INT, quantity BIGINT, "
-        f"incoming STRUCT<{ORDER_SCHEMA}>, resting STRUCT<{ORDER_SCHEMA}>"
-    ),
-    # The top of the book after a command, and the price of that command's last fill.
-    QUOTE: (
-        "seq BIGINT, best_bid DOUBLE, bid_quantity BIGINT, best_ask DOUBLE, ask_quantity BIGINT, "
-        "fill_price DOUBLE"
-    ),
-    # A price level after a command that is marked in the column ``snapshot``.
-    LEVEL: "seq BIGINT, order_type STRING, price DOUBLE, order_count BIGINT, quantity BIGINT",
-    # A change to the book. An order that has left it has no remaining quantity.
-    ENTRY: ORDER_SCHEMA,
-}
-
-_ORDER_COLUMNS = [field.name for field in fields(Order)]
-_COMMAND_COLUMNS = (
-    "seq", "micros", "action_type", "order_id", "user_id", "order_type", "price", "quantity",
-    "snapshot",
-)
-
 
 def normalize_commands(commands: DataFrame) -> DataFrame:
     """Clean commands for matching, and give those that cannot be matched a ``reject_reason``.
@@ -106,7 +79,7 @@ def match_orders(
     if "snapshot" not in commands.columns:
         commands = commands.withColumn("snapshot", F.lit(False))
     commands = commands.withColumn("micros", F.unix_micros("command_time"))
-    commands = commands.select(SYMBOL, *_COMMAND_COLUMNS)
+    commands = commands.select(SYMBOL, *COMMAND_COLUMNS)
     per_turn = COMMANDS_PER_TURN.get(commands.sparkSession)
     logs = Series.of(commands, [SYMBOL], ["seq"], segment_rows=per_turn)
     journal = _match(logs.short, records, book)
@@ -133,7 +106,7 @@ def _match_in_turns(
     spark = segments.sparkSession
     folder = scratch_folder(spark)
     turn_no = F.row_number().over(Window.partitionBy(SYMBOL).orderBy(SEGMENT))
-    turns = checkpoint(segments.select(SYMBOL, SEGMENT).distinct().withColumn("turn", turn_no))
+    turns = join_side(segments.select(SYMBOL, SEGMENT).distinct().withColumn("turn", turn_no))
     segments.join(turns, [SYMBOL, SEGMENT]).write.partitionBy("turn").parquet(f"{folder}/commands")
     if book is not None:
         book = keyed.lookup(book, turns, [SYMBOL])
@@ -155,16 +128,15 @@ def _match_in_turns(
 
 
 def _match(commands: DataFrame, records: Sequence[str], book: DataFrame | None) -> DataFrame:
-    """Match each symbol's commands in one task."""
-    columns = ", ".join(f"{record} STRUCT<{_RECORDS[record]}>" for record in records)
-    schema = StructType.fromDDL(f"{SYMBOL} STRING, {columns}")
+    """Match a bounded run of commands per symbol, each run in one task."""
+    schema = StructType.fromDDL(journal_schema(records))
     layout = to_arrow_schema(schema)
     logs = keyed.spread(commands, SYMBOL).groupBy(SYMBOL)
     if book is None:
-        return logs.applyInArrow(lambda log: _replay(log, None, layout), schema)
+        return logs.applyInArrow(lambda log: run_commands(log, None, layout), schema)
     opening = _within_reach(book, commands, with_levels=QUOTE in records or LEVEL in records)
     return logs.cogroup(opening.groupBy(SYMBOL)).applyInArrow(
-        lambda log, resting: _replay(log, resting, layout), schema
+        lambda log, resting: run_commands(log, resting, layout), schema
     )
 
 
@@ -202,72 +174,3 @@ def _within_reach(book: DataFrame, commands: DataFrame, with_levels: bool) -> Da
         .agg(F.count("*").alias("orders"), F.sum("remaining_quantity").alias("remaining_quantity"))
     )
     return opening.unionByName(levels, allowMissingColumns=True)
-
-
-def _replay(log: pa.Table, opening: pa.Table | None, layout: pa.Schema) -> pa.Table:
-    """Run one symbol's commands through its book and keep the records that ``layout`` names."""
-    book = _open_book(opening)
-    carried = {order.entry_seq: (order, order.remaining_quantity) for order in book}
-    as_row = attrgetter(*_ORDER_COLUMNS)
-    journal = {record: [] for record in layout.names[1:]}
-    commands = map(_values, log.sort_by("seq").select(_COMMAND_COLUMNS).columns)
-
-    for seq, micros, action, order_id, user_id, side, price, quantity, snapshot in zip(*commands):
-        order, fill_price = None, None
-        if action == NEW:
-            order = Order(seq, order_id, user_id, side, price, quantity)
-        elif withdrawn := book.withdraw(order_id):
-            order, left = withdrawn
-            if action == UPDATE:
-                quantity = left if quantity is None else quantity
-                price = order.price if price is None else price
-                order = replace(order, entry_seq=seq, price=price, remaining_quantity=quantity)
-        if order:
-            if NOTICE in journal:
-                journal[NOTICE].append((seq, micros, action, as_row(order)))
-            for fill_no, (resting, size) in enumerate(book.submit(order), 1):
-                fill_price = resting.price
-                if FILL in journal:
-                    fill = (seq, micros, fill_no, size, as_row(order), as_row(resting))
-                    journal[FILL].append(fill)
-        if QUOTE in journal:
-            journal[QUOTE].append((seq, *book.quote(BUY), *book.quote(SELL), fill_price))
-        if snapshot and LEVEL in journal:
-            journal[LEVEL].extend((seq, *level, *sizes) for level, sizes in book.levels.items())
-
-    if ENTRY in journal:
-        entered = (order for order in book if order.entry_seq not in carried)
-        reduced = (order for order, had in carried.values() if order.remaining_quantity < had)
-        journal[ENTRY].extend(map(as_row, (*entered, *reduced)))
-    return _as_table(log[SYMBOL][0], journal, layout)
-
-
-def _values(column: pa.ChunkedArray) -> list:
-    """The same as ``to_pylist``, about ten times faster."""
-    if not column.null_count:
-        return column.to_numpy().tolist()
-    values = np.full(len(column), None)
-    values[column.is_valid().to_numpy()] = column.drop_null().to_numpy()
-    return values.tolist()
-
-
-def _open_book(opening: pa.Table | None) -> OrderBook:
-    book = OrderBook()
-    if opening:
-        for count, *values in zip(*map(_values, opening.select(["orders", *_ORDER_COLUMNS]))):
-            order = Order(*values)
-            if count is None:
-                book.rest(order)
-            else:
-                book.adjust_level(order.order_type, order.price, count, order.remaining_quantity)
-    return book
-
-
-def _as_table(symbol: pa.Scalar, journal: dict[str, list[tuple]], layout: pa.Schema) -> pa.Table:
-    """One row per record, in which the columns of the other kinds are null."""
-    total, start, columns = sum(map(len, journal.values())), 0, []
-    for record, rows in journal.items():
-        padded = [None] * start + rows + [None] * (total - start - len(rows))
-        columns.append(pa.array(padded, layout.field(record).type))
-        start += len(rows)
-    return pa.Table.from_arrays([pa.repeat(symbol, total), *columns], schema=layout)

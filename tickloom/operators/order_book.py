@@ -1,10 +1,10 @@
-"""One symbol's limit order book: the step that ``matching`` runs for each command."""
+"""One symbol's limit order book: the step that matching runs for each command."""
 
 import heapq
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from tickloom.schemas import BUY, SELL
+from tickloom.schemas import BUY, NEW, SELL, UPDATE
 
 _OPPOSITE = {BUY: SELL, SELL: BUY}
 
@@ -50,6 +50,29 @@ class OrderBook:
         order = self.best(side)
         return (order.price, self.levels[side, order.price][1]) if order else (None, 0)
 
+    def resolve(self, action: str, asked: Order) -> Order | None:
+        """The order that a command is about, taken out of the book and ready to be submitted.
+
+        A cancelled order has nothing remaining. An updated one keeps its side, user and fills, and
+        also any price or quantity that was not asked for. An unknown id gives ``None``.
+        """
+        if action == NEW:
+            return asked
+        namesakes = self._by_id.get(asked.order_id)
+        if not namesakes:
+            return None
+        oldest = namesakes[min(namesakes)]
+        price, quantity = asked.price, asked.remaining_quantity
+        renewed = replace(
+            oldest,
+            entry_seq=asked.entry_seq,
+            price=oldest.price if price is None else price,
+            remaining_quantity=oldest.remaining_quantity if quantity is None else quantity,
+        )
+        for order in list(namesakes.values()):
+            self._reduce(order, order.remaining_quantity)
+        return renewed if action == UPDATE else oldest
+
     def submit(self, order: Order) -> Iterator[tuple[Order, int]]:
         """Trade the order as far as its limit allows and rest the remainder.
 
@@ -77,17 +100,6 @@ class OrderBook:
         self._by_id.setdefault(order.order_id, {})[order.entry_seq] = order
         self.adjust_level(order.order_type, order.price, 1, order.remaining_quantity)
 
-    def withdraw(self, order_id: str) -> tuple[Order, int] | None:
-        """Remove every order with this id. Returns the longest resting one and what it had left."""
-        namesakes = self._by_id.get(order_id)
-        if not namesakes:
-            return None
-        oldest = namesakes[min(namesakes)]
-        left = oldest.remaining_quantity
-        for order in list(namesakes.values()):
-            self._reduce(order, order.remaining_quantity)
-        return oldest, left
-
     def adjust_level(self, side: str, price: float, orders: int, quantity: int) -> None:
         """Change the number of orders and the quantity that ``levels`` shows at a price."""
         level = self.levels.setdefault((side, price), [0, 0])

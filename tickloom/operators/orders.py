@@ -16,7 +16,7 @@ from tickloom.schemas import (
     OPEN_STATUSES,
     SYMBOL,
 )
-from tickloom.workspace import checkpoint
+from tickloom.workspace import checkpoint, join_side
 
 # The order columns that an event sets, and the event columns they come from.
 _SET_BY_EVENT = {
@@ -140,7 +140,7 @@ def execution_stats(orders: DataFrame) -> DataFrame:
     orders = checkpoint(
         orders.select("order_id", *side, "status", "quantity", "filled_quantity", waited)
     )
-    totals = checkpoint(
+    totals = join_side(
         orders.groupBy(*side).agg(
             F.count("*").alias("order_count"),
             F.count_if(status == FILLED).alias("filled_count"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.trades import PRICE, QUANTITY, TIME, settled
 from tickloom.schemas import SYMBOL
-from tickloom.workspace import checkpoint
+from tickloom.workspace import checkpoint, join_side
 
 
 def holdings(trades: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def valuations(accounts: DataFrame, trades: DataFrame) -> DataFrame:
     """Every account's cash, its holdings at each stock's last traded price, and their sum."""
     trades = checkpoint(settled(trades).drop("trade_id", "buy_order_id", "sell_order_id"))
     last_price = F.max_by(PRICE, F.struct(TIME, "seq")).alias("last_price")
-    last_prices = checkpoint(trades.groupBy(SYMBOL).agg(last_price))
+    last_prices = join_side(trades.groupBy(SYMBOL).agg(last_price))
     positions = (
         _holdings(trades)
         .join(last_prices, SYMBOL)

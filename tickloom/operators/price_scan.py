@@ -4,6 +4,7 @@ Exponential averages are recurrences, which window functions cannot express, and
 window functions at all. What one batch hands to the next is a ``Memory`` of fixed size.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -47,6 +48,9 @@ class Periods:
         return [*levels, "macd_line", "macd_signal", "macd_hist", "bb_upper", "bb_lower"]
 
 
+STANDARD_PERIODS = Periods()
+
+
 class Memory(NamedTuple):
     """All that the indicators need to know about the earlier prices of a series."""
 
@@ -61,7 +65,11 @@ NO_HISTORY = Memory([], [0.0] * 4, 0.0, 0)
 
 
 def scan(
-    periods: Periods, prices: np.ndarray, quantities: np.ndarray, starts: np.ndarray, memory: Memory
+    periods: Periods,
+    prices: np.ndarray,
+    quantities: np.ndarray,
+    memory: Memory,
+    starts: Sequence[int] = (),
 ) -> tuple[dict[str, np.ndarray], Memory]:
     """The indicators and ``prev_price``, NaN where undefined, and the memory after the last row.
 
@@ -69,9 +77,7 @@ def scan(
     """
     held = len(memory.recent)
     known = np.append(memory.recent, prices)
-    first = np.zeros(len(known), np.int64)
-    first[starts + held] = starts + held
-    age = np.arange(len(known)) - np.maximum.accumulate(first)
+    age = _ages(len(known), np.array(starts, np.int64) + held)
     changes = np.where(age > 0, np.diff(known, prepend=0), 0)
     age = age[held:]
 
@@ -110,6 +116,13 @@ def scan(
     return columns, Memory(recent, last_gaps, float(value[-1]), int(quantity[-1]))
 
 
+def _ages(length: int, starts: np.ndarray) -> np.ndarray:
+    """How many rows of its own series precede each row."""
+    first = np.zeros(length, np.int64)
+    first[starts] = starts
+    return np.arange(length) - np.maximum.accumulate(first)
+
+
 def _accumulate(terms: np.ndarray, decay: float, age: np.ndarray, before: float) -> np.ndarray:
     """``sums[t] = terms[t] + decay * sums[t - 1]`` within each series, by doubling the span."""
     sums, span, longest = terms.copy(), 1, min(age.max(), len(terms) - 1)

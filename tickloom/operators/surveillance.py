@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import interval_start
 from tickloom.operators.trades import TIME
 from tickloom.schemas import SYMBOL
-from tickloom.workspace import checkpoint
+from tickloom.workspace import checkpoint, join_side
 
 
 def reciprocal_links(trades: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def wash_rings(trades: DataFrame) -> DataFrame:
     return (
         partners.join(followers, "user_id", "left")
         .withColumn("ring_id", F.coalesce("ring_id", "user_id"))
-        .join(checkpoint(sizes), "ring_id")
+        .join(join_side(sizes), "ring_id")
         .select("user_id", "ring_id", "ring_size", "partner_count")
     )
 
@@ -68,13 +68,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end to that node's smallest neighbour."""
     smallest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("smallest"))
-    moved = edges.join(checkpoint(smallest), "low", "left")
+    moved = edges.join(join_side(smallest), "low", "left")
     return moved.selectExpr("coalesce(smallest, low) AS low", "high").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect each node and its lower neighbours to the smallest of them."""
-    smallest = checkpoint(edges.groupBy("high").agg(F.min("low").alias("smallest")))
+    smallest = join_side(edges.groupBy("high").agg(F.min("low").alias("smallest")))
     return edges.join(smallest, "high").selectExpr(
         "smallest AS low", "IF(low = smallest, high, low) AS high"
     )

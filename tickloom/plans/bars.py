@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.jobs.quarantine import quarantine_orphans
-from tickloom.operators import bars, correlation, feed, market, quality, stocks
+from tickloom.operators import bars, correlation, market, quality, signal_reports, stocks
 from tickloom.plans.dates import AS_OF
 from tickloom.schemas import PRICES, SYMBOL
 from tickloom.sources.tables import read_table, read_tables
@@ -101,7 +101,7 @@ def stock_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_indicator_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest indicator values and signal of every stock, on daily closes."""
-    return feed.daily_screen(read_table(spark, data_dir, "daily_prices"))
+    return signal_reports.daily_screen(read_table(spark, data_dir, "daily_prices"))
 
 
 def correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

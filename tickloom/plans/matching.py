@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs.orders import match_command_log
 from tickloom.operators import book_views, keyed, matching
+from tickloom.operators.journal import ENTRY, FILL, NOTICE
 from tickloom.schemas import COMMAND_TOPIC, SYMBOL
 from tickloom.sources.messages import decode_commands, on_topic
 from tickloom.sources.tables import read_table
@@ -45,13 +46,13 @@ def match_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order status change that matching causes."""
-    journal = matching.match_orders(_accepted(spark, data_dir), [matching.NOTICE, matching.FILL])
+    journal = matching.match_orders(_accepted(spark, data_dir), [NOTICE, FILL])
     return book_views.status_events(journal)
 
 
 def open_order_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders still resting after the last command, in the order in which they would trade."""
-    journal = matching.match_orders(_accepted(spark, data_dir), [matching.ENTRY])
+    journal = matching.match_orders(_accepted(spark, data_dir), [ENTRY])
     return book_views.open_orders(matching.book_changes(journal).where("remaining_quantity > 0"))
 
 

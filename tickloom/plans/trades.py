@@ -6,6 +6,7 @@ from tickloom.functions.clock import market_date
 from tickloom.jobs import trade_logs
 from tickloom.operators import alerts, candles, feed, indicators, surveillance, trades
 from tickloom.operators.series import Series
+from tickloom.operators.signal_reports import backtest_signals
 from tickloom.operators.trades import PRICE, TIME
 from tickloom.schemas import SYMBOL, TRADE_TOPIC
 from tickloom.sources.messages import on_topic
@@ -86,7 +87,7 @@ def alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How prices moved in the five minutes after each kind of signal."""
-    return feed.backtest_signals(feed.with_indicators(_prices(spark, data_dir)))
+    return backtest_signals(feed.with_indicators(_prices(spark, data_dir)))
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:

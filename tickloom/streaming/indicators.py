@@ -7,9 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.operators.feed import NO_STARTS, STANDARD_PERIODS, feed_columns, indicator_feed
+from tickloom.operators.feed import feed_columns, indicator_feed
 from tickloom.operators.indicators import with_signals
-from tickloom.operators.price_scan import MEMORY_SCHEMA, NO_HISTORY, Memory, Periods, scan
+from tickloom.operators.price_scan import (
+    MEMORY_SCHEMA,
+    NO_HISTORY,
+    STANDARD_PERIODS,
+    Memory,
+    Periods,
+    scan,
+)
 from tickloom.operators.trades import PRICE, QUANTITY, TIME, price_series, priced
 from tickloom.schemas import SYMBOL, ddl
 from tickloom.sources.messages import decode_trades, indicator_messages
@@ -79,5 +86,5 @@ def _continue_indicators(
     periods: Periods, trades: Columns, state: tuple | None
 ) -> tuple[Columns, tuple]:
     memory = Memory(*state) if state else NO_HISTORY
-    values, memory = scan(periods, trades[PRICE], trades[QUANTITY], NO_STARTS, memory)
+    values, memory = scan(periods, trades[PRICE], trades[QUANTITY], memory)
     return trades | {name: values[name] for name in periods.columns}, tuple(memory)

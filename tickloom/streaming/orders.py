@@ -11,6 +11,7 @@ from tickloom.functions.rules import first_failed
 from tickloom.jobs.orders import history_table, judge_event_messages, order_table
 from tickloom.operators import book_views, keyed, matching
 from tickloom.operators.alerts import VOLUME_THRESHOLD, is_price_jump
+from tickloom.operators.journal import ENTRY, FILL, NOTICE
 from tickloom.operators.orders import apply_events
 from tickloom.operators.stocks import tag_sector
 from tickloom.operators.trades import PRICE, QUANTITY, TIME, is_priced, priced
@@ -69,14 +70,13 @@ def start_matching(
     """
     spark = messages.sparkSession
     book, rejects = book_table(spark, state_dir), rejected_messages(spark, quarantine)
-    records = [matching.NOTICE, matching.FILL, matching.ENTRY]
 
     def handle(commands: DataFrame, label: str) -> None:
         if book.has(label):
             return
         accepted, rejected = keyed.split_rejects(commands)
         resting = book.read() if book.exists() else None
-        journal = checkpoint(matching.match_orders(accepted, records, resting))
+        journal = checkpoint(matching.match_orders(accepted, [NOTICE, FILL, ENTRY], resting))
         in_parallel(
             spark,
             lambda: rejects.append(rejected, label),

@@ -35,15 +35,22 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, for a plan that reads them several times or would grow in a loop.
-
-    It also prepares an aggregate for a join on its own key: Spark splits a skewed join only if
-    both sides come straight from a shuffle.
-    """
+    """Compute ``rows`` once, for a plan that reads them several times or would grow in a loop."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
 
 
+def join_side(rows: DataFrame) -> DataFrame:
+    """Write a summary to a table before joining it to the larger rows it came from.
+
+    Spark then knows its real size. A small one is broadcast before the other side is shuffled at
+    all; a large one is shuffled afresh, which is the only case where Spark splits skewed keys.
+    """
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results.
 
