@@ -69,10 +69,13 @@ def test_missing_ranges_start_after_the_last_stored_day(stocks, history):
     ]
 
 
-def test_incremental_load_survives_a_stop_and_a_rerun(spark, vendor, stocks, store_path, tmp_path):
+@pytest.mark.parametrize("failing", ["daily", "topic"])
+def test_incremental_load_survives_a_stop_and_a_rerun(
+    spark, vendor, stocks, store_path, tmp_path, failing
+):
     topic = Topic(spark, str(tmp_path / "topic"))
     arguments = vendor, stocks, store_path, topic, START, AS_OF
-    with stop_before(store_path), pytest.raises(Stopped):
+    with stop_before(str(tmp_path / failing)), pytest.raises(Stopped):
         daily_bars.load_missing_days(*arguments)
     assert closes(daily_bars.load_missing_days(*arguments)) == [("AAA", 8, 4.0), ("CCC", 2, None)]
     published = topic.read_fields("ticker STRING, date STRING, close DOUBLE, volume BIGINT")

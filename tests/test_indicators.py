@@ -3,11 +3,12 @@
 import random
 from datetime import timedelta
 
+import pandas as pd
 import pytest
 
 from tests.support import ARROW_BATCH_ROWS, assert_same_rows, at, column, table, trade, tuples
 from tickloom.operators import alerts, candles, indicators
-from tickloom.operators.feed import indicator_feed, with_indicators
+from tickloom.operators.feed import ema, indicator_feed, macd, with_indicators
 from tickloom.operators.price_scan import Periods
 from tickloom.operators.trades import price_series
 
@@ -37,6 +38,17 @@ def test_indicators_of_the_first_trades(trades):
     assert column(feed, "signal") == ["BUY", "BUY", "SELL", "BUY"]
 
 
+def test_exponential_averages_follow_their_definition(spark):
+    def smooth(values, period):
+        return values.ewm(span=period, adjust=False).mean()
+
+    prices = pd.Series([10.0 + n * n % 13 for n in range(70)])
+    series = price_series(table(spark, "trades", [trade(n, price) for n, price in prices.items()]))
+    line = smooth(prices, 1) - smooth(prices, 30)
+    assert column(ema(series, 7), "ema_7") == pytest.approx(list(smooth(prices, 7)))
+    assert column(macd(series, 1, 30, 4), "macd_signal") == pytest.approx(list(smooth(line, 4)))
+
+
 def test_a_flat_run_is_a_tie_for_all_but_rsi(spark):
     flat = table(spark, "trades", [trade(second, 0.1, 0) for second in range(40)])
     signals = with_indicators(price_series(flat))
@@ -98,5 +110,5 @@ def test_a_candle_includes_its_start_but_not_its_end(trades):
 @pytest.mark.parametrize(("ties_by", "ends"), [("matched_price", (1.0, 3.0)), ("seq", (3.0, 2.0))])
 def test_tied_times_open_and_close_by_the_chosen_column(spark, ties_by, ends):
     sweep = table(spark, "trades", [trade(0, price) for price in (3.0, 1.0, 2.0)])
-    candle = candles.candles(sweep, timedelta(seconds=10), ties_by)
+    candle = candles.candles(sweep, timedelta(seconds=10), [ties_by])
     assert tuples(candle, "open_price", "close_price") == [ends]

@@ -68,6 +68,13 @@ def test_a_failed_write_leaves_no_trace_for_readers(spark, tmp_path, rows):
     assert spark.read.parquet(str(tmp_path)).count() == 1
 
 
+def test_an_upsert_waits_for_what_must_come_first(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["day"])
+    with pytest.raises(ZeroDivisionError):
+        table.upsert(rows((1, "early")), after=[lambda: 1 / 0])
+    assert not table.exists()
+
+
 def test_layers_are_merged_and_deleted_keys_dropped(spark, tmp_path, rows):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["day"], keep="note != 'gone'", max_commits=2)
     table.upsert(rows((1, "a"), (2, "a")), "one")
@@ -76,7 +83,7 @@ def test_layers_are_merged_and_deleted_keys_dropped(spark, tmp_path, rows):
     table.upsert(rows((2, "b")), "three")
     table.upsert(rows((1, "a"), (2, "a")), "one")
     assert content(table) == [(2, "b")]
-    assert len(table.superseded_folders()) == 3
+    assert [name.rpartition("-")[2] for name in table.superseded_folders()] == ["one", "two"]
     assert all("-replace-" in name for name in table.read().inputFiles())
     assert tuples(before, "day", "note") == [(1, "a"), (2, "a")]
 

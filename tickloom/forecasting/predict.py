@@ -13,7 +13,7 @@ from tickloom.forecasting.closes import LOOKBACK, MONTH, SERIES, latest_points,
 from tickloom.forecasting.scaling import scale, unscale
 from tickloom.forecasting.training import Learner, fit_models
 from tickloom.schemas import SYMBOL
-from tickloom.workspace import checkpoint
+from tickloom.workspace import join_side
 
 Model = Callable[[Column], Column]
 
@@ -24,6 +24,17 @@ SHORT_TERM, MEDIUM_TERM, LONG_TERM = 15, 5, 12
 ROLLING_MINUTES = 105
 
 
+def predict_next(windows: DataFrame, models: DataFrame, learner: Learner) -> DataFrame:
+    """Add ``predicted_close`` after each ``window`` of closes, by its series' model and scaler."""
+    scaled = F.transform(F.slice("window", -learner.lookback, learner.lookback), scale)
+    predicted = unscale(learner(scaled)).alias("predicted_close")
+    return _with_models(windows, models).select(*windows.columns, predicted)
+
+
+def _with_models(rows: DataFrame, models: DataFrame) -> DataFrame:
+    return rows.join(models.select(*SERIES, "scale_min", "scale_max", "weights"), SERIES)
+
+
 def extend_path(rows: DataFrame, model: Model, steps: int, lookback: int = LOOKBACK) -> DataFrame:
     """Append ``steps`` predictions to the array ``path``, each from the values before it."""
     longer = F.array_append("path", model(F.slice("path", -lookback, lookback)))
@@ -40,10 +51,8 @@ def date_ahead(last: Column | str, step: Column | str) -> Column:
 
 def forecast(closes: DataFrame, models: DataFrame, learner: Learner, steps: int) -> DataFrame:
     """The next ``steps`` closes of every series that has a model, in price units."""
-    start = (
-        latest_points(closes, learner.lookback)
-        .join(models.select(*SERIES, "scale_min", "scale_max", "weights"), SERIES)
-        .withColumns({"last": F.array_max("points"), "path": F.transform("points.close", scale)})
+    start = _with_models(latest_points(closes, learner.lookback), models).withColumns(
+        {"last": F.array_max("points"), "path": F.transform("points.close", scale)}
     )
     step = F.col("pos") + 1
     return (
@@ -109,21 +118,22 @@ def rolling_predictions(
     """
     if learner.lookback >= run:
         raise ValueError(f"The learner must look back less than {run} closes")
-    recent = checkpoint(latest_points(minutes, newest))
+    recent = join_side(latest_points(minutes, newest))
     first_targets = recent.select(*SERIES, F.col("points")[run]["bar_time"].alias("first_target"))
     known = minutes.join(first_targets, SERIES).where("bar_time < first_target")
-    number = F.col("window_no")
-    window = F.slice("points.close", number + (run - learner.lookback), learner.lookback)
-    target = F.element_at("points", number + run)
-    return (
-        recent.join(fit_models(known.drop("first_target"), learner), SERIES)
-        .withColumn("window_no", F.expr(f"explode(sequence(1, {newest - run}))"))
-        .select(
-            SYMBOL,
-            "window_no",
-            target["bar_time"].alias("target_time"),
-            F.element_at(window, -1).alias("last_close"),
-            target["close"].alias("actual_close"),
-            unscale(learner(F.transform(window, scale))).alias("predicted_close"),
-        )
+    numbers = F.expr(f"explode(sequence(1, {newest - run}))")
+    windows = recent.withColumn("window_no", numbers).select(
+        *SERIES,
+        "window_no",
+        F.slice("points.close", "window_no", run).alias("window"),
+        F.element_at("points", F.col("window_no") + run).alias("target"),
+    )
+    models = fit_models(known.drop("first_target"), learner)
+    return predict_next(windows, models, learner).selectExpr(
+        SYMBOL,
+        "window_no",
+        "target.bar_time AS target_time",
+        "element_at(window, -1) AS last_close",
+        "target.close AS actual_close",
+        "predicted_close",
     )

@@ -78,8 +78,7 @@ def load_missing_days(
 
 def _load(bars: DataFrame, store: KeyedTable, topic: Topic) -> Written:
     bars = checkpoint(bars)
-    topic.publish_new(daily_bar_messages(bars))
-    return store.upsert(bars)
+    return store.upsert(bars, after=[lambda: topic.publish_new(daily_bar_messages(bars))])
 
 
 def fill_holes(vendor: DataFrame, stocks: DataFrame, table_path: str, quarantine: str) -> DataFrame:
@@ -110,8 +109,8 @@ def end_of_day(
     store = daily_store(spark, daily_path)
     clean = ingest.clean_vendor_bars(vendor)
     bars = checkpoint(ingest.incremental_bars(clean, stocks, store.read(), start, as_of))
-    set_aside(bars.where(~ingest.has_all_prices()), quarantine)
-    store.upsert(bars.where(ingest.has_all_prices()))
+    complete = ingest.has_all_prices()
+    store.upsert(bars.where(complete), after=[lambda: set_aside(bars.where(~complete), quarantine)])
     return refresh_months(spark, daily_path, monthly_path)
 
 

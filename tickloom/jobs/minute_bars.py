@@ -37,8 +37,7 @@ def ingest_minutes(
         versions = store.lookup(bars).selectExpr(*MINUTE_KEYS, "seq AS stored_seq")
         is_newer = "stored_seq IS NULL OR stored_seq < seq"
         bars = checkpoint(bars.join(versions, MINUTE_KEYS, "left").where(is_newer))
-    topic.publish_new(minute_bar_messages(bars, zone))
-    store.upsert(bars)
+    store.upsert(bars, after=[lambda: topic.publish_new(minute_bar_messages(bars, zone))])
 
 
 def publish_minutes(feed: DataFrame, topic: Topic, zone: str = MARKET_ZONE) -> None:

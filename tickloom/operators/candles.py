@@ -25,12 +25,15 @@ def tumbling_window(width: timedelta) -> Column:
     return F.window(TIME, as_interval(width))
 
 
-def candles(trades: DataFrame, width: timedelta = ONE_MINUTE, ties_by: str = PRICE) -> DataFrame:
+def candles(
+    trades: DataFrame, width: timedelta = ONE_MINUTE, ties_by: Sequence[str] = (PRICE,)
+) -> DataFrame:
     """One candle per symbol and interval with trades, from a table or a stream.
 
-    Among trades with the same time, the lowest ``ties_by`` opens and the highest closes.
+    Among trades with the same time, the lowest ``ties_by`` opens and the highest closes. For the
+    matcher's own trades, where one sweep shares a time, pass ``seq`` and ``fill_no``.
     """
-    order = F.struct(TIME, ties_by)
+    order = F.struct(TIME, *ties_by)
     return (
         trades.where(is_priced())
         .groupBy(SYMBOL, tumbling_window(width))

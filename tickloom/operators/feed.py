@@ -45,6 +45,23 @@ def with_indicators(series: Series, periods: Periods = STANDARD_PERIODS) -> Data
     return with_signals(scanned, periods)
 
 
+def ema(series: Series, period: int = Periods.ema) -> DataFrame:
+    """Add ``ema_PERIOD``: the exponential average, starting at the series' first price."""
+    smoothed = with_indicators(series, Periods(ema=period))
+    return smoothed.select(*series.short.columns, f"ema_{period}")
+
+
+def macd(
+    series: Series,
+    fast: int = Periods.macd_fast,
+    slow: int = Periods.macd_slow,
+    signal: int = Periods.macd_signal,
+) -> DataFrame:
+    """Add the fast minus the slow exponential average, its own average, and their difference."""
+    smoothed = with_indicators(series, Periods(macd_fast=fast, macd_slow=slow, macd_signal=signal))
+    return smoothed.select(*series.short.columns, "macd_line", "macd_signal", "macd_hist")
+
+
 def indicator_feed(series: Series, periods: Periods = STANDARD_PERIODS) -> DataFrame:
     """One message per trade with its nine indicator values and its signal, HOLD included."""
     return with_indicators(series, periods).select(*feed_columns(periods))

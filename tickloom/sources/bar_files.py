@@ -85,7 +85,7 @@ class BarFileTree:
     def _raw_lines(self, grains: Sequence[str]) -> DataFrame:
         """Lines are numbered per file block, so a large file is shared among tasks."""
         root = Folder(self.spark, self.root)
-        folders = [f"{root.path}/{name}" for name in root.names() if name in grains]
+        folders = [root.child(name) for name in root.names() if name in grains]
         if not folders:
             return self.spark.createDataFrame([], _RAW_SCHEMA)
         text = self.spark.read.text(

@@ -20,6 +20,10 @@ class Folder:
         """The absolute, percent-encoded URI."""
         return self._files.makeQualified(self._handle).toUri().toASCIIString()
 
+    def child(self, name: str) -> str:
+        """The path of an entry."""
+        return f"{self.path}/{name}"
+
     def names(self) -> list[str]:
         """The names of the entries, sorted; none if the folder is missing."""
         if not self._files.exists(self._handle):
@@ -34,7 +38,7 @@ class Folder:
 
     def rename(self, old_name: str, new_name: str) -> None:
         """Rename an entry in one step."""
-        old, new = (self._path_of(f"{self.path}/{name}") for name in (old_name, new_name))
+        old, new = (self._path_of(self.child(name)) for name in (old_name, new_name))
         if self._files.exists(new) or not self._files.rename(old, new):
             raise OSError(f"Could not rename {old_name} to {new_name} in {self.path}")
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tickloom.operators import keyed
 from tickloom.sources.folders import Folder
-from tickloom.workspace import checkpoint
+from tickloom.workspace import Action, checkpoint, in_parallel
 
 COMMIT = "commit"
 APPEND, REPLACE = "append", "replace"
@@ -79,10 +79,13 @@ class Table:
         return any(commit.label == label for commit in self.commits())
 
     def superseded_folders(self) -> list[str]:
-        """Folders from before the last ``replace``, which a retention policy may remove."""
+        """Folders from before the last ``replace``, which a retention policy may remove.
+
+        The last labelled write is never among them, as its batch might still be replayed.
+        """
         commits = self.commits()
-        stale = commits[: len(commits) - len(_current(commits))]
-        return [f"{self.folder.path}/{commit.folder}" for commit in stale]
+        needed = {*_current(commits), *[commit for commit in commits if commit.label][-1:]}
+        return [self.folder.child(commit.folder) for commit in commits if commit not in needed]
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned DataFrame."""
@@ -119,7 +122,9 @@ class Table:
         """Merge all writes into one, so that reading is a plain scan of few files again."""
         self.replace(self.read())
 
-    def _write(self, rows: DataFrame, mode: str, label: str) -> "Written":
+    def _write(
+        self, rows: DataFrame, mode: str, label: str, after: Sequence[Action] = ()
+    ) -> "Written":
         commits = self.commits()
         commit = next((c for c in commits if label and c.label == label), None)
         if commit is None:
@@ -127,7 +132,8 @@ class Table:
             if not _COMMIT_FOLDER.fullmatch(commit.folder):
                 raise ValueError(f"A label holds only letters, digits, '_' and '-': {label!r}")
             pending = f"_pending-{uuid.uuid4().hex}"
-            self._save(self._arrange(self._conform(rows)), f"{self.folder.path}/{pending}")
+            rows = self._arrange(self._conform(rows))
+            in_parallel(self.spark, lambda: self._save(rows, self.folder.child(pending)), *after)
             self.folder.rename(pending, commit.folder)
         return Written(self, commit)
 
@@ -154,7 +160,7 @@ class Table:
         if not commits:
             nulls = (f"CAST(NULL AS {_sql(field)}) AS {field.name}" for field in schema)
             return self.spark.range(1).where("false").selectExpr(*nulls)
-        rows = self._load(schema, [f"{self.folder.path}/{commit.folder}" for commit in commits])
+        rows = self._load(schema, [self.folder.child(commit.folder) for commit in commits])
         return self._rename_partitions(rows, _EMPTY_PARTITION, "").selectExpr(*schema.names)
 
     def _latest(self, commits: list[Commit], keys: Sequence[str]) -> DataFrame:
@@ -213,9 +219,13 @@ class KeyedTable(Table):
         versions = keyed.narrow(self._scan(_current(self.commits())), batch, self.keys)
         return keyed.latest(versions, self.keys, COMMIT).drop(COMMIT).where(self.keep)
 
-    def upsert(self, rows: DataFrame, label: str = "") -> Written:
-        """Insert or replace ``rows``, which hold each key once."""
-        written = self.append(rows, label)
+    def upsert(self, rows: DataFrame, label: str = "", after: Sequence[Action] = ()) -> Written:
+        """Insert or replace ``rows``, which hold each key once.
+
+        The actions in ``after`` run beside the write, which becomes visible only once they have
+        succeeded. They are skipped together with a repeated label.
+        """
+        written = self._write(rows, APPEND, label, after)
         if len(_current(self.commits())) > self.max_commits:
             self.compact()
         return written

@@ -77,13 +77,12 @@ def start_matching(
         accepted, rejected = keyed.split_rejects(commands)
         resting = book.read() if book.exists() else None
         journal = checkpoint(matching.match_orders(accepted, [NOTICE, FILL, ENTRY], resting))
-        in_parallel(
-            spark,
+        outputs = (
             lambda: rejects.append(rejected, label),
             lambda: trades.publish(wire.trade_messages(book_views.trades(journal)), label),
             lambda: events.publish(wire.event_messages(book_views.status_events(journal)), label),
         )
-        book.upsert(matching.book_changes(journal), label)
+        book.upsert(matching.book_changes(journal), label, after=outputs)
 
     commands = matching.normalize_commands(wire.decode_commands(messages))
     reason = F.when(F.col("malformed"), "malformed").otherwise(F.col("reject_reason"))

@@ -12,6 +12,8 @@ from tickloom.sources.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+Action = Callable[[], object]
+
 
 def shared_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -51,12 +53,14 @@ def join_side(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
+def in_parallel(spark: SparkSession, *actions: Action) -> list:
     """Run independent Spark actions side by side and return their results.
 
     They inherit the caller's job group, so cancelling that cancels them. All have ended before
     the first failure is raised.
     """
+    if len(actions) == 1:
+        return [actions[0]()]
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
