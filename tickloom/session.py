@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from tickloom.settings import SHUFFLE_PARTITIONS
+
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -22,6 +24,13 @@ DEFAULTS = {
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. No job depends on these settings for its result."""
+    """Start or reuse a session. By default, a local one gets one shuffle partition per core.
+
+    No job depends on these settings for its result.
+    """
     builder = SparkSession.builder.appName("tickloom").config(map={**DEFAULTS, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and not spark.conf.get(SHUFFLE_PARTITIONS.key, None):
+        spark.conf.set(SHUFFLE_PARTITIONS.key, context.defaultParallelism)
+    return spark

@@ -25,7 +25,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, **options) -> Da
     The first batch holds every row that is already there, unless ``options`` of Spark's file
     source, such as ``maxBytesPerTrigger``, limit it.
     """
-    reader = spark.readStream.schema(TABLES[name]).options(**options)
+    # Opening the table reports a wrong path, which a stream would wait on forever.
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema).options(**options)
     # A plain path would have to be a folder; a pattern may also match a single file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
