@@ -2,7 +2,7 @@
 
 They keep only what the platform guarantees: keys and required fields. Everything else ties, repeats
 and strays: 62-bit and negative positions, empty symbols, negative and infinite numbers, and times
-right on the edges of minutes, days and time limits.
+centuries away or right on the edges of minutes, days and time limits.
 """
 
 import json
@@ -56,7 +56,8 @@ class HostileTables:
     def instant(self) -> datetime:
         hours, seconds = self.pick([0, 0, 9, 9, 15, 33]), self.pick([0, 1, 59, 60, 70, 300, 1800])
         just_before = timedelta(microseconds=self.pick([0, 0, 1]))
-        return MIDNIGHT + timedelta(hours=hours, seconds=seconds) - just_before
+        midnight = MIDNIGHT.replace(year=self.pick([2025] * 20 + [1500, 1969, 9000]))
+        return midnight + timedelta(hours=hours, seconds=seconds) - just_before
 
     def maybe(self, value):
         return None if self.random.random() < 0.05 else value

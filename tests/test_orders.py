@@ -80,6 +80,13 @@ def test_the_first_request_for_a_free_address_wins_once(spark, tmp_path):
     ]
 
 
+def test_new_ids_avoid_the_end_of_the_number_range(spark):
+    taken = [USER | {"user_id": user_id} for user_id in (5, 2**63 - 1)]
+    log = table(spark, "api_requests", [USER | {"route": "register", "user_email": "b@c.example"}])
+    answers = requests.judge_registrations(log, table(spark, "accounts", taken))
+    assert column(answers, "user_id") == [2**40 + 1]
+
+
 def test_the_last_usable_event_sets_the_state(spark):
     def event(status, filled, average, seconds=0, order_id="a"):
         fills = {"filled_quantity_at_event": filled, "filled_price_avg_at_event": average}

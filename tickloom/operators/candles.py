@@ -26,9 +26,12 @@ def tumbling_window(width: timedelta) -> Column:
 
 
 def candles(
-    trades: DataFrame, width: timedelta = ONE_MINUTE, ties_by: Sequence[str] = (PRICE,)
+    trades: DataFrame,
+    width: timedelta = ONE_MINUTE,
+    ties_by: Sequence[str] = (PRICE,),
+    also_by: Sequence[str] = (),
 ) -> DataFrame:
-    """One candle per symbol and interval with trades, from a table or a stream.
+    """One candle per symbol, interval and any ``also_by`` columns, from a table or a stream.
 
     Among trades with the same time, the lowest ``ties_by`` opens and the highest closes. For the
     matcher's own trades, where one sweep shares a time, pass ``seq`` and ``fill_no``.
@@ -36,7 +39,7 @@ def candles(
     order = F.struct(TIME, *ties_by)
     return (
         trades.where(is_priced())
-        .groupBy(SYMBOL, tumbling_window(width))
+        .groupBy(SYMBOL, tumbling_window(width), *also_by)
         .agg(
             F.min_by(PRICE, order).alias("open_price"),
             F.max(PRICE).alias("high_price"),

@@ -15,6 +15,9 @@ from tickloom.workspace import checkpoint
 MAX_SYMBOL_LENGTH = 10
 MAX_QUANTITY = 2**31 - 1
 
+# One run is given a block of this many bits of user ids.
+_ID_BLOCK_BITS = 40
+
 _WHOLE_CENTS = r"\A\d++(?:\.\d\d?0*+)?\z"
 
 # No white space, one @ with text before it, and two or more non-empty labels after it.
@@ -119,7 +122,7 @@ def judge_registrations(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """The ``outcome`` of each ``register`` request: CREATED, DUPLICATE or INVALID.
 
     The domain of an address is lower-cased. The first request for a free address wins, and the
-    winners get consecutive ids after the highest one in use.
+    winners get consecutive ids.
     """
     address = F.trim("user_email")
     normalized = F.concat_ws(
@@ -131,7 +134,6 @@ def judge_registrations(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     )
     first = asked.dropna(subset=["user_email"]).groupBy("user_email").agg(F.min("seq").alias("seq"))
     winners = checkpoint(keyed.absent(first, accounts, ["user_email"]).select("seq"))
-    highest = accounts.agg(F.max("user_id")).first()[0] or 0
     ids = Series.of(winners, [], ["seq"]).numbered("user_id").rows
     outcome = (
         F.when(F.isnull("user_email"), "INVALID")
@@ -143,6 +145,16 @@ def judge_registrations(requests: DataFrame, accounts: DataFrame) -> DataFrame:
         outcome.alias("outcome"),
         "user_email",
         "user_name",
-        (F.col("user_id") + highest).alias("user_id"),
+        (F.col("user_id") + _start_of_free_ids(accounts)).alias("user_id"),
         "received_at",
     )
+
+
+def _start_of_free_ids(accounts: DataFrame) -> int:
+    """The highest id in use or, if there is no room above it, the start of an unused block."""
+    highest = accounts.agg(F.max("user_id")).first()[0] or 0
+    if highest < 2**63 - 2**_ID_BLOCK_BITS:
+        return highest
+    used = accounts.select(F.shiftright("user_id", _ID_BLOCK_BITS).alias("id")).distinct()
+    unused = keyed.absent(accounts.sparkSession.range(2 ** (63 - _ID_BLOCK_BITS)), used, ["id"])
+    return unused.agg(F.min("id")).first()[0] << _ID_BLOCK_BITS

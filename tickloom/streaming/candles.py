@@ -14,7 +14,7 @@ from tickloom.operators.trades import LATENESS, TIME, is_priced
 from tickloom.schemas import DOUBLE_PRICES, PRICES, SYMBOL
 from tickloom.sources.messages import candle_messages, day_candle_messages, decode_trades
 from tickloom.sources.topics import Topic
-from tickloom.streaming.runner import BACK_TO_BACK, Columns, fold_in_order, run_batches
+from tickloom.streaming.runner import BACK_TO_BACK, Columns, fold_in_order, run_batches, with_clock
 
 CANDLE_SCHEMA = (
     f"{SYMBOL} STRING, start_time TIMESTAMP, end_time TIMESTAMP, {DOUBLE_PRICES}, volume BIGINT"
@@ -38,9 +38,10 @@ def start_candles(
     every: timedelta | None = ONE_MINUTE,
 ) -> StreamingQuery:
     """Publish a candle whenever trades change it; forget it once ``lateness`` has passed."""
-    trades = decode_trades(messages).where(is_priced()).withWatermark(TIME, as_interval(lateness))
+    trades = with_clock(decode_trades(messages).where(is_priced()), TIME, lateness)
+    trades = trades.withColumn("open_until", F.window("clock", as_interval(width)))
     return run_batches(
-        candles(trades, width).drop("trade_count"),
+        candles(trades, width, also_by=["open_until"]).drop("open_until", "trade_count"),
         lambda changed, label: sink.publish(candle_messages(changed), label),
         state_dir,
         every,

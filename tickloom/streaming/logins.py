@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tickloom.operators.candles import as_interval
 from tickloom.operators.logins import EMAIL, STANDARD_RULE, Counter, LockoutRule
 from tickloom.operators.requests import on_route
 from tickloom.schemas import ddl
 from tickloom.sources.store import Table
-from tickloom.streaming.runner import BACK_TO_BACK, run_batches
+from tickloom.streaming.runner import BACK_TO_BACK, run_batches, with_clock
 
 _TIMES = ("first_failure_at", "locked_at", "blocked_until")
 _COLUMNS = ("seq", "user_id", EMAIL, *_TIMES)
@@ -47,7 +46,8 @@ def start_lockouts(
         on_route(requests, "login")
         .where("password_ok IS NOT TRUE")
         .selectExpr("seq", EMAIL, "received_at", "unix_micros(received_at) AS at")
-        .withWatermark("received_at", as_interval(lateness))
+        .transform(with_clock, "received_at", lateness)
+        .drop("received_at")
         .join(accounts.select(EMAIL, "user_id"), EMAIL)
     )
     lockouts = failures.groupBy(EMAIL).applyInPandasWithState(

@@ -6,6 +6,7 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -64,6 +65,16 @@ def log_and_publish(
     )
 
 
+def with_clock(stream: DataFrame, time: str, lateness: timedelta) -> DataFrame:
+    """Add ``clock``, a copy of the time that carries the watermark.
+
+    It stays within the years that watermarks and pandas can handle. Otherwise a row from before
+    1970 would always count as late, and one from the far future would stop the query.
+    """
+    clock = f"least(greatest({time}, timestamp_millis(1)), TIMESTAMP '2200-01-01')"
+    return stream.withColumn("clock", F.expr(clock)).withWatermark("clock", as_interval(lateness))
+
+
 def fold_in_order(
     stream: DataFrame,
     keys: Sequence[str],
