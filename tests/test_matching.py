@@ -130,9 +130,10 @@ def test_command_log_matches_the_naive_exchange(spark, data_dir, query, view):
     assert_same_rows(query(spark, data_dir), getattr(naive(data_dir, "order_commands"), view))
 
 
-@pytest.mark.parametrize("per_turn", [1000, 90])
-def test_matching_in_turns_changes_nothing(spark, configure, per_turn):
+@pytest.mark.parametrize(("per_turn", "whole_book"), [(1000, 0), (90, 0), (150, 1000)])
+def test_matching_in_turns_changes_nothing(spark, configure, per_turn, whole_book):
     configure(settings.COMMANDS_PER_TURN, per_turn)
+    configure(settings.WHOLE_BOOK_ORDERS, whole_book)
     commands = accepted(spark, busy_log(450)).checkpoint()
     expected = NaiveExchange(records(commands))
     journal = match_orders(commands, [NOTICE, FILL, ENTRY])
@@ -149,6 +150,7 @@ def test_a_stored_book_continues_where_it_was(spark, configure, cut_series):
     expected = NaiveExchange(records(commands))
     book = book_changes(match_orders(commands.where("seq <= 330"), [ENTRY])).checkpoint()
     configure(settings.COMMANDS_PER_TURN, 50)
+    configure(settings.WHOLE_BOOK_ORDERS, 0)
     cut_series(20)
     journal = match_orders(commands.where("seq > 330"), [FILL, ENTRY], book).checkpoint()
     book = keyed.upsert(book, book_changes(journal), BOOK_KEYS).where("remaining_quantity > 0")

@@ -10,7 +10,7 @@ import pytest
 from tests.support import at, records, run_sql, tuples
 from tickloom.operators import keyed
 from tickloom.operators.bars import history
-from tickloom.plans import bars, bars_sql, forecasts, trades
+from tickloom.plans import bars, bars_sql, forecasts, loads, trades
 from tickloom.sources.store import KeyedTable
 from tickloom.sources.tables import read_table
 
@@ -58,9 +58,20 @@ def test_all_indicators_share_one_shuffle(spark, tiny_dir):
     assert shuffles(plan_of(trades.trading_signals(spark, tiny_dir))) == 1
 
 
-@pytest.mark.parametrize("query", [bars.top_movers, bars.last_prices, forecasts.last_closes])
+@pytest.mark.parametrize(
+    "query",
+    [
+        bars.top_movers,
+        bars.last_prices,
+        bars.daily_bars_from_minutes,
+        trades.session_summary,
+        loads.preferred_vendor_bars,
+        forecasts.last_closes,
+    ],
+)
 def test_leaders_are_picked_before_the_shuffle(spark, tiny_dir, query):
-    assert re.search(r"row_number\(\), \d+, Partial", plan_of(query(spark, tiny_dir)))
+    limits = re.findall(r"row_number\(\), \d+, (\w+)", plan_of(query(spark, tiny_dir)))
+    assert limits.count("Partial") == limits.count("Final") > 0
 
 
 def test_a_store_is_pruned_by_sector_and_by_a_batch(spark, tmp_path, monkeypatch):

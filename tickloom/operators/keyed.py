@@ -1,12 +1,8 @@
-"""Operations on rows that are identified by a key.
+"""Operations on rows that are identified by a key."""
 
-Winners are picked with aggregates, not windows: each task reduces its own copies of a key before
-the shuffle, so a key that holds much of the table costs no more than any other.
-"""
+from collections.abc import Sequence
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import json
@@ -18,21 +14,19 @@ _BYTES_PER_ROW = 32
 
 def latest(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     """Each key's last row by ``order``."""
-    return _pick(rows, keys, order, F.max_by)
+    return _leader(rows, keys, [F.desc(name) for name in order])
 
 
 def earliest(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     """Each key's first row by ``order``."""
-    return _pick(rows, keys, order, F.min_by)
+    return _leader(rows, keys, [F.asc(name) for name in order])
 
 
-def _pick(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
-) -> DataFrame:
-    # One aggregate per column, instead of one over a struct, lets numeric rows use hashing.
-    rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    values = [pick(name, rank).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*values).selectExpr(*rows.columns)
+def _leader(rows: DataFrame, keys: Sequence[str], order: list[Column]) -> DataFrame:
+    # Spark plans this as a partial group limit: each task keeps one row per key before the
+    # shuffle, so a key that holds much of the table costs no more than any other.
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def lookup(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

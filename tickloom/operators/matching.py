@@ -2,9 +2,9 @@
 
 Symbols are independent and run in parallel. Within a symbol each command depends on the book that
 the previous one left, so a busy symbol cannot be spread over tasks that run side by side. It is
-matched in *turns* instead: each turn takes a bounded run of commands and only those resting orders
-that the run can reach, while the rest of the book stays a distributed table. No task holds a whole
-log or a whole book, and a lost executor costs one turn.
+matched in *turns* instead: each turn takes a bounded run of commands and, of a large book, only the
+orders that the run can reach, while the rest stays a distributed table. No task holds a long log
+or a large book, and a lost executor costs one turn.
 
 The result is a ``journal``, which ``book_views`` turns into trades, events, quotes and depth.
 """
@@ -31,7 +31,7 @@ from tickloom.operators.journal import (
 )
 from tickloom.operators.series import SEGMENT, Series
 from tickloom.schemas import BUY, CANCEL, NEW, SELL, SYMBOL, UPDATE
-from tickloom.settings import COMMANDS_PER_TURN
+from tickloom.settings import COMMANDS_PER_TURN, WHOLE_BOOK_ORDERS
 from tickloom.workspace import checkpoint, join_side, scratch_folder
 
 BOOK_SCHEMA = f"{SYMBOL} STRING, {ORDER_SCHEMA}"
@@ -134,7 +134,12 @@ def _match(commands: DataFrame, records: Sequence[str], book: DataFrame | None)
     logs = keyed.spread(commands, SYMBOL).groupBy(SYMBOL)
     if book is None:
         return logs.applyInArrow(lambda log: run_commands(log, None, layout), schema)
-    opening = _within_reach(book, commands, with_levels=QUOTE in records or LEVEL in records)
+    book = keyed.lookup(book, commands.select(SYMBOL).distinct(), [SYMBOL])
+    largest = book.groupBy(SYMBOL).count().agg(F.max("count")).first()[0] or 0
+    if largest <= WHOLE_BOOK_ORDERS.get(commands.sparkSession):
+        opening = book.selectExpr("*", "bigint(NULL) AS orders")
+    else:
+        opening = _within_reach(book, commands, with_levels=QUOTE in records or LEVEL in records)
     return logs.cogroup(opening.groupBy(SYMBOL)).applyInArrow(
         lambda log, resting: run_commands(log, resting, layout), schema
     )

@@ -25,5 +25,8 @@ MAX_SEGMENT_ROWS = Setting("spark.tickloom.series.maxSegmentRows", 2_000_000)
 # How many of one symbol's commands a single task matches.
 COMMANDS_PER_TURN = Setting("spark.tickloom.matching.commandsPerTurn", 500_000)
 
+# A book of up to this many orders goes to that task whole; a larger one is narrowed first.
+WHOLE_BOOK_ORDERS = Setting("spark.tickloom.matching.wholeBookOrders", 100_000)
+
 # How many rows of an archived log form one micro-batch when it is replayed as a stream.
 REPLAY_BATCH_ROWS = Setting("spark.tickloom.replay.batchRows", 2_000_000)
