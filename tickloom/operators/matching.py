@@ -134,10 +134,10 @@ def _match(commands: DataFrame, records: Sequence[str], book: DataFrame | None)
     logs = keyed.spread(commands, SYMBOL).groupBy(SYMBOL)
     if book is None:
         return logs.applyInArrow(lambda log: run_commands(log, None, layout), schema)
-    book = keyed.lookup(book, commands.select(SYMBOL).distinct(), [SYMBOL])
-    largest = book.groupBy(SYMBOL).count().agg(F.max("count")).first()[0] or 0
+    active = keyed.lookup(book, commands.select(SYMBOL).distinct(), [SYMBOL])
+    largest = active.groupBy(SYMBOL).count().agg(F.max("count")).first()[0] or 0
     if largest <= WHOLE_BOOK_ORDERS.get(commands.sparkSession):
-        opening = book.selectExpr("*", "bigint(NULL) AS orders")
+        opening = active.selectExpr("*", "bigint(NULL) AS orders")
     else:
         opening = _within_reach(book, commands, with_levels=QUOTE in records or LEVEL in records)
     return logs.cogroup(opening.groupBy(SYMBOL)).applyInArrow(
