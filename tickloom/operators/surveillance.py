@@ -1,12 +1,10 @@
 """Rings of users who pass shares back and forth."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import interval_start
+from tickloom.operators.graph import connected_components
 from tickloom.operators.trades import TIME
 from tickloom.schemas import SYMBOL
 from tickloom.workspace import checkpoint, join_side
@@ -49,58 +47,3 @@ def wash_rings(trades: DataFrame) -> DataFrame:
         .join(join_side(sizes), "ring_id")
         .select("user_id", "ring_id", "ring_size", "partner_count")
     )
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Rewire edges ``low < high`` until each node points straight at its component's smallest.
-
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), which halve a chain each time. Minimums are aggregated, so no
-    task gathers the neighbours of a well-connected user.
-    """
-    while True:
-        edges = checkpoint(edges.mapInArrow(_contract_locally, edges.schema).distinct())
-        if _are_stars(edges):
-            return edges
-        edges = _small_star(checkpoint(_large_star(edges)))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move each edge's lower end to that node's smallest neighbour."""
-    smallest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("smallest"))
-    moved = edges.join(join_side(smallest), "low", "left")
-    return moved.selectExpr("coalesce(smallest, low) AS low", "high").distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Connect each node and its lower neighbours to the smallest of them."""
-    smallest = join_side(edges.groupBy("high").agg(F.min("low").alias("smallest")))
-    return edges.join(smallest, "high").selectExpr(
-        "smallest AS low", "IF(low = smallest, high, low) AS high"
-    )
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that points at another has no further edge."""
-    ends = edges.selectExpr("stack(2, low, false, high, true) AS (node, points)")
-    tangled = ends.groupBy("node").agg(F.expr("bool_or(points) AND count(*) > 1 AS tangled"))
-    return tangled.where("tangled").isEmpty()
-
-
-def _contract_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn each batch of edges into stars, which saves most of the distributed steps."""
-    for batch in batches:
-        parent = {}
-        for ends in zip(batch["low"].to_pylist(), batch["high"].to_pylist(), strict=True):
-            low, high = sorted(_root(parent, node) for node in ends)
-            if low != high:
-                parent[high] = low
-        stars = {"low": [_root(parent, node) for node in parent], "high": list(parent)}
-        yield pa.record_batch(stars, schema=batch.schema)
-
-
-def _root(parent: dict[str, str], node: str) -> str:
-    while node in parent:
-        parent[node] = parent.get(parent[node], parent[node])
-        node = parent[node]
-    return node

@@ -30,3 +30,6 @@ WHOLE_BOOK_ORDERS = Setting("spark.tickloom.matching.wholeBookOrders", 100_000)
 
 # How many rows of an archived log form one micro-batch when it is replayed as a stream.
 REPLAY_BATCH_ROWS = Setting("spark.tickloom.replay.batchRows", 2_000_000)
+
+# How many edges of a graph one task contracts at a time.
+EDGES_PER_TASK = Setting("spark.tickloom.graph.edgesPerTask", 500_000)
