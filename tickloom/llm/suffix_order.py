@@ -165,7 +165,7 @@ def _adjacent_prefixes(
     data: np.ndarray, starts: np.ndarray, ends: np.ndarray, limit: int
 ) -> np.ndarray:
     """How many leading bytes, up to ``limit``, each span shares with the next."""
-    rows = sliding_window_view(np.pad(data, (0, limit)), limit + 1)[starts]
+    rows = sliding_window_view(np.pad(data, (0, limit + 1)), limit + 1)[starts]
     differs = rows[1:] != rows[:-1]
     differs[:, limit] = True
     lengths = ends - starts
