@@ -1,9 +1,10 @@
 """Building small inputs and comparing results."""
 
 import importlib
+import io
 import math
 from collections.abc import Iterable
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from unittest import mock
 
@@ -81,6 +82,31 @@ def column(rows: DataFrame, name: str, order: str = "seq") -> list:
     return [row[name] for row in records(rows.orderBy(order))]
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """Compute the rows, and tell how many the scans of files delivered for that."""
+    rows.collect()
+    scans, waiting = {}, [rows._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            scans[node.id()] = node.metrics().apply("numOutputRows").value()
+        elif kind == "AdaptiveSparkPlanExec":
+            waiting.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            waiting.append(node.plan())
+        else:
+            waiting += [node.children().apply(at) for at in range(node.children().size())]
+    return sum(scans.values())
+
+
 def run_sql(data_dir: str, sql: str) -> list[dict]:
     """The result of DuckDB SQL over a folder of tables."""
     with duckdb.connect() as connection:

@@ -1,13 +1,11 @@
 """Physical plans keep the properties that the jobs rely on at scale."""
 
-import io
 import re
-from contextlib import redirect_stdout
 from datetime import date
 
 import pytest
 
-from tests.support import at, records, run_sql, tuples
+from tests.support import at, plan_of, records, run_sql, tuples
 from tickloom.operators import keyed
 from tickloom.operators.bars import history
 from tickloom.plans import bars, bars_sql, forecasts, loads, trades
@@ -15,12 +13,6 @@ from tickloom.sources.store import KeyedTable
 from tickloom.sources.tables import read_table
 
 
-def plan_of(rows) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
-
-
 def shuffles(plan: str) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 

@@ -6,7 +6,9 @@ from unittest import mock
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import at, records, stock_list, tuples
+from tests.support import at, records, rows_scanned, stock_list, tuples
+from tickloom.jobs.minute_bars import minute_store
+from tickloom.schemas import PRICES
 from tickloom.sources.store import KeyedTable, Table
 from tickloom.sources.tables import read_jdbc_table
 from tickloom.sources.topics import (
@@ -88,6 +90,45 @@ def test_layers_are_merged_and_deleted_keys_dropped(spark, tmp_path, rows):
     assert tuples(before, "day", "note") == [(1, "a"), (2, "a")]
 
 
+@pytest.mark.parametrize("by_day", [True, False])
+def test_a_days_upsert_reads_only_that_day_of_a_long_history(spark, tmp_path, by_day):
+    def minutes(first_day: int, days: int, seq: int):
+        return spark.range(100 * first_day, 100 * (first_day + days), 1, days).selectExpr(
+            "'AAA' AS stock_symbol",
+            "timestamp_seconds(id DIV 100 * 86400 + id % 100 * 60) AS bar_time",
+            *(f"1 AS {name}" for name in ("sector", "volumes", *PRICES)),
+            f"{seq} AS seq",
+        )
+
+    store = minute_store(spark, str(tmp_path))
+    if not by_day:
+        store = KeyedTable(spark, str(tmp_path), store.schema, store.keys)
+    store.upsert(minutes(0, 40, seq=1))
+    store.upsert(minutes(39, 1, seq=2))
+    assert rows_scanned(store.lookup(minutes(39, 1, seq=3))) == 200
+
+    before = set(store.read().inputFiles())
+    for seq in (3, 4):
+        store.upsert(minutes(42 - seq, 2, seq))
+        store.compact()
+    assert len(before & set(store.read().inputFiles())) >= 38 * by_day
+    assert tuples(store.read().groupBy("seq").count(), "seq", "count") == [
+        (1, 3800),
+        (3, 100),
+        (4, 200),
+    ]
+    assert len(store.superseded_folders()) == (3 if by_day else 5)
+
+
+def test_a_period_stays_empty_once_all_its_keys_are_deleted(spark, tmp_path, rows):
+    layout = {"keep": "note != 'gone'", "period": "date_from_unix_date(nullif(day, 3))"}
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["day"], max_commits=1, **layout)
+    table.upsert(rows((1, "a"), (2, "a"), (3, "a")))
+    table.upsert(rows((1, "gone"), (3, "b")))
+    table.upsert(rows())
+    assert content(table) == [(2, "a"), (3, "b")]
+
+
 def test_any_text_can_be_a_partition(spark, tmp_path, rows):
     values = list(enumerate(["", None, "Cafés & Co/2", "007", " x "]))
     table = Table(spark, str(tmp_path), SCHEMA, partition_by=["note"])

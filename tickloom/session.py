@@ -1,6 +1,9 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +25,9 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# How many threads currently rely on each preferred setting of each session.
+_preferences, _preferences_lock = Counter(), threading.Lock()
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. By default, a local one gets one shuffle partition per core.
@@ -34,3 +40,23 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     if context.master.startswith("local") and not spark.conf.get(SHUFFLE_PARTITIONS.key, None):
         spark.conf.set(SHUFFLE_PARTITIONS.key, context.defaultParallelism)
     return spark
+
+
+@contextmanager
+def preferring(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Apply a setting that Spark offers only per session for a while, unless the user chose one."""
+    place = spark._jsparkSession.sessionUUID(), key
+    with _preferences_lock:
+        applies = place in _preferences or spark.conf.get(key, None) is None
+        if applies:
+            _preferences[place] += 1
+            spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        with _preferences_lock:
+            if applies and _preferences[place] > 1:
+                _preferences[place] -= 1
+            elif applies:
+                del _preferences[place]
+                spark.conf.unset(key)

@@ -25,11 +25,15 @@ MAX_SEGMENT_ROWS = Setting("spark.tickloom.series.maxSegmentRows", 2_000_000)
 # How many of one symbol's commands a single task matches.
 COMMANDS_PER_TURN = Setting("spark.tickloom.matching.commandsPerTurn", 500_000)
 
-# A book of up to this many orders goes to that task whole; a larger one is narrowed first.
+# A book of up to this many orders goes to that task whole. Of a larger one it gets the orders that
+# its commands can reach, at most this many of each side at a time.
 WHOLE_BOOK_ORDERS = Setting("spark.tickloom.matching.wholeBookOrders", 100_000)
 
-# How many rows of an archived log form one micro-batch when it is replayed as a stream.
-REPLAY_BATCH_ROWS = Setting("spark.tickloom.replay.batchRows", 2_000_000)
+# A replayed log is staged in files of this many rows. A micro-batch reads one for each task.
+REPLAY_FILE_ROWS = Setting("spark.tickloom.replay.fileRows", 250_000)
+
+# How many bytes of files a live service takes from a folder in one micro-batch.
+STREAM_BATCH_BYTES = Setting("spark.tickloom.stream.batchBytes", 1 << 30)
 
 # How many edges of a graph one task contracts at a time.
 EDGES_PER_TASK = Setting("spark.tickloom.graph.edgesPerTask", 500_000)

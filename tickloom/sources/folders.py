@@ -1,5 +1,6 @@
 """The few folder operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
+import time
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -42,6 +43,22 @@ class Folder:
         if self._files.exists(new) or not self._files.rename(old, new):
             raise OSError(f"Could not rename {old_name} to {new_name} in {self.path}")
 
+    def create(self, name: str) -> None:
+        """Make a folder in this one, unless it is there."""
+        self._files.mkdirs(self._path_of(self.child(name)))
+
+    def date_by_name(self) -> None:
+        """Give Spark's part files rising times, by which its file streams order them.
+
+        Object stores cannot do that.
+        """
+        parts = [name for name in self.names() if name.startswith("part-")]
+        for millis, name in enumerate(parts, time.time_ns() // 10**6 - len(parts)):
+            file = self._path_of(self.child(name))
+            self._files.setTimes(file, millis, -1)
+            if self._files.getFileStatus(file).getModificationTime() != millis:
+                raise OSError(f"Could not set the time of {name} in {self.path}")
+
     def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
         if self._files.exists(self._handle):

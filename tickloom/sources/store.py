@@ -13,15 +13,22 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from tickloom.operators import keyed
+from tickloom.session import preferring
 from tickloom.sources.folders import Folder
 from tickloom.workspace import Action, checkpoint, in_parallel
 
 COMMIT = "commit"
-APPEND, REPLACE = "append", "replace"
-_COMMIT_FOLDER = re.compile(rf"{COMMIT}=(\d+)-({APPEND}|{REPLACE})-([\w-]*)")
+APPEND, REPLACE, MERGE = "append", "replace", "merge"
+_COMMIT_FOLDER = re.compile(rf"{COMMIT}=(\d+)-({APPEND}|{REPLACE}|{MERGE})-([\w-]*)")
+
+# Stored with every row, and kept by compaction: the number of the commit that first wrote it.
+WRITTEN_IN = "written_in"
+
+# The outermost partition column of a table that is divided by time.
+PERIOD = "period"
 
 # Spark files empty text under the same folder as null, so it gets a name of its own.
 _EMPTY_PARTITION = "__EMPTY__"
@@ -43,7 +50,8 @@ class Table:
     """A table that grows by whole writes.
 
     A write may carry a label, such as the id of a micro-batch. A second write with the same label
-    is skipped, which makes replaying that batch harmless.
+    is skipped, which makes replaying that batch harmless. ``period`` is an SQL expression for a
+    date that never changes for a row, such as its month, by which the table is partitioned first.
     """
 
     def __init__(
@@ -53,12 +61,14 @@ class Table:
         schema: StructType | str,
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        period: str | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.partition_by = list(partition_by)
+        self.partition_by = [PERIOD, *partition_by] if period else list(partition_by)
         self.sort_by = list(sort_by)
+        self.period = period
 
     @classmethod
     def like(cls, rows: DataFrame, path: str, **layout) -> Self:
@@ -76,10 +86,14 @@ class Table:
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return any(commit.label == label for commit in self.commits())
+        return self.written(label) is not None
+
+    def written(self, label: str) -> "Written | None":
+        """The finished write with this label, if any."""
+        return next((Written(self, c) for c in self.commits() if c.label == label), None)
 
     def superseded_folders(self) -> list[str]:
-        """Folders from before the last ``replace``, which a retention policy may remove.
+        """Folders that were replaced or merged, which a retention policy may remove.
 
         The last labelled write is never among them, as its batch might still be replayed.
         """
@@ -93,7 +107,13 @@ class Table:
 
     def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows that these commits wrote."""
-        return self._scan(commits).drop(COMMIT)
+        return self._public(self._scan(commits))
+
+    def read_stream(self, label_prefix: str = "", **options) -> DataFrame:
+        """Follow the appended rows. Writes arrive in order, and whole unless ``options`` limit."""
+        reader = self.spark.readStream.schema(self.schema)
+        reader = reader.options(recursiveFileLookup=True, **options)
+        return reader.parquet(f"{self.folder.path}/{COMMIT}=*-{APPEND}-{label_prefix}*")
 
     def read_latest(self, keys: Sequence[str]) -> DataFrame:
         """Each key's row from the last write that holds it. A write holds a key at most once."""
@@ -114,13 +134,13 @@ class Table:
         """Add the rows whose key is not stored yet."""
         return self.append(self.unseen(rows, keys))
 
-    def replace(self, rows: DataFrame, label: str = "") -> "Written":
-        """Make ``rows`` the whole content."""
-        return self._write(rows, REPLACE, label)
+    def replace(self, rows: DataFrame, label: str = "", after: Sequence[Action] = ()) -> "Written":
+        """Make ``rows`` the whole content, once the actions in ``after`` have succeeded."""
+        return self._write(rows, REPLACE, label, after)
 
     def compact(self) -> None:
         """Merge all writes into one, so that reading is a plain scan of few files again."""
-        self.replace(self.read())
+        self._write(self._scan(_current(self.commits())), REPLACE, "")
 
     def _write(
         self, rows: DataFrame, mode: str, label: str, after: Sequence[Action] = ()
@@ -132,15 +152,23 @@ class Table:
             if not _COMMIT_FOLDER.fullmatch(commit.folder):
                 raise ValueError(f"A label holds only letters, digits, '_' and '-': {label!r}")
             pending = f"_pending-{uuid.uuid4().hex}"
-            rows = self._arrange(self._conform(rows))
+            rows = self._arrange(self._conform(rows, commit))
             in_parallel(self.spark, lambda: self._save(rows, self.folder.child(pending)), *after)
             self.folder.rename(pending, commit.folder)
         return Written(self, commit)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        rows = rows.selectExpr(*(f"CAST({f.name} AS {_sql(f)}) AS {f.name}" for f in self.schema))
+    def _conform(self, rows: DataFrame, commit: Commit) -> DataFrame:
+        number = WRITTEN_IN if WRITTEN_IN in rows.columns else f"{commit.number}L AS {WRITTEN_IN}"
+        typed = (f"CAST({field.name} AS {_sql(field)}) AS {field.name}" for field in self.schema)
+        rows = self._with_period(rows.selectExpr(*typed, number))
         return self._rename_partitions(rows, "", _EMPTY_PARTITION)
 
+    def _with_period(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(PERIOD, F.expr(self.period)) if self.period else rows
+
+    def _public(self, rows: DataFrame) -> DataFrame:
+        return rows.drop(WRITTEN_IN, *([PERIOD] if self.period else []))
+
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Sort for pruning. Ranges share a large partition among tasks, with few files each."""
         order = [*self.partition_by, *self.sort_by]
@@ -149,26 +177,45 @@ class Table:
         return rows.sortWithinPartitions(*order) if order else rows
 
     def _save(self, rows: DataFrame, path: str) -> None:
-        rows.write.partitionBy(self.partition_by).parquet(path)
-
-    def _load(self, schema: StructType, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
+        # Spark's default encoding of timestamps has no statistics, so no file could be skipped.
+        encoding = "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"
+        with preferring(rows.sparkSession, *encoding):
+            rows.write.partitionBy(self.partition_by).parquet(path)
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows of these commits, with a ``commit`` column that sorts by age."""
-        schema = StructType([*self.schema, StructField(COMMIT, StringType())])
-        if not commits:
+        """The rows of these commits as they are stored, with ``WRITTEN_IN`` and ``PERIOD``."""
+        schema = StructType([*self.schema, StructField(WRITTEN_IN, LongType())])
+        if self.period:
+            schema.add(PERIOD, DateType())
+        if not (paths := self._paths(commits)):
             nulls = (f"CAST(NULL AS {_sql(field)}) AS {field.name}" for field in schema)
             return self.spark.range(1).where("false").selectExpr(*nulls)
-        rows = self._load(schema, [self.folder.child(commit.folder) for commit in commits])
+        rows = self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
         return self._rename_partitions(rows, _EMPTY_PARTITION, "").selectExpr(*schema.names)
 
+    def _paths(self, commits: Sequence[Commit]) -> list[str]:
+        """The folders to read. A merge takes the place of its periods in all earlier commits."""
+        if all(commit.mode != MERGE for commit in commits):
+            return [self.folder.child(commit.folder) for commit in commits]
+        paths, merged = [], set()
+        for commit in reversed(commits):
+            periods = self._periods(commit) - merged
+            paths += [self.folder.child(f"{commit.folder}/{name}") for name in sorted(periods)]
+            merged |= periods if commit.mode == MERGE else set()
+        return paths
+
+    def _periods(self, commit: Commit) -> set[str]:
+        names = Folder(self.spark, self.folder.child(commit.folder)).names()
+        return {name for name in names if name.startswith(f"{PERIOD}=")}
+
     def _latest(self, commits: list[Commit], keys: Sequence[str]) -> DataFrame:
-        rows = self._scan(commits)
-        return (keyed.latest(rows, keys, COMMIT) if len(commits) > 1 else rows).drop(COMMIT)
+        if [commit.mode for commit in commits] == [APPEND]:
+            return self.read_commits(commits)
+        return self._public(keyed.latest(self._scan(commits), keys, WRITTEN_IN))
 
     def _rename_partitions(self, rows: DataFrame, old: str, new: str) -> DataFrame:
-        texts = [name for name in self.partition_by if self.schema[name].dataType == StringType()]
+        partitions = (field for field in self.schema if field.name in self.partition_by)
+        texts = [field.name for field in partitions if field.dataType == StringType()]
         renamed = {name: F.when(F.col(name) == old, new).otherwise(F.col(name)) for name in texts}
         return rows.withColumns(renamed) if renamed else rows
 
@@ -188,8 +235,8 @@ class KeyedTable(Table):
     """A table with one row per key, in which a later write replaces an earlier one.
 
     An upsert writes only its own rows, and ``read`` lays them over the bulk of the table. Once
-    there are more than ``max_commits`` such layers they are merged into a new bulk. ``keep`` is
-    an SQL condition; upserting a row that fails it deletes the key.
+    there are ``max_commits`` such layers they are merged into the bulk, which rewrites only the
+    periods they touch. ``keep`` is an SQL condition; upserting a row that fails it deletes the key.
     """
 
     def __init__(
@@ -208,16 +255,34 @@ class KeyedTable(Table):
         self.max_commits = max_commits
 
     def read(self) -> DataFrame:
-        commits = _current(self.commits())
-        rows = self._scan(commits[:1]).drop(COMMIT)
-        if len(commits) > 1:
-            rows = keyed.upsert(rows, self._latest(commits[1:], self.keys), self.keys)
+        bulk, layers = self._bulk_and_layers()
+        rows = self.read_commits(bulk)
+        if layers:
+            rows = keyed.upsert(rows, self._latest(layers, self.keys), self.keys)
         return rows.where(self.keep)
 
-    def lookup(self, batch: DataFrame) -> DataFrame:
-        """The rows for a batch's keys. Only those are merged, not the whole table."""
-        versions = keyed.narrow(self._scan(_current(self.commits())), batch, self.keys)
-        return keyed.latest(versions, self.keys, COMMIT).drop(COMMIT).where(self.keep)
+    def lookup(self, batch: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """The rows that agree with a batch in their keys, or ``by`` some of the key columns.
+
+        Only those are merged. Where these columns decide the period, no other period is opened.
+        """
+        by = list(by or self.keys)
+        if self.period and set(re.findall(r"\w+", self.period)) & set(by):
+            batch, by = self._with_period(batch), [*by, PERIOD]
+        versions = keyed.narrow(self._scan(_current(self.commits())), batch, by)
+        return self._public(keyed.latest(versions, self.keys, WRITTEN_IN)).where(self.keep)
+
+    def compact(self) -> None:
+        bulk, layers = self._bulk_and_layers()
+        if not self.period:
+            self.replace(self.read())
+        elif layers:
+            # The calendar bounds this list. Deleted keys are kept, so that no period goes missing.
+            days = self._scan(layers).select(F.unix_date(PERIOD)).distinct().collect()
+            days = [day for (day,) in days]
+            touched = F.unix_date(PERIOD).isin(days) | F.isnull(PERIOD) & F.lit(None in days)
+            versions = self._scan(bulk + layers).where(touched)
+            self._write(keyed.latest(versions, self.keys, WRITTEN_IN), MERGE, "")
 
     def upsert(self, rows: DataFrame, label: str = "", after: Sequence[Action] = ()) -> Written:
         """Insert or replace ``rows``, which hold each key once.
@@ -226,15 +291,22 @@ class KeyedTable(Table):
         succeeded. They are skipped together with a repeated label.
         """
         written = self._write(rows, APPEND, label, after)
-        if len(_current(self.commits())) > self.max_commits:
+        if len(self._bulk_and_layers()[1]) >= self.max_commits:
             self.compact()
         return written
 
+    def _bulk_and_layers(self) -> tuple[list[Commit], list[Commit]]:
+        commits = _current(self.commits())
+        size = 1 + sum(commit.mode == MERGE for commit in commits)
+        return commits[:size], commits[size:]
+
 
 def _current(commits: list[Commit]) -> list[Commit]:
-    """The last replacement and everything after it."""
+    """The last replacement and what came after it, without the layers that were merged."""
     start = max((at for at, commit in enumerate(commits) if commit.mode == REPLACE), default=0)
-    return commits[start:]
+    merged = max((commit.number for commit in commits if commit.mode == MERGE), default=0)
+    later = commits[start + 1 :]
+    return commits[start : start + 1] + [c for c in later if c.mode == MERGE or c.number > merged]
 
 
 def _sql(field: StructField) -> str:

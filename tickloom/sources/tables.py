@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.schemas import TABLES
+from tickloom.settings import STREAM_BATCH_BYTES
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,12 +20,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:
-    """Follow a table as a stream.
+def stream_table(spark: SparkSession, data_dir: str, name: str, bounded: bool = True) -> DataFrame:
+    """Follow a table as a stream, oldest file first, in batches of ``STREAM_BATCH_BYTES``.
 
-    The first batch holds every row that is already there, unless ``options`` of Spark's file
-    source, such as ``maxBytesPerTrigger``, limit it.
+    Unless ``bounded``, a batch holds every row that is waiting.
     """
+    options = {"maxBytesPerTrigger": STREAM_BATCH_BYTES.get(spark)} if bounded else {}
     # Opening the table reports a wrong path, which a stream would wait on forever.
     reader = spark.readStream.schema(read_table(spark, data_dir, name).schema).options(**options)
     # A plain path would have to be a folder; a pattern may also match a single file.

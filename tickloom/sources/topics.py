@@ -7,8 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions import json
+from tickloom.operators.series import Series
 from tickloom.schemas import SYMBOL
-from tickloom.sources.store import APPEND, COMMIT, Table
+from tickloom.settings import STREAM_BATCH_BYTES
+from tickloom.sources.folders import Folder
+from tickloom.sources.store import APPEND, Commit, Table
 
 MESSAGE_SCHEMA = "message_id STRING, message_key STRING, payload STRING"
 _ORDER_COLUMNS = ("seq", "fill_no", "event_no")
@@ -16,6 +19,10 @@ _ORDER_COLUMNS = ("seq", "fill_no", "event_no")
 # The low bits of a Kafka message's ``seq`` hold its partition, the others its offset.
 _PARTITION_BITS = 16
 
+# A numbered topic counts from above any archived log. The low bits hold the place in a write.
+_FIRST_OWN_SEQ = 1 << 62
+_PLACE_BITS = 34
+
 
 def as_messages(rows: DataFrame, message_id: Column, *fields: Column | str) -> DataFrame:
     """One JSON message per row, keyed by symbol, holding ``fields`` or else every column.
@@ -105,17 +112,40 @@ class Topic(Table):
 
     def read_fields(self, schema: str) -> DataFrame:
         """The fields of every message."""
-        return _fields(self.read(), schema)
+        return message_fields(self.read(), schema)
 
     def read_current(self, schema: str) -> DataFrame:
         """The fields of the last message published under each id."""
-        return _fields(self.read_latest(["message_id"]), schema)
+        return message_fields(self.read_latest(["message_id"]), schema)
+
+
+class NumberedTopic(Topic):
+    """A topic that services can follow in place of a broker's.
+
+    Like a broker, it gives every message a rising ``seq`` and the time it was ``received_at``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, mirror: KafkaTopic | None = None):
+        super().__init__(spark, path, mirror)
+        self.schema.add("seq", "long").add("received_at", "timestamp")
+
+    def read_messages(self) -> DataFrame:
+        """Follow ``seq``, ``received_at`` and ``payload`` in bounded batches."""
+        stream = self.read_stream(maxBytesPerTrigger=STREAM_BATCH_BYTES.get(self.spark))
+        return stream.select("seq", "received_at", "payload")
+
+    def _conform(self, rows: DataFrame, commit: Commit) -> DataFrame:
+        if commit.mode == APPEND:
+            places = Series.of(rows, [], ["position", "message_id"]).numbered("place").rows
+            seq = F.col("place") + (_FIRST_OWN_SEQ + (commit.number << _PLACE_BITS))
+            rows = places.withColumns({"seq": seq, "received_at": F.current_timestamp()})
+        return super()._conform(rows, commit)
 
-    def read_stream(self) -> DataFrame:
-        """Follow the topic. Batches of messages arrive whole and in the order of publication."""
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(f"{self.folder.path}/{COMMIT}=*-{APPEND}-*")
+    def _save(self, rows: DataFrame, path: str) -> None:
+        super()._save(rows.repartitionByRange("seq"), path)
+        Folder(self.spark, path).date_by_name()
 
 
-def _fields(messages: DataFrame, schema: str) -> DataFrame:
+def message_fields(messages: DataFrame, schema: str) -> DataFrame:
+    """The fields of messages that this library published."""
     return messages.select(F.inline(F.array(json.decode_own("payload", schema))))
