@@ -5,7 +5,16 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import FILE_SPLIT_BYTES, at, records, stock_list, table, tuples
+from tests.support import (
+    ARROW_BATCH_ROWS,
+    FILE_SPLIT_BYTES,
+    at,
+    records,
+    rows_scanned,
+    stock_list,
+    table,
+    tuples,
+)
 from tickloom.jobs import csv_loads
 from tickloom.operators import keyed
 from tickloom.operators.bars import monthly_averages
@@ -72,6 +81,21 @@ def test_restoring_keeps_odd_names_inside_the_tree(spark, tmp_path):
     assert all(root in path.parents for path in tmp_path.rglob("*.csv"))
 
 
+def test_a_long_name_of_accented_letters_is_restored(spark, tmp_path):
+    path, text = f"daily/{'é' * 100}/A 1+.csv", f"{HEADER}\nA,2024-01-02,1,1,1,1,1"
+    archive = table(spark, "bar_files", [{"file_path": path, "file_text": text}])
+    assert tuples(BarFileTree.restore(archive, str(tmp_path)).lines(), "file_path") == [(path,)]
+
+
+def test_lines_are_not_shuffled_and_copies_are_not_read(tree, configure):
+    text = "\n".join([HEADER, *["A,2024-01-02,1,1,1,1,1"] * 9])
+    configure(ARROW_BATCH_ROWS, 4)
+    lines = tree({f"daily/{sector}/A.csv": text for sector in ("all", "Power", "Tools")}).lines()
+    assert tuples(lines, "line_no") == sorted([(number,) for number in range(2, 11)] * 2)
+    assert rows_scanned(lines) == 20
+    assert "Exchange" not in lines._jdf.queryExecution().executedPlan().toString()
+
+
 def test_the_last_line_wins_even_when_a_file_is_split(spark, tree, tmp_path, configure):
     lines = [f"AAA,2025-11-28 09:15:00,1,1,1,2.675,{volume}.9" for volume in range(3000)]
     lines += ["AAA,2025-11-28 09:15:00,1,1,1,,1", "BBB,2025-11-28 09:15:00,1,1,1,1,1"]
@@ -102,7 +126,7 @@ def test_monthly_files_divide_by_calendar_days_and_are_replaced(spark, tree, tmp
     values = ("month_start", "open_price", "high_price", "low_price", "close_price", "volume")
     assert tuples(months, *values) == [(date(2024, 12, 1), 0.68, 0.84, 0.61, 0.77, 10.0)]
 
-    written = csv_loads.monthly_files(spark, paths[0]).read()
+    written = spark.read.csv(paths[0], header=True, inferSchema=True)
     assert records(written.select(*months.columns)) == records(months)
     assert ["/sector=Power/ticker=AAA/" in name for name in written.inputFiles()] == [True]
 

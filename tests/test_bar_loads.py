@@ -1,11 +1,21 @@
 """Loading bars: what is chosen, and what happens when a run stops or is repeated."""
 
+import re
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
-from tests.support import Stopped, assert_same_rows, at, stock_list, stop_before, table, tuples
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    at,
+    plan_of,
+    stock_list,
+    stop_before,
+    table,
+    tuples,
+)
 from tickloom.jobs import daily_bars, minute_bars
 from tickloom.operators import bars, ingest
 from tickloom.schemas import PRICES
@@ -84,10 +94,17 @@ def test_incremental_load_survives_a_stop_and_a_rerun(
         ("CCC", "2025-01-02", None, 7),
     ]
 
-    daily_bars.load_missing_days(*arguments)
-    stored = closes(daily_bars.daily_store(spark, store_path).read())
-    assert len({(symbol, day) for symbol, day, _ in stored}) == len(stored)
-    assert {("AAA", 7, 1.0), ("AAA", 8, 4.0)} <= set(stored)
+    # The primary feed has nothing after the day just loaded, so now the fallback serves AAA.
+    assert closes(daily_bars.load_missing_days(*arguments)) == [("AAA", 9, 5.0)]
+    assert closes(daily_bars.load_missing_days(*arguments)) == []
+    assert closes(daily_bars.daily_store(spark, store_path).read()) == [
+        ("AAA", 7, 1.0),
+        ("AAA", 8, 4.0),
+        ("AAA", 9, 5.0),
+        ("BBB", 10, 1.0),
+        ("CCC", 2, None),
+        ("OLD", 31, 1.0),
+    ]
 
 
 def test_backfill_reloads_only_while_a_stock_has_no_bars(
@@ -122,7 +139,7 @@ def test_months_catch_up_after_a_stop_between_the_tables(
     spark, vendor, stocks, store_path, tmp_path
 ):
     monthly_path, quarantine = str(tmp_path / "monthly"), str(tmp_path / "rejected")
-    arguments = vendor.where("seq != 4"), stocks, store_path, monthly_path, quarantine, START, AS_OF
+    arguments = vendor, stocks, store_path, monthly_path, quarantine, START, AS_OF
     daily_bars.refresh_months(spark, store_path, monthly_path)
     with stop_before(monthly_path), pytest.raises(Stopped):
         daily_bars.end_of_day(*arguments)
@@ -132,7 +149,7 @@ def test_months_catch_up_after_a_stop_between_the_tables(
     assert_same_rows(months.drop("new_bars"), rebuilt)
     monthly = daily_bars.monthly_store(spark, monthly_path)
     rewritten = monthly.read_commits(monthly.commits()[1:])
-    assert tuples(rewritten, "stock_symbol", "bar_count", "new_bars") == [("AAA", 2, 1)]
+    assert tuples(rewritten, "stock_symbol", "bar_count", "new_bars") == [("AAA", 3, 2)]
     assert tuples(spark.read.parquet(quarantine), "stock_symbol") == [("CCC",)]
 
 
@@ -153,6 +170,31 @@ def test_minute_runs_may_repeat_or_come_out_of_order(spark, stocks, tmp_path):
     assert tuples(topic.read(), "message_id") == [("2",), ("3",)]
 
 
+def test_minute_history_prefers_the_feed_and_reports_symbols_without_bars(spark, stocks, tmp_path):
+    def bars_of(*rows):
+        names = "stock_symbol", "bar_time", "close_price"
+        return table(spark, "minute_bars", [dict(zip(names, row, strict=True)) for row in rows])
+
+    live, filed, topic, report = (str(tmp_path / name) for name in "abcd")
+    from_files = bars_of(("AAA", at(-60), 1.25), ("AAA", at(0), 2.0), ("BBB", at(-86_400), 3.0))
+    minute_bars.minute_price_table(spark, filed).upsert(from_files)
+    feed = bars_of(("AAA", at(0), None), ("AAA", at(120), 4.125), ("CCC", at(0), 5.0))
+    minute_bars.ingest_minutes(feed, stocks, live, Topic(spark, topic))
+
+    asked = spark, live, filed, ["AAA", "BBB"], at(-60), at(120)
+    served = minute_bars.minute_history(*asked, report_path=report)
+    assert tuples(served, "position", "bar_time", "close_price") == [
+        (1, at(-60), 1.25),
+        (2, at(0), None),
+        (3, at(120), 4.125),
+    ]
+    assert tuples(spark.read.parquet(report), "stock_symbol") == [("BBB",)]
+    plan = plan_of(minute_bars.minute_history(*asked))
+    scans = re.findall("PushedFilters: .*", plan)
+    assert all("[AAA,BBB]" in scan and "GreaterThanOrEqual(bar_time" in scan for scan in scans)
+    assert scans
+
+
 def test_a_week_is_split_at_new_year(spark):
     days = [date(2024, 12, 30), date(2024, 12, 31), date(2025, 1, 2), date(2025, 1, 3)]
     daily = table(spark, "daily_prices", [stored_bar("AAA", day, day.day) for day in days])

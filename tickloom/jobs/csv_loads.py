@@ -1,37 +1,21 @@
 """Jobs on folder trees of CSV bar files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import parse_double
-from tickloom.jobs.minute_bars import MINUTE_KEYS
+from tickloom.jobs.minute_bars import MINUTE_KEYS, minute_price_table
 from tickloom.jobs.quarantine import set_aside
 from tickloom.operators import keyed
 from tickloom.operators.bars import monthly_averages
 from tickloom.operators.ingest import conform_lines
-from tickloom.schemas import DOUBLE_PRICES, MONEY_PRICES, SYMBOL
-from tickloom.sources.bar_files import DAILY, MINUTE, VALUES, BarFileTree, CsvBarTable
-from tickloom.sources.store import KeyedTable
+from tickloom.schemas import SYMBOL
+from tickloom.sources.bar_files import DAILY, MINUTE, VALUES, BarFileTree, export_csv
 from tickloom.workspace import checkpoint
 
 _LINE_KEYS = ("modified_at", "file_path", "block", "line_no")
 
 
-def minute_price_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Minute bars with prices in cents."""
-    schema = f"{SYMBOL} STRING, bar_time TIMESTAMP, {MONEY_PRICES}, volumes BIGINT"
-    return KeyedTable(spark, path, schema, MINUTE_KEYS, sort_by=MINUTE_KEYS)
-
-
-def monthly_files(spark: SparkSession, path: str) -> CsvBarTable:
-    """Monthly averages as CSV files."""
-    schema = (
-        f"sector STRING, ticker STRING, {SYMBOL} STRING, month_start DATE, {DOUBLE_PRICES}, "
-        "volume DOUBLE, bar_count BIGINT, observed_close DOUBLE"
-    )
-    return CsvBarTable(spark, path, schema, time="month_start")
-
-
 def _usable(lines: DataFrame, quarantine: str) -> DataFrame:
     """Read the files once, set the rejected lines aside and return the others."""
     only_rejected = F.when(F.isnotnull("reject_reason"), F.col("line"))
@@ -73,5 +57,5 @@ def write_monthly_averages(tree: BarFileTree, output: str, quarantine: str) -> D
     Returns the rows that were written.
     """
     months = checkpoint(monthly_averages(_usable(tree.lines([DAILY]), quarantine)))
-    monthly_files(tree.spark, output).replace(months.withColumn("ticker", F.col(SYMBOL)))
+    export_csv(months.withColumn("ticker", F.col(SYMBOL)), output, time="month_start")
     return months

@@ -26,12 +26,13 @@ _UP_TO = "daily-"
 
 
 def daily_store(spark: SparkSession, path: str) -> KeyedTable:
-    """Daily bars by sector and ticker. ``seq`` is the vendor row's, null for imported history."""
+    """Daily bars by year, sector and ticker. ``seq`` is the vendor row's, null if imported."""
     schema = (
         f"{SYMBOL} STRING, bar_date DATE, sector STRING, {DOUBLE_PRICES}, volumes BIGINT, "
         "seq BIGINT"
     )
-    return KeyedTable(spark, path, schema, DAY_KEYS, partition_by=["sector"], sort_by=DAY_KEYS)
+    layout = {"period": "trunc(bar_date, 'year')", "partition_by": ["sector"], "sort_by": DAY_KEYS}
+    return KeyedTable(spark, path, schema, DAY_KEYS, **layout)
 
 
 def price_table(spark: SparkSession, path: str) -> Table:
@@ -103,14 +104,21 @@ def end_of_day(
     quarantine: str,
     start: date,
     as_of: date,
+    topic: Topic | None = None,
 ) -> DataFrame:
-    """Add the missing days that have all prices and refresh their months. Returns all months."""
+    """Add the missing days that have all prices and refresh their months. Returns all months.
+
+    With a ``topic``, the added bars are published too.
+    """
     spark = vendor.sparkSession
     store = daily_store(spark, daily_path)
     clean = ingest.clean_vendor_bars(vendor)
     bars = checkpoint(ingest.incremental_bars(clean, stocks, store.read(), start, as_of))
     complete = ingest.has_all_prices()
-    store.upsert(bars.where(complete), after=[lambda: set_aside(bars.where(~complete), quarantine)])
+    first = [lambda: set_aside(bars.where(~complete), quarantine)]
+    if topic is not None:
+        first.append(lambda: topic.publish_new(daily_bar_messages(bars.where(complete))))
+    store.upsert(bars.where(complete), after=first)
     return refresh_months(spark, daily_path, monthly_path)
 
 

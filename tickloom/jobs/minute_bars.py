@@ -1,17 +1,27 @@
-"""Loading and publishing the live feed of minute bars."""
+"""Loading, publishing and serving minute bars."""
+
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MARKET_ZONE
+from tickloom.operators import keyed
+from tickloom.operators.bars import of_symbols
 from tickloom.operators.ingest import clean_minute_bars
-from tickloom.schemas import DOUBLE_PRICES, SYMBOL
+from tickloom.operators.series import Series
+from tickloom.schemas import DOUBLE_PRICES, MONEY_PRICES, PRICES, SYMBOL
 from tickloom.sources.messages import minute_bar_messages
-from tickloom.sources.store import KeyedTable
+from tickloom.sources.store import KeyedTable, Table
 from tickloom.sources.topics import Topic
 from tickloom.workspace import checkpoint
 
 MINUTE_KEYS = [SYMBOL, "bar_time"]
 
+# Minutes are filed by their day in UTC, which holds a whole session of the market.
+_DAY = "date_from_unix_date(int(unix_seconds(bar_time) DIV 86400))"
+
 
 def minute_store(spark: SparkSession, path: str) -> KeyedTable:
     """Minute bars by sector and ticker, each with the ``seq`` of the feed row it came from."""
@@ -19,10 +29,16 @@ def minute_store(spark: SparkSession, path: str) -> KeyedTable:
         f"{SYMBOL} STRING, bar_time TIMESTAMP, sector STRING, {DOUBLE_PRICES}, volumes BIGINT, "
         "seq BIGINT"
     )
-    layout = {"partition_by": ["sector"], "sort_by": MINUTE_KEYS}
+    layout = {"period": _DAY, "partition_by": ["sector"], "sort_by": MINUTE_KEYS}
     return KeyedTable(spark, path, schema, MINUTE_KEYS, **layout)
 
 
+def minute_price_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Minute bars from files, with prices in cents."""
+    schema = f"{SYMBOL} STRING, bar_time TIMESTAMP, {MONEY_PRICES}, volumes BIGINT"
+    return KeyedTable(spark, path, schema, MINUTE_KEYS, period=_DAY, sort_by=MINUTE_KEYS)
+
+
 def ingest_minutes(
     feed: DataFrame, stocks: DataFrame, store_path: str, topic: Topic, zone: str = MARKET_ZONE
 ) -> None:
@@ -44,3 +60,36 @@ def publish_minutes(feed: DataFrame, topic: Topic, zone: str = MARKET_ZONE) -> N
     """Publish every feed row that has a symbol and a time, revisions included, once."""
     bars = feed.dropna(subset=MINUTE_KEYS).distinct()
     topic.publish_new(minute_bar_messages(bars, zone))
+
+
+def minute_history(
+    spark: SparkSession,
+    store_path: str,
+    price_table_path: str,
+    symbols: DataFrame | Sequence[str],
+    since: datetime | None = None,
+    until: datetime | None = None,
+    report_path: str | None = None,
+) -> DataFrame:
+    """The symbols' stored minutes between two instants inclusive, numbered from the oldest.
+
+    A minute of the live feed wins over the same minute from a file. The instants, and symbols given
+    as a list, are pushed down to the scans. Symbols without bars are listed at ``report_path``.
+    """
+
+    def wanted(table: KeyedTable) -> DataFrame:
+        bars = of_symbols(table.read(), symbols)
+        bars = bars if since is None else bars.where(F.col("bar_time") >= since)
+        bars = bars if until is None else bars.where(F.col("bar_time") <= until)
+        return bars.select(*MINUTE_KEYS, *(F.col(n).cast("double") for n in PRICES), "volumes")
+
+    filed, live = minute_price_table(spark, price_table_path), minute_store(spark, store_path)
+    bars = keyed.upsert(wanted(filed), wanted(live), MINUTE_KEYS)
+    if report_path is not None:
+        bars = checkpoint(bars)
+        if not isinstance(symbols, DataFrame):
+            symbols = spark.createDataFrame([(name,) for name in symbols], f"{SYMBOL} STRING")
+        barless = symbols.select(SYMBOL).subtract(bars.select(SYMBOL).distinct())
+        Table.like(barless, report_path).replace(barless)
+    numbered = Series.of(bars, [SYMBOL], ["bar_time"]).numbered("position").rows
+    return numbered.select(*MINUTE_KEYS, "position", *PRICES, "volumes")

@@ -183,6 +183,13 @@ def chart_series(daily: DataFrame, feed: DataFrame) -> DataFrame:
     return longer.unionByName(days.withColumn("period", F.lit("day")))
 
 
+def of_symbols(bars: DataFrame, symbols: DataFrame | Sequence[str]) -> DataFrame:
+    """The bars of the symbols in a table or a list."""
+    if isinstance(symbols, DataFrame):
+        return keyed.lookup(bars, symbols, [SYMBOL])
+    return bars.where(F.col(SYMBOL).isin(*symbols))
+
+
 def history(
     daily: DataFrame, symbols: DataFrame | Sequence[str], since: date, until: date
 ) -> DataFrame:
@@ -190,11 +197,7 @@ def history(
 
     The dates, and symbols given as a list, are pushed down to the scan.
     """
-    bars = daily.where(F.col("bar_date").between(since, until))
-    if isinstance(symbols, DataFrame):
-        bars = keyed.lookup(bars, symbols, [SYMBOL])
-    else:
-        bars = bars.where(F.col(SYMBOL).isin(*symbols))
+    bars = of_symbols(daily.where(F.col("bar_date").between(since, until)), symbols)
     position = F.row_number().over(by_date()).alias("position")
     return bars.select(SYMBOL, "bar_date", position, *PRICES, "volumes")
 

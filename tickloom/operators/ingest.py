@@ -76,14 +76,16 @@ def incremental_bars(
     vendor: DataFrame, stocks: DataFrame, stored: DataFrame, start: date, as_of: date
 ) -> DataFrame:
     """The clean vendor bars that extend each stock's history. Older corrections are left out."""
-    ranges = missing_ranges(stocks, stored, start, as_of).select(SYMBOL, "from_date")
+    ranges = checkpoint(missing_ranges(stocks, stored, start, as_of).select(SYMBOL, "from_date"))
+    # Days that no stock lacks are dropped at once, and the others before versions are compared.
+    earliest = F.date_from_unix_date(F.lit(ranges.agg(F.min(F.unix_date("from_date"))).first()[0]))
     wanted = (
-        latest_versions(vendor.where(F.col("bar_date") <= as_of))
+        vendor.where(F.col("bar_date").between(earliest, as_of))
         .join(ranges, SYMBOL)
         .where("bar_date >= from_date")
         .drop("from_date")
     )
-    return tag_sector(prefer_primary(wanted), stocks)
+    return tag_sector(prefer_primary(latest_versions(wanted)), stocks)
 
 
 def backfill_bars(vendor: DataFrame, stocks: DataFrame, start: date, as_of: date) -> DataFrame:

@@ -38,8 +38,9 @@ def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_mean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listed stock's mean prices and volume per month, over the days on which it traded."""
-    daily = stocks.tag_sector(*read_tables(spark, data_dir, "daily_prices", "stocks"))
+    """Each symbol's mean prices and volume per month, over the days on which it traded."""
+    stored, listed = read_tables(spark, data_dir, "daily_prices", "stocks")
+    daily = stocks.tag_sector(stored, listed, keep_unlisted=True)
     return bars.monthly_averages(daily.withColumnRenamed("volumes", "volume"), divisor="observed")
 
 

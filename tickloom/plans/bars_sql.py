@@ -17,7 +17,7 @@ FROM daily_prices GROUP BY 1, 2"""
 _WRITTEN_BARS = f"""
     SELECT major AS sector, stock_symbol, bar_date, {sql.each_price("{}::VARCHAR")},
         volumes::VARCHAR AS volume
-    FROM daily_prices JOIN stocks USING (stock_symbol)"""
+    FROM daily_prices LEFT JOIN stocks USING (stock_symbol)"""
 
 MONTHLY_MEAN_BARS = sql.monthly_averages(_WRITTEN_BARS, "count(*)")
 

@@ -14,7 +14,7 @@ from tickloom.schemas import PRICES, SYMBOL
 from tickloom.sources.bar_files import DAILY, MINUTE, BarFileTree
 from tickloom.sources.tables import read_table, read_tables
 from tickloom.sources.topics import Topic
-from tickloom.workspace import scratch_folder
+from tickloom.workspace import in_parallel, scratch_folder
 
 
 def vendor_bars_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,3 +141,17 @@ def monthly_average_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark)
     tree = _restore_files(spark, data_dir, f"{work}/files", DAILY)
     return csv_loads.write_monthly_averages(tree, f"{work}/monthly", f"{work}/unreadable")
+
+
+def minute_bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listed stock's stored minutes, from the CSV files and the live feed, oldest first."""
+    work = scratch_folder(spark)
+    live, filed = f"{work}/minutes", f"{work}/prices"
+    feed, stocks = read_tables(spark, data_dir, "minute_bars", "stocks")
+    tree = _restore_files(spark, data_dir, f"{work}/files", MINUTE)
+    in_parallel(
+        spark,
+        lambda: minute_bars.ingest_minutes(feed, stocks, live, Topic(spark, f"{work}/messages")),
+        lambda: csv_loads.load_minute_files(tree, stocks, filed, f"{work}/rejected"),
+    )
+    return minute_bars.minute_history(spark, live, filed, stocks, report_path=f"{work}/barless")

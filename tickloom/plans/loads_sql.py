@@ -131,3 +131,10 @@ QUALIFY row_number() OVER (PARTITION BY stock_symbol, bar_time
 MONTHLY_AVERAGE_ROLLUP = sql.monthly_averages(
     f"FROM ({_FILE_LINES}) WHERE grain = 'daily'", "day(last_day(month_start))"
 )
+
+MINUTE_BAR_HISTORY = f"""
+WITH live AS (SELECT * EXCLUDE (sector) FROM ({INTRADAY_BARS_INGEST})), filed AS ({MINUTE_CSV_LOAD})
+SELECT stock_symbol, bar_time,
+    row_number() OVER (PARTITION BY stock_symbol ORDER BY bar_time) AS position,
+    {sql.each_price("{}::DOUBLE")}, volumes
+FROM (FROM live UNION ALL BY NAME FROM filed ANTI JOIN live USING (stock_symbol, bar_time))"""

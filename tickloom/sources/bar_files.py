@@ -2,22 +2,24 @@
 
 import posixpath
 import re
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from urllib.parse import quote, unquote, urlparse
+from urllib.parse import unquote, urlparse
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tickloom.functions.clock import MARKET_ZONE, parse_date, parse_wall_clock
 from tickloom.functions.rules import first_failed
 from tickloom.operators import keyed
 from tickloom.schemas import PRICES, SYMBOL, TEXT_PRICES
 from tickloom.sources.folders import Folder
-from tickloom.sources.store import Table
 
 DAILY, MINUTE = "daily", "minute"
 
@@ -28,7 +30,11 @@ COPIES_FOLDER = "all"
 LINE_SCHEMA = f"ticker STRING, time STRING, {TEXT_PRICES}, volume STRING"
 VALUES = (*PRICES, "volume")
 _FIELD_COUNT = 2 + len(VALUES)
-_RAW_SCHEMA = "file_path STRING, modified_at TIMESTAMP, block BIGINT, line_no INT, line STRING"
+_RAW_SCHEMA = "file_path STRING, modified_at TIMESTAMP, block BIGINT, line STRING, line_no INT"
+_CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+# What would hide a name from Spark, lead out of the tree, or be read as a pattern or an escape.
+_UNSAFE = re.compile(r"\A[._]|[\x00-\x1f%:*?\[\]{}\\]")
 
 
 @dataclass(frozen=True)
@@ -36,7 +42,7 @@ class BarFileTree:
     """A tree of bar files under ``root``.
 
     A tree made by ``restore`` has a ``manifest`` of ``file_path`` and ``modified_at``: object
-    stores cannot backdate files, and the names on disk are percent-encoded.
+    stores cannot backdate files, and unsafe characters in names are percent-encoded.
     """
 
     spark: SparkSession
@@ -83,7 +89,7 @@ class BarFileTree:
         return timed.withColumn("reject_reason", reason).drop("ticker", "time")
 
     def _raw_lines(self, grains: Sequence[str]) -> DataFrame:
-        """Lines are numbered per file block, so a large file is shared among tasks."""
+        """Lines are numbered per file block as they are read, so tasks share a large file."""
         root = Folder(self.spark, self.root)
         folders = [root.child(name) for name in root.names() if name in grains]
         if not folders:
@@ -91,24 +97,18 @@ class BarFileTree:
         text = self.spark.read.text(
             folders, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv"
         )
-        in_block = Window.partitionBy("uri", "block").orderBy("read_order")
+        path = self._relative_path(root, F.col("_metadata.file_path"))
         lines = (
-            text.selectExpr(
-                "_metadata.file_path AS uri",
-                "_metadata.file_modification_time AS modified_at",
-                "_metadata.file_block_start AS block",
-                "monotonically_increasing_id() AS read_order",
-                "value",
-            )
+            # A condition on the path alone is applied when the files are listed.
+            text.where(path.rlike(rf"\A[^/]+/(?!{COPIES_FOLDER}/)[^/]+/[^/]+\.csv\z"))
             .select(
-                self._relative_path(root, F.col("uri")).alias("file_path"),
-                "modified_at",
-                "block",
-                F.row_number().over(in_block).alias("line_no"),
+                path.alias("file_path"),
+                F.col("_metadata.file_modification_time").alias("modified_at"),
+                F.col("_metadata.file_block_start").alias("block"),
                 F.regexp_replace("value", r"\r\z", "").alias("line"),
             )
+            .mapInArrow(_number_lines, _RAW_SCHEMA)
             .where("block > 0 OR line_no > 1")
-            .where(F.col("file_path").rlike(rf"\A[^/]+/(?!{COPIES_FOLDER}/)[^/]+/[^/]+\.csv\z"))
         )
         if self.manifest is None:
             return lines
@@ -120,25 +120,39 @@ class BarFileTree:
         return relative if self.manifest is None else _unquote(relative)
 
 
-class CsvBarTable(Table):
-    """Bars as CSV files with headers, in one folder per ``sector`` and ``ticker``."""
-
-    _OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, time: str):
-        super().__init__(spark, path, schema, partition_by=["sector", "ticker"], sort_by=[time])
+def export_csv(bars: DataFrame, path: str, time: str) -> None:
+    """Write bars as CSV files with headers, in one folder per ``sector`` and ``ticker``.
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        # The cost lies in the number of files, not in their bytes.
-        spread = keyed.spread(rows, *self.partition_by)
-        return spread.sortWithinPartitions(*self.partition_by, *self.sort_by)
-
-    def _save(self, rows: DataFrame, path: str) -> None:
-        rows.write.partitionBy(self.partition_by).csv(path, **self._OPTIONS)
-
-    def _load(self, schema: StructType, paths: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.csv(paths, **self._OPTIONS)
+    Any CSV reader then finds just these bars under ``path``. An earlier export is not deleted but
+    moved to a hidden ``_replaced-*`` folder, once the new one is complete.
+    """
+    root, run = Folder(bars.sparkSession, path), uuid.uuid4().hex
+    layout = ["sector", "ticker"]
+    # The cost lies in the number of files, not in their bytes.
+    files = keyed.spread(bars, *layout).sortWithinPartitions(*layout, time)
+    files.write.partitionBy(layout).csv(root.child(f"_pending-{run}"), **_CSV_OPTIONS)
+
+    def sectors(folder: Folder) -> list[str]:
+        return [name for name in folder.names() if name.startswith("sector=")]
+
+    for name in sectors(root):
+        root.create(f"_replaced-{run}")
+        root.rename(name, f"_replaced-{run}/{name}")
+    for name in sectors(Folder(bars.sparkSession, root.child(f"_pending-{run}"))):
+        root.rename(f"_pending-{run}/{name}", name)
+
+
+def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``line_no``. The CSV reader cannot skip headers for us, as it passes over blank ones."""
+    last_block, last_number = None, 0
+    for batch in batches:
+        paths, blocks, rows = batch["file_path"], batch["block"], np.arange(len(batch))
+        opens = pc.or_(pc.not_equal(paths[1:], paths[:-1]), pc.not_equal(blocks[1:], blocks[:-1]))
+        first = np.maximum.accumulate(rows * np.append(True, opens))
+        carried = last_number if (paths[0], blocks[0]) == last_block else 0
+        numbers = rows - first + 1 + carried * (first == 0)
+        last_block, last_number = (paths[-1], blocks[-1]), numbers[-1]
+        yield batch.append_column("line_no", pa.array(numbers, pa.int32()))
 
 
 def _unquote(text: Column) -> Column:
@@ -146,8 +160,7 @@ def _unquote(text: Column) -> Column:
 
 
 def _safe_name(name: str) -> str:
-    """Percent-encode a name, so that it is neither hidden from Spark nor a way out of the tree."""
-    return re.sub(r"\A[._]", lambda first: f"%{ord(first[0]):X}", quote(name, safe=""))
+    return _UNSAFE.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", name)
 
 
 def _write_files(root_uri: str, files: Iterable[Row]) -> None:
