@@ -9,7 +9,6 @@ import numpy as np
 import pytest
 
 from tests.support import (
-    ARROW_BATCH_ROWS,
     assert_same_rows,
     records,
     run_sql,
@@ -18,9 +17,10 @@ from tests.support import (
     tuples,
 )
 from tickloom.operators.correlation import correlated_pairs
+from tickloom.operators.graph import connected_components
 from tickloom.operators.market import top_movers
-from tickloom.operators.surveillance import connected_components
 from tickloom.plans import bars_sql, shared_sql, trades
+from tickloom.settings import EDGES_PER_TASK
 from tickloom.sources.tables import read_tables
 
 
@@ -88,7 +88,7 @@ def test_long_chains_and_hubs_become_stars(spark, configure):
     links = [*pairwise(chain), *((spokes[0], other) for other in spokes[1:]), pair]
     rng.shuffle(links)
     edges = spark.createDataFrame([sorted(link) for link in links], "low STRING, high STRING")
-    configure(ARROW_BATCH_ROWS, 20)
+    configure(EDGES_PER_TASK, 20)
     stars = tuples(connected_components(edges), "low", "high")
     rings = [sorted(ring) for ring in (chain, spokes, pair)]
     assert stars == sorted((ring[0], other) for ring in rings for other in ring[1:])
@@ -100,13 +100,10 @@ def test_small_blocks_find_the_same_pairs(spark, sample_dir):
     assert_same_rows(pairs, run_sql(sample_dir, bars_sql.CORRELATED_PAIRS))
 
 
-def test_hashing_finds_nearly_all_pairs_and_only_true_ones(spark, data_root):
+def test_many_blocks_find_every_pair(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    daily, stocks = read_tables(spark, data_dir, "daily_prices", "stocks")
-    true = {(r["symbol_a"], r["symbol_b"]): r for r in run_sql(data_dir, bars_sql.CORRELATED_PAIRS)}
-    found = records(correlated_pairs(daily, stocks, hash_above=40, block_size=16))
-    assert len(found) >= 0.95 * len(true)
-    assert_same_rows(found, [true[row["symbol_a"], row["symbol_b"]] for row in found])
+    pairs = correlated_pairs(*read_tables(spark, data_dir, "daily_prices", "stocks"), block_size=16)
+    assert_same_rows(pairs, run_sql(data_dir, bars_sql.CORRELATED_PAIRS))
 
 
 def test_constant_returns_and_short_overlaps_give_no_pair(spark):

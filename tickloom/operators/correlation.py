@@ -1,15 +1,11 @@
 """Pairs of stocks in one sector whose daily returns move together.
 
-Candidate pairs never become rows. Stocks are put into buckets, a bucket is cut into blocks, and a
-task correlates two blocks with a few matrix products, emitting only the pairs that qualify.
-
-A sector of bounded size is one bucket, which finds every pair and, at that size, costs less than
-hashing. A larger sector is bucketed by random-hyperplane hashes (Charikar, 2002) of each calendar
-quarter's returns, since two histories may overlap only in part. Its work then grows more slowly
-than its pairs, at the price of missing a few. A reported pair is always exact.
+Candidate pairs never become rows. A sector is cut into blocks of stocks, and a task correlates two
+blocks with a few matrix products, emitting only the pairs that qualify. The result is exact at any
+size. Hashing would save little: the stocks of one sector are correlated to begin with, so at a
+threshold of 0.6 most of their pairs would collide.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,13 +24,9 @@ _PAIR_SCHEMA = (
     "symbol_a STRING, symbol_b STRING, sector STRING, shared_days BIGINT, correlation DOUBLE"
 )
 
-# The chance that one full quarter brings together a pair which is right at the threshold.
-_QUARTER_RECALL = 0.95
-
 # Returns count as constant when their variance is lost in the rounding of their squares.
 _FLAT = 1e-12
 
-_DAYS_PER_QUARTER = 92
 _DATES_AT_ONCE = 4096
 
 
@@ -43,86 +35,30 @@ def correlated_pairs(
     stocks: DataFrame,
     threshold: float = 0.6,
     min_days: int = MIN_RETURNS,
-    hash_above: int = 20_000,
-    block_size: int = 512,
+    block_size: int = 1024,
 ) -> DataFrame:
-    """Same-sector pairs with a correlation of ``threshold`` or more over ``min_days`` or more.
-
-    Sectors with more than ``hash_above`` stocks are searched by hashing.
-    """
+    """Same-sector pairs with a correlation of ``threshold`` or more over ``min_days`` or more."""
     returns = with_returns(daily).dropna(subset=["daily_return"])
     point = F.struct(F.unix_date("bar_date").alias("day"), F.col("daily_return").alias("change"))
     histories = returns.groupBy(SYMBOL).agg(F.collect_list(point).alias("points"))
     histories = checkpoint(tag_sector(histories.where(F.size("points") >= min_days), stocks))
 
     sizes = join_side(histories.groupBy("sector").agg(F.count("*").alias("members")))
-    sized = histories.join(sizes, "sector")
-    bucketed = sized.where(F.col("members") <= hash_above).withColumn("bucket", F.lit(0))
-    if not sizes.where(F.col("members") > hash_above).isEmpty():
-        large = sized.where(F.col("members") > hash_above)
-        hashed = _hash_buckets(large, threshold, block_size)
-        bucketed = bucketed.unionByName(hashed.join(histories.drop("sector"), SYMBOL))
-
-    tile = ["sector", "bucket", "first_block", "second_block"]
+    tile = ["sector", "first_block", "second_block"]
     tiles = (
-        bucketed.withColumn("blocks", F.ceil(F.col("members") / block_size))
+        histories.join(sizes, "sector")
+        .withColumn("blocks", F.ceil(F.col("members") / block_size))
         .withColumn("block", F.pmod(F.xxhash64(SYMBOL), "blocks"))
         .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
         .withColumn("first_block", F.least("block", "other"))
         .withColumn("second_block", F.greatest("block", "other"))
         .select(*tile, "block", SYMBOL, "points")
     )
-    pairs = (
+    return (
         keyed.spread(tiles, *tile)
         .groupBy(*tile)
         .applyInArrow(lambda rows: _correlate(rows, threshold, min_days), _PAIR_SCHEMA)
     )
-    return pairs.groupBy("symbol_a", "symbol_b", "sector", "shared_days").agg(
-        F.max("correlation").alias("correlation")
-    )
-
-
-def _hash_buckets(histories: DataFrame, threshold: float, block_size: int) -> DataFrame:
-    """The buckets that each stock shares with others, and how many ``members`` they have."""
-    bits = F.greatest(F.ceil(F.log2(F.col("members") / block_size)), F.lit(1))
-    quarter = F.trunc(F.date_from_unix_date("point.day"), "quarter")
-    quarters = (
-        histories.select(SYMBOL, "sector", bits.alias("bits"), F.explode("points").alias("point"))
-        .groupBy(SYMBOL, "sector", "bits", F.unix_date(quarter).alias("first_day"))
-        .agg(F.collect_list("point").alias("points"))
-    )
-    signed = quarters.mapInArrow(
-        lambda batches: (_sign_quarters(threshold, batch) for batch in batches),
-        f"{SYMBOL} STRING, sector STRING, first_day INT, codes ARRAY<BIGINT>",
-    )
-    buckets = checkpoint(
-        signed.select("*", F.posexplode("codes").alias("table", "code")).select(
-            SYMBOL, "sector", F.xxhash64("first_day", "table", "code").alias("bucket")
-        )
-    )
-    sizes = buckets.groupBy("sector", "bucket").agg(F.count("*").alias("members"))
-    return buckets.join(join_side(sizes.where("members > 1")), ["sector", "bucket"])
-
-
-def _sign_quarters(threshold: float, quarters: pa.RecordBatch) -> pa.RecordBatch:
-    """Per quarter and hash table, on which side of each of ``bits`` planes the returns lie."""
-    same_side = 1 - math.acos(threshold) / math.pi
-    first_days, bits = quarters["first_day"].to_numpy(), quarters["bits"].to_numpy()
-    rows, days, changes = _flatten(quarters["points"])
-    vectors = np.zeros((len(quarters), _DAYS_PER_QUARTER))
-    vectors[rows, days - first_days[rows]] = changes
-
-    codes = [None] * len(quarters)
-    for first_day, width in set(zip(first_days.tolist(), bits.tolist(), strict=True)):
-        tables = math.ceil(-math.log(1 - _QUARTER_RECALL) / same_side**width)
-        shape = _DAYS_PER_QUARTER, tables, width
-        planes = np.random.default_rng(abs(first_day)).standard_normal(shape)
-        chosen = np.flatnonzero((first_days == first_day) & (bits == width))
-        sides = np.tensordot(vectors[chosen], planes, 1) > 0
-        for row, row_codes in zip(chosen, sides @ (1 << np.arange(width)), strict=True):
-            codes[row] = row_codes
-    keys = quarters.select([SYMBOL, "sector", "first_day"])
-    return keys.append_column("codes", pa.array(codes, pa.list_(pa.int64())))
 
 
 def _flatten(points: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
