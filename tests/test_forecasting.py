@@ -9,12 +9,12 @@ import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, column, records, run_sql, tuples
+from tests.support import assert_same_rows, column, records, run_sql, stock_list, tuples
 from tickloom.forecasting import closes, predict
 from tickloom.forecasting.clusters import cluster_stocks
 from tickloom.forecasting.linear import Autoregression
 from tickloom.forecasting.lstm import Lstm
-from tickloom.forecasting.training import fit_models
+from tickloom.forecasting.training import fit_models, learn
 from tickloom.forecasting.trend import classify_trends
 from tickloom.jobs import models
 from tickloom.plans import forecasts, forecasts_sql, shared_sql
@@ -60,13 +60,15 @@ def test_every_long_series_gets_a_model_that_beats_the_last_close(spark, sample_
 def test_momentum_is_learned_and_helps_on_unseen_closes(learner):
     runs = sliding_window_view(walk_with_momentum(1500), 61)
     seen, unseen = runs[:700], runs[760:]
-    predicted = learner.predict(learner.solve(learner.summarise(seen)), unseen[:, :-1])
+    predicted = learner.predict(learn(learner, seen), unseen[:, :-1])
     assert rms(predicted - unseen[:, -1]) < 0.9 * rms(unseen[:, -2] - unseen[:, -1])
 
 
 def test_lstm_gradient_matches_finite_differences():
-    network, rng = Lstm(lookback=8, hidden=3), np.random.default_rng(0)
-    weights, runs = rng.normal(0, 0.5, 4 * 3 * 5 + 3), rng.normal(size=(6, 9))
+    network, rng = Lstm(hidden=3), np.random.default_rng(0)
+    weights, runs = rng.normal(0, 0.5, 4 * 3 * 5 + 3), rng.normal(size=(6, 61))
+    # A high bias of the keep gate lets even the first close matter.
+    weights[: 4 * 3 * 5].reshape(4, 3, 5)[1, :, -1] = 3
 
     def loss(trial):
         return rms(network.predict(np.append(trial, 1.0), runs[:, :-1]) - runs[:, -1]) ** 2 / 2
@@ -96,14 +98,56 @@ def test_a_flat_series_stays_flat(spark, learner):
     assert column(forecast, "predicted_close", "step") == [7.0, 7.0]
 
 
-def test_a_cut_series_gets_the_same_linear_model(spark, tiny_dir, cut_series):
+@pytest.mark.parametrize(
+    ("learner", "padded"), [(Autoregression(), False), (Autoregression(), True), (Lstm(), False)]
+)
+def test_a_cut_series_gets_the_same_model(spark, tiny_dir, cut_series, learner, padded):
     minutes = closes.minute_closes(read_table(spark, tiny_dir, "minute_bars")).checkpoint()
-    whole = records(fit_models(minutes, Autoregression()))
-    cut_series(40)
+    whole = records(fit_models(minutes, learner, padded))
     assert whole
-    assert_same_rows(fit_models(minutes, Autoregression()), whole)
-    for model in records(fit_models(minutes, Lstm())):
-        assert model["train_rmse"] < 1.1 * model["naive_rmse"]
+    for rows in (40, 90):
+        cut_series(rows)
+        assert_same_rows(fit_models(minutes, learner, padded), whole)
+
+
+def test_stored_models_serve_their_terms_from_the_newest_closes(spark, tmp_path):
+    # With all weight on the oldest of 60 closes, a model repeats the series 60 steps later.
+    weights = {1: [0.0] * 59 + [1.0], 2: [1.0] + [0.0] * 59}
+    store = models.model_store(spark, str(tmp_path))
+    rows = [("AAA", "day", n, None, None, n, 0.0, 8.0, w, 0.0, 0.0) for n, w in weights.items()]
+    store.append(spark.createDataFrame(rows, store.schema))
+    daily = day_closes(spark, range(1, 71)).withColumnRenamed("close", "close_price")
+    terms = {"soon": ("day", 2), "far": ("month", 3)}
+    symbols = stock_list(spark, "AAA", "AAA", "B")
+    served = models.forecast_terms(str(tmp_path), daily, symbols, terms)
+    assert tuples(served, *served.columns) == [
+        ("AAA", "far", 0, None, None, None, None),
+        ("AAA", "soon", 1, 2, 62, 70.0, 11.0),
+        ("AAA", "soon", 2, 2, 62, 70.0, 12.0),
+        ("B", "far", 0, None, None, None, None),
+        ("B", "soon", 0, None, None, None, None),
+    ]
+
+
+def test_every_listed_stock_is_served_every_term(spark, sample_dir, series):
+    steps = defaultdict(list)
+    for row in records(forecasts.stored_model_forecast(spark, sample_dir).orderBy("step")):
+        steps[row["stock_symbol"], row["term"]].append(row)
+    seen = """
+        SELECT stock_symbol, count(bar_date) AS day, count(DISTINCT last_day(bar_date)) AS month
+        FROM stocks LEFT JOIN (FROM daily_prices WHERE bar_date < '2025-11-25') USING (stock_symbol)
+        GROUP BY 1"""
+    for bars in run_sql(sample_dir, seen):
+        for term, (grain, horizon) in models.TERMS.items():
+            first, *others = steps.pop((bars["stock_symbol"], term))
+            if bars[grain] <= 60:
+                assert (first["step"], first["version"], others) == (0, None, [])
+                continue
+            values = series[bars["stock_symbol"], grain]
+            assert (first["bar_count"], first["last_close"]) == (bars[grain], values[-1])
+            assert abs(first["predicted_close"] - values[-1]) <= abs(np.diff(values)).max()
+            assert len(others) + 1 == horizon
+    assert not steps
 
 
 def test_a_callers_model_may_be_an_expression_or_a_pandas_udf(spark):
@@ -173,7 +217,7 @@ def test_rolling_predictions_do_not_see_their_target(spark, tiny_dir):
     minutes = closes.with_age(closes.minute_closes(read_table(spark, tiny_dir, "minute_bars")))
     altered = minutes.withColumn("close", F.expr("IF(age <= 26, close * 9, close)"))
     before, after = (
-        predict.rolling_predictions(rows.drop("age"), Autoregression(lookback=20))
+        predict.rolling_predictions(rows.drop("age"), Autoregression())
         .where("window_no <= 20")
         .drop("actual_close")
         for rows in (minutes, altered)

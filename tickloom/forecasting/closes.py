@@ -45,10 +45,14 @@ def minute_closes(feed: DataFrame) -> DataFrame:
     )
 
 
+def dated_closes(daily: DataFrame) -> DataFrame:
+    """The day and month series together."""
+    return daily_closes(daily).union(monthly_closes(daily))
+
+
 def closes_at_all_grains(daily: DataFrame, feed: DataFrame) -> DataFrame:
     """The minute, day and month series together."""
-    dated = daily_closes(daily).union(monthly_closes(daily))
-    return minute_closes(feed).unionByName(dated, allowMissingColumns=True)
+    return minute_closes(feed).unionByName(dated_closes(daily), allowMissingColumns=True)
 
 
 def time_columns(closes: DataFrame) -> list[str]:

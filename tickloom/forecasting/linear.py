@@ -26,14 +26,16 @@ class Autoregression:
     prior: float = 0.2
     max_gain: float = 0.5
 
-    def summarise(self, runs: np.ndarray) -> np.ndarray:
+    passes = 1
+
+    def summarise(self, number: int, state: np.ndarray, runs: np.ndarray) -> np.ndarray:
         products = np.zeros((self.lookback, self.lookback))
         for start in range(0, len(runs), _RUNS_AT_ONCE):
             changes = np.diff(runs[start : start + _RUNS_AT_ONCE])
             products += changes.T @ changes
         return np.append(products, len(runs))
 
-    def solve(self, summary: np.ndarray) -> np.ndarray:
+    def advance(self, number: int, state: np.ndarray, summary: np.ndarray) -> np.ndarray:
         products, count = summary[:-1].reshape(self.lookback, -1), summary[-1]
         variance = products.diagonal().mean() / count
         coefficients = np.zeros(self.lookback - 1)

@@ -1,6 +1,7 @@
 """A small LSTM, as an alternative to the linear model wherever a ``Learner`` is taken."""
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -12,46 +13,49 @@ from tickloom.forecasting.closes import LOOKBACK
 # Adam's decay rates for the mean and the square of the gradient (Kingma and Ba, 2015).
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.999
 
+_RUNS_AT_ONCE = 1024
+
 
 @dataclass(frozen=True)
 class Lstm:
     """One recurrent layer over a window's changes, read out linearly as the next change.
 
     Changes are measured in units of the series' typical change. The weights are the gate matrix,
-    the readout and that unit, in one vector. The segments of a long series start from the same
-    weights and are averaged by their number of examples.
+    the readout and that unit, in one vector. The first pass measures the unit, each of the next
+    takes one step along the gradient of all examples, and the last solves for the readout.
     """
 
     lookback: int = LOOKBACK
     hidden: int = 4
-    epochs: int = 5
-    batch_size: int = 512
-    # Errors are propagated this many steps back; the network itself reads the whole window.
-    backward_steps: int = 15
+    steps: int = 5
     learning_rate: float = 0.05
     seed: int = 0
 
-    def summarise(self, runs: np.ndarray) -> np.ndarray:
-        unit = np.sqrt(np.mean(np.diff(np.append(runs[0], runs[1:, -1])) ** 2)) or 1.0
-        gate_count = 4 * self.hidden * (self.hidden + 2)
-        weights = np.random.default_rng(self.seed).normal(0, 0.3, gate_count + self.hidden)
-        mean, square = np.zeros((2, len(weights)))
-        for step, batch in enumerate(self._batches(runs) * self.epochs, 1):
-            gradient = self.gradient(np.float32(weights), np.float32(np.diff(batch) / unit))
-            mean += (1 - _MEAN_DECAY) * (gradient - mean)
-            square += (1 - _SQUARE_DECAY) * (gradient**2 - square)
-            size = np.sqrt(square / (1 - _SQUARE_DECAY**step)) + 1e-8
-            weights -= self.learning_rate * mean / (1 - _MEAN_DECAY**step) / size
-
-        # Solving for the readout ends no worse than repeating the last close, however few epochs.
-        features = self._features(weights, runs[:, :-1], unit)
-        changes = (runs[:, -1] - runs[:, -2]) / unit
-        ridge = features @ features.T + np.eye(self.hidden)
-        weights[gate_count:] = np.linalg.solve(ridge, features @ changes)
-        return np.append(weights, [unit, 1]) * len(runs)
-
-    def solve(self, summary: np.ndarray) -> np.ndarray:
-        return summary[:-1] / summary[-1]
+    @property
+    def passes(self) -> int:
+        return self.steps + 2
+
+    def summarise(self, number: int, state: np.ndarray, runs: np.ndarray) -> np.ndarray:
+        return np.append(sum(self._sums(number, state, some) for some in _slices(runs)), len(runs))
+
+    def advance(self, number: int, state: np.ndarray, summary: np.ndarray) -> np.ndarray:
+        """Until the end, the state also holds Adam's mean and square of the gradient."""
+        sums, count = summary[:-1], summary[-1]
+        if number == 0:
+            size = 4 * self.hidden * (self.hidden + 2) + self.hidden
+            weights = np.random.default_rng(self.seed).normal(0, 0.3, size)
+            return np.concatenate([weights, np.zeros(2 * size), [np.sqrt(sums[0] / count) or 1.0]])
+        (weights, mean, square), unit = state[:-1].reshape(3, -1), state[-1:]
+        if number > self.steps:
+            # This ends no worse than repeating the last close, however few the steps.
+            products = sums.reshape(self.hidden, -1)
+            readout = np.linalg.solve(products[:, :-1] + np.eye(self.hidden), products[:, -1])
+            return np.concatenate([weights[: -self.hidden], readout, unit])
+        mean = mean + (1 - _MEAN_DECAY) * (sums / count - mean)
+        square = square + (1 - _SQUARE_DECAY) * ((sums / count) ** 2 - square)
+        size = np.sqrt(square / (1 - _SQUARE_DECAY**number)) + 1e-8
+        weights = weights - self.learning_rate * mean / (1 - _MEAN_DECAY**number) / size
+        return np.concatenate([weights, mean, square, unit])
 
     def predict(self, weights: np.ndarray, windows: np.ndarray) -> np.ndarray:
         network, unit = weights[:-1], weights[-1]
@@ -61,8 +65,11 @@ class Lstm:
     def __call__(self, window: Column) -> Column:
         @F.pandas_udf("double")
         def predict_rows(weights: pd.Series, windows: pd.Series) -> pd.Series:
-            pairs = zip(weights, windows, strict=True)
-            return pd.Series([self.predict(own, closes[None])[0] for own, closes in pairs])
+            own, closes = np.stack(weights), np.stack(windows)
+            matrices = own[:, : -self.hidden - 1].reshape(len(own), 4 * self.hidden, -1)
+            outputs, _ = self._forward(matrices, np.diff(closes) / own[:, -1:])
+            changes = (own[:, -self.hidden - 1 : -1] * outputs.T).sum(axis=1)
+            return pd.Series(closes[:, -1] + changes * own[:, -1])
 
         return predict_rows("weights", window)
 
@@ -72,7 +79,7 @@ class Lstm:
         output, steps = self._forward(matrix, changes[:, :-1])
         error = (readout @ output - changes[:, -1]) / len(changes)
         d_matrix, d_hidden, d_cell = np.zeros_like(matrix), np.outer(readout, error), 0
-        for inputs, gates, fresh, old_cell, squashed in reversed(steps[-self.backward_steps :]):
+        for inputs, gates, fresh, old_cell, squashed in reversed(steps):
             admit, keep, show = gates
             d_cell = d_cell + d_hidden * show * (1 - squashed**2)
             d_gates = np.stack([d_cell * fresh, d_cell * old_cell, d_hidden * squashed])
@@ -83,13 +90,17 @@ class Lstm:
         return np.append(d_matrix, output @ error)
 
     def _forward(self, matrix: np.ndarray, changes: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
-        """The last hidden state of each window, and what each step keeps for the way back."""
+        """The last hidden state of each window, and what each step keeps for the way back.
+
+        There is one ``matrix`` for all windows, or one for each.
+        """
+        apply = np.matmul if matrix.ndim == 2 else partial(np.einsum, "wgi,iw->gw")
         hidden, cell = np.zeros((2, self.hidden, len(changes)), matrix.dtype)
         bias, steps = np.ones((1, len(changes)), matrix.dtype), []
         for change in changes.T:
             inputs = np.concatenate([hidden, change[None], bias])
             # A shifted tanh is a logistic curve, so one call serves the gates and the new value.
-            activations = np.tanh(matrix @ inputs).reshape(4, self.hidden, -1)
+            activations = np.tanh(apply(matrix, inputs)).reshape(4, self.hidden, -1)
             gates, fresh = 0.5 + 0.5 * activations[:3], activations[3]
             old_cell, cell = cell, gates[1] * cell + gates[0] * fresh
             squashed = np.tanh(cell)
@@ -99,11 +110,21 @@ class Lstm:
 
     def _features(self, weights: np.ndarray, windows: np.ndarray, unit: float) -> np.ndarray:
         matrix, _ = self._unpack(weights)
-        batches = self._batches(windows)
+        batches = _slices(windows)
         return np.hstack([self._forward(matrix, np.diff(batch) / unit)[0] for batch in batches])
 
-    def _batches(self, rows: np.ndarray) -> list[np.ndarray]:
-        return [rows[at : at + self.batch_size] for at in range(0, len(rows), self.batch_size)]
+    def _sums(self, number: int, state: np.ndarray, runs: np.ndarray) -> np.ndarray:
+        if number == 0:
+            return np.mean(np.diff(runs) ** 2) * len(runs)
+        weights, changes = state[: len(state) // 3], np.diff(runs) / state[-1]
+        if number <= self.steps:
+            return self.gradient(weights, changes) * len(runs)
+        features = self._features(weights, runs[:, :-1], state[-1])
+        return features @ np.vstack([features, changes[:, -1]]).T
 
     def _unpack(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return weights[: -self.hidden].reshape(4 * self.hidden, -1), weights[-self.hidden :]
+
+
+def _slices(rows: np.ndarray) -> list[np.ndarray]:
+    return [rows[at : at + _RUNS_AT_ONCE] for at in range(0, len(rows), _RUNS_AT_ONCE)]

@@ -114,10 +114,10 @@ def rolling_predictions(
     """Slide runs of closes over each symbol's ``newest`` minutes and predict the close after each.
 
     Model and scaler learn only from the minutes before the first predicted one. Those may be no
-    more than one run, so the learner's lookback has to be shorter than a run.
+    more than one run, so their early examples are padded.
     """
-    if learner.lookback >= run:
-        raise ValueError(f"The learner must look back less than {run} closes")
+    if learner.lookback > run:
+        raise ValueError(f"The learner must not look back more than {run} closes")
     recent = join_side(latest_points(minutes, newest))
     first_targets = recent.select(*SERIES, F.col("points")[run]["bar_time"].alias("first_target"))
     known = minutes.join(first_targets, SERIES).where("bar_time < first_target")
@@ -128,7 +128,7 @@ def rolling_predictions(
         F.slice("points.close", "window_no", run).alias("window"),
         F.element_at("points", F.col("window_no") + run).alias("target"),
     )
-    models = fit_models(known.drop("first_target"), learner)
+    models = fit_models(known.drop("first_target"), learner, padded=True)
     return predict_next(windows, models, learner).selectExpr(
         SYMBOL,
         "window_no",

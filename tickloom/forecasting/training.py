@@ -1,7 +1,8 @@
 """Fitting one model per series, for all series at once.
 
-A series that fits a task is learned there. A longer one is learned segment by segment: each
-segment gives a summary, and the model is solved from their sum.
+A model is learned in passes, each of which sums a summary over the examples. A series that fits a
+task is learned there. For a longer one, every pass adds up its segments' summaries, which gives the
+same model wherever the cuts fall.
 """
 
 import json
@@ -13,12 +14,12 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.forecasting.closes import SERIES, as_series
+from tickloom.forecasting.closes import SERIES, as_series, series_lengths
 from tickloom.forecasting.scaling import fit_scalers, scale, scale_span
 from tickloom.operators import keyed
-from tickloom.operators.series import Series
+from tickloom.operators.series import LEAD_IN, Series
 from tickloom.schemas import SYMBOL
-from tickloom.workspace import join_side
+from tickloom.workspace import checkpoint, join_side
 
 _SERIES_SCHEMA = f"{SYMBOL} STRING, grain STRING"
 _SCORE_SCHEMA = (
@@ -34,12 +35,13 @@ class Learner(Protocol):
     """
 
     lookback: int
+    passes: int
 
-    def summarise(self, runs: np.ndarray) -> np.ndarray:
-        """What these examples teach, as a vector that can be added to those of other examples."""
+    def summarise(self, number: int, state: np.ndarray, runs: np.ndarray) -> np.ndarray:
+        """What these examples teach in a pass, as a vector that adds to those of other examples."""
 
-    def solve(self, summary: np.ndarray) -> np.ndarray:
-        """The model's weights."""
+    def advance(self, number: int, state: np.ndarray, summary: np.ndarray) -> np.ndarray:
+        """The state after a pass. It starts empty, and ends as the model's weights."""
 
     def predict(self, weights: np.ndarray, windows: np.ndarray) -> np.ndarray:
         """The next close after each window."""
@@ -48,11 +50,20 @@ class Learner(Protocol):
         """The same prediction as a column, using the row's ``weights``."""
 
 
-def fit_models(closes: DataFrame, learner: Learner) -> DataFrame:
+def learn(learner: Learner, runs: np.ndarray) -> np.ndarray:
+    """The weights that these examples give."""
+    state = np.zeros(0)
+    for number in range(learner.passes):
+        state = learner.advance(number, state, learner.summarise(number, state, runs))
+    return state
+
+
+def fit_models(closes: DataFrame, learner: Learner, padded: bool = False) -> DataFrame:
     """A scaler and a model for each series with at least one example.
 
     ``train_rmse`` is the model's error over all examples and ``naive_rmse`` that of repeating the
-    last close, both in price units.
+    last close, both in price units. A ``padded`` series counts as flat before its first close, so
+    that every later close is an example.
     """
     series = as_series(closes)
     whole = Window.partitionBy(*SERIES)
@@ -60,12 +71,12 @@ def fit_models(closes: DataFrame, learner: Learner) -> DataFrame:
     short = (
         keyed.spread(series.short, SYMBOL)
         .withColumns({**scaler, "length": F.count("*").over(whole)})
-        .where(F.col("length") > learner.lookback)
+        .where(F.col("length") > (1 if padded else learner.lookback))
         .drop("length")
     )
-    scores = _score(_with_scaled(short), SERIES, series.order, learner)
+    scores = _score(_with_scaled(short), SERIES, series.order, learner, padded)
     if series.long is not None:
-        scores = scores.unionByName(_fit_segments(series, learner))
+        scores = scores.unionByName(_fit_segments(series, learner, padded))
     errors = {
         "naive_rmse": F.expr("sqrt(naive_error / window_count)") * scale_span(),
         "train_rmse": F.expr("sqrt(model_error / window_count)") * scale_span(),
@@ -77,36 +88,46 @@ def _with_scaled(closes: DataFrame) -> DataFrame:
     return closes.withColumn("scaled", scale(F.col("close"))).drop("close")
 
 
-def _fit_segments(series: Series, learner: Learner) -> DataFrame:
-    order = series.order
+def _fit_segments(series: Series, learner: Learner, padded: bool) -> DataFrame:
+    order, keys = series.order, series.segment_keys
     scalers = join_side(fit_scalers(series.segments))
-    segments = _with_scaled(series.with_lead_in(learner.lookback).join(scalers, SERIES))
-
-    def summarise(rows: pa.Table) -> pa.Table:
-        runs = _runs(rows, order, learner.lookback)
-        summary = [learner.summarise(runs)] if len(runs) else []
-        return rows.select(SERIES)[: len(summary)].append_column("summary", _vectors(summary))
-
-    def solve(total: pa.Table) -> pa.Table:
-        weights = learner.solve(total.sort_by("pos")["total"].to_numpy())
-        return total.select(SERIES)[:1].append_column("weights", _vectors([weights]))
-
-    weights = (
-        segments.groupBy(*series.segment_keys)
-        .applyInArrow(summarise, f"{_SERIES_SCHEMA}, summary ARRAY<DOUBLE>")
-        .select(*SERIES, F.posexplode("summary"))
-        .groupBy(*SERIES, "pos")
-        .agg(F.sum("col").alias("total"))
-        .groupBy(*SERIES)
-        .applyInArrow(solve, f"{_SERIES_SCHEMA}, weights ARRAY<DOUBLE>")
-    )
-    # Each segment receives the weights in one extra row, rather than on every row. They go as
-    # JSON, since Arrow is very slow to write a column of mostly null arrays.
-    as_text = weights.withColumn("weights", F.to_json("weights"))
-    handouts = series.segments.select(*series.segment_keys).distinct().join(as_text, SERIES)
-    informed = segments.unionByName(handouts, allowMissingColumns=True)
+    segments = checkpoint(_with_scaled(series.with_lead_in(learner.lookback).join(scalers, SERIES)))
+    addresses = checkpoint(segments.select(*keys).distinct())
+
+    # Each segment receives the state in one extra row, rather than on every row. It goes as JSON,
+    # since Arrow is very slow to write a column of mostly null arrays.
+    def informed(states: DataFrame) -> DataFrame:
+        return segments.unionByName(addresses.join(states, SERIES), allowMissingColumns=True)
+
+    def after_pass(number: int, states: DataFrame) -> DataFrame:
+        def summarise(rows: pa.Table) -> pa.Table:
+            runs = _runs(rows, order, learner.lookback, padded)
+            summary = [learner.summarise(number, _state(rows), runs)] if len(runs) else []
+            return rows.select(SERIES)[: len(summary)].append_column("summary", _vectors(summary))
+
+        def advance(rows: pa.Table) -> pa.Table:
+            total = rows.sort_by("pos")["total"].drop_null().to_numpy()
+            state = json.dumps(learner.advance(number, _state(rows), total).tolist())
+            return rows.select(SERIES)[:1].append_column("state", pa.array([state]))
+
+        return checkpoint(
+            informed(states)
+            .groupBy(*keys)
+            .applyInArrow(summarise, f"{_SERIES_SCHEMA}, summary ARRAY<DOUBLE>")
+            .select(*SERIES, F.posexplode("summary"))
+            .groupBy(*SERIES, "pos")
+            .agg(F.sum("col").alias("total"))
+            .unionByName(states, allowMissingColumns=True)
+            .groupBy(*SERIES)
+            .applyInArrow(advance, f"{_SERIES_SCHEMA}, state STRING")
+        )
+
+    long_enough = F.col("close_count") > (1 if padded else learner.lookback)
+    states = series_lengths(series.segments).where(long_enough).selectExpr(*SERIES, "'[]' AS state")
+    for number in range(learner.passes):
+        states = after_pass(number, states)
     return (
-        _score(informed, series.segment_keys, order, learner)
+        _score(informed(states), keys, order, learner, padded)
         .groupBy(*SERIES, "scale_min", "scale_max", "weights")
         .agg(
             F.max("last_bar_date").alias("last_bar_date"),
@@ -115,18 +136,17 @@ def _fit_segments(series: Series, learner: Learner) -> DataFrame:
     )
 
 
-def _score(rows: DataFrame, keys: list[str], order: list[str], learner: Learner) -> DataFrame:
+def _score(
+    rows: DataFrame, keys: list[str], order: list[str], learner: Learner, padded: bool
+) -> DataFrame:
     """Each group's squared errors, under the weights it was handed or else under its own."""
 
     def score(group: pa.Table) -> pa.Table:
         closes = group.filter(group["scaled"].is_valid())
-        runs = _runs(closes, order, learner.lookback)
+        runs = _runs(closes, order, learner.lookback, padded)
         weights, naive, residual = np.zeros((3, 0))
         if len(runs):
-            if "weights" in group.column_names:
-                weights = np.array(json.loads(group["weights"].drop_null()[0].as_py()), float)
-            else:
-                weights = learner.solve(learner.summarise(runs))
+            weights = _state(group) if "state" in group.column_names else learn(learner, runs)
             naive = runs[:, -1] - runs[:, -2]
             residual = runs[:, -1] - learner.predict(weights, runs[:, :-1])
         result = {
@@ -142,10 +162,18 @@ def _score(rows: DataFrame, keys: list[str], order: list[str], learner: Learner)
     return rows.groupBy(*keys).applyInArrow(score, _SCORE_SCHEMA).where("window_count > 0")
 
 
-def _runs(rows: pa.Table, order: list[str], lookback: int) -> np.ndarray:
-    if len(rows) <= lookback:
+def _state(rows: pa.Table) -> np.ndarray:
+    return np.array(json.loads(rows["state"].drop_null()[0].as_py()), float)
+
+
+def _runs(rows: pa.Table, order: list[str], lookback: int, padded: bool) -> np.ndarray:
+    closes = rows.sort_by([(name, "ascending") for name in order])["scaled"].drop_null().to_numpy()
+    if padded:
+        # A segment lacks earlier closes only if it lies at the start of its series.
+        earlier = rows[LEAD_IN].to_pylist().count(True) if LEAD_IN in rows.column_names else 0
+        closes = np.pad(closes, (lookback - max(earlier, 1), 0), "edge")
+    if len(closes) <= lookback:
         return np.zeros((0, lookback + 1))
-    closes = rows.sort_by([(name, "ascending") for name in order])["scaled"].to_numpy()
     return sliding_window_view(closes, lookback + 1)
 
 

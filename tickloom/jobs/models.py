@@ -1,12 +1,13 @@
 """Training and retraining the stored models, and forecasting from them."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.forecasting import predict
-from tickloom.forecasting.closes import SERIES, series_lengths, too_short
+from tickloom.forecasting.closes import DAY, MONTH, SERIES, dated_closes, series_lengths, too_short
 from tickloom.forecasting.linear import Autoregression
 from tickloom.forecasting.training import Learner, fit_models
 from tickloom.operators import keyed
@@ -16,6 +17,13 @@ from tickloom.workspace import in_parallel, join_side
 
 DEFAULT_LEARNER = Autoregression()
 
+# The terms on offer, each with its grain and its number of steps.
+TERMS = {
+    "short": (DAY, predict.SHORT_TERM),
+    "medium": (MONTH, predict.MEDIUM_TERM),
+    "long": (MONTH, predict.LONG_TERM),
+}
+
 
 def model_store(spark: SparkSession, path: str) -> Table:
     """Every version of every series' scaler and model. A store serves one kind of learner."""
@@ -84,3 +92,35 @@ def forecast_from_store(
     """The next ``steps`` closes of every series, by its current stored model and scaler."""
     current = keyed.latest(model_store(closes.sparkSession, store_path).read(), SERIES, "version")
     return predict.forecast(closes, current, learner, steps)
+
+
+def forecast_terms(
+    store_path: str,
+    daily: DataFrame,
+    symbols: DataFrame,
+    terms: Mapping[str, tuple[str, int]] = TERMS,
+    learner: Learner = DEFAULT_LEARNER,
+) -> DataFrame:
+    """Forecast the symbols' terms from their newest closes and stored models, training nothing.
+
+    Each step names its model's ``version`` and how many bars that saw. A term that cannot be
+    forecast gives one row with step 0.
+    """
+    symbols = symbols.select(SYMBOL).distinct()
+    stored = keyed.lookup(model_store(daily.sparkSession, store_path).read(), symbols, [SYMBOL])
+    current = keyed.latest(stored, SERIES, "version")
+    bar_count = F.col("window_count") + learner.lookback
+    versions = current.select(*SERIES, "version", bar_count.alias("bar_count"))
+    closes = dated_closes(keyed.lookup(daily, symbols, [SYMBOL]))
+    steps = predict.forecast(closes, current, learner, max(steps for _, steps in terms.values()))
+    offers = (
+        F.struct(F.lit(term).alias("term"), F.lit(grain).alias("grain"), F.lit(n).alias("horizon"))
+        for term, (grain, n) in terms.items()
+    )
+    return (
+        symbols.select(SYMBOL, F.inline(F.array(*offers)))
+        .join(steps.join(versions, SERIES), SERIES, "left")
+        .fillna(0, ["step"])
+        .where("step <= horizon")
+        .select(SYMBOL, "term", "step", "version", "bar_count", "last_close", "predicted_close")
+    )

@@ -86,6 +86,16 @@ def model_refresh(
     )
 
 
+def stored_model_forecast(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Every listed stock's three terms, by the models that the last two retrainings stored."""
+    store_path = f"{scratch_folder(spark)}/models"
+    daily, stocks = read_tables(spark, data_dir, "daily_prices", "stocks")
+    for run_date in (as_of - 2 * RETRAIN_EVERY, as_of - RETRAIN_EVERY):
+        seen = closes.dated_closes(daily.where(F.col("bar_date") < run_date))
+        models.refresh_models(seen, store_path, run_date)
+    return models.forecast_terms(store_path, daily, stocks)
+
+
 def _train_and_forecast(series: DataFrame, steps: int) -> DataFrame:
     work = scratch_folder(series.sparkSession)
     models.train_models(series, f"{work}/models", f"{work}/too_short")
@@ -114,8 +124,7 @@ def forecast_timeline(
     spark: SparkSession, data_dir: str, model: Model = weighted_mean
 ) -> DataFrame:
     """The forecast chart under a caller's model: 60 actual closes, then dated predictions."""
-    daily = read_table(spark, data_dir, "daily_prices")
-    series = closes.daily_closes(daily).union(closes.monthly_closes(daily))
+    series = closes.dated_closes(read_table(spark, data_dir, "daily_prices"))
     models.report_short_series(series, LOOKBACK, f"{scratch_folder(spark)}/too_short")
     return predict.timeline(series, model, {DAY: SHORT_TERM, MONTH: LONG_TERM})
 
@@ -129,7 +138,7 @@ def rolling_minute_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted beside actual closes over each stock's latest 105 minute bars."""
     minutes = checkpoint(closes.minute_closes(read_table(spark, data_dir, "minute_bars")))
     models.report_short_series(minutes, ROLLING_MINUTES, f"{scratch_folder(spark)}/too_short")
-    return predict.rolling_predictions(minutes, Autoregression(lookback=20))
+    return predict.rolling_predictions(minutes, Autoregression())
 
 
 def trend_classifier(spark: SparkSession, data_dir: str, cutoff: date = TREND_CUTOFF) -> DataFrame:
