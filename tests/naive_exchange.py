@@ -14,10 +14,14 @@ class NaiveExchange:
         self.trades, self.events, self.quotes, self.orders = [], [], [], {}
         self._resting, self._last_price, self._depth = defaultdict(list), {}, {}
         for command in sorted(commands, key=lambda command: command["seq"]):
-            self._command, self._symbol = command, command["stock_symbol"]
-            self._event_numbers = count(1)
-            self._handle(command)
-            self._observe(command)
+            self.take(command)
+
+    def take(self, command: dict) -> None:
+        """Handle one more command."""
+        self._command, self._symbol = command, command["stock_symbol"]
+        self._event_numbers = count(1)
+        self._handle(command)
+        self._observe(command)
 
     @property
     def depth(self) -> list[dict]:
@@ -50,6 +54,7 @@ class NaiveExchange:
             named = [order for order in book if order["order_id"] == command["order_id"]]
             if not named:
                 return
+            named = [order for order in named if order["order_type"] == "BUY"] or named
             book[:] = [order for order in book if order not in named]
             order = named[0]
             if command["action_type"] == "CANCEL":

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from unittest import mock
 
 import pytest
 from hypothesis import given
@@ -10,7 +11,9 @@ from hypothesis import strategies as st
 from tests.naive_exchange import NaiveExchange, fill_totals
 from tests.support import assert_same_rows, at, column, records, run_sql, table, tuples
 from tickloom import settings
+from tickloom.jobs.orders import match_command_log
 from tickloom.operators import book_views, keyed
+from tickloom.operators import matching as matcher
 from tickloom.operators.journal import ENTRY, FILL, NOTICE
 from tickloom.operators.matching import BOOK_KEYS, book_changes, match_orders, normalize_commands
 from tickloom.operators.order_book import Order, OrderBook
@@ -167,6 +170,35 @@ def test_only_orders_that_change_are_written_back(spark):
     assert tuples(changes, "order_id", "remaining_quantity") == [("s0", 0), ("s1", 5), ("s40", 0)]
 
 
+def test_an_id_on_both_sides_names_the_buy_orders_first(spark):
+    log = [command("NEW", "x", "SELL", 12.0, 1), *[command("NEW", "x", "BUY", 9.0, 2)] * 2]
+    journal = match_orders(accepted(spark, [*log, command("UPDATE", "x", quantity=7)]), [ENTRY])
+    left = tuples(book_changes(journal), "order_type", "remaining_quantity")
+    assert left == [("BUY", 7), ("SELL", 1)]
+
+
+def test_a_sweeping_order_loads_a_bounded_front_at_a_time(spark, configure):
+    asks = [command("NEW", f"s{n}", "SELL", 10.0 + n // 4, 2) for n in range(70)]
+    later = [command("NEW", "b", "BUY", 99.0, 101), command("CANCEL", "s30")]
+    commands = accepted(spark, [*asks, *later, command("NEW", "c", "BUY", 99.0, 2)]).checkpoint()
+    expected = NaiveExchange(records(commands))
+    book = book_changes(match_orders(commands.where("seq <= 70"), [ENTRY])).checkpoint()
+    configure(settings.WHOLE_BOOK_ORDERS, 20)
+    with mock.patch.object(matcher, "_match", wraps=matcher._match) as turns:
+        journal = match_orders(commands.where("seq > 70"), [NOTICE, FILL], book)
+    loaded = [call.args[2].count() for call in turns.call_args_list]
+    assert len(loaded) == 3 and max(loaded) <= 21
+    assert_same_rows(book_views.trades(journal), expected.trades)
+    assert_same_rows(book_views.status_events(journal), expected.events[70:])
+
+
+def test_rejected_commands_are_set_aside_once(spark, tmp_path):
+    log = table(spark, "order_commands", [command("NEW", "a", "BUY", 1.0, 1), command("NEW", "b")])
+    for _ in range(2):
+        assert match_command_log(log, str(tmp_path)).isEmpty()
+    assert tuples(spark.read.parquet(str(tmp_path)), "order_id", "reject_reason") == [("b", "side")]
+
+
 @given(
     st.lists(
         st.tuples(
@@ -182,8 +214,10 @@ def test_a_book_is_never_crossed_and_loses_no_shares(steps):
     for seq, (side, order_id, price, quantity) in enumerate(steps):
         order = Order(seq, order_id, None, side, float(price), quantity)
         if side == "CANCEL":
+            sides = {resting.order_type for resting in book if resting.order_id == order_id}
             book.resolve("CANCEL", order)
-            assert all(resting.order_id != order_id for resting in book)
+            left = {resting.order_type for resting in book if resting.order_id == order_id}
+            assert left == ({"SELL"} if len(sides) == 2 else set())
             continue
         entered.append(order)
         for resting, _ in book.submit(order):
@@ -218,7 +252,7 @@ def test_requests_end_in_the_state_that_matching_gives(spark, data_dir):
 
 
 def test_matching_service_publishes_the_naive_trades(spark, data_dir, configure):
-    configure(settings.REPLAY_BATCH_ROWS, 1300)
+    configure(settings.REPLAY_FILE_ROWS, 100)
     expected = naive(data_dir, f"({shared_sql.STREAMED_COMMANDS})").trades
     assert_same_rows(streams.order_matching_stream(spark, data_dir), expected)
 
@@ -231,7 +265,7 @@ def test_matching_service_publishes_the_naive_events(spark, data_dir):
 
 
 def test_live_chain_makes_candles_of_the_naive_trades(spark, data_dir, configure):
-    configure(settings.REPLAY_BATCH_ROWS, 1300)
+    configure(settings.REPLAY_FILE_ROWS, 100)
     minutes, previous = defaultdict(list), {}
     for fill in naive(data_dir, f"({shared_sql.STREAMED_COMMANDS})").trades:
         symbol, price = fill["stock_symbol"], fill["matched_price"]

@@ -3,22 +3,38 @@
 A journal has one row per record, with one struct column for each kind that was asked for.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import fields
 from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
 
-from tickloom.operators.order_book import Order, OrderBook
-from tickloom.schemas import BUY, SELL, SYMBOL
+from tickloom.operators.order_book import RESUME, Order, OrderBook
+from tickloom.schemas import BUY, SELL, SYMBOL, ddl
 
 ORDER_SCHEMA = (
     "entry_seq BIGINT, order_id STRING, user_id STRING, order_type STRING, price DOUBLE, "
     "remaining_quantity BIGINT, filled_quantity BIGINT, filled_value DOUBLE"
 )
 
-NOTICE, FILL, QUOTE, LEVEL, ENTRY = "notice", "fill", "quote", "level", "entry"
+# A command's action, time, snapshot mark and fills so far, then the fields of its ``Order``.
+COMMAND_FIELDS = {
+    "action_type": "STRING",
+    "micros": "BIGINT",
+    "snapshot": "BOOLEAN",
+    "fills": "INT",
+    "seq": "BIGINT",
+    "order_id": "STRING",
+    "user_id": "STRING",
+    "order_type": "STRING",
+    "price": "DOUBLE",
+    "quantity": "BIGINT",
+    "filled_quantity": "BIGINT",
+    "filled_value": "DOUBLE",
+}
+
+NOTICE, FILL, QUOTE, LEVEL, ENTRY, PAUSE = "notice", "fill", "quote", "level", "entry", "pause"
 _RECORDS = {
     # A command took effect on this order.
     NOTICE: f"seq BIGINT, micros BIGINT, action_type STRING, target STRUCT<{ORDER_SCHEMA}>",
@@ -36,20 +52,10 @@ _RECORDS = {
     LEVEL: "seq BIGINT, order_type STRING, price DOUBLE, order_count BIGINT, quantity BIGINT",
     # A change to the book. An order that has left it has no remaining quantity.
     ENTRY: ORDER_SCHEMA,
+    # Matching stopped for lack of loaded orders. This command goes on where it left off.
+    PAUSE: ddl(COMMAND_FIELDS),
 }
 
-# A command's action, time and snapshot mark, then its fields in the order of ``Order``.
-COMMAND_COLUMNS = (
-    "action_type",
-    "micros",
-    "snapshot",
-    "seq",
-    "order_id",
-    "user_id",
-    "order_type",
-    "price",
-    "quantity",
-)
 _ORDER_COLUMNS = [field.name for field in fields(Order)]
 
 
@@ -66,16 +72,19 @@ def run_commands(log: pa.Table, opening: pa.Table | None, layout: pa.Schema) ->
     as_row = attrgetter(*_ORDER_COLUMNS)
     journal = {record: [] for record in layout.names[1:]}
 
-    for action, micros, snapshot, seq, *asked in _rows(log.sort_by("seq"), COMMAND_COLUMNS):
+    for action, micros, snapshot, fill_no, seq, *asked in _rows(log.sort_by("seq"), COMMAND_FIELDS):
         fill_price = None
         if order := book.resolve(action, Order(seq, *asked)):
-            if NOTICE in journal:
+            if NOTICE in journal and action != RESUME:
                 journal[NOTICE].append((seq, micros, action, as_row(order)))
-            for fill_no, (resting, size) in enumerate(book.submit(order), 1):
-                fill_price = resting.price
+            for resting, size in book.submit(order):
+                fill_no, fill_price = fill_no + 1, resting.price
                 if FILL in journal:
                     fill = (seq, micros, fill_no, size, as_row(order), as_row(resting))
                     journal[FILL].append(fill)
+        if book.paused:
+            journal[PAUSE].append((RESUME, micros, snapshot, fill_no, *as_row(order)))
+            break
         if QUOTE in journal:
             journal[QUOTE].append((seq, *book.quote(BUY), *book.quote(SELL), fill_price))
         if snapshot and LEVEL in journal:
@@ -90,9 +99,11 @@ def run_commands(log: pa.Table, opening: pa.Table | None, layout: pa.Schema) ->
 
 def _open_book(opening: pa.Table | None) -> OrderBook:
     """A row with a count of ``orders`` stands for a price level that is shown but cannot trade."""
-    book = OrderBook()
-    for count, *values in _rows(opening, ["orders", *_ORDER_COLUMNS]) if opening else ():
+    book, names = OrderBook(), ["orders", "last_loaded", *_ORDER_COLUMNS]
+    for count, last_loaded, *values in _rows(opening, names) if opening else ():
         order = Order(*values)
+        if last_loaded:
+            book.last_loaded.add(order.entry_seq)
         if count is None:
             book.rest(order)
         else:
@@ -100,7 +111,7 @@ def _open_book(opening: pa.Table | None) -> OrderBook:
     return book
 
 
-def _rows(table: pa.Table, names: Sequence[str]) -> zip:
+def _rows(table: pa.Table, names: Iterable[str]) -> zip:
     return zip(*(_values(table[name]) for name in names), strict=True)
 
 

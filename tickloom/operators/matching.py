@@ -3,13 +3,14 @@
 Symbols are independent and run in parallel. Within a symbol each command depends on the book that
 the previous one left, so a busy symbol cannot be spread over tasks that run side by side. It is
 matched in *turns* instead: each turn takes a bounded run of commands and, of a large book, only the
-orders that the run can reach, while the rest stays a distributed table. No task holds a long log
-or a large book, and a lost executor costs one turn.
+front that the run can reach, while the rest stays a distributed table. An order that sweeps through
+that front pauses, and resumes in the next turn. A turn writes only what it changed. No task holds a
+long log or a large book, and a lost executor costs one turn.
 
 The result is a ``journal``, which ``book_views`` turns into trades, events, quotes and depth.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,10 +22,11 @@ from tickloom.functions.numbers import is_finite
 from tickloom.functions.rules import first_failed, with_columns_once
 from tickloom.operators import keyed
 from tickloom.operators.journal import (
-    COMMAND_COLUMNS,
+    COMMAND_FIELDS,
     ENTRY,
     LEVEL,
     ORDER_SCHEMA,
+    PAUSE,
     QUOTE,
     journal_schema,
     run_commands,
@@ -32,11 +34,18 @@ from tickloom.operators.journal import (
 from tickloom.operators.series import SEGMENT, Series
 from tickloom.schemas import BUY, CANCEL, NEW, SELL, SYMBOL, UPDATE
 from tickloom.settings import COMMANDS_PER_TURN, WHOLE_BOOK_ORDERS
+from tickloom.sources.store import KeyedTable, Table
 from tickloom.workspace import checkpoint, join_side, scratch_folder
 
 BOOK_SCHEMA = f"{SYMBOL} STRING, {ORDER_SCHEMA}"
 BOOK_KEYS = (SYMBOL, "entry_seq")
 
+# The columns that commands may leave out.
+_DEFAULTS = {"snapshot": False, "fills": 0, "filled_quantity": 0, "filled_value": 0.0}
+
+# However low the limit on loaded orders is set, a turn gets this far.
+_SHORTEST_FRONT = 16
+
 
 def normalize_commands(commands: DataFrame) -> DataFrame:
     """Clean commands for matching, and give those that cannot be matched a ``reject_reason``.
@@ -72,20 +81,23 @@ def match_orders(
 ) -> DataFrame:
     """Match accepted commands in ``seq`` order and return the journal of these ``records``.
 
-    NEW trades at the resting orders' prices and rests any remainder. CANCEL removes the orders
-    with its id. UPDATE does too, then enters the oldest of them anew, so it loses its place.
-    ``book`` holds the orders that rest beforehand.
+    NEW trades at the resting orders' prices and rests any remainder. CANCEL removes the BUY orders
+    with its id or, if there are none, the SELL orders. UPDATE does too, then enters the oldest of
+    them anew, so it loses its place. ``book`` holds the orders that rest beforehand, and should be
+    cheap to read again.
     """
-    if "snapshot" not in commands.columns:
-        commands = commands.withColumn("snapshot", F.lit(False))
-    commands = commands.withColumn("micros", F.unix_micros("command_time"))
-    commands = commands.select(SYMBOL, *COMMAND_COLUMNS)
+    missing = {name: F.lit(_DEFAULTS[name]) for name in _DEFAULTS.keys() - set(commands.columns)}
+    commands = commands.withColumns(missing | {"micros": F.unix_micros("command_time")})
+    commands = commands.select(SYMBOL, *COMMAND_FIELDS)
     per_turn = COMMANDS_PER_TURN.get(commands.sparkSession)
     logs = Series.of(commands, [SYMBOL], ["seq"], segment_rows=per_turn)
-    journal = _match(logs.short, records, book)
+    if book is None or _is_small(book):
+        journal = _match(logs.short, records, None if book is None else _whole(book))
+    else:
+        journal = _match_in_turns([logs.short], records, book)
     if logs.long is None:
         return journal
-    return journal.unionByName(_match_in_turns(logs.long, records, book))
+    return journal.unionByName(_match_in_turns(list(_turns(logs.long)), records, book))
 
 
 def book_changes(journal: DataFrame) -> DataFrame:
@@ -99,49 +111,64 @@ def in_priority(book: DataFrame) -> Series:
     return Series.of(ranked, [SYMBOL, "order_type"], ["price_rank", "entry_seq"])
 
 
-def _match_in_turns(
-    segments: DataFrame, records: Sequence[str], book: DataFrame | None
-) -> DataFrame:
-    """Match the first segment of every long log, then the second, and so on."""
+def _turns(segments: DataFrame) -> Iterator[DataFrame]:
+    """The first segment of every long log, then the second, and so on."""
     spark = segments.sparkSession
-    folder = scratch_folder(spark)
+    folder = f"{scratch_folder(spark)}/commands"
     turn_no = F.row_number().over(Window.partitionBy(SYMBOL).orderBy(SEGMENT))
     turns = join_side(segments.select(SYMBOL, SEGMENT).distinct().withColumn("turn", turn_no))
-    segments.join(turns, [SYMBOL, SEGMENT]).write.partitionBy("turn").parquet(f"{folder}/commands")
-    if book is not None:
-        book = keyed.lookup(book, turns, [SYMBOL])
-
-    others = [record for record in records if record != ENTRY]
+    segments.join(turns, [SYMBOL, SEGMENT]).write.partitionBy("turn").parquet(folder)
     for turn in range(1, (turns.agg(F.max("turn")).first()[0] or 0) + 1):
-        commands = spark.read.parquet(f"{folder}/commands/turn={turn}").drop(SEGMENT)
-        _match(commands, [*others, ENTRY], book).write.parquet(f"{folder}/journal/turn={turn}")
-        changes = book_changes(spark.read.parquet(f"{folder}/journal/turn={turn}"))
-        book = changes if book is None else keyed.upsert(book, changes, BOOK_KEYS)
-        book = checkpoint(book.where("remaining_quantity > 0").hint("rebalance"))
-
-    written = spark.read.parquet(f"{folder}/journal")
-    journal = written.where(F.isnull(ENTRY))
-    if ENTRY in records:
-        entries = written.where(F.isnotnull(ENTRY)).select("*", f"{ENTRY}.entry_seq")
-        journal = journal.unionByName(keyed.latest(entries, BOOK_KEYS, "turn").drop("entry_seq"))
-    return journal.select(SYMBOL, *records)
-
-
-def _match(commands: DataFrame, records: Sequence[str], book: DataFrame | None) -> DataFrame:
-    """Match a bounded run of commands per symbol, each run in one task."""
+        yield spark.read.schema(segments.drop(SEGMENT).schema).parquet(f"{folder}/turn={turn}")
+
+
+def _match_in_turns(
+    turns: list[DataFrame], records: Sequence[str], opening: DataFrame | None
+) -> DataFrame:
+    """Match runs of commands one after the other, laying their changes over the opening book."""
+    spark = turns[0].sparkSession
+    folder, kept = scratch_folder(spark), [*dict.fromkeys([*records, ENTRY, PAUSE])]
+    journals = Table(spark, f"{folder}/journal", journal_schema(kept))
+    changes = KeyedTable(spark, f"{folder}/changes", BOOK_SCHEMA, BOOK_KEYS)
+    with_levels = QUOTE in records or LEVEL in records
+    while turns:
+        commands, book = turns.pop(0), changes.read()
+        book = book if opening is None else keyed.upsert(opening, book, BOOK_KEYS)
+        symbols = commands.select(SYMBOL).distinct()
+        book = keyed.lookup(book.where("remaining_quantity > 0"), symbols, [SYMBOL])
+        loaded = _whole(book) if _is_small(book) else _within_reach(book, commands, with_levels)
+        journal = journals.append(_match(commands, kept, loaded)).read()
+        changes.upsert(book_changes(journal))
+        resumed = journal.where(F.isnotnull(PAUSE)).select(SYMBOL, f"{PAUSE}.*")
+        if not resumed.isEmpty():
+            later = commands.join(resumed.selectExpr(SYMBOL, "seq AS paused"), SYMBOL)
+            turns.insert(0, checkpoint(later.where("seq > paused").drop("paused").union(resumed)))
+
+    entries = changes.read().select(SYMBOL, F.struct(*changes.schema.names[1:]).alias(ENTRY))
+    others = journals.read().where(F.isnull(ENTRY) & F.isnull(PAUSE))
+    whole = others.unionByName(entries.where(F.lit(ENTRY in records)), allowMissingColumns=True)
+    return whole.select(SYMBOL, *records)
+
+
+def _is_small(book: DataFrame) -> bool:
+    largest = book.groupBy(SYMBOL).count().agg(F.max("count")).first()[0] or 0
+    return largest <= WHOLE_BOOK_ORDERS.get(book.sparkSession)
+
+
+def _whole(book: DataFrame) -> DataFrame:
+    return book.selectExpr("*", "bigint(NULL) AS orders", "false AS last_loaded")
+
+
+def _match(commands: DataFrame, records: Sequence[str], loaded: DataFrame | None) -> DataFrame:
+    """Match a bounded run of commands per symbol against its ``loaded`` orders, in one task."""
     schema = StructType.fromDDL(journal_schema(records))
     layout = to_arrow_schema(schema)
     logs = keyed.spread(commands, SYMBOL).groupBy(SYMBOL)
-    if book is None:
+    if loaded is None:
         return logs.applyInArrow(lambda log: run_commands(log, None, layout), schema)
-    active = keyed.lookup(book, commands.select(SYMBOL).distinct(), [SYMBOL])
-    largest = active.groupBy(SYMBOL).count().agg(F.max("count")).first()[0] or 0
-    if largest <= WHOLE_BOOK_ORDERS.get(commands.sparkSession):
-        opening = active.selectExpr("*", "bigint(NULL) AS orders")
-    else:
-        opening = _within_reach(book, commands, with_levels=QUOTE in records or LEVEL in records)
-    return logs.cogroup(opening.groupBy(SYMBOL)).applyInArrow(
-        lambda log, resting: run_commands(log, resting, layout), schema
+    return logs.cogroup(loaded.groupBy(SYMBOL)).applyInArrow(
+        lambda log, resting: run_commands(log, resting, layout) if log else layout.empty_table(),
+        schema,
     )
 
 
@@ -149,9 +176,10 @@ def _within_reach(book: DataFrame, commands: DataFrame, with_levels: bool) -> Da
     """The resting orders that these commands could touch.
 
     They are the orders that a command names, and those at the front of each side, up to the first
-    that would outlast all the quantity which the commands can bring in. The orders behind it can
-    never trade; ``with_levels`` they are summed up per price, as rows that count their
-    ``orders``. Otherwise orders priced beyond every command need not even be ranked.
+    that would outlast all the quantity which the commands can bring in. A front that is too long
+    ends early, at a ``last_loaded`` order. The orders behind it cannot trade in this turn;
+    ``with_levels`` they are summed up per price, as rows that count their ``orders``. Otherwise
+    orders priced beyond every command need not even be ranked.
     """
     named_ids = commands.where(F.col("action_type") != NEW)
     named = keyed.lookup(book, named_ids, [SYMBOL, "order_id"])
@@ -170,9 +198,11 @@ def _within_reach(book: DataFrame, commands: DataFrame, with_levels: bool) -> Da
     if not with_levels:
         unnamed = unnamed.where(f"IF(order_type = '{BUY}', price >= lowest, price <= highest)")
     size = F.col("remaining_quantity").cast("decimal(20)")
-    queued = in_priority(unnamed).running(depth=(F.sum, size)).rows
-    reachable = F.expr("depth - remaining_quantity <= incoming")
-    opening = named.unionByName(queued.where(reachable).select(*named.columns))
+    queued = in_priority(unnamed).running(depth=(F.sum, size), place=(F.sum, F.lit(1))).rows
+    last = max(WHOLE_BOOK_ORDERS.get(book.sparkSession), _SHORTEST_FRONT)
+    reachable = F.expr(f"depth - remaining_quantity <= incoming AND place <= {last}")
+    front = queued.where(reachable).selectExpr(*named.columns, f"place = {last} AS last_loaded")
+    opening = named.unionByName(front, allowMissingColumns=True)
     levels = (
         queued.where(~reachable & F.lit(with_levels))
         .groupBy(SYMBOL, "order_type", "price")

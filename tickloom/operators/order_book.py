@@ -6,6 +6,9 @@ from dataclasses import dataclass, replace
 
 from tickloom.schemas import BUY, NEW, SELL, UPDATE
 
+# The action that goes on with an order which had to pause.
+RESUME = "RESUME"
+
 _OPPOSITE = {BUY: SELL, SELL: BUY}
 
 # Multiplied by this, a better price is a smaller number on both sides.
@@ -34,6 +37,9 @@ class OrderBook:
         self._queues: dict[str, list[tuple[float, int, Order]]] = {BUY: [], SELL: []}
         self._by_id: dict[str, dict[int, Order]] = {}
         self.levels: dict[tuple[str, float], list[int]] = {}
+        # The entries of the orders behind which a side has more orders that were not loaded.
+        self.last_loaded: set[int] = set()
+        self.paused = False
 
     def __iter__(self) -> Iterator[Order]:
         return (order for namesakes in self._by_id.values() for order in namesakes.values())
@@ -54,13 +60,15 @@ class OrderBook:
         """The order that a command is about, taken out of the book and ready to be submitted.
 
         A cancelled order has nothing remaining. An updated one keeps its side, user and fills, and
-        also any price or quantity that was not asked for. An unknown id gives ``None``.
+        also any price or quantity that was not asked for. An id that rests on both sides means the
+        BUY orders, and an unknown one gives ``None``.
         """
-        if action == NEW:
+        if action in (NEW, RESUME):
             return asked
         namesakes = self._by_id.get(asked.order_id)
         if not namesakes:
             return None
+        namesakes = {seq: o for seq, o in namesakes.items() if o.order_type == BUY} or namesakes
         oldest = namesakes[min(namesakes)]
         price, quantity = asked.price, asked.remaining_quantity
         renewed = replace(
@@ -77,6 +85,7 @@ class OrderBook:
         """Trade the order as far as its limit allows and rest the remainder.
 
         Yields the resting order and the quantity of each fill, after booking it on both orders.
+        If it gets as far as a ``last_loaded`` order, the book is ``paused`` and nothing rests.
         """
         other_side = _OPPOSITE[order.order_type]
         limit = _SIGN[other_side] * order.price
@@ -85,6 +94,9 @@ class OrderBook:
             if resting is None or _SIGN[other_side] * resting.price > limit:
                 self.rest(order)
                 return
+            if resting.entry_seq in self.last_loaded:
+                self.paused = True
+                return
             quantity = min(order.remaining_quantity, resting.remaining_quantity)
             for party in (order, resting):
                 party.filled_quantity += quantity
