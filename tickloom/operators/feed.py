@@ -28,12 +28,23 @@ def feed_columns(periods: Periods) -> list[str]:
 
 
 def with_indicators(series: Series, periods: Periods = STANDARD_PERIODS) -> DataFrame:
-    """Add the nine indicators, ``prev_price`` and the signals. Tasks stream their rows.
+    """Add the nine indicators, ``prev_price`` and the signals."""
+    return with_signals(_scanned(series, periods, averages_only=False), periods)
+
+
+def with_averages(series: Series, periods: Periods = STANDARD_PERIODS) -> DataFrame:
+    """Add only the exponential average and the three values of MACD."""
+    return _scanned(series, periods, averages_only=True)
+
+
+def _scanned(series: Series, periods: Periods, averages_only: bool) -> DataFrame:
+    """Add the columns of ``scan``. Tasks stream their rows.
 
     The segments of a long series are first summarised in parallel. Chaining the summaries gives
     the memory that each segment starts from, which reaches it as one extra row that sorts first.
     """
-    added = dict.fromkeys([*periods.columns, "prev_price"], "DOUBLE")
+    names = periods.averages if averages_only else [*periods.columns, "prev_price"]
+    added = dict.fromkeys(names, "DOUBLE")
     schema = f"{series.short.schema.toNullable().toDDL()}, {ddl(added)}"
     rows, group = series.short.selectExpr("*", "string(NULL) AS memory"), series.keys
     if series.long is not None:
@@ -41,13 +52,12 @@ def with_indicators(series: Series, periods: Periods = STANDARD_PERIODS) -> Data
         for more in (series.own_rows(), _opening_memories(series, periods)):
             rows = rows.unionByName(more, allowMissingColumns=True)
     ordered = keyed.spread(rows, *group).sortWithinPartitions(*group, *series.order).drop(SEGMENT)
-    scanned = ordered.mapInArrow(partial(_scan_batches, periods, series.keys), schema)
-    return with_signals(scanned, periods)
+    return ordered.mapInArrow(partial(_scan_batches, periods, averages_only, series.keys), schema)
 
 
 def ema(series: Series, period: int = Periods.ema) -> DataFrame:
     """Add ``ema_PERIOD``: the exponential average, starting at the series' first price."""
-    smoothed = with_indicators(series, Periods(ema=period))
+    smoothed = with_averages(series, Periods(ema=period))
     return smoothed.select(*series.short.columns, f"ema_{period}")
 
 
@@ -58,7 +68,7 @@ def macd(
     signal: int = Periods.macd_signal,
 ) -> DataFrame:
     """Add the fast minus the slow exponential average, its own average, and their difference."""
-    smoothed = with_indicators(series, Periods(macd_fast=fast, macd_slow=slow, macd_signal=signal))
+    smoothed = with_averages(series, Periods(macd_fast=fast, macd_slow=slow, macd_signal=signal))
     return smoothed.select(*series.short.columns, "macd_line", "macd_signal", "macd_hist")
 
 
@@ -97,7 +107,7 @@ def _opening_memories(series: Series, periods: Periods) -> DataFrame:
 
 
 def _scan_batches(
-    periods: Periods, keys: list[str], batches: Iterator[pa.RecordBatch]
+    periods: Periods, averages_only: bool, keys: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Scan a task's sorted rows. A series that goes on in the next batch keeps its memory."""
     memory, last_key = NO_HISTORY, None
@@ -111,7 +121,7 @@ def _scan_batches(
         if len(rows):
             changed = [pc.not_equal(rows[name][1:], rows[name][:-1]) for name in keys]
             starts = np.flatnonzero(np.any(changed, axis=0)) + 1
-            values, memory = scan(periods, *_trades(rows), memory, starts)
+            values, memory = scan(periods, *_trades(rows), memory, starts, averages_only)
             for name, column in values.items():
                 rows = rows.append_column(name, pa.array(column, from_pandas=True))
             yield rows.drop_columns("memory")

@@ -14,8 +14,6 @@ from numpy.lib.stride_tricks import sliding_window_view
 # Stands in for a mean loss of zero in RSI.
 NO_LOSS = 1e-9
 
-MEMORY_SCHEMA = "recent ARRAY<DOUBLE>, gaps ARRAY<DOUBLE>, value DOUBLE, quantity BIGINT"
-
 
 @dataclass(frozen=True)
 class Periods:
@@ -47,6 +45,11 @@ class Periods:
         levels = [f"sma_{self.sma}", f"ema_{self.ema}", "vwap", f"rsi_{self.rsi}"]
         return [*levels, "macd_line", "macd_signal", "macd_hist", "bb_upper", "bb_lower"]
 
+    @property
+    def averages(self) -> list[str]:
+        """The four of them that are made of exponential averages."""
+        return [f"ema_{self.ema}", "macd_line", "macd_signal", "macd_hist"]
+
 
 STANDARD_PERIODS = Periods()
 
@@ -70,6 +73,7 @@ def scan(
     quantities: np.ndarray,
     memory: Memory,
     starts: Sequence[int] = (),
+    averages_only: bool = False,
 ) -> tuple[dict[str, np.ndarray], Memory]:
     """The indicators and ``prev_price``, NaN where undefined, and the memory after the last row.
 
@@ -81,6 +85,19 @@ def scan(
     changes = np.where(age > 0, np.diff(known, prepend=0), 0)
     age = age[held:]
 
+    *decays, keep = periods.decays
+    gaps = [_accumulate(-d * changes[held:], d, age, gap) for d, gap in zip(decays, memory.gaps)]
+    line = gaps[1] - gaps[2]
+    signal = _accumulate((1 - keep) * line, keep, age, memory.gaps[3])
+
+    value = _accumulate(prices * quantities, 1, age, memory.value)
+    quantity = _accumulate(quantities, 1, age, memory.quantity)
+    last_gaps = [float(gap[-1]) for gap in (*gaps, signal)]
+    recent = known[-min(periods.reach, age[-1] + 1) :].tolist()
+    after = Memory(recent, last_gaps, float(value[-1]), int(quantity[-1]))
+    if averages_only:
+        return dict(zip(periods.averages, (prices + gaps[0], line, signal, line - signal))), after
+
     def frames(values: np.ndarray, size: int, centre: np.ndarray | float = 0.0) -> np.ndarray:
         rows = sliding_window_view(np.append(np.zeros(size - 1), values), size)[held:]
         return np.where(np.arange(size)[::-1] <= age[:, None], rows - centre, 0)
@@ -98,22 +115,12 @@ def scan(
     gain, loss = mean(np.maximum(moves, 0)), mean(np.maximum(-moves, 0))
     rsi = 100 - 100 / (1 + gain / np.where(loss == 0, NO_LOSS, loss))
 
-    *decays, keep = periods.decays
-    gaps = [_accumulate(-d * changes[held:], d, age, gap) for d, gap in zip(decays, memory.gaps)]
-    line = gaps[1] - gaps[2]
-    signal = _accumulate((1 - keep) * line, keep, age, memory.gaps[3])
-
-    value = _accumulate(prices * quantities, 1, age, memory.value)
-    quantity = _accumulate(quantities, 1, age, memory.quantity)
     vwap = value / np.where(quantity == 0, np.nan, quantity)
-
     middle = prices + shift
     values = (sma, prices + gaps[0], vwap, rsi, line, signal, line - signal)
     columns = dict(zip(periods.columns, (*values, middle + margin, middle - margin), strict=True))
     columns["prev_price"] = np.where(age > 0, np.roll(known, 1)[held:], np.nan)
-    last_gaps = [float(gap[-1]) for gap in (*gaps, signal)]
-    recent = known[-min(periods.reach, age[-1] + 1) :].tolist()
-    return columns, Memory(recent, last_gaps, float(value[-1]), int(quantity[-1]))
+    return columns, after
 
 
 def _ages(length: int, starts: np.ndarray) -> np.ndarray:

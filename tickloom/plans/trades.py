@@ -54,7 +54,7 @@ def trade_rsi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_ema_macd(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exponential average and MACD at every trade, over each stock's whole history."""
-    smoothed = feed.with_indicators(_prices(spark, data_dir))
+    smoothed = feed.with_averages(_prices(spark, data_dir))
     return smoothed.select(*_TRADE, "ema_10", "macd_line", "macd_signal", "macd_hist")
 
 
