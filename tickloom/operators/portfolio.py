@@ -1,12 +1,30 @@
 """What users own after their trades, and what it is worth."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.clock import market_date
+from tickloom.operators.series import Series
 from tickloom.operators.trades import PRICE, QUANTITY, TIME, settled
 from tickloom.schemas import SYMBOL
 from tickloom.workspace import checkpoint, join_side
 
+_POSITION = ["user_id", SYMBOL]
+
+# What a run of trades does, as two linear functions of the mean price before it: the mean price
+# after it is ``keeps * before + adds``, and its gain is ``proceeds - costs * before``.
+_COMPOSED = """inline(array(aggregate(
+    steps,
+    named_struct('keeps', 1D, 'adds', 0D, 'costs', 0D, 'proceeds', 0D),
+    (run, step) -> named_struct(
+        'keeps', run.keeps * step.keeps,
+        'adds', run.adds * step.keeps + step.adds,
+        'costs', run.costs + step.closed * run.keeps,
+        'proceeds', run.proceeds + step.closed * (step.price - run.adds)))))"""
+
 
 def holdings(trades: DataFrame) -> DataFrame:
     """Each user's shares bought, sold and held per stock, mean purchase price and cash flow."""
@@ -56,3 +74,63 @@ def valuations(accounts: DataFrame, trades: DataFrame) -> DataFrame:
             "position_count",
         )
     )
+
+
+def realized_gains(trades: DataFrame, run_length: int = 10_000) -> DataFrame:
+    """Each user's position, mean price, closed shares and realized gain per stock and market day.
+
+    Shares that enlarge a position, long or short, change its mean price. Shares that reduce it
+    realize their distance from that price. A trade that crosses zero does both; self-trades count
+    for nothing. Runs of up to ``run_length`` trades are summarised side by side, so only their
+    summaries are walked in order.
+    """
+    sides = f"stack(2, buy_user_id, {QUANTITY}, sell_user_id, -{QUANTITY}) AS (user_id, shares)"
+    legs = checkpoint(
+        settled(trades)
+        .where("NOT buy_user_id <=> sell_user_id")
+        .selectExpr("seq", SYMBOL, TIME, f"{PRICE} AS price", sides)
+        .where("user_id IS NOT NULL")
+    )
+    series = Series.of(legs, _POSITION, [TIME, "seq"])
+    # Closed shares have the sign of the position that they reduce.
+    closed = "least(greatest(-shares, least(before, 0)), greatest(before, 0))"
+    step = """struct(number, price, closed,
+        coalesce(try_divide(before - closed, quantity), 0) AS keeps,
+        coalesce(try_divide(shares + closed, quantity), 0) * price AS adds)"""
+    runs = (
+        series.running(quantity=(F.sum, "shares"), number=(F.sum, F.lit(1)))
+        .rows.withColumn("before", F.col("quantity") - F.col("shares"))
+        .withColumn("closed", F.expr(closed))
+        .withColumns({"market_date": market_date(TIME), "run": F.expr(f"number DIV {run_length}")})
+        .groupBy(*_POSITION, "market_date", "run")
+        .agg(
+            F.min("number").alias("number"),
+            F.max_by("quantity", "number").alias("quantity"),
+            F.sum(F.abs("closed")).alias("closed"),
+            F.sort_array(F.collect_list(F.expr(step))).alias("steps"),
+        )
+        .selectExpr("* EXCEPT (steps, run)", _COMPOSED)
+    )
+    return (
+        runs.repartition(*_POSITION)
+        .sortWithinPartitions(*_POSITION, "number")
+        .mapInArrow(_with_opening_mean, f"{runs.schema.toNullable().toDDL()}, opening DOUBLE")
+        .groupBy(*_POSITION, "market_date")
+        .agg(
+            F.max_by("quantity", "number").alias("quantity"),
+            F.expr("max_by(IF(quantity = 0, NULL, keeps * opening + adds), number) AS mean_price"),
+            F.sum("closed").alias("closed_quantity"),
+            F.expr("sum(proceeds - costs * opening) AS realized_gain"),
+        )
+    )
+
+
+def _with_opening_mean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the mean price before each run. A position's first run does not depend on it."""
+    mean = 0.0
+    for batch in batches:
+        openings = []
+        for keeps, adds in zip(batch["keeps"].to_numpy(), batch["adds"].to_numpy(), strict=True):
+            openings.append(mean)
+            mean = keeps * mean + adds
+        yield batch.append_column("opening", pa.array(openings, pa.float64()))

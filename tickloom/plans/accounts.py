@@ -36,3 +36,8 @@ def user_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cash, market value and equity of every account after the trades."""
     return portfolio.valuations(*read_tables(spark, data_dir, "accounts", "trades"))
+
+
+def realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's position, its mean price and the gain realized, per stock and market day."""
+    return portfolio.realized_gains(read_table(spark, data_dir, "trades"))

@@ -93,3 +93,29 @@ FROM accounts a
 LEFT JOIN ({USER_HOLDINGS}) h ON h.user_id = a.user_id::VARCHAR
 LEFT JOIN prices USING (stock_symbol)
 GROUP BY a.user_id, balance"""
+
+REALIZED_GAINS = f"""
+WITH RECURSIVE legs AS MATERIALIZED (
+    SELECT user_id, stock_symbol, {sql.market_date("trade_timestamp")} AS market_date,
+        matched_price AS price, side * matched_quantity AS shares,
+        row_number() OVER (PARTITION BY user_id, stock_symbol ORDER BY trade_timestamp, seq) AS n
+    FROM (
+        SELECT *, unnest([buy_user_id, sell_user_id]) AS user_id, unnest([1, -1]) AS side
+        FROM ({sql.SETTLED_TRADES}) WHERE buy_user_id IS DISTINCT FROM sell_user_id)
+    WHERE user_id IS NOT NULL
+), walk(user_id, stock_symbol, market_date, n, held, mean, closed, gain) AS (
+    SELECT user_id, stock_symbol, market_date, n, shares, price, 0::BIGINT, 0::DOUBLE
+    FROM legs WHERE n = 1
+    UNION ALL
+    SELECT l.user_id, l.stock_symbol, l.market_date, l.n, held + shares,
+        CASE WHEN sign(held) <> -sign(shares) THEN (held * mean + shares * price) / (held + shares)
+            WHEN abs(shares) > abs(held) THEN price ELSE mean END,
+        CASE WHEN sign(held) = -sign(shares) THEN least(abs(held), abs(shares)) ELSE 0 END AS shut,
+        shut * sign(held) * (price - mean)
+    FROM walk w
+    JOIN legs l ON l.user_id = w.user_id AND l.stock_symbol = w.stock_symbol AND l.n = w.n + 1
+)
+SELECT user_id, stock_symbol, market_date, last(held ORDER BY n) AS quantity,
+    CASE WHEN quantity <> 0 THEN last(mean ORDER BY n) END AS mean_price,
+    sum(closed)::BIGINT AS closed_quantity, sum(gain) AS realized_gain
+FROM walk GROUP BY 1, 2, 3"""
