@@ -5,7 +5,10 @@ from unittest import mock
 
 import pytest
 
+from tests.support import assert_same_rows, run_sql
 from tickloom.__main__ import COMMANDS, main
+from tickloom.jobs.daily_bars import monthly_store
+from tickloom.plans.loads_sql import END_OF_DAY_REFRESH
 
 # What each job and service needs to be told, and one output that it must fill.
 RUNS = {
@@ -16,6 +19,8 @@ RUNS = {
     "job answer_requests": "topics/orders_raw",
     "job update_holdings": "tables/holdings",
     "job retrain --as-of 2025-11-28": "tables/models",
+    "job forecast": "tables/forecasts",
+    "service order_flow --once": "tables/live_orders",
     "service matching --once": "topics/matched_orders",
     "service order_state --once": "tables/order_history",
     "service trade_archive --once": "tables/trades",
@@ -54,6 +59,23 @@ def test_jobs_and_services_fill_the_warehouse(spark, warehouse_after, line):
     assert not spark.read.parquet(str(warehouse_after(line) / RUNS[line])).isEmpty()
 
 
+def test_the_daily_job_gives_the_months_of_its_query(spark, sample_dir, tmp_path):
+    main(["job", "load_daily", sample_dir, str(tmp_path), "--as-of", "2025-11-28"])
+    months = monthly_store(spark, f"{tmp_path}/tables/monthly").read()
+    assert_same_rows(months, run_sql(sample_dir, END_OF_DAY_REFRESH))
+    published = spark.read.parquet(f"{tmp_path}/topics/daily_bars").count()
+    assert published == sum(row.new_bars for row in months.collect())
+
+
+def test_forecasts_come_from_the_models_that_retraining_stored(spark, tiny_dir, tmp_path):
+    main(["job", "retrain", tiny_dir, str(tmp_path), "--as-of", "2025-11-25"])
+    stored = sorted((tmp_path / "tables/models").rglob("*"))
+    main(["job", "forecast", tiny_dir, str(tmp_path)])
+    forecasts = spark.read.parquet(f"{tmp_path}/tables/forecasts")
+    assert not forecasts.where("step = 15 AND version = 1").isEmpty()
+    assert sorted((tmp_path / "tables/models").rglob("*")) == stored
+
+
 def test_everything_is_listed(capsys):
     main(["list"])
     listed = [line.split()[:2] for line in capsys.readouterr().out.splitlines()]

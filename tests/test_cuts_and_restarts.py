@@ -1,10 +1,13 @@
 """Queries still return what their SQL says when their work is cut into segments or batches."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
-from tests.support import assert_same_rows, run_sql, sql_of
+from tests.support import ARROW_BATCH_ROWS, Stopped, assert_same_rows, run_sql, sql_of
 from tickloom import settings
 from tickloom.catalog import named_queries
+from tickloom.plans import streams
 
 QUERIES = named_queries()
 
@@ -24,6 +27,7 @@ SEGMENT_ROWS = {
     "order_event_audit": 5,
     "login_lockouts": 3,
     "login_sessions": 5,
+    "realized_gains": 20,
 }
 
 
@@ -33,20 +37,51 @@ def test_cutting_series_changes_nothing(spark, sample_dir, cut_series, name):
     assert_same_rows(QUERIES[name](spark, sample_dir), run_sql(sample_dir, sql_of(QUERIES[name])))
 
 
+@pytest.fixture
+def starts(monkeypatch) -> list:
+    """Stop a replayed service after each batch and start it again. Gives each start's batches."""
+    runs, for_each_batch, work_off = [], DataStreamWriter.foreachBatch, streams._work_off
+
+    def one_batch(writer: DataStreamWriter, handle) -> DataStreamWriter:
+        def guarded(batch, batch_id: int) -> None:
+            if runs[-1]:
+                raise Stopped
+            runs[-1].append(batch_id)
+            handle(batch, batch_id)
+
+        runs.append([])
+        return for_each_batch(writer, guarded)
+
+    def restarting(*arguments) -> None:
+        try:
+            work_off(*arguments)
+        except StreamingQueryException as error:
+            assert "Stopped" in str(error)
+            restarting(*arguments)
+
+    monkeypatch.setattr(DataStreamWriter, "foreachBatch", one_batch)
+    monkeypatch.setattr(streams, "_work_off", restarting)
+    return runs
+
+
 @pytest.mark.parametrize(
-    ("name", "batch_rows"),
+    ("name", "file_rows"),
     [
-        ("price_alert_stream", 1300),
-        ("volume_alert_stream", 1300),
-        ("price_volume_alert_stream", 1300),
-        ("indicator_alert_stream", 1300),
-        ("order_state_stream", 1300),
-        ("trade_archive_stream", 1300),
-        ("live_day_candle_stream", 2100),
-        ("minute_prediction_stream", 2100),
-        ("login_lockout_stream", 700),
+        ("price_alert_stream", 150),
+        ("volume_alert_stream", 150),
+        ("price_volume_alert_stream", 150),
+        ("indicator_alert_stream", 150),
+        ("order_state_stream", 100),
+        ("trade_archive_stream", 150),
+        ("live_day_candle_stream", 525),
+        ("minute_prediction_stream", 525),
+        ("login_lockout_stream", 70),
     ],
 )
-def test_restarting_between_batches_changes_nothing(spark, sample_dir, configure, name, batch_rows):
-    configure(settings.REPLAY_BATCH_ROWS, batch_rows)
+def test_restarts_and_small_chunks_change_nothing(
+    spark, sample_dir, configure, starts, name, file_rows
+):
+    configure(settings.REPLAY_FILE_ROWS, file_rows)
+    configure(ARROW_BATCH_ROWS, 17)
     assert_same_rows(QUERIES[name](spark, sample_dir), run_sql(sample_dir, sql_of(QUERIES[name])))
+    assert len(starts) > 1

@@ -6,29 +6,36 @@ The messages, broken ones included, and the login attempts are made up for the t
 import json
 from datetime import timedelta
 from functools import partial
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import (
+    ARROW_BATCH_ROWS,
     assert_same_rows,
     at,
     column,
-    run_sql,
+    records,
     stock_list,
     stop_before,
     table,
     trade,
     tuples,
 )
+from tickloom import settings
 from tickloom.jobs.orders import history_table, import_orders, order_table
 from tickloom.operators.feed import indicator_feed
 from tickloom.operators.price_scan import Periods
 from tickloom.operators.trades import price_series
-from tickloom.plans import shared_sql, streams
+from tickloom.plans import streams
 from tickloom.schemas import TABLES
+from tickloom.sources.store import Table
+from tickloom.sources.tables import stream_table
 from tickloom.sources.topics import Topic
 from tickloom.streaming import alerts, candles, indicators, logins, orders
+from tickloom.streaming.folding import Fold
+from tickloom.streaming.replay import replay
 
 
 class Inbox:
@@ -68,6 +75,11 @@ def path(tmp_path):
     return lambda name: str(tmp_path / name)
 
 
+@pytest.fixture
+def without_reading_tables():
+    return mock.patch.object(Table, "_scan", side_effect=AssertionError("a table was read"))
+
+
 def test_candles_are_republished_until_their_minute_is_closed(spark, inbox, path):
     sink = Topic(spark, path("candles"))
     batches = [
@@ -84,7 +96,12 @@ def test_candles_are_republished_until_their_minute_is_closed(spark, inbox, path
         (at(0), 9.0, 10.0, 200),
         (at(60), 20.0, 21.0, 200),
     ]
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    (state,) = query.lastProgress["stateOperators"]
+    assert state["numRowsTotal"] == 1 and "rocksdbSstFileSize" in state["customMetrics"]
+
+    current = records(sink.read_current(candles.CANDLE_SCHEMA))
+    sink.compact()
+    assert_same_rows(sink.read_current(candles.CANDLE_SCHEMA), current)
 
 
 def test_a_volume_alert_is_updated_by_late_trades_and_corrections(spark, inbox, path):
@@ -102,6 +119,8 @@ def test_a_volume_alert_is_updated_by_late_trades_and_corrections(spark, inbox,
     published = sink.read_fields("window_start TIMESTAMP, total_volume BIGINT")
     assert tuples(published, *names) == [(at(0), 1001), (at(60), 1000), (at(60), 1001)]
     assert tuples(alerts.standing_volume_alerts(log), *names) == [(at(0), 1001)]
+    log.compact()
+    assert tuples(alerts.standing_volume_alerts(log), *names) == [(at(0), 1001)]
 
 
 def test_a_failed_batch_alerts_once_and_keeps_the_last_price(spark, inbox, path):
@@ -152,12 +171,50 @@ def test_indicators_continue_with_any_periods_or_start_afresh(spark, inbox, path
     assert (first["symbol"], first["SMA_3"], first["BB_upper"]) == ("AAA", 10.0, None)
 
 
-def test_a_log_in_one_batch_gets_indicators_in_time_order(spark, hostile_dir):
-    priced = f"FROM ({shared_sql.STREAMED_TRADES}) WHERE {shared_sql.IS_PRICED}"
-    result = streams.indicator_stream_per_batch(spark, hostile_dir)
-    everything = shared_sql.with_indicators(priced, "trade_timestamp, seq")
-    sql = f"SELECT {', '.join(result.columns)} FROM ({everything})"
-    assert_same_rows(result, run_sql(hostile_dir, sql))
+def test_indicators_start_afresh_every_minute_however_the_log_is_cut(spark, tmp_path, configure):
+    trades = [trade(n * 37 % 50, 10.0 + n * n % 7) for n in range(90)]
+    encode = partial(json.dumps, default=lambda instant: instant.isoformat())
+    logged = [
+        {"topic": "matched_orders", "received_at": at(4 * n), "payload": encode(row)}
+        for n, row in enumerate(trades)
+    ]
+    stored = table(spark, "trades", trades)
+    minutes = (stored.where(f"(seq - 1) DIV 15 = {minute}") for minute in range(6))
+    expected = [row for own in minutes for row in records(indicator_feed(price_series(own)))]
+    for file_rows, others in (1000, 0), (1, 200):
+        traffic = [{"topic": "orders_raw", "received_at": at(n)} for n in range(others)]
+        folder = f"{tmp_path}/{file_rows}"
+        log = table(spark, "topic_messages", logged + traffic)
+        log.write.parquet(f"{folder}/topic_messages.parquet")
+        configure(settings.REPLAY_FILE_ROWS, file_rows)
+        assert_same_rows(streams.indicator_stream_per_batch(spark, folder), expected)
+
+
+def test_a_hot_key_passes_through_a_worker_in_ordered_chunks(spark, path, configure):
+    def step(rows, state):
+        (last,), seqs = state or [-1], rows["seq"]
+        report = {"key": [0], "held": [len(seqs)], "gaps": [int(seqs[-1] - last - len(seqs))]}
+        return report, [int(seqs[-1])]
+
+    configure(ARROW_BATCH_ROWS, 100)
+    configure(settings.REPLAY_FILE_ROWS, 700)
+    log = spark.range(5000).selectExpr("0 AS key", "id * 7919 % 5000 AS seq")
+    fold, chunks = Fold(["key"], ["seq"], step, "key INT, held INT, gaps INT"), []
+    query = fold.start(replay(log), lambda rows, _: chunks.extend(rows.collect()), path("s"), None)
+    query.awaitTermination()
+    assert len(query.recentProgress) == 2 and sum(chunk.held for chunk in chunks) == 5000
+    assert all(chunk.held <= 100 and chunk.gaps == 0 for chunk in chunks)
+
+
+def test_a_service_takes_a_waiting_folder_in_bounded_batches(spark, tmp_path, path, configure):
+    inbox = Inbox(spark, tmp_path / "topic_messages.parquet")
+    for price in (100.0, 110.0, 121.0):
+        inbox.add(trade(0, price))
+    configure(settings.STREAM_BATCH_BYTES, 1)
+    inbox.stream = stream_table(spark, str(tmp_path), "topic_messages")
+    query = inbox.run(alerts.start_price_alerts, Topic(spark, path("t")), path("log"), path("s"))
+    assert [progress["numInputRows"] for progress in query.recentProgress] == [1, 1, 1]
+    assert column(alerts.price_alert_log(spark, path("log")).read(), "prev_price") == [100.0, 110.0]
 
 
 def order(order_id: str, side: str, price: float, quantity: int) -> dict:
@@ -206,7 +263,9 @@ def test_both_stages_of_the_chain_run_side_by_side(spark, inbox, path):
 
 
 @pytest.mark.parametrize("failing", ["history", "orders"])
-def test_history_and_orders_agree_after_a_failed_batch(spark, inbox, path, failing):
+def test_history_and_orders_agree_after_a_failed_batch(
+    spark, inbox, path, without_reading_tables, failing
+):
     def event(order_id, filled):
         status = {"status_at_event": "PARTIALLY_FILLED", "filled_quantity_at_event": filled}
         return {"order_id": order_id, "event_timestamp": at(-filled), **status}
@@ -214,8 +273,9 @@ def test_history_and_orders_agree_after_a_failed_batch(spark, inbox, path, faili
     import_orders(table(spark, "stock_orders", [{"order_id": "a"}]), path("orders"))
     service = orders.start_order_state, *map(path, ("orders", "history", "rejected", "state"))
     inbox.add(event("a", 1), event("a", 3), event("stranger", 1), {"order_id": "a"}, "")
-    inbox.crash(path(failing), *service)
-    inbox.run(*service)
+    with without_reading_tables:
+        inbox.crash(path(failing), *service)
+        inbox.run(*service)
     stored = order_table(spark, path("orders")).read()
     assert tuples(stored, "filled_quantity", "event_count") == [(3, 2)]
     assert column(history_table(spark, path("history")).read(), "seq") == [1, 2]
@@ -223,14 +283,15 @@ def test_history_and_orders_agree_after_a_failed_batch(spark, inbox, path, faili
     assert column(rejected, "reject_reason") == ["unknown_order", "incomplete", "malformed"]
 
 
-def test_the_archive_keeps_the_first_complete_copy_of_a_trade(spark, inbox, path):
+def test_the_archive_keeps_the_first_complete_copy(spark, inbox, path, without_reading_tables):
     paths = map(path, ("archive", "rejected", "state"))
     service = orders.start_trade_archive, stock_list(spark, "AAA"), *paths
     inbox.add(*(trade(0, price, trade_id="t") for price in (None, 1.0, 2.0)))
     inbox.crash(path("rejected"), *service)
     inbox.run(*service)
     inbox.add(trade(timedelta(days=9).total_seconds(), 3.0, trade_id="t"))
-    inbox.run(*service)
+    with without_reading_tables:
+        inbox.run(*service)
     archived = orders.trade_archive(spark, path("archive")).read()
     assert tuples(archived, "seq", "matched_price", "sector") == [(2, 1.0, "Lenders")]
 
@@ -266,4 +327,6 @@ def test_counters_survive_a_restart_and_are_then_forgotten(spark, tmp_path, path
     assert tuples(lockouts, *names) == [(first_id, at(0), at(310))]
 
     requests.add(failure(900, 1))
-    assert requests.run(*service).lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    requests.run(*service)
+    counters = Table(spark, path("state/carried"), "user_email STRING").read()
+    assert tuples(counters, "user_email") == [("1@desk.example",)]

@@ -8,6 +8,7 @@ from datetime import date
 from tickloom.catalog import named_queries, public_functions
 from tickloom.deployment import Jobs, Services
 from tickloom.session import build_session
+from tickloom.settings import STREAM_BATCH_BYTES
 
 COMMANDS = {
     "query": named_queries(),
@@ -42,6 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="new folder for the result; else some rows are shown")
     query.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "orc"])
     service.add_argument("--once", action="store_true", help="stop when nothing is waiting")
+    service.add_argument("--batch-bytes", type=int, help="bytes of input files in one batch")
     return parser
 
 
@@ -65,6 +67,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "job":
         function(Jobs(spark, args.data_dir, args.warehouse, args.kafka), **options)
     elif args.command == "service":
+        if args.batch_bytes:
+            spark.conf.set(STREAM_BATCH_BYTES.key, args.batch_bytes)
         services = Services(spark, args.data_dir, args.warehouse, args.kafka)
         function(services, **({"every": None} if args.once else {})).awaitTermination()
     elif args.output:

@@ -13,16 +13,19 @@ from tickloom.plans.dates import FEED_START
 from tickloom.schemas import COMMAND_TOPIC, EVENT_TOPIC, TRADE_TOPIC
 from tickloom.sources.bar_files import BarFileTree
 from tickloom.sources.messages import on_topic
+from tickloom.sources.store import Table
 from tickloom.sources.tables import read_tables, stream_table
-from tickloom.sources.topics import KafkaTopic, Topic
+from tickloom.sources.topics import KafkaTopic, NumberedTopic, Topic
 from tickloom.streaming import alerts, candles, indicators, logins, orders
+from tickloom.streaming.order_flow import OrderFlow
 
 
 @dataclass(frozen=True)
 class Site:
     """Input tables lie in ``data_dir``; tables, topics, rejects and state go under ``warehouse``.
 
-    With ``kafka`` servers, services read their messages from there, and topics are mirrored there.
+    Services follow a topic's messages in the input log and those published in the warehouse. With
+    ``kafka`` servers, topics are mirrored there and services read from there instead.
     """
 
     spark: SparkSession
@@ -40,8 +43,17 @@ class Site:
         return f"{self.warehouse}/rejects/{name}"
 
     def _topic(self, name: str) -> Topic:
-        mirror = KafkaTopic(self.kafka, name) if self.kafka else None
-        return Topic(self.spark, f"{self.warehouse}/topics/{name}", mirror)
+        path = f"{self.warehouse}/topics/{name}"
+        if self.kafka:
+            return Topic(self.spark, path, KafkaTopic(self.kafka, name))
+        followed = name in (COMMAND_TOPIC, TRADE_TOPIC, EVENT_TOPIC)
+        return (NumberedTopic if followed else Topic)(self.spark, path)
+
+    def _orders(self) -> str:
+        """The order table, which starts as the stored orders."""
+        if not desk.order_table(self.spark, self._table("orders")).exists():
+            desk.import_orders(*self._inputs("stock_orders"), self._table("orders"))
+        return self._table("orders")
 
 
 class Jobs(Site):
@@ -53,8 +65,8 @@ class Jobs(Site):
 
     def load_daily(self, as_of: date, start: date = FEED_START) -> None:
         """After the close: add the missing daily bars and refresh their monthly candles."""
-        daily_bars.load_missing_days(*self._daily_load(), self._topic("daily_bars"), start, as_of)
-        daily_bars.refresh_months(self.spark, self._table("daily"), self._table("monthly"))
+        paths = *self._daily_load(), self._table("monthly"), self._rejects("daily_bars")
+        daily_bars.end_of_day(*paths, start, as_of, self._topic("daily_bars"))
 
     def load_minutes(self) -> None:
         """During the day: upsert the minute feed."""
@@ -69,12 +81,10 @@ class Jobs(Site):
 
     def answer_requests(self) -> None:
         """Place the requested orders and send commands for them and for cancellations."""
-        log, users, stocks, stored = self._inputs(
-            "api_requests", "accounts", "stocks", "stock_orders"
-        )
-        topic, placed = self._topic(COMMAND_TOPIC), self._table("placed_orders")
-        desk.place_orders(log, users, stocks, placed, topic, self._rejects("requests"))
-        desk.cancel_orders(log, stored, topic)
+        log, users, stocks = self._inputs("api_requests", "accounts", "stocks")
+        topic, table = self._topic(COMMAND_TOPIC), self._orders()
+        desk.place_orders(log, users, stocks, table, topic, self._rejects("requests"))
+        desk.cancel_orders(log, desk.order_table(self.spark, table).read(), topic)
 
     def update_holdings(self) -> None:
         """Recompute what every user owns."""
@@ -82,9 +92,16 @@ class Jobs(Site):
 
     def retrain(self, as_of: date) -> None:
         """Every third day: refit the series that have new closes."""
-        closes = closes_at_all_grains(*self._inputs("daily_prices", "minute_bars"))
+        daily, feed = self._inputs("daily_prices", "minute_bars")
+        closes = closes_at_all_grains(daily.where(daily["bar_date"] < as_of), feed)
         models.refresh_models(closes, self._table("models"), as_of)
 
+    def forecast(self) -> None:
+        """Replace every listed stock's forecasts, using the models that retraining stored."""
+        daily, stocks = self._inputs("daily_prices", "stocks")
+        steps = models.forecast_terms(self._table("models"), daily, stocks)
+        Table.like(steps, self._table("forecasts")).replace(steps)
+
     def _daily_load(self) -> tuple[DataFrame, DataFrame, str]:
         vendor, stocks, history = self._inputs("vendor_bars", "stocks", "daily_prices")
         daily_bars.import_history(history, stocks, self._table("daily"))
@@ -94,6 +111,17 @@ class Jobs(Site):
 class Services(Site):
     """What keeps running. Options, such as ``every``, go to the service's ``start_*`` function."""
 
+    def order_flow(self, **options) -> StreamingQuery:
+        """Answer, match and store orders, in place of answer_requests, matching and order_state."""
+        flow = OrderFlow(
+            *map(self._topic, (COMMAND_TOPIC, TRADE_TOPIC, EVENT_TOPIC)),
+            *map(self._table, ("live_orders", "live_order_history")),
+            self._rejects("live_requests"),
+            self._state("order_flow"),
+        )
+        source = stream_table(self.spark, self.data_dir, "api_requests")
+        return flow.start(source, *self._inputs("stock_orders", "accounts", "stocks"), **options)
+
     def matching(self, **options) -> StreamingQuery:
         """Match order commands; publish trades and status events."""
         outputs = self._topic(TRADE_TOPIC), self._topic(EVENT_TOPIC), self._rejects("commands")
@@ -102,8 +130,7 @@ class Services(Site):
 
     def order_state(self, **options) -> StreamingQuery:
         """Apply status events to the order table and keep their history."""
-        desk.import_orders(*self._inputs("stock_orders"), self._table("orders"))
-        outputs = self._table("orders"), self._table("order_history"), self._rejects("events")
+        outputs = self._orders(), self._table("order_history"), self._rejects("events")
         source = self._messages(EVENT_TOPIC)
         return orders.start_order_state(source, *outputs, self._state("order_state"), **options)
 
@@ -149,7 +176,8 @@ class Services(Site):
     def _messages(self, topic: str, start: str = "earliest") -> DataFrame:
         if self.kafka:
             return KafkaTopic(self.kafka, topic).read_stream(self.spark, start)
-        return on_topic(stream_table(self.spark, self.data_dir, "topic_messages"), topic)
+        logged = on_topic(stream_table(self.spark, self.data_dir, "topic_messages"), topic)
+        return logged.unionByName(self._topic(topic).read_messages())
 
     def _state(self, name: str) -> str:
         return f"{self.warehouse}/state/{name}"

@@ -1,5 +1,7 @@
 """The order desk: placing and cancelling orders, matching them, and keeping their state."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +15,17 @@ from tickloom.sources.store import KeyedTable, Table
 from tickloom.sources.topics import Topic
 from tickloom.workspace import checkpoint, in_parallel
 
+# Orders are filed by the month of their creation, so that updates leave the old ones alone.
+ORDER_MONTH = "trunc(date_from_unix_date(int(unix_seconds(created_timestamp) DIV 86400)), 'month')"
+
+# How the labels of the writes begin that add orders rather than update them.
+PLACED = "placed-"
+
 
 def order_table(spark: SparkSession, path: str) -> KeyedTable:
     """The current state of every order, with how many events it has had and the last of them."""
     schema = f"{TABLES['stock_orders']}, event_count BIGINT, last_event_seq BIGINT"
-    return KeyedTable(spark, path, schema, ["order_id"])
+    return KeyedTable(spark, path, schema, ["order_id"], period=ORDER_MONTH)
 
 
 def history_table(spark: SparkSession, path: str) -> Table:
@@ -29,7 +37,8 @@ def history_table(spark: SparkSession, path: str) -> Table:
 def import_orders(placed: DataFrame, table_path: str) -> None:
     """Add the orders that the order table does not hold yet."""
     table = order_table(placed.sparkSession, table_path)
-    table.append_new(orders.without_events(placed), ["order_id"])
+    new = table.unseen(orders.without_events(placed), ["order_id"])
+    table.append(new, f"{PLACED}{uuid.uuid4().hex}")
 
 
 def place_orders(
@@ -44,7 +53,7 @@ def place_orders(
 
     Returns one row per request: the order, or else only the ``reject_reason``.
     """
-    pending, rejected = _judge_requests(log, accounts, stocks)
+    pending, rejected = judge_requests(log, accounts, stocks)
     in_parallel(
         log.sparkSession,
         lambda: set_aside(rejected, quarantine),
@@ -54,7 +63,7 @@ def place_orders(
     return rejected.select("seq", "reject_reason").unionByName(pending, allowMissingColumns=True)
 
 
-def _judge_requests(
+def judge_requests(
     log: DataFrame, accounts: DataFrame, stocks: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """The pending orders of the valid requests, and the other requests as they were sent."""
@@ -73,7 +82,7 @@ def cancel_orders(log: DataFrame, stored: DataFrame, topic: Topic) -> DataFrame:
 
 def match_command_log(commands: DataFrame, quarantine: str) -> DataFrame:
     """Set aside the commands that cannot be matched, and return the trades of the others."""
-    accepted, rejected = keyed.split_rejects(normalize_commands(commands))
+    accepted, rejected = keyed.split_rejects(checkpoint(normalize_commands(commands)))
     set_aside(rejected, quarantine)
     return book_views.trades(match_orders(accepted, [FILL]))
 
@@ -91,7 +100,7 @@ def process_requests(
 
     Returns the orders as written, whose average prices are not rounded.
     """
-    pending, rejected = _judge_requests(log, accounts, stocks)
+    pending, rejected = judge_requests(log, accounts, stocks)
     journal = checkpoint(match_orders(requests.new_commands(pending), [NOTICE, FILL]))
     trades, events = book_views.trades(journal), book_views.status_events(journal)
     final = orders.apply_events(orders.without_events(pending), events, "event_no").drop("has_news")

@@ -1,6 +1,8 @@
 """The state of orders, as status events change it, and reports and audits on both."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.rules import each_broken, first_failed
@@ -68,22 +70,28 @@ def apply_events(orders: DataFrame, events: DataFrame, *ties: str) -> DataFrame:
     if its time is older. ``ties`` orders events with the same ``seq``. ``has_news`` marks the
     orders that had any event.
     """
-    order = F.struct("seq", *ties)
-    newest = events.groupBy("order_id").agg(
-        F.max_by(F.struct(*_SET_BY_EVENT.values()), order).alias("event"),
-        F.count("*").alias("events"),
+    summarised = orders.join(summarise_events(events, *ties), "order_id", "left")
+    return apply_summaries(summarised).select(*orders.columns, "has_news")
+
+
+def summarise_events(events: DataFrame, *ties: str, also: Sequence[Column] = ()) -> DataFrame:
+    """Each order's newest ``event`` and its number of ``events``, for a table or a stream."""
+    return events.groupBy("order_id").agg(
+        F.max_by(F.struct(*_SET_BY_EVENT.values()), F.struct("seq", *ties)).alias("event"),
+        F.count("seq").alias("events"),
+        *also,
     )
+
+
+def apply_summaries(orders: DataFrame) -> DataFrame:
+    """Orders that carry the columns of ``summarise_events``, after those events."""
     unmoved = F.isnull("event") | (F.col("last_event_seq") > F.col("event.seq"))
     state = {
         column: F.when(unmoved, F.col(column)).otherwise(F.col("event")[source])
         for column, source in _SET_BY_EVENT.items()
     }
     state["event_count"] = F.col("event_count") + F.zeroifnull("events")
-    return (
-        orders.join(newest, "order_id", "left")
-        .withColumns(state)
-        .selectExpr(*orders.columns, "event IS NOT NULL AS has_news")
-    )
+    return orders.withColumns(state | {"has_news": F.isnotnull("event")}).drop("event", "events")
 
 
 def order_progress(orders: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ def pending_orders(accepted: DataFrame) -> DataFrame:
 
 
 def new_commands(orders: DataFrame) -> DataFrame:
-    """The NEW command, ready for matching, of each pending order."""
+    """The NEW command, ready for matching, for what is left of each open order."""
     return orders.selectExpr(
         "seq",
         "order_id",
@@ -87,7 +87,9 @@ def new_commands(orders: DataFrame) -> DataFrame:
         "order_type",
         f"'{NEW}' AS action_type",
         "double(price) AS price",
-        "quantity",
+        "quantity - filled_quantity AS quantity",
+        "filled_quantity",
+        "filled_quantity * double(filled_price_avg) AS filled_value",
         "created_timestamp AS command_time",
     )
 

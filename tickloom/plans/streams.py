@@ -2,13 +2,14 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.forecasting.linear import weighted_mean
 from tickloom.forecasting.predict import Model
 from tickloom.jobs.orders import import_orders, order_table
 from tickloom.operators.orders import order_progress
+from tickloom.operators.requests import on_route
 from tickloom.schemas import (
     COMMAND_TOPIC,
     EVENT_FIELDS,
@@ -18,22 +19,30 @@ from tickloom.schemas import (
     ddl,
 )
 from tickloom.sources.messages import on_topic
-from tickloom.sources.tables import read_table, stream_table
+from tickloom.sources.tables import read_table, read_tables, stream_table
 from tickloom.sources.topics import Topic
 from tickloom.streaming import alerts, candles, indicators, logins, orders, predictions
+from tickloom.streaming.order_flow import ROUTES, OrderFlow, live_order_table
 from tickloom.streaming.replay import replay
 from tickloom.workspace import scratch_folder
 
 
-def _replay_topic(
-    spark: SparkSession, data_dir: str, topic: str, service: Callable[..., StreamingQuery], *args
-) -> None:
-    """Run ``service(messages, *args)`` over one topic of the message log."""
+def _work_off(service: Callable[..., StreamingQuery], source: DataFrame, *args) -> None:
+    """Run ``service(source, *args)`` until nothing is waiting."""
+    service(source, *args, every=None).awaitTermination()
 
-    def start(log: DataFrame) -> StreamingQuery:
-        return service(on_topic(log, topic), *args, every=None)
 
-    replay(spark, data_dir, "topic_messages", start)
+def _replay_topic(
+    spark: SparkSession,
+    data_dir: str,
+    topic: str,
+    service: Callable[..., StreamingQuery],
+    *args,
+    order: Column | str = "seq",
+) -> None:
+    """Work off one topic of the message log."""
+    messages = on_topic(read_table(spark, data_dir, "topic_messages"), topic)
+    _work_off(service, replay(messages, [order]), *args)
 
 
 def candle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +50,8 @@ def candle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark)
     sink = Topic(spark, f"{work}/candles")
     # One batch, so that no trade is late. Tasks pre-aggregate it, so its size does not matter.
-    messages = on_topic(stream_table(spark, data_dir, "topic_messages"), TRADE_TOPIC)
-    candles.start_candles(messages, sink, f"{work}/state", every=None).awaitTermination()
+    log = stream_table(spark, data_dir, "topic_messages", bounded=False)
+    _work_off(candles.start_candles, on_topic(log, TRADE_TOPIC), sink, f"{work}/state")
     return sink.read_current(candles.CANDLE_SCHEMA)
 
 
@@ -71,22 +80,23 @@ def price_volume_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _indicator_log(
-    spark: SparkSession, data_dir: str, service: Callable[..., StreamingQuery]
+    spark: SparkSession, data_dir: str, service: Callable[..., StreamingQuery], order: Column | str
 ) -> DataFrame:
     work = scratch_folder(spark)
     outputs = Topic(spark, f"{work}/indicators"), f"{work}/log", f"{work}/state"
-    _replay_topic(spark, data_dir, TRADE_TOPIC, service, *outputs)
+    _replay_topic(spark, data_dir, TRADE_TOPIC, service, *outputs, order=order)
     return indicators.indicator_log(spark, f"{work}/log").read()
 
 
 def indicator_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of live indicators and signals, continuing from batch to batch."""
-    return _indicator_log(spark, data_dir, indicators.start_indicators)
+    return _indicator_log(spark, data_dir, indicators.start_indicators, "seq")
 
 
 def indicator_stream_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log of live indicators and signals, computed afresh within each batch."""
-    return _indicator_log(spark, data_dir, indicators.start_batch_indicators)
+    """The log of live indicators and signals, computed afresh within each minute of arrival."""
+    batch = indicators.arrival_batch()
+    return _indicator_log(spark, data_dir, indicators.start_batch_indicators, batch)
 
 
 def _match_commands(spark: SparkSession, data_dir: str) -> tuple[Topic, Topic]:
@@ -132,6 +142,27 @@ def order_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_progress(order_table(spark, f"{work}/orders").read())
 
 
+def live_order_flow_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order table after streamed requests placed and cancelled orders, and those matched."""
+    work = scratch_folder(spark)
+    log, *known = read_tables(spark, data_dir, "api_requests", "stock_orders", "accounts", "stocks")
+    flow = OrderFlow(
+        *(Topic(spark, f"{work}/{name}") for name in ("commands", "trades", "events")),
+        *(f"{work}/{name}" for name in ("orders", "history", "rejected", "state")),
+    )
+    _work_off(flow.start, replay(log.where(log["route"].isin(*ROUTES))), *known)
+    return (
+        live_order_table(spark, flow.orders_path)
+        .read()
+        .selectExpr(
+            "IF(seq IS NULL, 'stored', 'request') AS origin",
+            "coalesce(string(seq), order_id) AS origin_id",
+            *("user_id", "stock_symbol", "order_type", "price", "quantity", "status"),
+            *("filled_quantity", "filled_price_avg", "refused_cancels"),
+        )
+    )
+
+
 def trade_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive that holds each streamed trade exactly once."""
     work = scratch_folder(spark)
@@ -145,11 +176,8 @@ def live_day_candle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last published version of every stock's candle of the day."""
     work = scratch_folder(spark)
     sink = Topic(spark, f"{work}/candles")
-
-    def start(feed: DataFrame) -> StreamingQuery:
-        return candles.start_day_candles(feed, sink, f"{work}/state", every=None)
-
-    replay(spark, data_dir, "minute_bars", start)
+    feed = replay(read_table(spark, data_dir, "minute_bars"))
+    _work_off(candles.start_day_candles, feed, sink, f"{work}/state")
     return sink.read_current(candles.DAY_CANDLE_SCHEMA)
 
 
@@ -159,21 +187,16 @@ def minute_prediction_stream(
     """The next close that a caller's model predicted at each new minute bar."""
     work = scratch_folder(spark)
     sink = Topic(spark, f"{work}/predictions")
-
-    def start(feed: DataFrame) -> StreamingQuery:
-        return predictions.start_predictions(feed, model, sink, f"{work}/state", every=None)
-
-    replay(spark, data_dir, "minute_bars", start)
+    feed = replay(read_table(spark, data_dir, "minute_bars"))
+    _work_off(predictions.start_predictions, feed, model, sink, f"{work}/state")
     return sink.read_fields(predictions.PREDICTION_SCHEMA)
 
 
 def login_lockout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of account lockouts, as announced live."""
     work = scratch_folder(spark)
-    accounts = read_table(spark, data_dir, "accounts")
-
-    def start(requests: DataFrame) -> StreamingQuery:
-        return logins.start_lockouts(requests, accounts, f"{work}/log", f"{work}/state", every=None)
-
-    replay(spark, data_dir, "api_requests", start, order=["received_at", "seq"])
+    log, accounts = read_tables(spark, data_dir, "api_requests", "accounts")
+    needed = "seq", "received_at", "route", "user_email", "password_ok"
+    attempts = replay(on_route(log, "login").select(*needed), ["received_at", "seq"])
+    _work_off(logins.start_lockouts, attempts, accounts, f"{work}/log", f"{work}/state")
     return logins.lockout_log(spark, f"{work}/log").read()

@@ -17,13 +17,8 @@ from tickloom.schemas import SYMBOL
 from tickloom.sources.messages import decode_trades, price_alert_messages, volume_alert_messages
 from tickloom.sources.store import KeyedTable, Table
 from tickloom.sources.topics import Topic
-from tickloom.streaming.runner import (
-    BACK_TO_BACK,
-    Columns,
-    fold_in_order,
-    log_and_publish,
-    run_batches,
-)
+from tickloom.streaming.folding import Columns, Fold
+from tickloom.streaming.runner import BACK_TO_BACK, log_and_publish, run_batches
 from tickloom.workspace import in_parallel
 
 _MINUTE = [SYMBOL, "window_start"]
@@ -62,19 +57,15 @@ def combined_alert_table(
     return KeyedTable(spark, path, schema, ["seq"], keep=f"total_volume > {volume_threshold}")
 
 
-def with_previous_price(trades: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
-    """Add ``prev_price`` to a stream: the symbol's last non-null price in order of arrival."""
+def previous_prices(trades: DataFrame, order: Sequence[str] = ("seq",)) -> Fold:
+    """The fold that adds ``prev_price``: the symbol's last non-null price in order of arrival."""
 
-    def step(rows: Columns, state: tuple | None) -> tuple[Columns, tuple]:
+    def step(rows: Columns, state: Sequence | None) -> tuple[Columns, tuple]:
         prices = np.append(state or np.nan, rows[PRICE])
         last_known = prices[np.maximum.accumulate(np.arange(len(prices)) * ~np.isnan(prices))]
         return rows | {"prev_price": last_known[:-1]}, (float(last_known[-1]),)
 
-    # pandas cannot hold every instant that Spark can, so times pass through it as integers.
-    trades = trades.withColumn(TIME, F.unix_micros(TIME))
-    output = f"{trades.schema.toNullable().toDDL()}, prev_price DOUBLE"
-    folded = fold_in_order(trades, [SYMBOL], order, step, output, "last_price DOUBLE")
-    return folded.withColumn(TIME, F.timestamp_micros(TIME))
+    return Fold([SYMBOL], order, step, f"{trades.schema.toNullable().toDDL()}, prev_price DOUBLE")
 
 
 def start_price_alerts(
@@ -86,10 +77,14 @@ def start_price_alerts(
     every: timedelta | None = BACK_TO_BACK,
 ) -> StreamingQuery:
     """Log and publish each trade that moved more than ``threshold`` percent from the last."""
-    trades = with_previous_price(priced(decode_trades(messages), "trade_id"))
+    trades = priced(decode_trades(messages), "trade_id")
     log = price_alert_log(messages.sparkSession, log_path)
-    handle = log_and_publish(log, sink, price_alert_messages)
-    return run_batches(price_jumps(trades, threshold), handle, state_dir, every)
+    announce = log_and_publish(log, sink, price_alert_messages)
+
+    def handle(moves: DataFrame, label: str) -> None:
+        announce(price_jumps(moves, threshold), label)
+
+    return previous_prices(trades).start(trades, handle, state_dir, every)
 
 
 def start_volume_alerts(
@@ -164,4 +159,4 @@ def start_combined_alerts(
         .withColumn(PRICE, F.when(is_priced(), F.col(PRICE)))
         .select("seq", SYMBOL, "trade_id", TIME, PRICE, QUANTITY)
     )
-    return run_batches(with_previous_price(trades), handle, state_dir, every)
+    return previous_prices(trades).start(trades, handle, state_dir, every)

@@ -1,5 +1,6 @@
 """Live candles: by the minute from trades, and by the day from minute bars."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 import numpy as np
@@ -8,13 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.clock import MARKET_ZONE, market_date
+from tickloom.operators import keyed
 from tickloom.operators.bars import usable_minute_bars
 from tickloom.operators.candles import ONE_MINUTE, as_interval, candles
 from tickloom.operators.trades import LATENESS, TIME, is_priced
 from tickloom.schemas import DOUBLE_PRICES, PRICES, SYMBOL
 from tickloom.sources.messages import candle_messages, day_candle_messages, decode_trades
 from tickloom.sources.topics import Topic
-from tickloom.streaming.runner import BACK_TO_BACK, Columns, fold_in_order, run_batches, with_clock
+from tickloom.streaming.folding import Columns, Fold
+from tickloom.streaming.runner import BACK_TO_BACK, run_batches, with_clock
 
 CANDLE_SCHEMA = (
     f"{SYMBOL} STRING, start_time TIMESTAMP, end_time TIMESTAMP, {DOUBLE_PRICES}, volume BIGINT"
@@ -23,7 +26,7 @@ DAY_CANDLE_SCHEMA = (
     f"{SYMBOL} STRING, bar_date DATE, {DOUBLE_PRICES}, volumes BIGINT, bar_count BIGINT"
 )
 
-# A day's bars are kept in the state store as one packed array.
+# A day's bars are kept between batches as one packed array.
 _BAR = np.dtype(
     [("minute", "<i8"), ("seq", "<i8"), *((name, "<f8") for name in PRICES), ("volumes", "<i8")]
 )
@@ -66,19 +69,17 @@ def start_day_candles(
         F.unix_micros("bar_time").alias("minute"),
         *_BAR.names[1:],
     )
-    changes = fold_in_order(
-        bars, [SYMBOL, "bar_date"], ["seq"], _revise_day, DAY_CANDLE_SCHEMA, "bars BINARY"
-    )
-    return run_batches(
-        changes,
-        lambda changed, label: sink.publish(day_candle_messages(changed), label),
-        state_dir,
-        every,
-    )
+    day = [SYMBOL, "bar_date"]
+
+    def handle(versions: DataFrame, label: str) -> None:
+        sink.publish(day_candle_messages(keyed.latest(versions, day, "seq").drop("seq")), label)
+
+    fold = Fold(day, ["seq"], _revise_day, f"{DAY_CANDLE_SCHEMA}, seq BIGINT")
+    return fold.start(bars, handle, state_dir, every)
 
 
-def _revise_day(arrived: Columns, state: tuple | None) -> tuple[Columns, tuple]:
-    before = np.frombuffer(state[0] if state else b"", _BAR)
+def _revise_day(arrived: Columns, state: Sequence | None) -> tuple[Columns, tuple]:
+    before = np.frombuffer(bytes.fromhex(state[0] if state else ""), _BAR)
     incoming = np.rec.fromarrays([arrived[name] for name in _BAR.names], _BAR)
     versions = np.concatenate([before, incoming])
     versions = versions[np.lexsort([versions["seq"], versions["minute"]])]
@@ -86,8 +87,9 @@ def _revise_day(arrived: Columns, state: tuple | None) -> tuple[Columns, tuple]:
 
     candle = _day_candle(bars)
     unchanged = state is not None and candle == _day_candle(before)
-    row = {SYMBOL: arrived[SYMBOL][0], "bar_date": arrived["bar_date"][0], **candle}
-    return {} if unchanged else {name: [value] for name, value in row.items()}, (bars.tobytes(),)
+    version = {name: arrived[name][-1:] for name in (SYMBOL, "bar_date", "seq")}
+    version |= {name: [value] for name, value in candle.items()}
+    return {} if unchanged else version, (bars.tobytes().hex(),)
 
 
 def _day_candle(bars: np.ndarray) -> dict:

@@ -1,44 +1,35 @@
 """Live indicators and trading signals."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.functions.clock import interval_start
 from tickloom.operators.feed import feed_columns, indicator_feed
 from tickloom.operators.indicators import with_signals
-from tickloom.operators.price_scan import (
-    MEMORY_SCHEMA,
-    NO_HISTORY,
-    STANDARD_PERIODS,
-    Memory,
-    Periods,
-    scan,
-)
-from tickloom.operators.trades import PRICE, QUANTITY, TIME, price_series, priced
+from tickloom.operators.price_scan import NO_HISTORY, STANDARD_PERIODS, Memory, Periods, scan
+from tickloom.operators.series import Series
+from tickloom.operators.trades import PRICE, QUANTITY, TIME, priced
 from tickloom.schemas import SYMBOL, ddl
 from tickloom.sources.messages import decode_trades, indicator_messages
 from tickloom.sources.store import Table
 from tickloom.sources.topics import Topic
-from tickloom.streaming.runner import (
-    BACK_TO_BACK,
-    Columns,
-    fold_in_order,
-    log_and_publish,
-    run_batches,
-)
+from tickloom.streaming.folding import Columns, Fold
+from tickloom.streaming.runner import BACK_TO_BACK, log_and_publish, run_batches
 
 
-def _schema(periods: Periods, time_type: str) -> str:
-    trade = f"seq BIGINT, {SYMBOL} STRING, {TIME} {time_type}, {PRICE} DOUBLE, {QUANTITY} BIGINT"
+def _schema(periods: Periods) -> str:
+    trade = f"seq BIGINT, {SYMBOL} STRING, {TIME} TIMESTAMP, {PRICE} DOUBLE, {QUANTITY} BIGINT"
     return f"{trade}, {ddl(dict.fromkeys(periods.columns, 'DOUBLE'))}"
 
 
 def indicator_log(spark: SparkSession, path: str, periods: Periods = STANDARD_PERIODS) -> Table:
     """Every published indicator message."""
-    return Table(spark, path, f"{_schema(periods, 'TIMESTAMP')}, signal STRING")
+    return Table(spark, path, f"{_schema(periods)}, signal STRING")
 
 
 def start_indicators(
@@ -53,15 +44,19 @@ def start_indicators(
 
     A symbol's state has a fixed size: its last prices, four averages and two running totals.
     """
-    trades = priced(decode_trades(messages)).withColumn(TIME, F.unix_micros(TIME))
-    step = partial(_continue_indicators, periods)
-    values = fold_in_order(
-        trades, [SYMBOL], ["seq"], step, _schema(periods, "BIGINT"), MEMORY_SCHEMA
-    )
-    feed = with_signals(values.withColumn(TIME, F.timestamp_micros(TIME)), periods)
     log = indicator_log(messages.sparkSession, log_path, periods)
-    handle = log_and_publish(log, sink, indicator_messages)
-    return run_batches(feed.select(*feed_columns(periods)), handle, state_dir, every)
+    announce = log_and_publish(log, sink, indicator_messages)
+
+    def handle(values: DataFrame, label: str) -> None:
+        announce(with_signals(values, periods).select(*feed_columns(periods)), label)
+
+    fold = Fold([SYMBOL], ["seq"], partial(_continue_indicators, periods), _schema(periods))
+    return fold.start(priced(decode_trades(messages)), handle, state_dir, every)
+
+
+def arrival_batch() -> Column:
+    """The batch in which a message arrived: its minute by the broker's clock."""
+    return F.unix_micros(interval_start("received_at"))
 
 
 def start_batch_indicators(
@@ -72,18 +67,23 @@ def start_batch_indicators(
     periods: Periods = STANDARD_PERIODS,
     every: timedelta | None = BACK_TO_BACK,
 ) -> StreamingQuery:
-    """Like ``start_indicators``, but each batch is put in time order and starts afresh."""
+    """Like ``start_indicators``, but each ``arrival_batch`` starts afresh, in time order.
+
+    A micro-batch may hold any number of them. One that is delivered in two parts counts as two.
+    """
     log = indicator_log(messages.sparkSession, log_path, periods)
 
     def handle(trades: DataFrame, label: str) -> None:
-        logged = log.append(indicator_feed(price_series(trades), periods), label)
+        series = Series.of(trades, [SYMBOL, "batch"], [TIME, "seq"])
+        logged = log.append(indicator_feed(series, periods), label)
         sink.publish(indicator_messages(logged.read()), label)
 
-    return run_batches(priced(decode_trades(messages)), handle, state_dir, every)
+    trades = decode_trades(messages).withColumn("batch", arrival_batch())
+    return run_batches(priced(trades, "batch"), handle, state_dir, every)
 
 
 def _continue_indicators(
-    periods: Periods, trades: Columns, state: tuple | None
+    periods: Periods, trades: Columns, state: Sequence | None
 ) -> tuple[Columns, tuple]:
     memory = Memory(*state) if state else NO_HISTORY
     values, memory = scan(periods, trades[PRICE], trades[QUANTITY], memory)

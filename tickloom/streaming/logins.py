@@ -1,20 +1,19 @@
 """Live announcements of account lockouts."""
 
-from collections.abc import Iterator
 from datetime import timedelta
 from functools import partial
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tickloom.functions.clock import micros
 from tickloom.operators.logins import EMAIL, STANDARD_RULE, Counter, LockoutRule
 from tickloom.operators.requests import on_route
 from tickloom.schemas import ddl
 from tickloom.sources.store import Table
-from tickloom.streaming.runner import BACK_TO_BACK, run_batches, with_clock
+from tickloom.streaming.folding import Columns, Fold
+from tickloom.streaming.runner import BACK_TO_BACK
 
 _TIMES = ("first_failure_at", "locked_at", "blocked_until")
 _COLUMNS = ("seq", "user_id", EMAIL, *_TIMES)
@@ -45,39 +44,28 @@ def start_lockouts(
     failures = (
         on_route(requests, "login")
         .where("password_ok IS NOT TRUE")
-        .selectExpr("seq", EMAIL, "received_at", "unix_micros(received_at) AS at")
-        .transform(with_clock, "received_at", lateness)
-        .drop("received_at")
+        .selectExpr("seq", EMAIL, "unix_micros(received_at) AS at")
         .join(accounts.select(EMAIL, "user_id"), EMAIL)
     )
-    lockouts = failures.groupBy(EMAIL).applyInPandasWithState(
-        partial(_watch_address, rule),
-        _schema("BIGINT"),
-        "failures INT, first_failure BIGINT, ends BIGINT",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    lockouts = lockouts.withColumns({name: F.timestamp_micros(name) for name in _TIMES})
     log = lockout_log(requests.sparkSession, log_path)
-    return run_batches(lockouts, log.append, state_dir, every)
-
-
-def _watch_address(
-    rule: LockoutRule, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    counter = Counter(*state.get) if state.exists else None
-    failures = pd.concat(chunks)
-    lockouts = []
-    for at, seq in sorted(zip(failures["at"].tolist(), failures["seq"].tolist(), strict=True)):
+
+    def handle(lockouts: DataFrame, label: str) -> None:
+        log.append(lockouts.withColumns({name: F.timestamp_micros(name) for name in _TIMES}), label)
+
+    def still_running(batch: DataFrame) -> Column:
+        ends = F.from_json("state", "ARRAY<BIGINT>")[Counter._fields.index("ends")]
+        return ends > batch.agg(F.max("at")).first()[0] - micros(lateness)
+
+    fold = Fold([EMAIL], ["at", "seq"], partial(_count, rule), _schema("BIGINT"), still_running)
+    return fold.start(failures, handle, state_dir, every)
+
+
+def _count(rule: LockoutRule, failures: Columns, state: list | None) -> tuple[Columns, Counter]:
+    counter = Counter(*state) if state else None
+    account, lockouts = (failures["user_id"][0], failures[EMAIL][0]), []
+    for at, seq in zip(failures["at"].tolist(), failures["seq"].tolist(), strict=True):
         raised = rule.count(counter, at)
         counter = raised or counter
         if raised and raised.failures == rule.max_failures:
-            user_id = failures["user_id"].iloc[0]
-            lockouts.append((seq, user_id, key[0], raised.first_failure, at, raised.ends))
-    state.update(tuple(counter))
-    state.setTimeoutTimestamp(max(counter.ends // 1000, state.getCurrentWatermarkMs()) + 1)
-    if lockouts:
-        yield pd.DataFrame(lockouts, columns=_COLUMNS)
+            lockouts.append((seq, *account, raised.first_failure, at, raised.ends))
+    return dict(zip(_COLUMNS, zip(*lockouts))), counter

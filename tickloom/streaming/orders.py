@@ -8,24 +8,34 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.clock import interval_start, market_date
 from tickloom.functions.rules import first_failed
-from tickloom.jobs.orders import history_table, judge_event_messages, order_table
+from tickloom.jobs.orders import PLACED, history_table, judge_event_messages, order_table
 from tickloom.operators import book_views, keyed, matching
 from tickloom.operators.alerts import VOLUME_THRESHOLD, is_price_jump
 from tickloom.operators.journal import ENTRY, FILL, NOTICE
-from tickloom.operators.orders import apply_events
+from tickloom.operators.orders import apply_summaries, check_events, summarise_events
 from tickloom.operators.stocks import tag_sector
 from tickloom.operators.trades import PRICE, QUANTITY, TIME, is_priced, priced
 from tickloom.schemas import DOUBLE_PRICES, PRICES, SYMBOL, TRADE_FIELDS, ddl
 from tickloom.sources import messages as wire
 from tickloom.sources.store import KeyedTable, Table
 from tickloom.sources.topics import Topic
-from tickloom.streaming.alerts import with_previous_price
+from tickloom.streaming.alerts import previous_prices
 from tickloom.streaming.runner import BACK_TO_BACK, run_batches
 from tickloom.workspace import checkpoint, in_parallel
 
 _CANDLE_KEYS = (SYMBOL, "start_time")
 
 
+def _beside(rows: DataFrame, state: DataFrame) -> DataFrame:
+    """One stream of a batch's ``row``s and of the ``state`` of the keys that the batch touched."""
+    wrapped = rows.select(F.struct("*").alias("row")), state.select(F.struct("*").alias("state"))
+    return wrapped[0].unionByName(wrapped[1], allowMissingColumns=True)
+
+
+def _apart(batch: DataFrame) -> list[DataFrame]:
+    return [batch.where(F.isnotnull(part)).select(f"{part}.*") for part in ("row", "state")]
+
+
 def rejected_messages(spark: SparkSession, path: str) -> Table:
     """The messages that a service could not use, each with its reason."""
     schema = "seq BIGINT, received_at TIMESTAMP, payload STRING, reject_reason STRING"
@@ -34,8 +44,9 @@ def rejected_messages(spark: SparkSession, path: str) -> Table:
 
 def book_table(spark: SparkSession, state_dir: str) -> KeyedTable:
     """The resting orders of the matching service that keeps its state in ``state_dir``."""
-    layout = matching.BOOK_SCHEMA, matching.BOOK_KEYS
-    return KeyedTable(spark, f"{state_dir}/book", *layout, keep="remaining_quantity > 0")
+    layout = {"keep": "remaining_quantity > 0", "sort_by": [SYMBOL]}
+    path = f"{state_dir}/book"
+    return KeyedTable(spark, path, matching.BOOK_SCHEMA, matching.BOOK_KEYS, **layout)
 
 
 def trade_archive(spark: SparkSession, path: str) -> Table:
@@ -65,7 +76,7 @@ def start_matching(
     """Match JSON order commands as they arrive, and publish trades and status events.
 
     Orders never expire, so a book can outgrow one task or one row of the state store. The books
-    are a table instead, from which each batch reads the orders it can reach. That table is written
+    are a table instead, from which each batch reads those of its own symbols. That table is written
     last: a batch that stops earlier is matched again from the same books, with the same result.
     """
     spark = messages.sparkSession
@@ -75,7 +86,7 @@ def start_matching(
         if book.has(label):
             return
         accepted, rejected = keyed.split_rejects(commands)
-        resting = book.read() if book.exists() else None
+        resting = checkpoint(book.lookup(accepted, by=[SYMBOL])) if book.exists() else None
         journal = checkpoint(matching.match_orders(accepted, [NOTICE, FILL, ENTRY], resting))
         outputs = (
             lambda: rejects.append(rejected, label),
@@ -99,22 +110,28 @@ def start_order_state(
 ) -> StreamingQuery:
     """Append JSON status events to the order history and apply them to the order table.
 
-    The orders are updated from the rows that the history has stored for the batch, so the two
-    agree again as soon as a stopped batch is replayed.
+    No batch reads the order table. Orders enter the state store once, as they are stored, and
+    their events are summarised there. An event that comes before its order is set aside, though the
+    order still takes it into account when it arrives. History and orders agree again as soon as a
+    stopped batch is replayed.
     """
     spark = messages.sparkSession
     orders, history = order_table(spark, orders_path), history_table(spark, history_path)
     rejects = rejected_messages(spark, quarantine)
 
-    def handle(decoded: DataFrame, label: str) -> None:
-        named = checkpoint(orders.lookup(decoded))
-        accepted, rejected = judge_event_messages(decoded, named)
-        logged, _ = in_parallel(
-            spark, lambda: history.append(accepted, label), lambda: rejects.append(rejected, label)
-        )
-        orders.upsert(apply_events(named, logged.read()).where("has_news"), label)
+    def handle(batch: DataFrame, label: str) -> None:
+        arrived, summaries = _apart(batch)
+        accepted, rejected = judge_event_messages(arrived, summaries)
+        logs = lambda: history.append(accepted, label), lambda: rejects.append(rejected, label)
+        orders.upsert(apply_summaries(summaries.select("placed.*", "event", "events")), label, logs)
 
-    return run_batches(wire.decode_events(messages), handle, state_dir, every)
+    decoded = wire.decode_events(messages)
+    usable, _ = keyed.split_rejects(check_events(decoded))
+    placed = orders.read_stream(PLACED).select("order_id", F.struct("*").alias("placed"))
+    both = usable.unionByName(placed, allowMissingColumns=True)
+    summaries = summarise_events(both, also=[F.max("placed").alias("placed")])
+    summaries = summaries.where("placed IS NOT NULL AND events > 0")
+    return run_batches(_beside(decoded, summaries), handle, state_dir, every, output_mode="update")
 
 
 def start_trade_archive(
@@ -125,14 +142,18 @@ def start_trade_archive(
     state_dir: str,
     every: timedelta | None = BACK_TO_BACK,
 ) -> StreamingQuery:
-    """Archive the first complete message of each trade id, however late its repeats arrive."""
+    """Archive the first complete message of each trade id, however late its repeats arrive.
+
+    The state store remembers each id's first ``seq``, so no batch reads the archive.
+    """
     spark = messages.sparkSession
     archive, rejects = trade_archive(spark, archive_path), rejected_messages(spark, quarantine)
 
-    def handle(judged: DataFrame, label: str) -> None:
-        complete, rejected = keyed.split_rejects(judged)
-        firsts = keyed.earliest(complete.select("seq", *TRADE_FIELDS), ["trade_id"], "seq")
-        dated = archive.unseen(firsts, ["trade_id"]).withColumn("market_date", market_date(TIME))
+    def handle(batch: DataFrame, label: str) -> None:
+        arrived, firsts = _apart(batch)
+        complete, rejected = keyed.split_rejects(arrived)
+        new = keyed.lookup(complete.select("seq", *TRADE_FIELDS), firsts, ["seq"])
+        dated = new.withColumn("market_date", market_date(TIME))
         in_parallel(
             spark,
             lambda: archive.append(tag_sector(dated, stocks, keep_unlisted=True), label),
@@ -143,7 +164,8 @@ def start_trade_archive(
         malformed=~F.col("malformed"), incomplete=F.isnotnull("trade_id") & is_priced()
     )
     judged = wire.decode_trades(messages).withColumn("reject_reason", reason)
-    return run_batches(judged, handle, state_dir, every)
+    firsts = keyed.split_rejects(judged)[0].groupBy("trade_id").agg(F.min("seq").alias("seq"))
+    return run_batches(_beside(judged, firsts), handle, state_dir, every, output_mode="update")
 
 
 def start_fill_candles(
@@ -182,7 +204,7 @@ def start_fill_candles(
         table.upsert(merged, label)
 
     fills = priced(wire.decode_fills(trades.read_stream()), "fill_no")
-    return run_batches(with_previous_price(fills, ["seq", "fill_no"]), handle, state_dir, every)
+    return previous_prices(fills, ["seq", "fill_no"]).start(fills, handle, state_dir, every)
 
 
 def start_trading_chain(

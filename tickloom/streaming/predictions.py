@@ -14,7 +14,8 @@ from tickloom.operators.bars import usable_minute_bars
 from tickloom.schemas import SYMBOL
 from tickloom.sources.messages import prediction_messages
 from tickloom.sources.topics import Topic
-from tickloom.streaming.runner import BACK_TO_BACK, Columns, fold_in_order, run_batches
+from tickloom.streaming.folding import Columns, Fold
+from tickloom.streaming.runner import BACK_TO_BACK
 
 PREDICTION_SCHEMA = (
     f"{SYMBOL} STRING, bar_time TIMESTAMP, seq BIGINT, close_price DOUBLE, "
@@ -37,32 +38,25 @@ def start_predictions(
     bars = usable_minute_bars(feed).selectExpr(
         SYMBOL, "seq", "unix_micros(bar_time) AS minute", "close_price"
     )
-    runs = fold_in_order(
-        bars,
-        [SYMBOL],
-        ["seq"],
-        partial(_runs_of_new_bars, lookback),
-        f"{SYMBOL} STRING, seq BIGINT, minute BIGINT, closes ARRAY<DOUBLE>",
-        "newest BIGINT, closes ARRAY<DOUBLE>",
-    )
     before = F.when(F.size("closes") > lookback, model(F.slice("closes", 1, lookback)))
-    predictions = runs.select(
-        SYMBOL,
-        F.timestamp_micros("minute").alias("bar_time"),
-        "seq",
-        F.element_at("closes", -1).alias("close_price"),
-        model(F.slice("closes", -lookback, lookback)).alias("predicted_close"),
-        before.alias("previous_prediction"),
-    )
-    return run_batches(
-        predictions,
-        lambda batch, label: sink.publish(prediction_messages(batch), label),
-        state_dir,
-        every,
-    )
+
+    def handle(runs: DataFrame, label: str) -> None:
+        predictions = runs.select(
+            SYMBOL,
+            F.timestamp_micros("minute").alias("bar_time"),
+            "seq",
+            F.element_at("closes", -1).alias("close_price"),
+            model(F.slice("closes", -lookback, lookback)).alias("predicted_close"),
+            before.alias("previous_prediction"),
+        )
+        sink.publish(prediction_messages(predictions), label)
+
+    schema = f"{SYMBOL} STRING, seq BIGINT, minute BIGINT, closes ARRAY<DOUBLE>"
+    fold = Fold([SYMBOL], ["seq"], partial(_runs_of_new_bars, lookback), schema)
+    return fold.start(bars, handle, state_dir, every)
 
 
-def _runs_of_new_bars(lookback: int, bars: Columns, state: tuple | None) -> tuple[Columns, tuple]:
+def _runs_of_new_bars(lookback: int, bars: Columns, state: list | None) -> tuple[Columns, tuple]:
     """For each bar later than all before it, its close and up to ``lookback`` earlier ones."""
     newest, held = state or (np.iinfo(np.int64).min, [])
     minutes = bars["minute"]

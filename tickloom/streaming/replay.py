@@ -1,44 +1,26 @@
-"""Running a live service over an archived log, to backfill it or to check it."""
+"""An archived log as a stream, to backfill a live service or to check it."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import Column, DataFrame
 
-from tickloom.settings import REPLAY_BATCH_ROWS
+from tickloom.settings import REPLAY_FILE_ROWS, SHUFFLE_PARTITIONS
 from tickloom.sources.folders import Folder
-from tickloom.sources.tables import read_table, stream_table
 from tickloom.workspace import scratch_folder
 
-_FILES_PER_BATCH = 8
 
+def replay(log: DataFrame, order: Sequence[Column | str] = ("seq",)) -> DataFrame:
+    """The rows as a file stream whose bounded batches follow ``order``.
 
-def replay(
-    spark: SparkSession,
-    data_dir: str,
-    table: str,
-    start: Callable[[DataFrame], StreamingQuery],
-    order: Sequence[str] = ("seq",),
-) -> None:
-    """Feed a table, in order, to a service that ``start`` runs until nothing is waiting.
-
-    A long log is cut into bounded batches in one pass. File times cannot be trusted to order them,
-    so each is moved into the service's inbox only when the one before it has been worked off.
+    They are staged once, in files of consecutive rows, so filter and project ``log`` first. A batch
+    takes one file per task, and thus grows with the cluster. Rows that tie stay in one batch.
     """
-    log = read_table(spark, data_dir, table)
-    batches = math.ceil(log.count() / REPLAY_BATCH_ROWS.get(spark))
-    if batches <= 1:
-        start(stream_table(spark, data_dir, table)).awaitTermination()
-        return
-
+    spark = log.sparkSession
+    tasks = SHUFFLE_PARTITIONS.get(spark)
+    batches = max(1, math.ceil(log.count() / (tasks * REPLAY_FILE_ROWS.get(spark))))
     folder = Folder(spark, f"{scratch_folder(spark)}/log")
-    batch_no = F.expr(f"format_string('%09d', spark_partition_id() DIV {_FILES_PER_BATCH})")
-    ranges = log.repartitionByRange(batches * _FILES_PER_BATCH, *order)
-    ranges.withColumn("batch", batch_no).write.partitionBy("batch").parquet(folder.path)
-    for name in folder.names():
-        if name.startswith("batch="):
-            folder.rename(name, name.replace("batch=", "inbox-"))
-            inbox = spark.readStream.schema(log.schema).parquet(f"{folder.path}/inbox-*")
-            start(inbox).awaitTermination()
+    log.repartitionByRange(batches * tasks, *order).write.parquet(folder.path)
+    folder.date_by_name()
+    reader = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", tasks)
+    return reader.parquet(folder.path)

@@ -1,16 +1,14 @@
-"""What the live services share: running micro-batches and keeping state per key."""
+"""What the live services share: running micro-batches so that they can be replayed."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable
 from datetime import timedelta
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickloom.operators.candles import as_interval
+from tickloom.session import preferring
 from tickloom.sources.store import Table
 from tickloom.sources.topics import Topic
 from tickloom.workspace import in_parallel
@@ -19,8 +17,12 @@ from tickloom.workspace import in_parallel
 BACK_TO_BACK = timedelta(0)
 
 Handler = Callable[[DataFrame, str], object]
-Columns = dict[str, np.ndarray]
-Step = Callable[[Columns, tuple | None], tuple[Columns, tuple]]
+
+# State that is never evicted would outgrow the heap, so it is kept on disk.
+_STATE_STORE = (
+    "spark.sql.streaming.stateStore.providerClass",
+    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+)
 
 
 def run_batches(
@@ -47,13 +49,9 @@ def run_batches(
             batch.unpersist()
 
     trigger = {"availableNow": True} if every is None else {"processingTime": as_interval(every)}
-    return (
-        stream.writeStream.foreachBatch(on_batch)
-        .outputMode(output_mode)
-        .option("checkpointLocation", f"{state_dir}/checkpoint")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
+    with preferring(stream.sparkSession, *_STATE_STORE):
+        return writer.start(checkpointLocation=f"{state_dir}/checkpoint")
 
 
 def log_and_publish(
@@ -68,37 +66,8 @@ def log_and_publish(
 def with_clock(stream: DataFrame, time: str, lateness: timedelta) -> DataFrame:
     """Add ``clock``, a copy of the time that carries the watermark.
 
-    It stays within the years that watermarks and pandas can handle. Otherwise a row from before
-    1970 would always count as late, and one from the far future would stop the query.
+    It stays within the years that watermarks can handle. Otherwise a row from before 1970 would
+    always count as late, and one from the far future would stop the query.
     """
     clock = f"least(greatest({time}, timestamp_millis(1)), TIMESTAMP '2200-01-01')"
     return stream.withColumn("clock", F.expr(clock)).withWatermark("clock", as_interval(lateness))
-
-
-def fold_in_order(
-    stream: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    step: Step,
-    output_schema: str,
-    state_schema: str,
-) -> DataFrame:
-    """Per key and batch, call ``step(rows in order, state or None)`` for its output and new state.
-
-    A task holds one key's share of one batch, so the source's batch limit bounds its memory. The
-    source must deliver each key in order from batch to batch.
-    """
-
-    def advance(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState):
-        # Plain arrays, because most keys bring few rows and pandas has a high cost per call.
-        parts = list(chunks)
-        rows = {name: np.concatenate([part[name].values for part in parts]) for name in parts[0]}
-        in_order = np.lexsort([rows[name] for name in reversed(order)])
-        emitted, new_state = step({name: rows[name][in_order] for name in rows}, state.getOption)
-        state.update(new_state)
-        if any(map(len, emitted.values())):
-            yield pd.DataFrame(emitted)
-
-    return stream.groupBy(*keys).applyInPandasWithState(
-        advance, output_schema, state_schema, "append", GroupStateTimeout.NoTimeout
-    )
