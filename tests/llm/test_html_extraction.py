@@ -25,7 +25,9 @@ from tickloom.llm.tree_model import Forest, TreeModel
 # These pages are made up for the test.
 FIRST = "The river rose all night, and by morning the lower town stood in water up to its windows."
 SECOND = "Nobody was hurt, the mayor said, but the old bridge will stay closed until the spring."
-OTHER = "This sentence is as long as a real paragraph, yet it is no part of the article at all. " * 3
+OTHER = 3 * (
+    "This sentence is as long as a real paragraph, yet it is no part of the article at all. "
+)
 BODY = f"<h1>Flood</h1><p>{FIRST}</p><p>{SECOND}</p>"
 STORY = f"Flood\n\n{FIRST}\n\n{SECOND}"
 LINKS = "<ul>" + "<li><a href='/'>Another page</a>" * 5 + "</ul>"
@@ -54,12 +56,18 @@ PAGES = [
         STORY,
     ),
     (f"<div>{LINKS}</div><div>Buy now</div><div>{BODY}</div><div>&copy; Someone</div>", STORY),
+    (f"<div>{BODY}</div><div>" + f"<div><b>Ann</b><p>{OTHER}</p></div>" * 4, STORY),
+    (f"<article>{BODY}<p><a href=x>{FIRST}</a></p>{LINKS}</article>", f"{STORY}\n\n{FIRST}"),
     (f"<table><tr><td>{LINKS}<td>{BODY}</table>", STORY),
     (f"<form><nav>{LINKS}</nav><div>{BODY}</div></form>", STORY),
     (f"<nav>{LINKS}</nav>{BODY}<footer>Imprint</footer>", STORY),
-    (f"<article><h1>Flood</h1><div><p>{FIRST}</p></div><div><p>{SECOND}</p></div></article>", STORY),
     (
-        f"<main>{BODY}<h2>Next</h2><ul><li>Sand<li>Bags</ul><blockquote><p>Wet.</blockquote></main>",
+        f"<article><h1>Flood</h1><div><p>{FIRST}</p></div><div><p>{SECOND}</p></div></article>",
+        STORY,
+    ),
+    (
+        f"<main>{BODY}<h2>Next</h2><ul><li>Sand<li>Bags</ul>"
+        "<blockquote><p>Wet.</blockquote></main>",
         f"{STORY}\n\nNext\n\nSand\n\nBags\n\nWet.",
     ),
     ("<div>" * 3000 + f"<article>{BODY}</article></span></p>", STORY),

@@ -32,9 +32,9 @@ PRIOR_WEIGHTS = {
     "role": [(0, 0, 0), (-2, 0, 0), (-3, 3, 0), (40, 0, 0)],
     "under furniture": [(0, 0, 0), (8, 0, 0)],
     "under article": [(0, 0, 0), (0, 1.5, 0)],
-    "place": [(1, 0, 0), (0, 0, 2), (0, 3, 0), (0, 1, 0)],
-    "tag": [(0, 0, 0), (0, 0.3, 0), (0, 3, 0), (0, 0.2, 0), (0, 0, 0)],
-    "link share": [(0, 0, 0), (0, 0, 0), (1, 0, 0), (5, 0, 0)],
+    "place": [(2, 0, 0), (0, 0, 2), (0, 3, 0), (0, 1, 0)],
+    "tag": [(0, 0, 0), (0, 0.3, 0), (0, 4, 0), (0, 0.2, 0), (0, 0, 0)],
+    "link share": [(0, 0, 0), (0, 0, 0), (1, 0, 0), (4, 0, 0)],
     "length": [(0, 0, 0), (0.3, 0, 0), (0, 0, 0), (0, 0.3, 0), (0, 0.6, 0)],
 }
 
@@ -105,7 +105,8 @@ def train_content_model(
             states = trees.states(batch["text"].to_pylist())
             for forest in trees.forest(), trees.forest(article_markup=False):
                 steps_up = np.arange(len(states)) - forest.parent
-                rows = np.column_stack([steps_up, forest.depth, forest.kind, states, forest.features])
+                shape = steps_up, forest.depth, forest.kind
+                rows = np.column_stack([*shape, states, forest.features])
                 tables = pack_lists(rows.ravel().astype(np.int32), trees.offsets * rows.shape[1])
                 yield pa.record_batch({"nodes": tables.filter(np.diff(trees.offsets) <= max_nodes)})
 
@@ -143,7 +144,8 @@ class PageTrees:
 
         # Some pages wrap everything in a form, or in a layout that is named after its sidebar.
         prose = self.subtree_sums(self._chars - self._linked)
-        titles = self.subtree_sums(np.array([n.tag in ("h1", "main") for n in self.nodes]))
+        titles = np.array([node.tag in ("h1", "main", "article") for node in self.nodes])
+        titles = self.subtree_sums(titles)
         paragraphs = self.subtree_sums(self._tag == TAG_CLASSES["p"])
         roots = self.offsets[self.page]
         wraps = (2 * prose > prose[roots]) & (titles == titles[roots]) & (titles * paragraphs > 0)
@@ -204,7 +206,7 @@ class PageTrees:
         return ["\n\n".join(page) for page in blocks]
 
     def _places(self, role: np.ndarray) -> np.ndarray:
-        """Find each page's core. Prose counts for the container around it, and half for the next."""
+        """Find each page's core. Prose counts for its container, and half for the next."""
         up = np.where(self._shape.depth > 0, self._shape.parent, self.offsets[self.page])
         marks = 1 + 9 * self.below(role == MAIN) + 90 * self.below(role == ARTICLE)
         in_paragraph = self._tag[up] > 0
@@ -212,7 +214,12 @@ class PageTrees:
         container = np.where(in_paragraph, up[up], up)
         density = np.bincount(container, prose, len(up))
         density += np.bincount(up[container], prose * (up[container] != container) / 2, len(up))
+        # Comments may be longer than the article, but the headline stands with the article.
+        headed = np.zeros(len(up), bool)
+        headed[up[(self._tag == TAG_CLASSES["h1"]) & ~self.furnished]] = True
+        density *= 1 + 7 * headed + 2 * headed[up]
         core = np.zeros(len(up), bool)
         core[np.lexsort((-density, self.page))[self.offsets[:-1]]] = True
         core &= density > 0
-        return np.select([core, self.below(core), self.subtree_sums(core) > 0], [CORE, INSIDE, ABOVE])
+        above = self.subtree_sums(core) > 0
+        return np.select([core, self.below(core), above], [CORE, INSIDE, ABOVE], OUTSIDE)
