@@ -30,7 +30,8 @@ def benchmark_of(spark, rows: list[tuple]):
 
 
 def test_items_of_every_size_are_found_in_documents_of_every_size(spark, writer):
-    items = [writer.text(size) for size in (2, 5, 6, 9, 14, 20, 37, 70, 300, 1500)] + [None, "", "?"]
+    items = [writer.text(size) for size in (2, 5, 6, 9, 14, 20, 37, 70, 300, 1500)]
+    items += [None, "", "?"]
     texts = [None, "", items[0].upper()]
     for item in items[:-3]:
         words = item.split()

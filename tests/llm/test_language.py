@@ -46,7 +46,8 @@ def test_whole_texts_and_odd_rows(spark, writer):
     long = f"{writer.text(2000, LANGUAGES['far'])} {writer.text(60_000, LANGUAGES['back'])}"
     cases = [(None, "und"), ("", "und"), ("12 + 3 !", "und"), (long, "back")]
     cases += [(writer.text(5, own), name) for name, own in LANGUAGES.items()] * 2
-    found = identify_languages(rows_of(spark, [(None, text) for text, _ in cases]), network).collect()
+    docs = rows_of(spark, [(None, text) for text, _ in cases])
+    found = identify_languages(docs, network).collect()
     assert [row.lang_pred for row in found] == [name for _, name in cases]
     assert all(row.score == 0 if row.lang_pred == "und" else 0.5 < row.score <= 1 for row in found)
     assert identify_languages(documents(spark, []), network).isEmpty()

@@ -99,7 +99,8 @@ def test_a_typing_error_rarely_hides_a_line(writer):
 def test_the_first_of_similar_lines_stays_as_written(spark, writer):
     line, other, long = writer.text(50), writer.text(50), writer.text(50_000)
     texts = [None, "", f"{line}!\n\n---\nHome\n{line}", f"HOME.\r\n{other}\n---\n", line.upper()]
-    texts += [f"{writer.mistyped(line)}\n{long}", f"{writer.reworded(long, 3)}\nend", "home\n\nhome"]
+    texts += [f"{writer.mistyped(line)}\n{long}", f"{writer.reworded(long, 3)}\nend"]
+    texts += ["home\n\nhome"]
     expected = [None, "", f"{line}!\n\n---\nHome", f"{other}\n---\n", "", long, "end", ""]
     assert deduplicated(spark, texts) == expected
     assert deduplicated(spark, texts, drop_emptied=True) == expected[:4] + expected[5:7]

@@ -54,7 +54,8 @@ def test_five_grades_are_learned_in_order_and_odd_rows_are_rated(spark, writer):
     null, empty, *others = rate_documents(docs, model, 30).collect()
     assert null[1:] == empty[1:] and not null.keep and all(row.keep for row in others)
     kept = drop_low_quality(docs, model, 30)
-    assert kept.columns == docs.columns and [row.doc_id for row in kept.collect()] == [3, None, None]
+    assert kept.columns == docs.columns
+    assert [row.doc_id for row in kept.collect()] == [3, None, None]
 
 
 def test_too_few_ratings(spark):
@@ -76,8 +77,8 @@ def test_labels_become_grades(spark):
 
 
 def test_held_out_documents_are_selected_by_their_grade(spark, data_root):
-    docs, labels = (read_corpus_table(spark, data_root / "sf0.1", n) for n in ("documents", "labels"))
-    grades = grades_from_labels(labels)
+    docs = read_corpus_table(spark, data_root / "sf0.1", "documents")
+    grades = grades_from_labels(read_corpus_table(spark, data_root / "sf0.1", "labels"))
     model = fit_ordinal_model(docs, grades.where("doc_id % 4 != 0"))
     held_out = rate_documents(docs.where("doc_id % 4 = 0"), model).join(grades, "doc_id")
     kept = dict(held_out.groupBy("grade").agg(F.avg(F.col("keep").cast("int"))).collect())

@@ -44,7 +44,7 @@ def test_odd_rows_keep_their_columns_and_can_be_written(spark, tmp_path):
     assert sharded.columns == [*docs.columns, "shard"]
     placed = in_slot_order(sharded)
     assert Counter(row[:2] for row in placed) == Counter(rows)
-    assert {(row.range, row.size, row.shard in range(4)) for row in placed} == {("mine", "mine", True)}
+    assert all(row.range == row.size == "mine" and row.shard in range(4) for row in placed)
 
     write_shards(sharded.select("doc_id", "shard", "slot"), str(tmp_path / "shards"))
     assert len(in_slot_order(spark.read.parquet(str(tmp_path / "shards")))) == len(rows)

@@ -2,6 +2,7 @@
 
 import hashlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -66,7 +67,7 @@ def test_dictionary_and_parse_give_the_order_of_the_suffixes(text, length):
     context, offset, repeats = parser.suffix_array(pa.array(contexts, pa.binary()))
     suffixes = [contexts[number][at:] for number, at in zip(context, offset, strict=True)]
     assert suffixes == sorted(own[at:] for own in contexts for at in range(len(own) - length + 1))
-    assert repeats[1:].tolist() == [a[:length] == b[:length] for a, b in zip(suffixes, suffixes[1:])]
+    assert repeats[1:].tolist() == [a[:length] == b[:length] for a, b in pairwise(suffixes)]
 
 
 def test_a_repeat_needs_the_full_length(spark, writer):
@@ -98,7 +99,8 @@ def test_odd_texts_match_brute_force(spark, writer, configure, length, crowded):
 def test_every_row_is_a_document_whatever_its_id(spark, writer):
     first, second, third = (writer.text(100) for _ in range(3))
     rows = [(1, first), (1, first), (2, second), (2, third), (None, second + "!")]
-    found = Counter((r.doc_id, bytes(r.kept)) for r in remove_repeats(rows_of(spark, rows)).collect())
+    result = remove_repeats(rows_of(spark, rows)).collect()
+    found = Counter((row.doc_id, bytes(row.kept)) for row in result)
     assert found == {(1, b""): 2, (2, b""): 1, (2, third.encode()): 1, (None, b"!"): 1}
 
 

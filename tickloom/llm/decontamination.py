@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import mix, offsets_of, pack_lists, ranges, run_offsets
+from tickloom.llm.arrays import mix, pack_lists, ranges, run_offsets
 from tickloom.llm.steps import ROW, identified, numbered, row_identity, settle, text_or_empty
 from tickloom.llm.words import SPLIT_AT_PUNCTUATION, Words, shingle_numbers, small_batches
 

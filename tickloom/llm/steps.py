@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.session import preferring
 from tickloom.settings import Setting
 from tickloom.workspace import checkpoint
 
@@ -19,14 +20,9 @@ ROW = ["row_id", "fingerprint"]
 
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in shared storage, and free the shuffle files that led to them."""
-    conf = rows.sparkSession.conf
-    before = conf.get(SHUFFLE_CLEANUP)
-    conf.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with preferring(rows.sparkSession, SHUFFLE_CLEANUP, "true"):
         # Spark reads the setting when a DataFrame is made.
         rows = rows.select("*")
-    finally:
-        conf.set(SHUFFLE_CLEANUP, before)
     return checkpoint(rows)
 
 
