@@ -1,7 +1,9 @@
 """Token ids of whole batches of texts, from a file of the ``tokenizers`` library."""
 
 import json
-from itertools import batched
+import re
+import struct
+from itertools import batched, islice
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,9 @@ from tickloom.llm.words import SPACE
 
 NEWLINE = ord("\n")
 
+# How byte-level vocabularies write a space.
+SPACE_SYMBOL = "Ġ"
+
 # Bytes that start a letter or digit in ASCII, or a longer character that is never white space.
 WORD_START = np.array([bytes([code]).isalnum() for code in range(256)])
 WORD_START[0xC3:0xE1] = WORD_START[0xE4:] = True
@@ -25,8 +30,8 @@ CACHED_BYTES = 40
 class BatchTokenizer:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, many times faster.
 
-    A byte-level tokenizer never merges across the start of a word. So texts are cut there into
-    chunks, and each distinct chunk is encoded once per worker. Other tokenizers get whole texts.
+    A byte-level tokenizer never merges across the start or the end of a word. So texts are cut
+    there, and each distinct chunk is encoded once per worker. Other tokenizers get whole texts.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -48,6 +53,8 @@ class BatchTokenizer:
             breaks = np.flatnonzero((data[:-1] == NEWLINE) & word_follows)
             breaks = breaks[(data[breaks - 1] > SPACE) & (data[breaks - 1] < 0x7F)]
             cuts[breaks] = cuts[breaks + 1] = True
+            marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+            cuts[marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]] = True
         cuts[offsets] = True
         cuts = np.flatnonzero(cuts)
 
@@ -67,22 +74,30 @@ class BatchTokenizer:
             shared["tokenizer"].no_padding()
         tokenizer, cache = shared["tokenizer"], shared["cache"]
         if len(cache) > CACHED_CHUNKS:
-            cache.clear()
-        encoded = list(map(cache.get, chunks))
-        for missing in batched((at for at, ids in enumerate(encoded) if ids is None), 2000):
+            # Common words were met first, so the older half is the one worth keeping.
+            cache = shared["cache"] = dict(islice(cache.items(), CACHED_CHUNKS // 2))
+        encoded, others = list(map(cache.get, chunks)), []
+        new, merge = [at for at, ids in enumerate(encoded) if ids is None], tokenizer.model.tokenize
+        for at in new:
+            # A space and plain letters are one piece already, and can go straight to the model.
+            if self._by_word and chunks[at][0] == SPACE and chunks[at][1:].isalpha():
+                tokens = merge(SPACE_SYMBOL + chunks[at][1:].decode())
+                encoded[at] = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+            else:
+                others.append(at)
+        for missing in batched(others, 200):
             words = [chunks[at].decode(errors="replace") for at in missing]
             encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(encoding.ids, "<u4").tobytes()
             bounds = (4 * np.searchsorted(encoding.word_ids, range(len(words) + 1))).tolist()
             for at, start, end in zip(missing, bounds, bounds[1:]):
                 encoded[at] = ids[start:end]
-                if len(chunks[at]) <= CACHED_BYTES:
-                    cache[chunks[at]] = encoded[at]
+        cache.update((chunks[at], encoded[at]) for at in new if len(chunks[at]) <= CACHED_BYTES)
         return encoded
 
 
 def _splits_at_words(definition: dict) -> bool:
-    """Whether nothing in a tokenizer looks across the white space before a word."""
+    """Whether nothing in a tokenizer looks across the places where texts are cut."""
     splitter = definition.get("pre_tokenizer") or {}
     return (
         definition.get("normalizer") is None
@@ -90,7 +105,7 @@ def _splits_at_words(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not any(
-            token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
+            token["lstrip"] or token["rstrip"] or not re.fullmatch(r"<[^\s.,]+>", token["content"])
             for token in definition.get("added_tokens", [])
         )
     )
