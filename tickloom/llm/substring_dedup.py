@@ -132,7 +132,7 @@ def _repeated_spans(
     recurring = (
         with_pieces(phrases, "key", F.lit(1), limit)
         .groupBy(F.col("owner").alias("fingerprint"))
-        .agg(F.collect_list(F.struct("key", "pieces")).alias("phrases"))
+        .agg(F.collect_set(F.struct("key", "pieces")).alias("phrases"))
     )
     wanted = settle(texts.select(*ROW, "node").join(recurring, "fingerprint"))
     found = settle(
