@@ -2,12 +2,14 @@
 
 import math
 from collections import defaultdict
+from unittest import mock
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import with_clashes
+from tickloom.llm import neighbour_search
 from tickloom.llm.neighbour_graph import BLOCK_COMPONENTS, build_graph
 from tickloom.llm.neighbour_search import REQUEST_NUMBERS, nearest_neighbours
 from tickloom.llm.queries import nearest_embeddings
@@ -53,6 +55,15 @@ def test_a_sparse_graph_in_many_blocks_with_a_hot_vector(spark, configure):
     assert recall(result, vectors, [node.node for node in nodes], 5) >= 0.9
 
 
+def test_a_beam_that_finds_too_little_is_widened(spark):
+    vectors = dict(enumerate(np.random.default_rng(1).normal(size=(400, 32)).tolist()))
+    rows = embeddings_of(spark, vectors.items())
+    graph = build_graph(rows, degree=8, max_passes=2)
+    with mock.patch.object(neighbour_search, "_search", wraps=neighbour_search._search) as search:
+        result = nearest_neighbours(graph, rows.where("vec_id < 40"), k=10, beam=16)
+    assert search.call_count > 1 and recall(result, vectors, list(range(40)), 10) >= 0.92
+
+
 def test_odd_vectors_and_ties(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = [(0, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0]), (2, [2.0]), (1, [-1e150, 0.0])]

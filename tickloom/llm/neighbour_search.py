@@ -6,6 +6,7 @@ the nodes, so neither the graph nor the queries have to fit on one machine.
 """
 
 import math
+import warnings
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -38,11 +39,19 @@ from tickloom.settings import Setting
 # About how many numbers, vector components and ids, the requests of one task hold.
 REQUEST_NUMBERS = Setting("spark.tickloom.llm.requestNumbers", 4_000_000)
 
+CHECKED_QUERIES = 256
+WIDEST_BEAM = 4096
+
 REQUESTS = "node long, vector array<float>, floor float, ids array<long>, block long"
 
 
 def nearest_neighbours(
-    graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int = 96, skip_own: bool = True
+    graph: NeighbourGraph,
+    queries: DataFrame,
+    k: int = 20,
+    beam: int = 128,
+    min_recall: float = 0.92,
+    skip_own: bool = True,
 ) -> DataFrame:
     """The ``k`` nodes of the largest inner product that a search with a ``beam`` finds.
 
@@ -50,14 +59,21 @@ def nearest_neighbours(
     Ties go to the smaller id, and a small graph gives all its nodes. ``skip_own`` leaves out the
     node with the query's id. Queries have ``vec_id`` and ``embedding``, and take part by the rules
     of ``usable_vectors``. No queries or an empty graph give no rows.
+
+    Recall is measured against brute force on up to ``CHECKED_QUERIES`` queries, and the beam is
+    doubled until it reaches ``min_recall``. A warning says so if even ``WIDEST_BEAM`` falls short.
     """
     beam = max(beam, k + 1)
     largest = F.array_max(F.transform("embedding", lambda value: F.abs(value)))
     queries = usable_vectors(queries).withColumn("scale", largest)
     vectors = queries.select("node", scaled(F.col("scale"), graph.dimensions).alias("vector"))
-    found = _search(graph, vectors, beam).select(
-        F.col("node").alias("query_id"), F.explode("ids").alias("vec_id")
-    )
+    truth = _brute_force(graph, vectors, k, skip_own)
+    while (recall := _recall(beams := _search(graph, vectors, beam), truth, skip_own)) < min_recall:
+        if beam >= WIDEST_BEAM:
+            warnings.warn(f"Recall is only {recall:.2f}; the graph needs a higher degree")
+            break
+        beam *= 2
+    found = beams.select(F.col("node").alias("query_id"), F.explode("ids").alias("vec_id"))
     if skip_own:
         found = found.where("vec_id != query_id")
     score = "aggregate(zip_with(query, embedding, (a, b) -> nvl(a * b, 0)), 0D, (a, b) -> a + b)"
@@ -71,6 +87,38 @@ def nearest_neighbours(
     )
 
 
+def _brute_force(graph: NeighbourGraph, queries: DataFrame, k: int, skip_own: bool) -> DataFrame:
+    """For a sample of queries: how many true neighbours each has, and the score of the last."""
+    sample = queries.orderBy(F.xxhash64("node")).limit(CHECKED_QUERIES).toArrow()
+    asking = sample["node"].to_numpy()
+    points = unpack_lists(sample["vector"])[0].reshape(len(asking), graph.dimensions)
+
+    def best_of_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = points @ matrix_of(batch["vector"]).T
+            scores[skip_own & (asking[:, None] == batch["node"].to_numpy())] = -np.inf
+            best = np.sort(scores, axis=1)[:, -k:]
+            yield pa.record_batch({"node": asking.repeat(best.shape[1]), "score": best.ravel()})
+
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score")))
+    return settle(
+        graph.nodes.select("node", "vector")
+        .mapInArrow(best_of_batch, "node long, score float")
+        .withColumn("place", place)
+        .where(f"place <= {k} AND score > float('-inf')")
+        .groupBy("node")
+        .agg(F.count("*").alias("wanted"), F.min("score").alias("last"))
+    )
+
+
+def _recall(beams: DataFrame, truth: DataFrame, skip_own: bool) -> float:
+    """The share of true neighbours found. A tie within single precision counts as one of them."""
+    good = f"score >= last - 1e-6 * abs(last) AND NOT ({skip_own} AND ids[at] = node)"
+    found = f"least(size(filter(scores, (score, at) -> {good})), wanted)"
+    share = F.expr(f"coalesce(sum({found}) / sum(wanted), 1D)")
+    return beams.join(truth, "node").agg(share).first()[0]
+
+
 def _search(graph: NeighbourGraph, queries: DataFrame, beam: int) -> DataFrame:
     """The final beam of every query, as neighbour lists."""
     count, blocks = queries.count(), graph.blocks
