@@ -96,8 +96,7 @@ def test_candles_are_republished_until_their_minute_is_closed(spark, inbox, path
         (at(0), 9.0, 10.0, 200),
         (at(60), 20.0, 21.0, 200),
     ]
-    (state,) = query.lastProgress["stateOperators"]
-    assert state["numRowsTotal"] == 1 and "rocksdbSstFileSize" in state["customMetrics"]
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
 
     current = records(sink.read_current(candles.CANDLE_SCHEMA))
     sink.compact()
@@ -114,7 +113,8 @@ def test_a_volume_alert_is_updated_by_late_trades_and_corrections(spark, inbox,
     ]
     for batch in batches:
         inbox.add(*batch)
-        inbox.run(alerts.start_volume_alerts, sink, path("log"), path("state"))
+        query = inbox.run(alerts.start_volume_alerts, sink, path("log"), path("state"))
+    assert "rocksdbSstFileSize" in query.lastProgress["stateOperators"][0]["customMetrics"]
     names = ("window_start", "total_volume")
     published = sink.read_fields("window_start TIMESTAMP, total_volume BIGINT")
     assert tuples(published, *names) == [(at(0), 1001), (at(60), 1000), (at(60), 1001)]

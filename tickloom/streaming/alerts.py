@@ -116,7 +116,8 @@ def start_volume_alerts(
             alerts = alerts.union(keyed.lookup(changed.where(~is_heavy), log.read(), _MINUTE))
         announce(alerts, label)
 
-    return run_batches(minutes.drop("ceiling"), handle, state_dir, every, output_mode="update")
+    changes = minutes.drop("ceiling")
+    return run_batches(changes, handle, state_dir, every, "update", state_grows=True)
 
 
 def start_combined_alerts(

@@ -131,7 +131,8 @@ def start_order_state(
     both = usable.unionByName(placed, allowMissingColumns=True)
     summaries = summarise_events(both, also=[F.max("placed").alias("placed")])
     summaries = summaries.where("placed IS NOT NULL AND events > 0")
-    return run_batches(_beside(decoded, summaries), handle, state_dir, every, output_mode="update")
+    stream = _beside(decoded, summaries)
+    return run_batches(stream, handle, state_dir, every, "update", state_grows=True)
 
 
 def start_trade_archive(
@@ -165,7 +166,8 @@ def start_trade_archive(
     )
     judged = wire.decode_trades(messages).withColumn("reject_reason", reason)
     firsts = keyed.split_rejects(judged)[0].groupBy("trade_id").agg(F.min("seq").alias("seq"))
-    return run_batches(_beside(judged, firsts), handle, state_dir, every, output_mode="update")
+    stream = _beside(judged, firsts)
+    return run_batches(stream, handle, state_dir, every, "update", state_grows=True)
 
 
 def start_fill_candles(

@@ -1,6 +1,7 @@
 """What the live services share: running micro-batches so that they can be replayed."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -18,11 +19,14 @@ BACK_TO_BACK = timedelta(0)
 
 Handler = Callable[[DataFrame, str], object]
 
-# State that is never evicted would outgrow the heap, so it is kept on disk.
-_STATE_STORE = (
-    "spark.sql.streaming.stateStore.providerClass",
-    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-)
+# State that is never evicted would outgrow the heap. It is kept on disk, and a batch saves only
+# what it changed.
+_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def run_batches(
@@ -31,11 +35,12 @@ def run_batches(
     state_dir: str,
     every: timedelta | None,
     output_mode: str = "append",
+    state_grows: bool = False,
 ) -> StreamingQuery:
     """Call ``handle(rows, label)`` for each micro-batch that has rows.
 
     A batch that is replayed after a failure has the same label, so writes that carry the label
-    happen once.
+    happen once. If the stream's ``state_grows`` without end, it is kept in RocksDB.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -50,7 +55,9 @@ def run_batches(
 
     trigger = {"availableNow": True} if every is None else {"processingTime": as_interval(every)}
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
-    with preferring(stream.sparkSession, *_STATE_STORE):
+    with ExitStack() as settings:
+        for key, value in _ON_DISK.items() if state_grows else ():
+            settings.enter_context(preferring(stream.sparkSession, key, value))
         return writer.start(checkpointLocation=f"{state_dir}/checkpoint")
 
 
