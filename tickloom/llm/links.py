@@ -55,16 +55,27 @@ def linked_groups(
 
 
 def _circles(probes: DataFrame, members: DataFrame) -> DataFrame:
-    """``leader`` and ``node``. A prober follows the smallest member of all its buckets."""
-    heads = settle(members.groupBy("bucket").agg(F.min("node").alias("head")))
+    """``leader``, ``node`` and whether that node ``follows`` the leader or is only a candidate.
+
+    A prober follows the smallest member of its largest buckets. Those are the ones that it has in
+    common with the rest of its crowd, so a crowd forms one circle and not many that overlap.
+    """
+    heads = members.groupBy("bucket").agg(F.min("node").alias("head"), F.count("*").alias("size"))
+    leader = "array_min(filter(lists, list -> 2 * list.size >= largest).head) AS leader"
     followers = settle(
-        probes.join(heads, "bucket")
+        probes.join(settle(heads), "bucket")
         .groupBy("node")
-        .agg(F.min("head").alias("leader"), F.collect_set("bucket").alias("buckets"))
+        .agg(F.collect_list(F.struct(heads.columns)).alias("lists"), F.max("size").alias("largest"))
+        .selectExpr("node", leader, "lists.bucket AS buckets")
     )
     asked = followers.select("leader", F.explode("buckets").alias("bucket")).distinct()
-    found = members.join(asked, "bucket").select("leader", "node")
-    return found.union(followers.select("leader", "node")).distinct()
+    return (
+        members.join(asked, "bucket")
+        .selectExpr("leader", "node", "false AS follows")
+        .union(followers.selectExpr("leader", "node", "true"))
+        .groupBy("leader", "node")
+        .agg(F.bool_or("follows").alias("follows"))
+    )
 
 
 def _block(count: Column | str, seed: Column) -> Column:
@@ -80,29 +91,50 @@ def _overlapping_blocks(seats: DataFrame) -> DataFrame:
         _block("pieces", F.col("across")).alias("down"),
         "node",
         F.col("node").alias("label"),
-        F.col("node").alias("side"),
+        F.expr("IF(follows, node, -1) AS side"),
     )
 
 
 def _remaining_tiles(seats: DataFrame, stars: DataFrame) -> DataFrame:
-    """Pair every block of a circle's outsiders with each block of that circle."""
+    """The pairs of blocks between which a link may still be missing.
+
+    A circle's blocks are numbered in three runs: the followers outside its largest group, that
+    *core*, and the other candidates. Two blocks of the second or of the third run need no tile.
+    """
     labels = stars.selectExpr("high AS node", "low AS label")
     seats = settle(
         seats.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     )
-    groups = seats.groupBy("leader", "label").agg(F.sum("weight").alias("weight"))
-    shapes = groups.groupBy("leader").agg(
-        F.max(F.struct("weight", "label"))["label"].alias("core"),
-        F.ceil(F.max("weight") / BLOCK_BYTES).alias("core_blocks"),
-        F.ceil((F.sum("weight") - F.max("weight")) / BLOCK_BYTES).alias("outer_blocks"),
+    shapes = (
+        seats.groupBy("leader", "label")
+        .agg(F.sum("weight").alias("weight"), F.expr("sum(IF(follows, weight, 0)) AS asking"))
+        .groupBy("leader")
+        .agg(
+            F.max(F.struct("weight", "label", "asking")).alias("core"),
+            F.sum("weight").alias("weight"),
+            F.sum("asking").alias("asking"),
+        )
+        .where("weight > core.weight")
+        .selectExpr(
+            "leader",
+            "core.label AS core",
+            f"ceil((asking - core.asking) / {BLOCK_BYTES}) AS first_run",
+            f"ceil(core.weight / {BLOCK_BYTES}) AS second_run",
+            f"ceil((weight - asking - core.weight + core.asking) / {BLOCK_BYTES}) AS third_run",
+        )
     )
-    inside = F.col("label") == F.col("core")
-    outer, core, seed = F.col("outer_blocks"), F.col("core_blocks"), F.lit(2)
-    own = F.when(inside, outer + _block(core, seed)).otherwise(_block(outer, seed))
-    partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + core) - 1)
+    run = """inline(array(CASE
+        WHEN label = core THEN struct(first_run AS start, second_run AS blocks, true AS closed)
+        WHEN follows THEN struct(0L AS start, first_run AS blocks, false AS closed)
+        ELSE struct(first_run + second_run AS start, third_run AS blocks, true AS closed) END))"""
+    # A block of a closed run has all blocks as partners but those of that run.
+    partners = "sequence(0, first_run + second_run + third_run - IF(closed, blocks, 0) - 1)"
     return (
-        seats.join(settle(shapes.where(outer > 0)), "leader")
-        .select("leader", "node", "label", own.alias("own"), F.explode(partners).alias("partner"))
+        seats.join(settle(shapes), "leader")
+        .selectExpr("*", run)
+        .withColumn("own", F.col("start") + _block("blocks", F.lit(2)))
+        .withColumn("nth", F.explode(F.expr(partners)))
+        .withColumn("partner", F.expr("IF(closed AND nth >= start, nth + blocks, nth)"))
         .selectExpr(
             "leader",
             "least(own, partner) AS across",
@@ -133,7 +165,7 @@ def _verified(tiles: DataFrame, nodes: DataFrame, verifier: Verifier) -> DataFra
 
 
 def _spanning_edges(rows: list[dict], verifier: Verifier) -> Iterator[tuple[int, int]]:
-    """Merge the groups of a tile. Two groups are compared only until their first link."""
+    """Merge the groups of a tile, each two at their first link between different sides."""
     groups = {}
     for position, row in enumerate(rows):
         groups.setdefault(row["label"], []).append(position)
