@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from tests.llm.corpus import documents, rows_of
 from tickloom.llm.packing import (
@@ -52,6 +52,25 @@ def test_chunks_give_the_ids_of_whole_texts(batch_tokenizer, ids_of, texts):
     assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == list(map(ids_of, texts))
 
 
+def test_every_token_and_every_short_character_is_encoded_alike(
+    batch_tokenizer, ids_of, tokenizer_path
+):
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    tokens = [tokenizer.decode([number]).strip() for number in range(tokenizer.get_vocab_size())]
+    texts = [" ".join(tokens), " ".join(map("".join, zip(tokens, reversed(tokens))))]
+    texts += [" ".join(f"a{chr(code)}b 1{chr(code) * 2}2 x.{chr(code)}." for code in range(0x800))]
+    ids, offsets = batch_tokenizer.encode(pa.array(texts))
+    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == list(map(ids_of, texts))
+
+
+def test_a_tokenizer_that_normalises_gets_whole_texts(spark, tokenizer_path, tmp_path):
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    tokenizer.normalizer = normalizers.Replace("a b", "c")
+    tokenizer.save(str(tmp_path / "other.json"))
+    ids, _ = BatchTokenizer(spark, str(tmp_path / "other.json")).encode(pa.array(["a b a b", ""]))
+    assert ids.tolist() == tokenizer.encode("c c").ids
+
+
 def test_scores_are_bm25():
     texts = ["red fox", "red red hen and fox", "blue hen"]
     index = Bm25Index([pa.array(texts)], CorpusStatistics(np.full(1 << TERM_BITS, 2.0), 3.0))

@@ -66,9 +66,9 @@ def pack_by_retrieval(
 
     def pack(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([(name, "ascending") for name in ROW])
-        slices = [batch["text"] for batch in small_batches(shard.to_batches(), size=1 << 20)]
-        ids, offsets = _token_ids(tokenizer, slices, end_id)
-        index = Bm25Index(slices, CorpusStatistics(shared_rarity.value, mean_words))
+        ids, offsets = _token_ids(tokenizer, _slices(shard, 1 << 23), end_id)
+        statistics = CorpusStatistics(shared_rarity.value, mean_words)
+        index = Bm25Index(_slices(shard, 1 << 18), statistics)
         sizes = np.diff(offsets)
         *placement, score = map(np.array, zip(*fill_sequences(index, sizes, length), strict=True))
         doc, start, size, sequence, offset = placement
@@ -164,6 +164,10 @@ def fill_sequences(index: Bm25Index, sizes: np.ndarray, length: int) -> Iterator
             sequence, offset = sequence + (offset + size) // length, (offset + size) % length
 
 
+def _slices(shard: pa.Table, size: int) -> list[pa.Array]:
+    return [batch["text"] for batch in small_batches(shard.to_batches(), size=size)]
+
+
 def _token_ids(
     tokenizer: BatchTokenizer, slices: list[pa.Array], end_id: int
 ) -> tuple[np.ndarray, np.ndarray]:

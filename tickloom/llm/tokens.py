@@ -2,110 +2,118 @@
 
 import json
 import re
-import struct
-from itertools import batched, islice
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tickloom.llm.arrays import offsets_of, pack_bytes, ranges, unpack_bytes
 from tickloom.llm.words import SPACE
 
-NEWLINE = ord("\n")
-
-# How byte-level vocabularies write a space.
-SPACE_SYMBOL = "Ġ"
-
 # Bytes that start a letter or digit in ASCII, or a longer character that is never white space.
 WORD_START = np.array([bytes([code]).isalnum() for code in range(256)])
 WORD_START[0xC3:0xE1] = WORD_START[0xE4:] = True
 
-# How many chunks a Python worker remembers, and the length in bytes of the longest.
-CACHED_CHUNKS = 600_000
-CACHED_BYTES = 40
+# How byte-level tokenizers split a text, and the bytes that their vocabularies write as themselves.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
 class BatchTokenizer:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, many times faster.
 
-    A byte-level tokenizer never merges across the start or the end of a word. So texts are cut
-    there, and each distinct chunk is encoded once per worker. Other tokenizers get whole texts.
+    A plain byte-level BPE never merges across the space before a word. So texts are cut there, and
+    each distinct chunk is encoded once. Chunks of one- and two-byte characters, which cannot hold
+    an added token, go through ``tiktoken`` with the same file's vocabulary. Any other kind of
+    tokenizer gets whole texts.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         """Read the file, which executors need not have. Its size bounds the broadcast."""
         with open(path, encoding="utf-8") as file:
             definition = file.read()
-        self._by_word = _splits_at_words(json.loads(definition))
-        # A worker keeps a broadcast value between tasks, and with it all that is added here.
-        self._shared = spark.sparkContext.broadcast({"definition": definition, "cache": {}})
+        self._by_word = _is_plain_byte_level(json.loads(definition))
+        # A worker keeps a broadcast value between tasks, and with it the encoders added to it.
+        self._shared = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's offsets."""
         data, offsets = unpack_bytes(texts)
         cuts = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            word_follows = WORD_START.take(data[1:])
-            cuts[:-2] = (data[:-1] == SPACE) & word_follows
-            # A single line end between two words is a chunk of its own.
-            breaks = np.flatnonzero((data[:-1] == NEWLINE) & word_follows)
-            breaks = breaks[(data[breaks - 1] > SPACE) & (data[breaks - 1] < 0x7F)]
-            cuts[breaks] = cuts[breaks + 1] = True
-            marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
-            cuts[marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]] = True
+        cuts[:-2] = self._word_starts(data)
         cuts[offsets] = True
         cuts = np.flatnonzero(cuts)
-
         chunks = pack_bytes(data, cuts).dictionary_encode()
-        encoded = self._encode_chunks(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        places = offsets_of(np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4)
-        chunk = chunks.indices.to_numpy()
-        sizes = np.diff(places)[chunk]
-        ids = np.frombuffer(b"".join(encoded), "<u4")[ranges(places[chunk], sizes)]
-        return ids, offsets_of(sizes)[np.searchsorted(cuts, offsets)]
-
-    def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
+
+        data, bounds = unpack_bytes(chunks.dictionary)
+        simple = np.append(self._word_starts(data), False)[bounds[:-1]] & (np.diff(bounds) > 1)
+        unusual = np.flatnonzero((data >= 0xE0) | (data == ord("<")))
+        simple[np.searchsorted(bounds, unusual, "right") - 1] = False
+        encoded = (
+            self._encode_words(chunks.dictionary.filter(simple)),
+            self._encode_any(chunks.dictionary.filter(~simple)),
+        )
+        ids, sizes = map(np.concatenate, zip(*encoded, strict=True))
+        place = np.where(simple, np.cumsum(simple), simple.sum() + np.cumsum(~simple)) - 1
+        chunk = place[chunks.indices.to_numpy()]
+        counts = sizes[chunk]
+        ids = ids[ranges(offsets_of(sizes)[chunk], counts)]
+        return ids, offsets_of(counts)[np.searchsorted(cuts, offsets)]
+
+    def _word_starts(self, data: np.ndarray) -> np.ndarray:
+        return (data[:-1] == SPACE) & WORD_START.take(data[1:]) & self._by_word
+
+    def _encode_any(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the chunks, and how many each has."""
         shared = self._shared.value
         if "tokenizer" not in shared:
             shared["tokenizer"] = Tokenizer.from_str(shared["definition"])
             shared["tokenizer"].no_truncation()
             shared["tokenizer"].no_padding()
-        tokenizer, cache = shared["tokenizer"], shared["cache"]
-        if len(cache) > CACHED_CHUNKS:
-            # Common words were met first, so the older half is the one worth keeping.
-            cache = shared["cache"] = dict(islice(cache.items(), CACHED_CHUNKS // 2))
-        encoded, others = list(map(cache.get, chunks)), []
-        new, merge = [at for at, ids in enumerate(encoded) if ids is None], tokenizer.model.tokenize
-        for at in new:
-            # A space and plain letters are one piece already, and can go straight to the model.
-            if self._by_word and chunks[at][0] == SPACE and chunks[at][1:].isalpha():
-                tokens = merge(SPACE_SYMBOL + chunks[at][1:].decode())
-                encoded[at] = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
-            else:
-                others.append(at)
-        for missing in batched(others, 200):
-            words = [chunks[at].decode(errors="replace") for at in missing]
-            encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, "<u4").tobytes()
-            bounds = (4 * np.searchsorted(encoding.word_ids, range(len(words) + 1))).tolist()
-            for at, start, end in zip(missing, bounds, bounds[1:]):
-                encoded[at] = ids[start:end]
-        cache.update((chunks[at], encoded[at]) for at in new if len(chunks[at]) <= CACHED_BYTES)
-        return encoded
-
-
-def _splits_at_words(definition: dict) -> bool:
-    """Whether nothing in a tokenizer looks across the places where texts are cut."""
-    splitter = definition.get("pre_tokenizer") or {}
+        texts = [chunk.decode(errors="replace") for chunk in chunks.to_pylist()]
+        encoding = shared["tokenizer"].encode(texts, is_pretokenized=True, add_special_tokens=False)
+        owners = np.array(encoding.word_ids, np.int64)
+        return np.array(encoding.ids, "<u4"), np.bincount(owners, minlength=len(texts))
+
+    def _encode_words(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """``_encode_any`` for chunks that each start a word, and so can be encoded as one text."""
+        if not len(chunks):
+            return self._encode_any(chunks)
+        shared = self._shared.value
+        if "words" not in shared:
+            shared["words"] = _word_encoder(json.loads(shared["definition"]))
+        (encoder, widths), (data, offsets) = shared["words"], unpack_bytes(chunks)
+        ids = encoder.encode_to_numpy(data.tobytes().decode(), disallowed_special=())
+        return ids, np.diff(np.searchsorted(offsets_of(widths[ids]), offsets))
+
+
+def _word_encoder(definition: dict) -> tuple[tiktoken.Encoding, np.ndarray]:
+    """An encoder for the vocabulary, and the length in bytes of each id."""
+    others = (code for code in range(256) if code not in PRINTABLE)
+    as_latin = dict(enumerate(others, 256))
+    vocabulary = definition["model"]["vocab"].items()
+    ranks = {token.translate(as_latin).encode("latin-1"): rank for token, rank in vocabulary}
+    widths = np.bincount(list(ranks.values()), list(map(len, ranks))).astype(np.int64)
+    encoder = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoder, widths
+
+
+def _is_plain_byte_level(definition: dict) -> bool:
+    """Whether a tokenizer only splits by ``SPLIT_PATTERN`` and merges in the order of its ids."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    added = definition.get("added_tokens", [])
+    if definition.get("normalizer") or splitter.get("type") != "ByteLevel" or "merges" not in model:
+        return False
+    merged = [model["vocab"].get("".join(pair).replace(" ", ""), -1) for pair in model["merges"]]
+    options = "dropout", "continuing_subword_prefix", "end_of_word_suffix"
     return (
-        definition.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
+        splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(
-            token["lstrip"] or token["rstrip"] or not re.fullmatch(r"<[^\s.,]+>", token["content"])
-            for token in definition.get("added_tokens", [])
-        )
+        and not any(map(model.get, options))
+        and merged == sorted(set(merged))
+        and len(model["vocab"].keys() - {token["content"] for token in added}) == 256 + len(merged)
+        and all(re.fullmatch(r"<\S+", token["content"]) for token in added)
+        and not any(token["lstrip"] or token["rstrip"] for token in added)
     )
