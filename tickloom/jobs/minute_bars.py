@@ -13,15 +13,12 @@ from tickloom.operators.ingest import clean_minute_bars
 from tickloom.operators.series import Series
 from tickloom.schemas import DOUBLE_PRICES, MONEY_PRICES, PRICES, SYMBOL
 from tickloom.sources.messages import minute_bar_messages
-from tickloom.sources.store import KeyedTable, Table
+from tickloom.sources.store import KeyedTable, Table, day_of
 from tickloom.sources.topics import Topic
 from tickloom.workspace import checkpoint
 
 MINUTE_KEYS = [SYMBOL, "bar_time"]
 
-# Minutes are filed by their day in UTC, which holds a whole session of the market.
-_DAY = "date_from_unix_date(int(unix_seconds(bar_time) DIV 86400))"
-
 
 def minute_store(spark: SparkSession, path: str) -> KeyedTable:
     """Minute bars by sector and ticker, each with the ``seq`` of the feed row it came from."""
@@ -29,14 +26,15 @@ def minute_store(spark: SparkSession, path: str) -> KeyedTable:
         f"{SYMBOL} STRING, bar_time TIMESTAMP, sector STRING, {DOUBLE_PRICES}, volumes BIGINT, "
         "seq BIGINT"
     )
-    layout = {"period": _DAY, "partition_by": ["sector"], "sort_by": MINUTE_KEYS}
+    layout = {"period": day_of("bar_time"), "partition_by": ["sector"], "sort_by": MINUTE_KEYS}
     return KeyedTable(spark, path, schema, MINUTE_KEYS, **layout)
 
 
 def minute_price_table(spark: SparkSession, path: str) -> KeyedTable:
     """Minute bars from files, with prices in cents."""
     schema = f"{SYMBOL} STRING, bar_time TIMESTAMP, {MONEY_PRICES}, volumes BIGINT"
-    return KeyedTable(spark, path, schema, MINUTE_KEYS, period=_DAY, sort_by=MINUTE_KEYS)
+    layout = {"period": day_of("bar_time"), "sort_by": MINUTE_KEYS}
+    return KeyedTable(spark, path, schema, MINUTE_KEYS, **layout)
 
 
 def ingest_minutes(

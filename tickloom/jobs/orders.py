@@ -11,12 +11,12 @@ from tickloom.operators.journal import FILL, NOTICE
 from tickloom.operators.matching import match_orders, normalize_commands
 from tickloom.schemas import CANCEL, EVENT_FIELDS, MONEY, TABLES, ddl
 from tickloom.sources.messages import cancel_messages, decode_events, new_order_messages
-from tickloom.sources.store import KeyedTable, Table
+from tickloom.sources.store import KeyedTable, Table, day_of
 from tickloom.sources.topics import Topic
 from tickloom.workspace import checkpoint, in_parallel
 
 # Orders are filed by the month of their creation, so that updates leave the old ones alone.
-ORDER_MONTH = "trunc(date_from_unix_date(int(unix_seconds(created_timestamp) DIV 86400)), 'month')"
+ORDER_MONTH = f"trunc({day_of('created_timestamp')}, 'month')"
 
 # How the labels of the writes begin that add orders rather than update them.
 PLACED = "placed-"

@@ -34,6 +34,11 @@ PERIOD = "period"
 _EMPTY_PARTITION = "__EMPTY__"
 
 
+def day_of(instant: str) -> str:
+    """The ``period`` of an instant's day in UTC, which holds a whole session of the market."""
+    return f"date_from_unix_date(int(unix_seconds({instant}) DIV 86400))"
+
+
 class Commit(NamedTuple):
     """One finished write."""
 

@@ -15,13 +15,14 @@ from tickloom.operators.candles import ONE_MINUTE, as_interval
 from tickloom.operators.trades import PRICE, QUANTITY, TIME, has_volume, is_priced, priced
 from tickloom.schemas import SYMBOL
 from tickloom.sources.messages import decode_trades, price_alert_messages, volume_alert_messages
-from tickloom.sources.store import KeyedTable, Table
+from tickloom.sources.store import KeyedTable, Table, day_of
 from tickloom.sources.topics import Topic
 from tickloom.streaming.folding import Columns, Fold
 from tickloom.streaming.runner import BACK_TO_BACK, log_and_publish, run_batches
 from tickloom.workspace import in_parallel
 
 _MINUTE = [SYMBOL, "window_start"]
+_DAY = day_of("window_start")
 _VOLUME_SCHEMA = (
     f"{SYMBOL} STRING, window_start TIMESTAMP, window_end TIMESTAMP, total_volume BIGINT"
 )
@@ -54,7 +55,8 @@ def combined_alert_table(
 ) -> KeyedTable:
     """The price jumps whose minute is, as of now, one of heavy volume."""
     schema = f"{_JUMP_SCHEMA}, total_volume BIGINT"
-    return KeyedTable(spark, path, schema, ["seq"], keep=f"total_volume > {volume_threshold}")
+    heavy = f"total_volume > {volume_threshold}"
+    return KeyedTable(spark, path, schema, ["seq"], keep=heavy, period=_DAY)
 
 
 def previous_prices(trades: DataFrame, order: Sequence[str] = ("seq",)) -> Fold:
@@ -134,7 +136,7 @@ def start_combined_alerts(
     and the minutes that a batch touches are joined again.
     """
     spark = messages.sparkSession
-    totals = KeyedTable(spark, f"{state_dir}/totals", _VOLUME_SCHEMA, _MINUTE)
+    totals = KeyedTable(spark, f"{state_dir}/totals", _VOLUME_SCHEMA, _MINUTE, period=_DAY)
     jumps = Table(spark, f"{state_dir}/jumps", _JUMP_SCHEMA)
     combined = combined_alert_table(spark, table_path, volume_threshold)
 

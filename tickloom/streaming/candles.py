@@ -74,7 +74,7 @@ def start_day_candles(
     def handle(versions: DataFrame, label: str) -> None:
         sink.publish(day_candle_messages(keyed.latest(versions, day, "seq").drop("seq")), label)
 
-    fold = Fold(day, ["seq"], _revise_day, f"{DAY_CANDLE_SCHEMA}, seq BIGINT")
+    fold = Fold(day, ["seq"], _revise_day, f"{DAY_CANDLE_SCHEMA}, seq BIGINT", period="bar_date")
     return fold.start(bars, handle, state_dir, every)
 
 

@@ -35,6 +35,7 @@ class Fold:
 
     Keys and order are not null, and the output includes the keys. A state is stored as a JSON list.
     ``still_needed`` takes a batch and gives a condition on ``state``; other states are forgotten.
+    States that pile up over time are divided by ``period``, as for any table.
     """
 
     keys: Sequence[str]
@@ -42,6 +43,7 @@ class Fold:
     step: Callable[[Columns, Sequence | None], tuple[Columns, Sequence]]
     output_schema: str
     still_needed: Callable[[DataFrame], Column] | None = None
+    period: str | None = None
 
     def start(
         self, stream: DataFrame, handle: Handler, state_dir: str, every: timedelta | None
@@ -66,7 +68,8 @@ class Fold:
     def states(self, stream: DataFrame, state_dir: str) -> KeyedTable:
         """The table of each key's ``state``."""
         schema = stream.select(*self.keys).schema.toNullable().add("state", "string")
-        return KeyedTable(stream.sparkSession, f"{state_dir}/carried", schema, self.keys)
+        path = f"{state_dir}/carried"
+        return KeyedTable(stream.sparkSession, path, schema, self.keys, period=self.period)
 
     def _apply(self, rows: DataFrame, states: DataFrame) -> DataFrame:
         """Output rows and state rows. On the way in, a key's state sorts before its rows."""

@@ -17,7 +17,7 @@ from tickloom.operators.stocks import tag_sector
 from tickloom.operators.trades import PRICE, QUANTITY, TIME, is_priced, priced
 from tickloom.schemas import DOUBLE_PRICES, PRICES, SYMBOL, TRADE_FIELDS, ddl
 from tickloom.sources import messages as wire
-from tickloom.sources.store import KeyedTable, Table
+from tickloom.sources.store import KeyedTable, Table, day_of
 from tickloom.sources.topics import Topic
 from tickloom.streaming.alerts import previous_prices
 from tickloom.streaming.runner import BACK_TO_BACK, run_batches
@@ -62,7 +62,7 @@ def alert_candle_table(spark: SparkSession, path: str) -> KeyedTable:
         f"{SYMBOL} STRING, start_time TIMESTAMP, {DOUBLE_PRICES}, volume BIGINT, "
         f"volume_alert BOOLEAN, price_alert_count BIGINT, first_fill {fill}, last_fill {fill}"
     )
-    return KeyedTable(spark, path, schema, _CANDLE_KEYS)
+    return KeyedTable(spark, path, schema, _CANDLE_KEYS, period=day_of("start_time"))
 
 
 def start_matching(
