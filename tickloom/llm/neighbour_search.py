@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import (
     mix,
+    offsets_of,
     owners_of,
     pack_lists,
     ranges,
@@ -42,8 +43,6 @@ REQUEST_NUMBERS = Setting("spark.tickloom.llm.requestNumbers", 4_000_000)
 CHECKED_QUERIES = 256
 WIDEST_BEAM = 4096
 
-REQUESTS = "node long, vector array<float>, floor float, ids array<long>, block long"
-
 
 def nearest_neighbours(
     graph: NeighbourGraph,
@@ -143,15 +142,11 @@ def _search(graph: NeighbourGraph, queries: DataFrame, beam: int) -> DataFrame:
     def score(requests: DataFrame) -> DataFrame:
         return visit(requests, "vector", lambda asked, held: _score(asked, held, beam), LISTS)
 
-    def follow(requests: DataFrame) -> DataFrame:
-        return visit(
-            requests, "neighbours", lambda asked, held: _follow(asked, held, blocks), REQUESTS
-        )
-
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, offsets = unpack_lists(batch["ids"])
-            yield from _requests(pa.table(batch), owners_of(offsets), ids, blocks).to_batches()
+        return (_requests(batch, blocks) for batch in batches)
+
+    def by_block(wishes: DataFrame) -> DataFrame:
+        return wishes.mapInArrow(route, wishes.schema.toNullable().add("block", "long"))
 
     entries = queries.select(
         "*",
@@ -161,13 +156,15 @@ def _search(graph: NeighbourGraph, queries: DataFrame, beam: int) -> DataFrame:
     )
     beams = settle(score(entries))
     while fresh_edges(beams):
-        frontier = (
-            beams.select("node", floor_of(beam), F.expr("filter(ids, (id, i) -> fresh[i]) AS ids"))
-            .where("size(ids) > 0")
+        frontier = beams.selectExpr("node", "filter(ids, (id, i) -> fresh[i]) AS ids")
+        candidates = (
+            visit(by_block(frontier), "neighbours", _follow, "node long, ids array<long>")
+            .groupBy("node")
+            .agg(F.flatten(F.collect_list("ids")).alias("ids"))
+            .join(beams.select("node", floor_of(beam)), "node")
             .join(queries, "node")
-            .mapInArrow(route, REQUESTS)
         )
-        seen = followed(beams).union(score(follow(frontier)))
+        seen = followed(beams).union(score(by_block(candidates)))
         beams = settle(merge_lists(seen, count * visits * 4 // limit + 1, beam))
     return beams
 
@@ -176,32 +173,30 @@ def _home(ids: np.ndarray, blocks: int) -> np.ndarray:
     return mix(ids).view(np.int64) % blocks
 
 
-def _requests(queries: pa.Table, row: np.ndarray, ids: np.ndarray, blocks: int) -> pa.Table:
-    """One request per query and block, with the distinct ids that the query wants from it."""
+def _requests(wishes: pa.RecordBatch, blocks: int) -> pa.RecordBatch:
+    """Divide each query's row into one per block, with the distinct ``ids`` that lie there."""
+    ids, offsets = unpack_lists(wishes["ids"])
     distinct, number = np.unique(ids, return_inverse=True)
     homes = _home(distinct, blocks)
     by_home = np.argsort(homes, kind="stable")
-    pairs = np.sort(row << 32 | np.argsort(by_home)[number])
+    pairs = np.sort(owners_of(offsets) << 32 | np.argsort(by_home)[number])
     pairs = pairs[run_starts(pairs)]
     row, number = pairs >> 32, by_home[pairs & 0xFFFFFFFF]
     runs = run_offsets(row, homes[number])
-    return (
-        queries.select(["node", "vector", "floor"])
-        .take(row[runs[:-1]])
-        .append_column("ids", pack_lists(distinct[number], runs))
-        .append_column("block", pa.array(homes[number[runs[:-1]]]))
-    )
+    at, ids = wishes.schema.get_field_index("ids"), pack_lists(distinct[number], runs)
+    requests = wishes.remove_column(at).take(row[runs[:-1]]).add_column(at, "ids", ids)
+    return requests.append_column("block", pa.array(homes[number[runs[:-1]]]))
 
 
-def _follow(requests: pa.Table, block: pa.Table, blocks: int) -> pa.Table:
-    """Pass the requests on to the neighbours of the nodes that they name."""
+def _follow(requests: pa.Table, block: pa.Table) -> pa.Table:
+    """Answer each request with the neighbours of the nodes that it names."""
     block = block.sort_by("node")
     neighbours, offsets = unpack_lists(block["neighbours"])
     ids, asked = unpack_lists(requests["ids"])
     at = np.searchsorted(block["node"].to_numpy(), ids)
     counts = np.diff(offsets)[at]
-    row = np.repeat(owners_of(asked), counts)
-    return _requests(requests, row, neighbours[ranges(offsets[at], counts)], blocks)
+    found = pack_lists(neighbours[ranges(offsets[at], counts)], offsets_of(counts)[asked])
+    return pa.table({"node": requests["node"], "ids": found})
 
 
 def _score(requests: pa.Table, block: pa.Table, beam: int) -> pa.Table:
@@ -211,23 +206,20 @@ def _score(requests: pa.Table, block: pa.Table, beam: int) -> pa.Table:
     """
     if not (len(requests) and len(block)):
         return Edges.chain([]).lists()
-    block, requests = block.sort_by("node"), requests.sort_by("node")
+    block = block.sort_by("node")
     nodes, vectors = block["node"].to_numpy(), matrix_of(block["vector"])
     queries, points = requests["node"].to_numpy(), matrix_of(requests["vector"])
     ids, offsets = unpack_lists(requests["ids"])
     places, floors = np.searchsorted(nodes, ids), requests["floor"].to_numpy()
     spread = np.arange(beam) * len(nodes) // beam
 
-    def best(first: int, end: int) -> Edges:
-        at = places[offsets[first] : offsets[end]]
+    def reaching(row: int) -> Edges:
+        at = places[offsets[row] : offsets[row + 1]]
         if not len(at):
-            at = (np.searchsorted(nodes, queries[first]) + spread) % len(nodes)
-        at = np.sort(at)
-        at = at[run_starts(at)]
-        scores = np.einsum("ij,j->i", vectors[at], points[first])
-        good = scores >= floors[first]
-        source = np.full(np.count_nonzero(good), queries[first])
+            at = (np.searchsorted(nodes, queries[row]) + spread) % len(nodes)
+        scores = np.einsum("ij,j->i", vectors[at], points[row])
+        good = scores >= floors[row]
+        source = np.full(np.count_nonzero(good), queries[row])
         return Edges(source, nodes[at[good]], scores[good], good[good])
 
-    runs = run_offsets(queries).tolist()
-    return Edges.chain(map(best, runs, runs[1:])).best(beam).lists()
+    return Edges.chain(map(reaching, range(len(requests)))).best(beam).lists()
