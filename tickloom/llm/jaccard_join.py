@@ -40,6 +40,9 @@ from tickloom.llm.words import Words, shingle_numbers, small_batches
 BANDS = 64
 BAND_TOPS = (4 * 1.5 ** np.arange(BANDS)).astype(np.int64)
 
+# A cost beyond the length of any list.
+LAST_RESORT = 1 << 48
+
 
 def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles have a similarity of ``percent``.
@@ -174,6 +177,10 @@ class SegmentScheme:
         for batch in batches:
             lookups = batch["lookups"].flatten()
             band, step, cost, bucket = (field.to_numpy() for field in lookups.flatten())
+            # An empty subset says nothing of a set. Its lists hold strangers from the whole band,
+            # so they are a last resort even while they are the shorter ones.
+            empty = mix(step // 2 * BANDS + band).view(np.int64)
+            cost = cost + LAST_RESORT * ((bucket == empty) | (bucket == ~empty))
             offsets = offsets_of(batch["lookups"].value_lengths().to_numpy())
             chosen = np.zeros(len(bucket), bool)
             for row, size in enumerate(batch["n_shingles"].to_pylist()):

@@ -57,16 +57,29 @@ def linked_groups(
 def _circles(probes: DataFrame, members: DataFrame) -> DataFrame:
     """``leader``, ``node`` and whether that node ``follows`` the leader or is only a candidate.
 
-    A prober follows the smallest member of its largest buckets. Those are the ones that it has in
-    common with the rest of its crowd, so a crowd forms one circle and not many that overlap.
+    A prober follows the smallest member of its largest buckets, which it has in common with the
+    rest of its crowd. The probers of a crowded bucket then agree on their smallest leader, so that
+    a crowd forms one circle and not many that overlap.
     """
     heads = members.groupBy("bucket").agg(F.min("node").alias("head"), F.count("*").alias("size"))
-    leader = "array_min(filter(lists, list -> 2 * list.size >= largest).head) AS leader"
+    crowd = BLOCK_NODES.get(members.sparkSession) // 4
     followers = settle(
         probes.join(settle(heads), "bucket")
         .groupBy("node")
         .agg(F.collect_list(F.struct(heads.columns)).alias("lists"), F.max("size").alias("largest"))
-        .selectExpr("node", leader, "lists.bucket AS buckets")
+        .withColumn("large", F.expr("filter(lists, list -> 2 * list.size >= largest)"))
+        .selectExpr(
+            "node",
+            "array_min(large.head) AS leader",
+            f"filter(large, list -> list.size > {crowd}).bucket AS crowded",
+            "lists.bucket AS buckets",
+        )
+    )
+    votes = followers.select("node", "leader", F.explode("crowded").alias("bucket"))
+    agreed = settle(votes.groupBy("bucket").agg(F.min("leader").alias("agreed")))
+    agreed = votes.join(agreed, "bucket").groupBy("node").agg(F.min("agreed").alias("agreed"))
+    followers = settle(
+        followers.join(agreed, "node", "left").withColumn("leader", F.coalesce("agreed", "leader"))
     )
     asked = followers.select("leader", F.explode("buckets").alias("bucket")).distinct()
     return (
