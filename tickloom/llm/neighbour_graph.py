@@ -3,11 +3,12 @@
 After Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction for Generic Similarity
 Measures" (2011). The graph starts at random. In each pass, a node's neighbours in both directions
 are joined with their vectors and introduced to each other, and every node keeps the best it has
-met. Nodes are hashed into blocks, and a vector travels once to each block that needs it.
+met. Nodes are hashed into blocks, and a vector travels once to each block that needs it. What one
+block sends to another crosses the shuffle as a single row of arrays.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import owners_of, ranges, run_offsets
-from tickloom.llm.neighbour_lists import LISTS, Edges, matrix_of
+from tickloom.llm.arrays import owners_of, pack_lists, ranges, run_offsets, unpack_lists
+from tickloom.llm.neighbour_lists import LISTS, PARCELS, Edges, by_home, home_of, matrix_of
 from tickloom.llm.steps import settle, total
 from tickloom.settings import Setting
 
@@ -31,7 +32,7 @@ NODES_AT_ONCE = 64
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """``nodes`` has each ``node`` with its ``embedding``, scaled ``vector`` and ``neighbours``."""
+    """Each ``node`` with its ``home`` block, ``embedding``, ``vector`` and ``neighbours``."""
 
     nodes: DataFrame
     blocks: int
@@ -53,18 +54,19 @@ def build_graph(
         F.count("*"), F.max(F.size("embedding")), F.max(largest)
     ).first()
     dimensions = dimensions or 1
-    vectors = usable.withColumn("vector", scaled(F.lit(scale or 1.0), dimensions))
     components = count * max(dimensions, 2 * degree)
     blocks = components // BLOCK_COMPONENTS.get(embeddings.sparkSession) + 1
+    columns = {"vector": scaled(F.lit(scale or 1.0), dimensions), "home": home(blocks)}
+    vectors = settle(usable.coalesce(blocks).withColumns(columns))
 
-    graph = settle(_random_graph(vectors, count, degree))
+    graph = settle(_random_graph(vectors, count, degree)).coalesce(blocks)
     for _ in range(max_passes):
-        graph = settle(_descend(graph, vectors, blocks, degree))
+        graph = settle(_descend(graph, vectors, blocks, degree)).coalesce(blocks)
         if fresh_edges(graph) <= tolerance * count * degree:
             break
-    neighbours = merge_lists(_both_ways(graph, degree), blocks, 2 * degree)
+    neighbours = _best_of(_both_ways(graph, blocks, degree), 2 * degree)
     nodes = vectors.join(neighbours.selectExpr("node", "ids AS neighbours"), "node", "left")
-    return NeighbourGraph(settle(nodes), blocks, degree, dimensions)
+    return NeighbourGraph(settle(nodes).coalesce(blocks), blocks, degree, dimensions)
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -91,9 +93,14 @@ def scaled(scale: Column, dimensions: int) -> Column:
     return F.transform(padded, lambda value: (value / scale).cast("float"))
 
 
-def block_of(node: Column | str, blocks: int) -> Column:
-    """The ``block`` of a node."""
-    return F.pmod(F.xxhash64(node), blocks).alias("block")
+def home(blocks: int) -> Column:
+    """The block of ``node``."""
+
+    @F.arrow_udf("long")
+    def block(ids: pa.Array) -> pa.Array:
+        return pa.array(home_of(ids.to_numpy(), blocks))
+
+    return block("node")
 
 
 def fresh_edges(lists: DataFrame) -> int:
@@ -114,7 +121,7 @@ def floor_of(size: int) -> Column:
 
 def merge_lists(lists: DataFrame, blocks: int, size: int) -> DataFrame:
     """One list per node with the ``size`` best of all its lists."""
-    by_block = lists.select("*", block_of("node", blocks)).groupBy("block")
+    by_block = lists.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).groupBy("block")
     return by_block.applyInArrow(lambda rows: Edges.of(rows).best(size).lists(), LISTS)
 
 
@@ -135,41 +142,72 @@ def _random_graph(vectors: DataFrame, count: int, degree: int) -> DataFrame:
     )
 
 
-def _both_ways(graph: DataFrame, degree: int) -> DataFrame:
-    """The lists and their reverse. A node that many chose gets only each batch's best of them."""
+def _sent(lists: DataFrame, blocks: int, change: Callable[[Edges], Edges]) -> DataFrame:
+    """Parcels of the lists' edges, after a ``change`` to each batch of them."""
 
-    def reverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from Edges.of(batch).reversed().best(2 * degree).lists().to_batches()
+            yield from change(Edges.of(batch)).parcels(blocks).to_batches()
+
+    return lists.mapInArrow(send, PARCELS)
+
 
-    return graph.union(graph.mapInArrow(reverse, LISTS))
+def _best_of(parcels: DataFrame, size: int) -> DataFrame:
+    by_block = parcels.groupBy("block")
+    return by_block.applyInArrow(lambda rows: Edges.of_parcels(rows).best(size).lists(), LISTS)
+
+
+def _both_ways(graph: DataFrame, blocks: int, degree: int) -> DataFrame:
+    """The edges and their reverse. A node that many chose gets only each batch's best of them."""
+    return _sent(graph, blocks, lambda own: Edges.chain([own, own.reversed().best(2 * degree)]))
 
 
 def _descend(graph: DataFrame, vectors: DataFrame, blocks: int, degree: int) -> DataFrame:
     """One pass: compare each node with its neighbours' neighbours."""
-    circles = _both_ways(graph, degree).select("*", block_of("node", blocks))
-    floors = graph.where("get(scores, 0) > float('-inf')").select("node", floor_of(degree))
+
+    def ask(parcels: pa.Table) -> pa.Table:
+        edges = Edges.of_parcels(parcels).best(2 * degree)
+        ids = pa.array(np.append(edges.source, edges.target)).unique().to_numpy()
+        asked = by_home(ids, blocks, {"ids": ids})
+        return asked.append_column("asker", pa.repeat(parcels["block"][0], len(asked)))
+
+    circles = _both_ways(graph, blocks, degree).groupBy("block")
+    scored = graph.where("get(scores, 0) > float('-inf')")
+    nodes = vectors.join(scored.select("node", floor_of(degree)), "node", "left").selectExpr(
+        "home", "node", "vector", "coalesce(floor, float('-inf')) AS floor"
+    )
     members = (
-        circles.select("block", F.explode(F.array_append("ids", F.col("node"))).alias("node"))
-        .distinct()
-        .join(vectors.select("node", "vector").join(floors, "node", "left"), "node")
-        .selectExpr("block AS place", "node", "vector", "coalesce(floor, float('-inf')) AS floor")
+        circles.applyInArrow(ask, "block long, ids array<long>, asker long")
+        .groupBy("block")
+        .cogroup(nodes.groupBy("home"))
+        .applyInArrow(
+            _answer, "asker long, ids array<long>, floors array<float>, vectors array<float>"
+        )
+    )
+    proposals = circles.cogroup(members.groupBy("asker")).applyInArrow(
+        lambda parcels, known: _introduce(parcels, known, degree).parcels(blocks), PARCELS
     )
-    proposals = (
-        circles.groupBy("block")
-        .cogroup(members.groupBy("place"))
-        .applyInArrow(lambda lists, known: _introduce(lists, known, degree), LISTS)
+    return _best_of(_sent(followed(scored), blocks, lambda own: own).union(proposals), degree)
+
+
+def _answer(requests: pa.Table, block: pa.Table) -> pa.Table:
+    """The floors and the vectors of the nodes that other blocks ask for."""
+    block = block.sort_by("node")
+    ids, offsets = unpack_lists(requests["ids"])
+    at, vectors = np.searchsorted(block["node"].to_numpy(), ids), matrix_of(block["vector"])
+    return (
+        requests.select(["asker", "ids"])
+        .append_column("floors", pack_lists(block["floor"].to_numpy()[at], offsets))
+        .append_column("vectors", pack_lists(vectors[at].ravel(), offsets * vectors.shape[1]))
     )
-    scored = followed(graph.where("get(scores, 0) > float('-inf')"))
-    return merge_lists(scored.union(proposals), blocks, degree)
 
 
-def _introduce(lists: pa.Table, members: pa.Table, degree: int) -> pa.Table:
+def _introduce(parcels: pa.Table, members: pa.Table, degree: int) -> Edges:
     """The local join of one block: better neighbours for the members of each node's circle."""
-    members = members.sort_by("node")
-    ids, floors = members["node"].to_numpy(), members["floor"].to_numpy()
-    vectors = matrix_of(members["vector"])
-    edges = Edges.of(lists).best(2 * degree)
+    ids, floors, vectors = (unpack_lists(members[name])[0] for name in ("ids", "floors", "vectors"))
+    order = np.argsort(ids)
+    ids, floors, vectors = ids[order], floors[order], vectors.reshape(len(ids), -1)[order]
+    edges = Edges.of_parcels(parcels).best(2 * degree)
     runs = run_offsets(edges.source)
     row, seat = owners_of(runs), ranges(1, np.diff(runs))
 
@@ -198,4 +236,4 @@ def _introduce(lists: pa.Table, members: pa.Table, degree: int) -> pa.Table:
             yield Edges(ids[guests[better]], ids[partner[better]], score[better], better[better])
 
     parts = (active[at : at + NODES_AT_ONCE] for at in range(0, len(active), NODES_AT_ONCE))
-    return Edges.chain(edges for part in parts for edges in proposals(part)).best(degree).lists()
+    return Edges.chain(edges for part in parts for edges in proposals(part)).best(degree)

@@ -6,10 +6,23 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tickloom.llm.arrays import owners_of, pack_lists, ranges, run_offsets, run_starts, unpack_lists
+from tickloom.llm.arrays import (
+    mix,
+    owners_of,
+    pack_lists,
+    ranges,
+    run_offsets,
+    run_starts,
+    unpack_lists,
+)
 
 LISTS = "node long, ids array<long>, scores array<float>, fresh array<boolean>"
 
+# Edges on their way to the block of their source, as one row per sender and block.
+PARCELS = (
+    "block long, source array<long>, target array<long>, score array<float>, fresh array<boolean>"
+)
+
 
 class Edges(NamedTuple):
     """Edges with a ``score`` each. A ``fresh`` edge has not been followed yet."""
@@ -26,6 +39,11 @@ class Edges(NamedTuple):
         score, fresh = (unpack_lists(lists[name])[0] for name in ("scores", "fresh"))
         return cls(lists["node"].to_numpy()[owners_of(offsets)], target, score, fresh)
 
+    @classmethod
+    def of_parcels(cls, parcels: pa.Table) -> "Edges":
+        """The edges of rows in the form of ``PARCELS``."""
+        return cls(*(unpack_lists(parcels[name])[0] for name in cls._fields))
+
     @classmethod
     def chain(cls, parts: Iterable["Edges"]) -> "Edges":
         """The edges of all parts, of which there may be none."""
@@ -62,6 +80,24 @@ class Edges(NamedTuple):
         columns = [pack_lists(column, offsets) for column in self[1:]]
         return pa.table([self.source[offsets[:-1]], *columns], ["node", "ids", "scores", "fresh"])
 
+    def parcels(self, blocks: int) -> pa.Table:
+        """Rows in the form of ``PARCELS``."""
+        return by_home(self.source, blocks, self._asdict())
+
+
+def home_of(ids: np.ndarray, blocks: int) -> np.ndarray:
+    """The block of each node."""
+    return mix(ids).view(np.int64) % blocks
+
+
+def by_home(ids: np.ndarray, blocks: int, columns: dict[str, np.ndarray]) -> pa.Table:
+    """One row for each ``block`` of these nodes, with their values of the columns as arrays."""
+    homes = home_of(ids, blocks)
+    order = np.argsort(homes.astype(np.min_scalar_type(blocks)), kind="stable")
+    runs = run_offsets(homes[order])
+    arrays = {name: pack_lists(column[order], runs) for name, column in columns.items()}
+    return pa.table({"block": homes[order[runs[:-1]]], **arrays})
+
 
 def matrix_of(vectors: pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long vectors as a matrix."""

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import (
-    mix,
     offsets_of,
     owners_of,
     pack_lists,
@@ -29,11 +28,12 @@ from tickloom.llm.neighbour_graph import (
     floor_of,
     followed,
     fresh_edges,
+    home,
     merge_lists,
     scaled,
     usable_vectors,
 )
-from tickloom.llm.neighbour_lists import LISTS, Edges, matrix_of
+from tickloom.llm.neighbour_lists import LISTS, Edges, home_of, matrix_of
 from tickloom.llm.steps import settle
 from tickloom.settings import Setting
 
@@ -126,13 +126,9 @@ def _search(graph: NeighbourGraph, queries: DataFrame, beam: int) -> DataFrame:
     # With many queries, a block is served by several tasks, one for each lane of queries.
     numbers = count * (visits + min(visits, blocks) * graph.dimensions)
     lanes = numbers // (blocks * limit) + 1
-
-    @F.arrow_udf("long")
-    def home(ids: pa.Array) -> pa.Array:
-        return pa.array(_home(ids.to_numpy(), blocks))
-
-    nodes = settle(graph.nodes.select("node", "vector", "neighbours", home("node").alias("home")))
-    nodes = nodes.withColumn("track", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    nodes = graph.nodes.withColumn("track", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    groups = count * visits * 4 // limit + 1
+    queries = queries.coalesce(groups)
 
     def visit(requests: DataFrame, column: str, answer: Callable, schema: str) -> DataFrame:
         requests = requests.withColumn("lane", F.pmod(F.hash("node"), lanes))
@@ -152,9 +148,9 @@ def _search(graph: NeighbourGraph, queries: DataFrame, beam: int) -> DataFrame:
         "*",
         F.lit(-math.inf).cast("float").alias("floor"),
         F.array().cast("array<long>").alias("ids"),
-        home("node").alias("block"),
+        home(blocks).alias("block"),
     )
-    beams = settle(score(entries))
+    beams = settle(score(entries)).coalesce(groups)
     while fresh_edges(beams):
         frontier = beams.selectExpr("node", "filter(ids, (id, i) -> fresh[i]) AS ids")
         candidates = (
@@ -165,19 +161,15 @@ def _search(graph: NeighbourGraph, queries: DataFrame, beam: int) -> DataFrame:
             .join(queries, "node")
         )
         seen = followed(beams).union(score(by_block(candidates)))
-        beams = settle(merge_lists(seen, count * visits * 4 // limit + 1, beam))
+        beams = settle(merge_lists(seen, groups, beam)).coalesce(groups)
     return beams
 
 
-def _home(ids: np.ndarray, blocks: int) -> np.ndarray:
-    return mix(ids).view(np.int64) % blocks
-
-
 def _requests(wishes: pa.RecordBatch, blocks: int) -> pa.RecordBatch:
     """Divide each query's row into one per block, with the distinct ``ids`` that lie there."""
     ids, offsets = unpack_lists(wishes["ids"])
     distinct, number = np.unique(ids, return_inverse=True)
-    homes = _home(distinct, blocks)
+    homes = home_of(distinct, blocks)
     by_home = np.argsort(homes, kind="stable")
     pairs = np.sort(owners_of(offsets) << 32 | np.argsort(by_home)[number])
     pairs = pairs[run_starts(pairs)]
