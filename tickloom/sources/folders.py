@@ -53,6 +53,8 @@ class Folder:
         Object stores cannot do that.
         """
         parts = [name for name in self.names() if name.startswith("part-")]
+        # Spark pads the numbers to five digits only, so as text 100000 would precede 10001.
+        parts.sort(key=lambda name: int(name.split("-")[1]))
         for millis, name in enumerate(parts, time.time_ns() // 10**6 - len(parts)):
             file = self._path_of(self.child(name))
             self._files.setTimes(file, millis, -1)
