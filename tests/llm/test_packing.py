@@ -81,6 +81,21 @@ def test_scores_are_bm25():
     assert index.scores(0) == pytest.approx([2 * weight(1, 2), weight(2, 5) + weight(1, 5), 0])
 
 
+def test_every_term_of_a_seed_counts_whether_rare_or_frequent(writer):
+    vocabulary = [f"word{number}" for number in range(200)]
+    shares = [1 / rank for rank in range(1, 201)]
+    bags = [Counter(writer.choices(vocabulary, shares, k=size)) for size in range(0, 240, 4)]
+    texts = pa.array(" ".join(bag.elements()) for bag in bags)
+    index = Bm25Index([texts[:7], texts[7:]], CorpusStatistics(np.ones(1 << TERM_BITS), 100.0))
+
+    def score(seed: Counter, bag: Counter) -> float:
+        damping = 1.2 * (0.25 + 0.75 * bag.total() / 100)
+        return sum(bag[word] * 2.2 / (bag[word] + damping) for word in seed)
+
+    for number, seed in enumerate(bags):
+        assert index.scores(number) == pytest.approx([score(seed, bag) for bag in bags], rel=1e-5)
+
+
 def test_odd_rows_come_back_whole_from_several_shards(spark, writer, tokenizer_path, ids_of):
     rows = list(enumerate([None, "", writer.text(30_000), *["a copy"] * 300]))
     rows += [(400 + at, writer.text(at)) for at in range(60)]

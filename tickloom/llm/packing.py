@@ -26,8 +26,8 @@ TERM_BITS = 20
 # The usual BM25 constants for term saturation and length normalisation.
 K1, B = 1.2, 0.75
 
-# A seed asks for this many of its terms: those of the highest weight that others have too.
-QUERY_TERMS = 32
+# A term in more than this share of a shard has a weight for every document, which adds up faster.
+DENSE_SHARE = 1 / 8
 
 # What a document adds to its shard's size besides its text.
 DOCUMENT_BYTES = 256
@@ -130,21 +130,29 @@ class Bm25Index:
         damping = count + K1 * (1 - B + B * relative_length)
         weight = statistics.rarity[term] * count * (K1 + 1) / damping
 
+        holders = np.bincount(term)
+        frequent = np.flatnonzero(holders > DENSE_SHARE * self.size)
+        dense = holders[term] > DENSE_SHARE * self.size
+        self._own_rows = np.searchsorted(frequent, term[dense])
+        self._matrix = np.zeros((len(frequent), self.size), np.float32)
+        self._matrix[self._own_rows, doc[dense]] = weight[dense]
+        self._row_offsets = np.searchsorted(doc[dense], np.arange(self.size + 1))
+
+        doc, term, weight = doc[~dense], term[~dense], weight[~dense]
         order = np.argsort(term << 32 | doc)
         self._docs, self._weights = doc[order], weight[order]
         self._lengths = np.bincount(term)
         self._starts = offsets_of(self._lengths)
-        shared = self._lengths[term] > 1
-        self._own_terms, self._own_weights = term[shared], weight[shared]
-        self._own = np.searchsorted(doc[shared], np.arange(self.size + 1))
+        self._own_terms = term
+        self._term_offsets = np.searchsorted(doc, np.arange(self.size + 1))
 
     def scores(self, seed: int) -> np.ndarray:
-        """The BM25 score of every document for the seed's weightiest terms."""
-        own = slice(self._own[seed], self._own[seed + 1])
-        best = np.argsort(-self._own_weights[own], kind="stable")[:QUERY_TERMS]
-        terms = self._own_terms[own][best]
+        """The BM25 score of every document for the query of all the seed's distinct terms."""
+        rows = self._own_rows[self._row_offsets[seed] : self._row_offsets[seed + 1]]
+        terms = self._own_terms[self._term_offsets[seed] : self._term_offsets[seed + 1]]
         postings = ranges(self._starts[terms], self._lengths[terms])
-        return np.bincount(self._docs[postings], self._weights[postings], self.size)
+        by_rare_terms = np.bincount(self._docs[postings], self._weights[postings], self.size)
+        return by_rare_terms + self._matrix[rows].sum(axis=0)
 
 
 def fill_sequences(index: Bm25Index, sizes: np.ndarray, length: int) -> Iterator[tuple]:
