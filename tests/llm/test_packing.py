@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, normalizers
 
 from tests.llm.corpus import documents, rows_of
+from tests.support import plan_of
 from tickloom.llm.packing import (
     TERM_BITS,
     Bm25Index,
@@ -96,6 +97,21 @@ def test_every_term_of_a_seed_counts_whether_rare_or_frequent(writer):
         assert index.scores(number) == pytest.approx([score(seed, bag) for bag in bags], rel=1e-5)
 
 
+def test_a_heap_of_equal_rows_is_spread_over_shards(spark, writer, tokenizer_path, ids_of):
+    rows = [(None, "no id")] * 1001 + [(7, None)] * 503 + [(7, "other")]
+    rows += [(10 + at, writer.text(20)) for at in range(100)]
+    pieces = pack_by_retrieval(rows_of(spark, rows), tokenizer_path, shard_bytes=20_000).collect()
+    firsts = [piece for piece in pieces if piece.start == 0]
+    expected = Counter((doc_id, len(ids_of(text)) + 1) for doc_id, text in rows)
+    assert Counter((piece.doc_id, piece.doc_tokens) for piece in firsts) == expected
+    assert sum(sequence_lengths(pieces)) == sum(size for _, size in expected.elements())
+    assert max(Counter(piece.sequence_id >> 32 for piece in firsts).values()) < 250
+
+
+def test_texts_are_shuffled_once(spark, sample_dir):
+    assert plan_of(packed_sequences(spark, sample_dir)).count("hashpartitioning(") == 1
+
+
 def test_odd_rows_come_back_whole_from_several_shards(spark, writer, tokenizer_path, ids_of):
     rows = list(enumerate([None, "", writer.text(30_000), *["a copy"] * 300]))
     rows += [(400 + at, writer.text(at)) for at in range(60)]

@@ -5,6 +5,7 @@ After Staniszewski et al., "Structured Packing in LLM Training Improves Long Con
 ones tend to meet. Each shard builds an inverted index, weighted by the statistics of the whole
 corpus. A seed document opens a sequence and its best unused neighbours fill it. The one that
 overflows is cut, and its remainder is the next seed, so only a shard's last sequence has padding.
+The corpus is read twice and its texts are shuffled once.
 """
 
 from collections.abc import Iterator
@@ -15,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import count_pairs, offsets_of, owners_of, pack_bytes, ranges, run_offsets
-from tickloom.llm.steps import ROW, identified, settle, total, with_pieces
+from tickloom.llm.arrays import count_pairs, offsets_of, owners_of, pack_bytes, ranges
+from tickloom.llm.steps import ROW, identified, settle, total
 from tickloom.llm.tokens import BatchTokenizer
 from tickloom.llm.words import SPLIT_AT_PUNCTUATION, Words, small_batches
+from tickloom.workspace import join_side
 
 # Words are hashed to 2**20 terms, which bounds the table of their frequencies.
 TERM_BITS = 20
@@ -59,13 +61,14 @@ def pack_by_retrieval(
     if length < 1:
         raise ValueError("length must be positive")
     tokenizer = BatchTokenizer(docs.sparkSession, tokenizer_path)
-    rows = identified(docs)
+    rows = identified(docs).withColumn("size", F.octet_length("text").cast("long") + DOCUMENT_BYTES)
     profiles, statistics = _profile_corpus(rows)
     shared_rarity = docs.sparkSession.sparkContext.broadcast(statistics.rarity)
     mean_words = statistics.mean_words
 
     def pack(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([(name, "ascending") for name in ROW])
+        shard = shard.take(np.repeat(np.arange(len(shard)), shard["copies"].to_numpy()))
         ids, offsets = _token_ids(tokenizer, _slices(shard, 1 << 23), end_id)
         statistics = CorpusStatistics(shared_rarity.value, mean_words)
         index = Bm25Index(_slices(shard, 1 << 18), statistics)
@@ -86,8 +89,7 @@ def pack_by_retrieval(
             }
         )
 
-    dealt = rows.join(_shards(profiles, shard_bytes).hint("shuffle_hash"), ROW)
-    return dealt.groupBy("shard").applyInArrow(pack, PIECES)
+    return _dealt(rows, profiles, shard_bytes).groupBy("shard").applyInArrow(pack, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, length: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -113,8 +115,8 @@ class CorpusStatistics:
 
 def term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's number beside its distinct terms, in order, and how often it has them."""
-    words = Words.of(texts, SPLIT_AT_PUNCTUATION)
-    return count_pairs(owners_of(words.offsets), words.hashes() >> 64 - TERM_BITS)
+    terms, offsets = _terms(texts)
+    return count_pairs(owners_of(offsets), terms)
 
 
 class Bm25Index:
@@ -172,6 +174,19 @@ def fill_sequences(index: Bm25Index, sizes: np.ndarray, length: int) -> Iterator
             sequence, offset = sequence + (offset + size) // length, (offset + size) % length
 
 
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The term of every word, and each text's offsets."""
+    words = Words.of(texts, SPLIT_AT_PUNCTUATION)
+    return words.hashes() >> 64 - TERM_BITS, words.offsets
+
+
+def _topics(terms: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each text's MinHash, which is its smallest term; -1 if it has none."""
+    topics, worded = np.full(len(offsets) - 1, -1), np.diff(offsets) > 0
+    topics[worded] = np.minimum.reduceat(terms, offsets[:-1][worded])
+    return topics
+
+
 def _slices(shard: pa.Table, size: int) -> list[pa.Array]:
     return [batch["text"] for batch in small_batches(shard.to_batches(), size=size)]
 
@@ -197,17 +212,15 @@ def _profile_corpus(rows: DataFrame) -> tuple[DataFrame, CorpusStatistics]:
         for batch in small_batches(batches):
             doc, term, count = term_counts(batch["text"])
             np.add.at(frequencies, term, 1)
-            topics, smallest = np.full(len(batch), -1), run_offsets(doc)[:-1]
-            topics[doc[smallest]] = term[smallest]
+            topics = _topics(term, np.searchsorted(doc, np.arange(len(batch) + 1)))
             words = np.bincount(doc, count, len(batch)).astype(np.int64)
             given = {name: batch[name] for name in (*ROW, "size")}
             yield with_nulls(**given, words=words, topic=topics)
         terms = np.flatnonzero(frequencies)
         yield with_nulls(term=terms, texts=frequencies[terms])
 
-    size = F.octet_length("text").cast("long") + DOCUMENT_BYTES
     schema = ", ".join(f"{name} long" for name in names)
-    both = settle(rows.withColumn("size", size).mapInArrow(profile, schema))
+    both = settle(rows.mapInArrow(profile, schema))
     profiles = both.where("term IS NULL")
     documents, mean_words = profiles.agg(F.count("*"), F.avg("words")).first()
     counted = both.dropna(subset=["term"]).groupBy("term").agg(F.sum("texts")).toArrow()
@@ -217,10 +230,47 @@ def _profile_corpus(rows: DataFrame) -> tuple[DataFrame, CorpusStatistics]:
     return profiles.select(*ROW, "size", "topic"), CorpusStatistics(rarity, mean_words or 1.0)
 
 
-def _shards(profiles: DataFrame, shard_bytes: int) -> DataFrame:
-    """Each document's ``shard``. A large topic is spread over as many shards as it needs."""
-    count = total(profiles, "size") // shard_bytes + 1
-    piece = F.pmod(F.xxhash64(*ROW), "pieces")
+def _dealt(rows: DataFrame, profiles: DataFrame, shard_bytes: int) -> DataFrame:
+    """The rows with their ``shard``. A large topic is spread over as many shards as it needs.
+
+    Topics are computed a second time, since joining them to the rows would shuffle every text.
+    """
+
+    @F.arrow_udf("long")
+    def topic(texts: pa.Array) -> pa.Array:
+        batches = small_batches([pa.record_batch({"text": texts})])
+        return pa.array(np.concatenate([_topics(*_terms(batch["text"])) for batch in batches]))
+
+    count, limit = total(profiles, "size") // shard_bytes + 1, max(shard_bytes // 4, 1)
+    topics = profiles.groupBy("topic").agg(F.ceil(F.sum("size") / limit).alias("pieces"))
+    piece = F.pmod(F.xxhash64(*ROW, "part"), F.coalesce("pieces", F.lit(1)))
     shard = (F.pmod(F.xxhash64("topic"), count) + piece) % count
-    spread = with_pieces(profiles, "topic", F.col("size"), max(shard_bytes // 4, 1))
-    return settle(spread.select(*ROW, shard.alias("shard")).distinct())
+    return (
+        _in_parts(rows, profiles, limit)
+        .withColumn("topic", topic("text"))
+        # A topic is a term, so ``TERM_BITS`` bounds their number.
+        .join(F.broadcast(settle(topics.where("pieces > 1"))), "topic", "left")
+        .select(shard.alias("shard"), "doc_id", "text", *ROW, "copies")
+    )
+
+
+def _in_parts(rows: DataFrame, profiles: DataFrame, limit: int) -> DataFrame:
+    """Add how many ``copies`` each row stands for, and a ``part`` number.
+
+    No hash can tell equal rows apart. Where they exceed ``limit`` bytes together, they are counted
+    and replaced by parts of about that size, which can go to different shards.
+    """
+    single = rows.withColumns({"part": F.lit(0).cast("long"), "copies": F.lit(1).cast("long")})
+    sums = profiles.groupBy(*ROW).agg(F.count("*").alias("count"), F.sum("size").alias("size"))
+    heaps = join_side(sums.where(f"count > 1 AND size > {limit}").select(*ROW))
+    if heaps.isEmpty():
+        return single
+    parts = (
+        rows.join(heaps, ROW, "left_semi")
+        .groupBy(rows.columns)
+        .count()
+        .withColumn("parts", F.expr(f"least(count, ceil(count * size / {limit}))"))
+        .withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+        .selectExpr(*rows.columns, "part", "(count + part) DIV parts AS copies")
+    )
+    return single.join(heaps, ROW, "left_anti").unionByName(parts)
