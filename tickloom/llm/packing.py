@@ -15,8 +15,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from tickloom.llm.arrays import count_pairs, offsets_of, owners_of, pack_bytes, ranges
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from tickloom.llm.arrays import (
+    count_pairs,
+    offsets_of,
+    owners_of,
+    pack_bytes,
+    pack_lists,
+    ranges,
+    run_offsets,
+    unpack_lists,
+)
 from tickloom.llm.steps import ROW, identified, settle, total
 from tickloom.llm.tokens import BatchTokenizer
 from tickloom.llm.words import SPLIT_AT_PUNCTUATION, Words, small_batches
@@ -25,11 +35,14 @@ from tickloom.workspace import join_side
 # Words are hashed to 2**20 terms, which bounds the table of their frequencies.
 TERM_BITS = 20
 
+# A task reports its frequencies as one row of arrays for each band of this many terms.
+BAND_TERMS = 1024
+
 # The usual BM25 constants for term saturation and length normalisation.
 K1, B = 1.2, 0.75
 
 # A term in more than this share of a shard has a weight for every document, which adds up faster.
-DENSE_SHARE = 1 / 8
+DENSE_SHARE = 1 / 32
 
 # What a document adds to its shard's size besides its text.
 DOCUMENT_BYTES = 256
@@ -201,11 +214,13 @@ def _token_ids(
 
 def _profile_corpus(rows: DataFrame) -> tuple[DataFrame, CorpusStatistics]:
     """In one pass: every row's ``size`` and MinHash ``topic``, and the corpus statistics."""
-    names = [*ROW, "size", "words", "topic", "term", "texts"]
+    numbers = dict.fromkeys([*ROW, "size", "words", "topic", "band"], pa.int64())
+    layout = pa.schema(numbers | dict.fromkeys(["terms", "texts"], pa.list_(pa.int32())))
 
-    def with_nulls(**columns: np.ndarray) -> pa.RecordBatch:
-        nulls = pa.nulls(len(next(iter(columns.values()))), pa.int64())
-        return pa.record_batch({name: columns.get(name, nulls) for name in names})
+    def with_nulls(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+        nulls = pa.nulls(len(next(iter(columns.values()))))
+        batch = pa.record_batch({name: columns.get(name, nulls) for name in layout.names})
+        return batch.cast(layout)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequencies = np.zeros(1 << TERM_BITS, np.int64)
@@ -216,20 +231,32 @@ def _profile_corpus(rows: DataFrame) -> tuple[DataFrame, CorpusStatistics]:
             words = np.bincount(doc, count, len(batch)).astype(np.int64)
             given = {name: batch[name] for name in (*ROW, "size")}
             yield with_nulls(**given, words=words, topic=topics)
-        terms = np.flatnonzero(frequencies)
-        yield with_nulls(term=terms, texts=frequencies[terms])
+        seen = np.flatnonzero(frequencies)
+        runs = run_offsets(seen // BAND_TERMS)
+        terms, texts = pack_lists(seen, runs), pack_lists(frequencies[seen], runs)
+        yield with_nulls(band=seen[runs[:-1]] // BAND_TERMS, terms=terms, texts=texts)
 
-    schema = ", ".join(f"{name} long" for name in names)
-    both = settle(rows.mapInArrow(profile, schema))
-    profiles = both.where("term IS NULL")
+    both = settle(rows.mapInArrow(profile, from_arrow_schema(layout)))
+    profiles = both.where("band IS NULL")
     documents, mean_words = profiles.agg(F.count("*"), F.avg("words")).first()
-    counted = both.dropna(subset=["term"]).groupBy("term").agg(F.sum("texts")).toArrow()
+    bands = both.select("band", "terms", "texts").dropna().repartition("band")
+    counted = bands.mapInArrow(_summed_frequencies, "term long, texts long").toArrow()
     frequencies = np.zeros(1 << TERM_BITS)
-    frequencies[counted[0].to_numpy()] = counted[1].to_numpy()
+    frequencies[counted["term"].to_numpy()] = counted["texts"].to_numpy()
     rarity = np.log1p((documents - frequencies + 0.5) / (frequencies + 0.5)).astype(np.float32)
     return profiles.select(*ROW, "size", "topic"), CorpusStatistics(rarity, mean_words or 1.0)
 
 
+def _summed_frequencies(bands: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the tasks' reports as they stream by, giving each term of these bands once."""
+    frequencies = np.zeros(1 << TERM_BITS, np.int64)
+    for batch in bands:
+        terms, texts = (unpack_lists(batch[name])[0] for name in ("terms", "texts"))
+        np.add.at(frequencies, terms, texts.astype(np.int64))
+    seen = np.flatnonzero(frequencies)
+    yield pa.record_batch({"term": seen, "texts": frequencies[seen]})
+
+
 def _dealt(rows: DataFrame, profiles: DataFrame, shard_bytes: int) -> DataFrame:
     """The rows with their ``shard``. A large topic is spread over as many shards as it needs.
 
