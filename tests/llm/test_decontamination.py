@@ -6,7 +6,12 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 from tests.llm.corpus import documents, rows_of
-from tickloom.llm.decontamination import benchmark_matches, drop_contaminated, flag_contaminated
+from tickloom.llm.decontamination import (
+    ITEMS_AT_ONCE,
+    benchmark_matches,
+    drop_contaminated,
+    flag_contaminated,
+)
 from tickloom.llm.queries import benchmark_contamination
 
 
@@ -47,6 +52,17 @@ def test_items_of_every_size_are_found_in_documents_of_every_size(spark, writer)
     assert 0.8 in {containment for *_, containment in expected}
 
 
+def test_items_of_one_template_are_told_apart_in_bounded_lists(spark, writer, configure):
+    configure(ITEMS_AT_ONCE, 16)
+    opening = writer.text(12)
+    items = [f"{opening} {writer.text(15)}" for _ in range(150)]
+    texts = ["\n".join(items[:100]), opening, *(f"{writer.text(40)} {item}" for item in items[::9])]
+    found = benchmark_matches(documents(spark, texts), benchmark_of(spark, list(enumerate(items))))
+    expected = brute_force(dict(enumerate(texts)), dict(enumerate(items)))
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+    assert len(expected) == 117
+
+
 def test_null_and_repeated_rows(spark, writer):
     item, nameless = writer.text(20), writer.text(20)
     benchmark = benchmark_of(spark, [(4, item), (4, item), (3, item), (None, nameless)])

@@ -8,8 +8,6 @@ window, and agrees with it in one of 64 MinHash values with a probability above
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +15,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import mix, pack_lists, ranges, run_offsets
-from tickloom.llm.steps import ROW, identified, numbered, row_identity, settle, text_or_empty
+from tickloom.llm.steps import (
+    ROW,
+    identified,
+    numbered,
+    row_identity,
+    settle,
+    text_or_empty,
+    with_pieces,
+)
 from tickloom.llm.words import SPLIT_AT_PUNCTUATION, Words, shingle_numbers, small_batches
+from tickloom.settings import Setting
+
+# About how many candidate items are verified against one copy of a document's text.
+ITEMS_AT_ONCE = Setting("spark.tickloom.llm.itemsAtOnce", 512)
 
 HASHES = 64
 MULTIPLIERS = mix(np.arange(HASHES)) | np.uint64(1)
@@ -85,35 +95,45 @@ def _matches(docs: DataFrame, benchmark: DataFrame, width: int, percent: int) ->
     index = items.select(F.col("node").alias("item"), F.explode("keys").alias("key"))
     sizes = dict(items.groupBy("partition").count().collect())
     suspects = _suspects(docs, _key_filter(index, sum(sizes.values())), sorted(sizes), width)
-    candidates = (
+    pairs = settle(
         suspects.select("node", F.explode("keys").alias("key"))
         .join(index, "key")
         .select("node", "item")
         .distinct()
-        .join(items.selectExpr("node AS item", "item_id", "text AS item_text"), "item")
-        .join(suspects.drop("keys"), "node")
-        .sortWithinPartitions("node")
+    )
+    candidates = (
+        with_pieces(pairs, "node", F.lit(1), ITEMS_AT_ONCE.get(docs.sparkSession))
+        .join(items.selectExpr("node AS item", "item_id", "text"), "item")
+        .groupBy("node", F.pmod(F.xxhash64("item"), "pieces").alias("piece"))
+        .agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
+        .join(suspects, "node")
+        .select(*ROW, "doc_id", "text", "items")
     )
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, size=1 << 22):
-            held, size = np.array(list(_overlaps(batch.to_pylist(), width))).T
-            pairs = batch.select([*ROW, "doc_id", "item_id"])
-            pairs = pairs.append_column("containment", pa.array(held / size))
-            yield pairs.filter(100 * held >= percent * size)
+        for batch in small_batches(batches):
+            held, size = np.array(list(_overlaps(batch, width))).T
+            yield (
+                batch.select([*ROW, "doc_id"])
+                .take(np.repeat(np.arange(len(batch)), batch["items"].value_lengths()))
+                .append_column("item_id", batch["items"].flatten().field("item_id"))
+                .append_column("containment", pa.array(held / size))
+                .filter(100 * held >= percent * size)
+            )
 
     return candidates.mapInArrow(
         verify, "row_id long, fingerprint long, doc_id long, item_id long, containment double"
     )
 
 
-def _overlaps(pairs: list[dict], width: int) -> Iterator[tuple[int, int]]:
-    """For each pair, how many of the item's shingles the document holds, and how many it has."""
-    for _, group in groupby(pairs, itemgetter("node")):
-        group = list(group)
-        texts = [group[0]["text"], *(pair["item_text"] for pair in group)]
+def _overlaps(candidates: pa.RecordBatch, width: int) -> Iterator[tuple[int, int]]:
+    """For each item of each document: how many of its shingles that holds, and how many it has."""
+    for text, listed in zip(candidates["text"], candidates["items"], strict=True):
+        texts = [text.as_py(), *listed.values.field("text").to_pylist()]
         document, *items = shingle_numbers(texts, width, SPLIT_AT_PUNCTUATION)
-        yield from ((np.isin(item, document).sum(), len(item)) for item in items)
+        for item in items:
+            nearest = document.take(np.searchsorted(document, item), mode="clip")
+            yield np.count_nonzero(nearest == item), len(item)
 
 
 def _keys(minhashes: np.ndarray, partition: np.ndarray | int) -> np.ndarray:
