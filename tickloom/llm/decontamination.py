@@ -36,8 +36,9 @@ MULTIPLIERS = mix(np.arange(HASHES)) | np.uint64(1)
 # Partition p holds the items of up to 2**p shingles. Smaller ones share this partition.
 FIRST_PARTITION = 1
 
-# The filter of item keys has three probes and at most 2**27 slots, however many items there are.
-PROBE_SHIFTS = (37, 24, 11)
+# The filter of item keys has five probes and at most 2**27 slots, however many items there are.
+PROBE_SHIFTS = (37, 29, 21, 13, 5)
+SLOTS_PER_KEY = 128
 MOST_SLOT_BITS = 27
 
 
@@ -166,7 +167,7 @@ def _signed_items(benchmark: DataFrame, width: int) -> DataFrame:
 
 def _key_filter(index: DataFrame, items: int) -> np.ndarray:
     """A Bloom filter of the keys, as bytes. A full one only lets more windows reach the join."""
-    slots = 1 << min((items * HASHES * 64 + 64).bit_length(), MOST_SLOT_BITS)
+    slots = 1 << min((items * HASHES * SLOTS_PER_KEY + 64).bit_length(), MOST_SLOT_BITS)
     probes = [F.shiftright("key", shift).bitwiseAND(slots - 1) for shift in PROBE_SHIFTS]
     words = (
         index.select(F.explode(F.array(*probes)).alias("slot"))
