@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 
 from tests.support import at, records, rows_scanned, stock_list, tuples
 from tickloom.jobs.minute_bars import minute_store
+from tickloom.operators.keyed import LISTED_VALUE_BYTES, LISTED_VALUES
 from tickloom.schemas import PRICES
 from tickloom.sources.store import KeyedTable, Table
 from tickloom.sources.tables import read_jdbc_table
@@ -120,6 +121,23 @@ def test_a_days_upsert_reads_only_that_day_of_a_long_history(spark, tmp_path, by
     assert len(store.superseded_folders()) == (3 if by_day else 5)
 
 
+def test_a_lookup_skips_a_large_group_between_two_wanted_ones(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["note", "day"], sort_by=["note"])
+    table.upsert(spark.range(100_000).selectExpr("id AS day", "'MMM' AS note"))
+    table.upsert(rows((1, "AAA"), (2, "ZZZ")))
+
+    def scanned(*absent: str | None) -> int:
+        found = table.lookup(rows(*((0, note) for note in ("AAA", "ZZZ", *absent))), by=["note"])
+        assert tuples(found, "day", "note") == [(1, "AAA"), (2, "ZZZ")]
+        return rows_scanned(found)
+
+    assert scanned(None) == scanned(*map(str, range(50))) == 2
+    assert scanned(*map(str, range(LISTED_VALUES))) == scanned("é" * LISTED_VALUE_BYTES) == 100_002
+    assert table.lookup(rows(), by=["note"]).isEmpty()
+    table.compact()
+    assert scanned() < table.read().count() == 100_002
+
+
 def test_a_period_stays_empty_once_all_its_keys_are_deleted(spark, tmp_path, rows):
     layout = {"keep": "note != 'gone'", "period": "date_from_unix_date(nullif(day, 3))"}
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["day"], max_commits=1, **layout)

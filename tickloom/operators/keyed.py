@@ -11,6 +11,10 @@ from tickloom.settings import SHUFFLE_PARTITIONS
 BROADCAST_BYTES = 32 * 2**20
 _BYTES_PER_ROW = 32
 
+# A scan is given a list of the wanted values while they are this few, and none is longer than this.
+LISTED_VALUES = 1000
+LISTED_VALUE_BYTES = 256
+
 
 def latest(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     """Each key's last row by ``order``."""
@@ -50,6 +54,18 @@ def narrow(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     return lookup(stored, F.broadcast(wanted) if (size or 0) <= BROADCAST_BYTES else wanted, keys)
 
 
+def among(batch: DataFrame, key: str) -> Column:
+    """A condition that all the batch's values of a text ``key`` meet, for a scan to skip by.
+
+    Unlike a range, a list lets Parquet's dictionaries rule out what lies between two wanted values.
+    Where they are too many or too long to list, the condition is always true.
+    """
+    short = F.when(F.octet_length(key) <= LISTED_VALUE_BYTES, F.col(key))
+    distinct = batch.dropna(subset=[key]).select(short).distinct()
+    values = [value for (value,) in distinct.take(LISTED_VALUES + 1)]
+    return F.lit(True) if None in values or len(values) > LISTED_VALUES else F.col(key).isin(values)
+
+
 def absent(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``known``."""
     return rows.join(known.select(*keys), list(keys), "left_anti").selectExpr(*rows.columns)

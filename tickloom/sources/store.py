@@ -270,17 +270,21 @@ class KeyedTable(Table):
         """The rows that agree with a batch in their keys, or ``by`` some of the key columns.
 
         Only those are merged. Where these columns decide the period, no other period is opened.
+        Looking up by the text that the table is sorted by skips the row groups of other texts.
         """
-        by = list(by or self.keys)
+        by, versions = list(by or self.keys), self._scan(_current(self.commits()))
+        if by == self.sort_by[:1] and self.schema[by[0]].dataType == StringType():
+            versions = versions.where(keyed.among(batch, by[0]))
         if self.period and set(re.findall(r"\w+", self.period)) & set(by):
             batch, by = self._with_period(batch), [*by, PERIOD]
-        versions = keyed.narrow(self._scan(_current(self.commits())), batch, by)
+        versions = keyed.narrow(versions, batch, by)
         return self._public(keyed.latest(versions, self.keys, WRITTEN_IN)).where(self.keep)
 
     def compact(self) -> None:
         bulk, layers = self._bulk_and_layers()
         if not self.period:
-            self.replace(self.read())
+            rows, order = self.read(), dict.fromkeys([*self.sort_by, *self.keys])
+            self.replace(rows.repartitionByRange(*order) if self.sort_by else rows)
         elif layers:
             # The calendar bounds this list. Deleted keys are kept, so that no period goes missing.
             days = self._scan(layers).select(F.unix_date(PERIOD)).distinct().collect()
