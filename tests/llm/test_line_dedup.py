@@ -40,17 +40,15 @@ def normal(line: str) -> str:
 
 
 def keys_of(line: str) -> set[int]:
-    return set(join_keys(*normalise(pa.array([line])))[1].ravel().tolist())
+    return set(join_keys(*normalise(pa.array([line])))[1]["key"].tolist())
 
 
 def brute_force(texts: list[str]) -> list[str]:
     places = {(doc, at): normal(line) for doc, text in enumerate(texts) for at, line in lines(text)}
-    keys = {line: keys_of(line) for line in places.values()}
     links = (
         (here, there)
         for (here, a), (there, b) in combinations(places.items(), 2)
-        if a and (a == b or keys[a] & keys[b])
-        if 100 * edit_distance(a, b) <= 15 * max(len(a), len(b))
+        if a and 100 * edit_distance(a, b) <= 15 * max(len(a), len(b))
     )
     first = smallest_connected(places, links)
     return [
@@ -96,6 +94,19 @@ def test_a_typing_error_rarely_hides_a_line(writer):
         assert np.mean(found) >= least
 
 
+def test_pairs_at_the_threshold_are_found_at_every_length(spark, writer):
+    # The damage is made up for the test: 15% of the characters, scattered or in one stretch.
+    sizes, texts = (14, 23, 40, 60, 130, 300, 700, 2500), []
+    for size in sizes:
+        for trial in range(60):
+            line, edits = writer.text(size)[: size - 1] + "a", size * 15 // 100
+            start = writer.randrange(size - edits)
+            hit = writer.sample(range(size), edits) if trial % 2 else range(start, start + edits)
+            texts += [line, "".join("q" if at in hit else own for at, own in enumerate(line))]
+    removed = [text == "" for text in deduplicated(spark, texts)[1::2]]
+    assert np.reshape(removed, (len(sizes), -1)).mean(axis=1).min() >= 0.95
+
+
 def test_the_first_of_similar_lines_stays_as_written(spark, writer):
     line, other, long = writer.text(50), writer.text(50), writer.text(50_000)
     texts = [None, "", f"{line}!\n\n---\nHome\n{line}", f"HOME.\r\n{other}\n---\n", line.upper()]

@@ -1,13 +1,12 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus.
 
-A normalised line gets a SimHash (Charikar, 2002) of its distinct four-byte grams, in twelve blocks
-of 64 bits. Each gram votes in one block only, so an edit disturbs few blocks, and by the pigeonhole
-principle lines that differ in fewer grams than there are blocks agree on a whole one. Lines are
-joined on their blocks, verified by edit similarity and grouped by connectivity.
+A normalised line gets a SimHash (Charikar, 2002) of its distinct five-byte grams, in twelve blocks
+of 64 bits, and each gram votes in one block only. Lines that share a sampled stretch and lie within
+a Hamming radius (see ``line_search``) are verified by edit similarity and grouped by connectivity.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +16,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import mix, offsets_of, owners_of, pack_bytes, ranges, run_starts
-from tickloom.llm.collisions import Entries, shared_keys
 from tickloom.llm.edit_distance import within_edits
+from tickloom.llm.line_search import (
+    BLOCKS,
+    ENTRY,
+    GRAM_BYTES,
+    anchors,
+    bigram_bits,
+    candidate_buckets,
+    characters,
+)
 from tickloom.llm.links import linked_groups
 from tickloom.llm.steps import ROW, identified, numbered, row_identity, settle, total, with_texts
 from tickloom.llm.words import SPACE, SPLIT_AT_PUNCTUATION, Words, small_batches
 
-BLOCKS = 12
-
-# A block with fewer grams says too little, so its join key takes in the following blocks as well.
-KEY_GRAMS = 8
-
 # Knuth's multiplier for 32-bit hashing, and the lowest bit of each of eight bytes.
 SCRAMBLE = np.uint32(2654435761)
 LOW_BITS = np.uint64(0x0101010101010101)
@@ -39,8 +41,9 @@ def dedup_lines(docs: DataFrame, percent: int = 85, drop_emptied: bool = False)
     Every row comes back with all its columns, whatever their names, and with ``text`` reduced to
     its remaining lines as they were written. Lines end at ``\\n``. They are compared in lower case,
     with runs of ASCII white space and punctuation as one space. Equal lines are always grouped.
-    Others are if they share a SimHash block and their edit similarity, one minus the distance over
-    the longer length, is at least ``percent``. Lines of any length count whole.
+    Others are if their edit similarity, one minus the distance over the longer length, is at least
+    ``percent``. The search for them is by hashing, and now and then misses a pair close to that
+    threshold whose edits are spread over the whole line. Lines of any length count whole.
 
     Lines without words always stay, so null and empty texts are unchanged. A text that loses every
     line becomes empty; ``drop_emptied`` leaves out the rows that lost all but white space. Rows
@@ -56,10 +59,12 @@ def dedup_lines(docs: DataFrame, percent: int = 85, drop_emptied: bool = False)
         .agg(F.min(F.struct(*ROW, "position")).alias("first"), F.count("*").alias("copies"))
         .drop("rest")
     )
-    blocks = shared_keys(rows.select("text"), _block_entries, BLOCKS * total(lines, "copies"))
+    entries = partial(_entries, percent)
+    blocks = candidate_buckets(rows.select("text"), entries, total(lines, "copies"), percent)
     nodes = _candidate_lines(docs, lines, blocks)
     buckets = nodes.select(F.explode("keys").alias("bucket"), "node")
-    groups = linked_groups(buckets, buckets, nodes.drop("first"), partial(_verifier, percent))
+    texts = nodes.select("node", "text")
+    groups = linked_groups(buckets, buckets, texts, partial(_verifier, percent))
 
     grouped = settle(nodes.select("node", "first").join(groups, "node"))
     earliest = grouped.groupBy("label").agg(F.min_by("node", "first").alias("node"))
@@ -91,12 +96,19 @@ def normalise(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.data[kept], offsets_of(words.lengths + 1)[words.offsets]
 
 
-def simhash_blocks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two matrices of lines by blocks: the SimHash bits, and how many grams voted on them."""
-    padded = np.concatenate([data, np.zeros(4, np.uint8)])
+def simhash_blocks(
+    data: np.ndarray, offsets: np.ndarray, width: int = 4
+) -> tuple[np.ndarray, np.ndarray]:
+    """Two matrices of lines by blocks: the SimHash bits, and how many grams voted on them.
+
+    A gram has ``width`` bytes, four at least.
+    """
+    padded = np.concatenate([data, np.zeros(width, np.uint8)])
     grams = np.ndarray(len(data), "<u4", padded, strides=(1,)) * SCRAMBLE
-    line = owners_of(offsets)
-    votes = (line << 32 | grams)[:-3][line[:-3] == line[3:]]
+    for further in range(4, width):
+        grams = (grams + padded[further : further + len(data)]) * SCRAMBLE
+    line, last = owners_of(offsets), width - 1
+    votes = (line << 32 | grams)[:-last][line[:-last] == line[last:]]
     votes.sort()
     votes = votes[run_starts(votes)]
     # Sorted by hash, the grams of each block lie together.
@@ -108,16 +120,17 @@ def simhash_blocks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     return blocks.reshape(-1, BLOCKS), voters.reshape(-1, BLOCKS)
 
 
-def join_keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of the lines that are long enough for keys, and one key per block of them."""
-    blocks, voters = simhash_blocks(data, offsets)
-    lines = np.flatnonzero(voters.sum(axis=1) >= KEY_GRAMS)
-    salted = mix(blocks[lines] + mix(np.arange(BLOCKS)))
-    # Each line's blocks are written twice, so that a key can run on from the last to the first.
-    sums = np.append(np.uint64(0), np.cumsum(np.tile(salted, 2)))
-    grams = offsets_of(np.tile(voters[lines], 2).ravel())
-    starts = np.arange(len(lines))[:, None] * 2 * BLOCKS + np.arange(BLOCKS)
-    return lines, sums[np.searchsorted(grams, grams[starts] + KEY_GRAMS)] - sums[starts]
+def join_keys(
+    data: np.ndarray, offsets: np.ndarray, percent: int = 85
+) -> tuple[np.ndarray, np.ndarray]:
+    """For every anchor, the number of its line and an ``ENTRY`` without an owner."""
+    codes, bounds = characters(data, offsets)
+    lines, keys, sizes, places = anchors(codes, bounds, percent)
+    entries = np.zeros(len(lines), ENTRY)
+    entries["key"], entries["size"], entries["at"] = keys, sizes, places
+    entries["bigrams"] = bigram_bits(codes, bounds).take(lines, 0)
+    entries["sketch"] = simhash_blocks(data, offsets, GRAM_BYTES)[0].take(lines, 0)
+    return lines, entries
 
 
 def _majority(ballots: np.ndarray, voters: np.ndarray) -> np.ndarray:
@@ -160,10 +173,11 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, [*ROW, "position", "owner", "rest"])
 
 
-def _block_entries(batch: pa.RecordBatch) -> Entries:
+def _entries(percent: int, batch: pa.RecordBatch) -> np.ndarray:
     data, offsets = normalise(pc.split_pattern(batch["text"], "\n").flatten().unique())
-    lines, keys = join_keys(data, offsets)
-    return Entries.of(keys.ravel(), np.repeat(_digests(data, offsets)[lines, 0], BLOCKS))
+    lines, entries = join_keys(data, offsets, percent)
+    entries["owner"] = _digests(data, offsets)[lines, 0]
+    return entries
 
 
 def _pick_lines(text: str, positions: str) -> Column:
@@ -173,7 +187,7 @@ def _pick_lines(text: str, positions: str) -> Column:
 
 
 def _candidate_lines(docs: DataFrame, lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The distinct lines that share a block: ``node``, ``first``, ``keys`` and normal ``text``."""
+    """The distinct lines with a candidate: ``node``, ``first``, ``keys`` and normal ``text``."""
 
     @F.arrow_udf("string")
     def normal_text(written: pa.Array) -> pa.Array:
@@ -194,12 +208,17 @@ def _candidate_lines(docs: DataFrame, lines: DataFrame, blocks: DataFrame) -> Da
 
 
 def _verifier(percent: int, rows: Sequence[dict]) -> Callable[[int, int], bool]:
-    keys, texts = [set(row["keys"]) for row in rows], [row["text"] for row in rows]
+    texts = [row["text"] for row in rows]
+
+    @cache
+    def grams(line: int) -> set[str]:
+        return {texts[line][at : at + 4] for at in range(len(texts[line]) - 3)}
 
     def linked(a: int, b: int) -> bool:
-        if keys[a].isdisjoint(keys[b]):
-            return False
         limit = max(len(texts[a]), len(texts[b])) * (100 - percent) // 100
-        return within_edits(texts[a], texts[b], limit)
+        if abs(len(texts[a]) - len(texts[b])) > limit:
+            return False
+        # An edit destroys at most four grams, so this bound rejects no similar pair.
+        return len(grams(a) - grams(b)) <= 4 * limit and within_edits(texts[a], texts[b], limit)
 
     return linked
