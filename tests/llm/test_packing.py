@@ -19,6 +19,7 @@ from tickloom.llm.packing import (
     CorpusStatistics,
     assemble_sequences,
     pack_by_retrieval,
+    term_counts,
 )
 from tickloom.llm.queries import packed_sequences
 from tickloom.llm.tokens import BatchTokenizer
@@ -150,6 +151,17 @@ def test_neighbours_share_a_subject(spark, writer, tokenizer_path):
     assert sum(len(mixture) > 1 for mixture in mixtures.values()) <= 10 < len(mixtures) / 5
 
 
+def test_copies_stay_together_when_a_large_topic_is_split(spark, writer, tokenizer_path):
+    vocabulary = [f"word{number}" for number in range(2000)]
+    # The word with the smallest term puts every text that has it into one topic.
+    common = vocabulary[term_counts(pa.array(vocabulary))[1].argmin()]
+    texts = [" ".join([common, *writer.sample(vocabulary, 30)]) for _ in range(150)]
+    packed = pack_by_retrieval(documents(spark, texts * 2), tokenizer_path, shard_bytes=20_000)
+    shards = {piece.doc_id: piece.sequence_id >> 32 for piece in packed.collect()}
+    assert all(shards[at] == shards[at + 150] for at in range(150))
+    assert max(Counter(shards.values()).values()) < 80
+
+
 def test_no_documents_give_no_rows(spark, tokenizer_path):
     assert pack_by_retrieval(documents(spark, []), tokenizer_path).isEmpty()
 

@@ -1,7 +1,7 @@
 """Pack related documents into the same training sequence, by BM25 retrieval.
 
 After Staniszewski et al., "Structured Packing in LLM Training Improves Long Context Utilization"
-(2023). Documents are dealt to shards of bounded size by a MinHash of their words, so that similar
+(2023). Documents are dealt to shards of bounded size by MinHashes of their words, so that similar
 ones tend to meet. Each shard builds an inverted index, weighted by the statistics of the whole
 corpus. A seed document opens a sequence and its best unused neighbours fill it. The one that
 overflows is cut, and its remainder is the next seed, so only a shard's last sequence has padding.
@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickloom.llm.arrays import (
     count_pairs,
+    mix,
     offsets_of,
     owners_of,
     pack_bytes,
@@ -44,6 +45,10 @@ K1, B = 1.2, 0.75
 # A term in more than this share of a shard has a weight for every document, which adds up faster.
 DENSE_SHARE = 1 / 32
 
+# Each further MinHash permutes the terms by one of these multipliers.
+PERMUTATIONS = (mix(np.arange(3)) | np.uint64(1)).astype(np.uint32)
+DEPTH = 1 + len(PERMUTATIONS)
+
 # What a document adds to its shard's size besides its text.
 DOCUMENT_BYTES = 256
 
@@ -193,11 +198,18 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes() >> 64 - TERM_BITS, words.offsets
 
 
-def _topics(terms: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Each text's MinHash, which is its smallest term; -1 if it has none."""
-    topics, worded = np.full(len(offsets) - 1, -1), np.diff(offsets) > 0
-    topics[worded] = np.minimum.reduceat(terms, offsets[:-1][worded])
-    return topics
+def _topics(terms: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each text's ``DEPTH`` ever narrower topics.
+
+    The first is a MinHash, the text's smallest term or -1. Each other adds a further MinHash.
+    """
+    topics, worded = np.full((len(offsets) - 1, DEPTH), -1), np.diff(offsets) > 0
+    terms, starts = terms.astype(np.uint32), offsets[:-1][worded]
+    topics[worded, 0] = np.minimum.reduceat(terms, starts)
+    for level, multiplier in enumerate(PERMUTATIONS, 1):
+        topics[worded, level] = np.minimum.reduceat(~terms * multiplier, starts)
+        topics[:, level] += mix(topics[:, level - 1]).view(np.int64)
+    return pack_lists(topics.ravel(), np.arange(len(offsets)) * DEPTH)
 
 
 def _slices(shard: pa.Table, size: int) -> list[pa.Array]:
@@ -213,8 +225,9 @@ def _token_ids(
 
 
 def _profile_corpus(rows: DataFrame) -> tuple[DataFrame, CorpusStatistics]:
-    """In one pass: every row's ``size`` and MinHash ``topic``, and the corpus statistics."""
-    numbers = dict.fromkeys([*ROW, "size", "words", "topic", "band"], pa.int64())
+    """In one pass: every row's ``size`` and MinHash ``topics``, and the corpus statistics."""
+    numbers = dict.fromkeys([*ROW, "size", "words", "band"], pa.int64())
+    numbers["topics"] = pa.list_(pa.int64())
     layout = pa.schema(numbers | dict.fromkeys(["terms", "texts"], pa.list_(pa.int32())))
 
     def with_nulls(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
@@ -230,7 +243,7 @@ def _profile_corpus(rows: DataFrame) -> tuple[DataFrame, CorpusStatistics]:
             topics = _topics(term, np.searchsorted(doc, np.arange(len(batch) + 1)))
             words = np.bincount(doc, count, len(batch)).astype(np.int64)
             given = {name: batch[name] for name in (*ROW, "size")}
-            yield with_nulls(**given, words=words, topic=topics)
+            yield with_nulls(**given, words=words, topics=topics)
         seen = np.flatnonzero(frequencies)
         runs = run_offsets(seen // BAND_TERMS)
         terms, texts = pack_lists(seen, runs), pack_lists(frequencies[seen], runs)
@@ -244,7 +257,7 @@ def _profile_corpus(rows: DataFrame) -> tuple[DataFrame, CorpusStatistics]:
     frequencies = np.zeros(1 << TERM_BITS)
     frequencies[counted["term"].to_numpy()] = counted["texts"].to_numpy()
     rarity = np.log1p((documents - frequencies + 0.5) / (frequencies + 0.5)).astype(np.float32)
-    return profiles.select(*ROW, "size", "topic"), CorpusStatistics(rarity, mean_words or 1.0)
+    return profiles.select(*ROW, "size", "topics"), CorpusStatistics(rarity, mean_words or 1.0)
 
 
 def _summed_frequencies(bands: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,25 +273,34 @@ def _summed_frequencies(bands: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def _dealt(rows: DataFrame, profiles: DataFrame, shard_bytes: int) -> DataFrame:
     """The rows with their ``shard``. A large topic is spread over as many shards as it needs.
 
+    Within such a topic, the rows of the widest narrower topic that is small enough stay together.
+    Only if even the narrowest is too large are its rows dealt singly, to keep the shards bounded.
     Topics are computed a second time, since joining them to the rows would shuffle every text.
     """
 
-    @F.arrow_udf("long")
-    def topic(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<long>")
+    def topics(texts: pa.Array) -> pa.Array:
         batches = small_batches([pa.record_batch({"text": texts})])
-        return pa.array(np.concatenate([_topics(*_terms(batch["text"])) for batch in batches]))
+        return pa.concat_arrays([_topics(*_terms(batch["text"])) for batch in batches])
 
     count, limit = total(profiles, "size") // shard_bytes + 1, max(shard_bytes // 4, 1)
-    topics = profiles.groupBy("topic").agg(F.ceil(F.sum("size") / limit).alias("pieces"))
-    piece = F.pmod(F.xxhash64(*ROW, "part"), F.coalesce("pieces", F.lit(1)))
-    shard = (F.pmod(F.xxhash64("topic"), count) + piece) % count
-    return (
-        _in_parts(rows, profiles, limit)
-        .withColumn("topic", topic("text"))
-        # A topic is a term, so ``TERM_BITS`` bounds their number.
-        .join(F.broadcast(settle(topics.where("pieces > 1"))), "topic", "left")
-        .select(shard.alias("shard"), "doc_id", "text", *ROW, "copies")
+    large = settle(
+        profiles.select(F.explode("topics").alias("topic"), "size")
+        .groupBy("topic")
+        .agg(F.ceil(F.sum("size") / limit).alias("pieces"))
+        .where("pieces > 1")
     )
+    rows = _in_parts(rows, profiles, limit).withColumn("topics", topics("text"))
+    small = []
+    for level in range(DEPTH):
+        # Each level has at most four large topics per shard.
+        sizes = F.broadcast(large.toDF(f"topic_{level}", f"pieces_{level}"))
+        rows = rows.join(sizes, F.col("topics")[level] == F.col(f"topic_{level}"), "left")
+        small.append(F.when(F.isnull(f"pieces_{level}"), F.col("topics")[level]))
+    group = F.coalesce(*small, F.xxhash64(*ROW, "part"))
+    piece = F.pmod(F.xxhash64(group), F.coalesce("pieces_0", F.lit(1)))
+    shard = (F.pmod(F.xxhash64(F.col("topics")[0]), count) + piece) % count
+    return rows.select(shard.alias("shard"), "doc_id", "text", *ROW, "copies")
 
 
 def _in_parts(rows: DataFrame, profiles: DataFrame, limit: int) -> DataFrame:
