@@ -91,6 +91,20 @@ def drop_contaminated(
     return rows.join(found, ROW, "left_anti").select("doc.*")
 
 
+def with_long_lines(benchmark: DataFrame, least_words: int = 8) -> DataFrame:
+    """``item_id`` and ``text`` of the items and of each of their lines of ``least_words`` or more.
+
+    These find what is left of an item in a document that has lost some of its lines. Shorter lines
+    are too likely to occur by chance.
+    """
+    items = benchmark.select("item_id", text_or_empty())
+    lines = items.where(F.col("text").contains("\n")).withColumn(
+        "text", F.explode(F.array_distinct(F.split("text", "\n")))
+    )
+    words = F.regexp_count("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"))
+    return items.unionByName(lines.where(words >= least_words))
+
+
 def _matches(docs: DataFrame, benchmark: DataFrame, width: int, percent: int) -> DataFrame:
     items = _signed_items(benchmark, width)
     index = items.select(F.col("node").alias("item"), F.explode("keys").alias("key"))
