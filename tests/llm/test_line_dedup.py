@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, rows_of, smallest_connected
+from tickloom.llm import line_search
 from tickloom.llm.arrays import mix
-from tickloom.llm.edit_distance import edit_distance, within_edits
+from tickloom.llm.edit_distance import edit_distance, leading_edits, within_edits
 from tickloom.llm.line_dedup import (
     BLOCKS,
     SCRAMBLE,
@@ -74,6 +76,27 @@ def test_edit_distance_is_exact(a, b):
     assert within_edits(a, b, distance) and not within_edits(a, b, distance - 1)
 
 
+def test_leading_edits_end_with_either_text():
+    symbols = np.random.default_rng(0).integers(4, size=(2, 100, 8))
+    planes = np.packbits([symbols & 1, symbols & 2], axis=3, bitorder="little")[..., 0]
+    expected = [
+        min(plain_distance(*ends) for n in range(9) for ends in [(a, b[:n]), (a[:n], b)])
+        for a, b in zip(*symbols.tolist(), strict=True)
+    ]
+    assert leading_edits(planes[:, 0], planes[:, 1]).tolist() == expected
+
+
+def test_anchors_are_light_and_waves_change_no_result(spark, writer, configure):
+    originals = [writer.text(60)[:299] + "a" for _ in range(40)]
+    texts = originals + [writer.reworded(line, 3) for line in originals]
+    anchors = join_keys(*normalise(pa.array(texts)))[1]
+    assert anchors.itemsize <= 32
+    configure(line_search.WAVE_BYTES, anchors.nbytes // 3 + 1)
+    with mock.patch.object(line_search, "settle", wraps=line_search.settle) as waves:
+        assert deduplicated(spark, texts) == originals + [""] * 40
+    assert waves.call_count == 3
+
+
 def test_each_block_is_the_majority_of_its_grams(writer):
     texts = ["", "ab", writer.text(10), writer.text(300), writer.randbytes(4000).hex()]
     blocks, _ = simhash_blocks(*normalise(pa.array(texts)))
