@@ -11,9 +11,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, rows_of, smallest_connected
-from tickloom.llm import line_search
+from tickloom.llm import line_dedup, line_search
 from tickloom.llm.arrays import mix
-from tickloom.llm.edit_distance import edit_distance, leading_edits, within_edits
+from tickloom.llm.edit_distance import (
+    BAND_EDITS,
+    banded_distances,
+    each_within_edits,
+    edit_distance,
+    leading_edits,
+    within_edits,
+)
 from tickloom.llm.line_dedup import (
     BLOCKS,
     SCRAMBLE,
@@ -76,6 +83,31 @@ def test_edit_distance_is_exact(a, b):
     assert within_edits(a, b, distance) and not within_edits(a, b, distance - 1)
 
 
+@given(pieces.map("".join), st.lists(pieces.map("".join), min_size=1, max_size=5))
+@settings(deadline=None)
+def test_many_texts_at_once_are_judged_exactly(text, others):
+    distances = np.array([plain_distance(text, other) for other in others])
+    assert each_within_edits(text, others, distances).all()
+    assert not each_within_edits(text, others, distances - 1).any()
+    banded = banded_distances([(text, other) for other in others])
+    assert np.where(distances <= BAND_EDITS, banded == distances, banded >= distances).all()
+
+
+def test_variants_join_through_their_original_without_meeting_each_other(writer):
+    original = writer.text(60)
+    texts = [*(writer.reworded(original, 6) for _ in range(60)), original]
+    sketches, _ = simhash_blocks(*normalise(pa.array(texts)), line_search.GRAM_BYTES)
+    rows = [
+        {"text": text, "sketch": sketch.tobytes(), "label": at, "side": at}
+        for at, (text, sketch) in enumerate(zip(texts, sketches, strict=True))
+    ]
+    with mock.patch.object(line_dedup, "within_edits", wraps=within_edits) as compared:
+        linked = line_dedup._verifier(85, rows)
+        later = {b for a, b in combinations(range(len(texts)), 2) if linked(a, b)}
+    assert compared.call_count < 2 * len(texts)
+    assert later == {at for at, text in enumerate(brute_force(texts)) if not text}
+
+
 def test_leading_edits_end_with_either_text():
     symbols = np.random.default_rng(0).integers(4, size=(2, 100, 8))
     planes = np.packbits([symbols & 1, symbols & 2], axis=3, bitorder="little")[..., 0]
