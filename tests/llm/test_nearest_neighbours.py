@@ -55,6 +55,19 @@ def test_a_sparse_graph_in_many_blocks_with_a_hot_vector(spark, configure):
     assert recall(result, vectors, [node.node for node in nodes], 5) >= 0.9
 
 
+def test_shards_are_all_searched_without_a_shuffle_per_step(spark):
+    vectors = dict(enumerate(np.random.default_rng(2).normal(size=(900, 8)).tolist()))
+    rows = embeddings_of(spark, vectors.items())
+    graph = build_graph(rows, degree=12, max_passes=3, shard_nodes=300)
+    nodes = graph.nodes.collect()
+    shard = {row.node: row.home % graph.shards for row in nodes}
+    assert shard.keys() == vectors.keys() and set(shard.values()) == {0, 1, 2}
+    assert all(shard[other] == shard[row.node] for row in nodes for other in row.neighbours)
+    with mock.patch.object(neighbour_search, "settle", wraps=neighbour_search.settle) as steps:
+        result = nearest_neighbours(graph, rows.where("vec_id < 300"), k=5, beam=24)
+    assert steps.call_count == 4 and recall(result, vectors, list(range(300)), 5) >= 0.95
+
+
 def test_a_beam_that_finds_too_little_is_widened(spark):
     vectors = dict(enumerate(np.random.default_rng(1).normal(size=(400, 32)).tolist()))
     rows = embeddings_of(spark, vectors.items())
