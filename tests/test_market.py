@@ -1,11 +1,13 @@
 """Approximate and graph results, against exact answers."""
 
 import random
+import tracemalloc
 from datetime import date, timedelta
 from decimal import Decimal
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.support import (
@@ -16,7 +18,7 @@ from tests.support import (
     table,
     tuples,
 )
-from tickloom.operators.correlation import correlated_pairs
+from tickloom.operators.correlation import _correlate, correlated_pairs
 from tickloom.operators.graph import connected_components
 from tickloom.operators.market import top_movers
 from tickloom.plans import bars_sql, shared_sql, trades
@@ -106,6 +108,30 @@ def test_many_blocks_find_every_pair(spark, data_root):
     assert_same_rows(pairs, run_sql(data_dir, bars_sql.CORRELATED_PAIRS))
 
 
+def test_a_full_tile_over_many_dates_needs_little_more_than_its_sums():
+    stocks, length = np.arange(2048), 100
+    days = (stocks[:, None] // 2 * 4 + np.arange(length)).astype(np.int32)
+    changes = np.random.default_rng(0).normal(size=(1024, length)).repeat(2, axis=0)
+    points = pa.StructArray.from_arrays([days.ravel(), changes.ravel()], ["day", "change"])
+    columns = {
+        "sector": ["Power"] * len(stocks),
+        "first_block": np.zeros_like(stocks),
+        "second_block": np.ones_like(stocks),
+        "block": stocks % 2,
+        "stock_symbol": [f"{number:04}" for number in stocks],
+        "points": pa.ListArray.from_arrays(np.arange(len(stocks) + 1) * length, points),
+    }
+    tracemalloc.start()
+    try:
+        pairs = _correlate(pa.table(columns), 0.9, 60)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert pairs["symbol_a"].to_pylist() == columns["stock_symbol"][::2]
+    assert pairs["symbol_b"].to_pylist() == columns["stock_symbol"][1::2]
+    assert peak < 100e6
+
+
 def test_constant_returns_and_short_overlaps_give_no_pair(spark):
     zigzag = [10 + n * n % 7 for n in range(61)]
     closes = {"A": zigzag, "B": [2 * close for close in zigzag], "SHORT": zigzag[:60]}

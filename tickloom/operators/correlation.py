@@ -27,7 +27,9 @@ _PAIR_SCHEMA = (
 # Returns count as constant when their variance is lost in the rounding of their squares.
 _FLAT = 1e-12
 
-_DATES_AT_ONCE = 4096
+# Besides six sums per pair, a task holds only matrices of so many dates or stocks by one block.
+_DATES_AT_ONCE = 256
+_STOCKS_AT_ONCE = 128
 
 
 def correlated_pairs(
@@ -87,27 +89,38 @@ def _correlate(tile: pa.Table, threshold: float, min_days: int) -> pa.Table:
     block = tile["block"].to_numpy()
     first, second = tile["first_block"][0].as_py(), tile["second_block"][0].as_py()
     left, right = np.flatnonzero(block == first), np.flatnonzero(block == second)
-    sums = np.zeros((6, len(left), len(right)))
+    strips = np.split(left, range(_STOCKS_AT_ONCE, len(left), _STOCKS_AT_ONCE))
+    totals = [np.zeros((6, len(strip), len(right))) for strip in strips]
     for present, values in _dense_stretches(tile["points"].combine_chunks()):
-        x, has_x, y, has_y = values[left], present[left], values[right].T, present[right].T
-        sums += [has_x @ has_y, x @ has_y, has_x @ y, x**2 @ has_y, has_x @ y**2, x @ y]
-    shared, sum_x, sum_y, squares_x, squares_y, products = sums
-    with np.errstate(divide="ignore", invalid="ignore"):
-        spread_x, spread_y = squares_x - sum_x**2 / shared, squares_y - sum_y**2 / shared
-        correlation = (products - sum_x * sum_y / shared) / np.sqrt(spread_x * spread_y)
-    varies = (spread_x > _FLAT * squares_x) & (spread_y > _FLAT * squares_y)
-    found = (shared >= min_days) & varies & (correlation >= threshold)
-    if first == second:
-        found = np.triu(found, 1)
-
-    at_left, at_right = np.nonzero(found)
-    a, b = np.sort([left[at_left], right[at_right]], axis=0)
+        y, has_y, traded = values[right].T, present[right].T, present.any(axis=1)
+        square_y = y**2
+        for strip, sums in zip(strips, totals, strict=True):
+            own = np.flatnonzero(traded[strip])
+            x, has_x = values[strip[own]], present[strip[own]]
+            factors = zip((has_x, x, has_x, x**2, has_x, x), (has_y, has_y, y, has_y, square_y, y))
+            for total, (rows, columns) in zip(sums, factors, strict=True):
+                total[own] += rows @ columns
+
+    pairs = []
+    for strip, (shared, sum_x, sum_y, squares_x, squares_y, products) in zip(strips, totals):
+        with np.errstate(divide="ignore", invalid="ignore"):
+            spread_x, spread_y = squares_x - sum_x**2 / shared, squares_y - sum_y**2 / shared
+            correlation = (products - sum_x * sum_y / shared) / np.sqrt(spread_x * spread_y)
+        varies = (spread_x > _FLAT * squares_x) & (spread_y > _FLAT * squares_y)
+        found = (shared >= min_days) & varies & (correlation >= threshold)
+        if first == second:
+            found &= strip[:, None] < right
+        at_left, at_right = np.nonzero(found)
+        pairs.append((strip[at_left], right[at_right], shared[found], correlation[found]))
+
+    *ends, shared, correlation = map(np.concatenate, zip(*pairs, strict=True))
+    a, b = np.sort(ends, axis=0)
     return pa.table(
         {
             "symbol_a": tile[SYMBOL].take(a),
             "symbol_b": tile[SYMBOL].take(b),
             "sector": tile["sector"].take(a),
-            "shared_days": shared[found].astype(np.int64),
-            "correlation": np.minimum(correlation[found], 1.0),
+            "shared_days": shared.astype(np.int64),
+            "correlation": np.minimum(correlation, 1.0),
         }
     )
