@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from datetime import date, timedelta
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -64,6 +65,22 @@ def test_momentum_is_learned_and_helps_on_unseen_closes(learner):
     assert rms(predicted - unseen[:, -1]) < 0.9 * rms(unseen[:, -2] - unseen[:, -1])
 
 
+def test_lstm_equals_the_textbook_cell_without_its_costly_tanh():
+    rng = np.random.default_rng(0)
+    weights, windows = rng.normal(0, 0.5, 100), rng.normal(size=(5, 60))
+    windows[0] *= 1e6
+    hidden, cell = np.zeros((2, 4, 5))
+    for change in np.diff(windows).T:
+        sums = weights[:96].reshape(4, 4, 6) @ np.vstack([hidden, change, np.ones(5)])
+        admit, keep, show = 0.5 + 0.5 * np.tanh(sums[:3])
+        cell = keep * cell + admit * np.tanh(sums[3])
+        hidden = show * np.tanh(cell)
+    with mock.patch.object(np, "tanh", wraps=np.tanh) as tanh:
+        predicted = Lstm().predict(np.append(weights, 1.0), windows)
+    assert predicted == pytest.approx(windows[:, -1] + weights[96:] @ hidden, rel=1e-12)
+    tanh.assert_not_called()
+
+
 def test_lstm_gradient_matches_finite_differences():
     network, rng = Lstm(hidden=3), np.random.default_rng(0)
     weights, runs = rng.normal(0, 0.5, 4 * 3 * 5 + 3), rng.normal(size=(6, 61))

@@ -76,37 +76,56 @@ class Lstm:
     def gradient(self, weights: np.ndarray, changes: np.ndarray) -> np.ndarray:
         """The gradient of half the mean squared error in predicting each row's last change."""
         matrix, readout = self._unpack(weights)
-        output, steps = self._forward(matrix, changes[:, :-1])
+        output, tape = self._forward(matrix, changes[:, :-1], taped=True)
+        inputs, gates, old_cell, squashed = (part[:-1] for part in tape)
+        admit, keep, show, fresh = np.split(gates, 4, axis=1)
         error = (readout @ output - changes[:, -1]) / len(changes)
-        d_matrix, d_hidden, d_cell = np.zeros_like(matrix), np.outer(readout, error), 0
-        for inputs, gates, fresh, old_cell, squashed in reversed(steps):
-            admit, keep, show = gates
-            d_cell = d_cell + d_hidden * show * (1 - squashed**2)
-            d_gates = np.stack([d_cell * fresh, d_cell * old_cell, d_hidden * squashed])
-            d_gates *= 2 * gates * (1 - gates)
-            d_sums = np.concatenate([*d_gates, d_cell * admit * (1 - fresh**2)])
-            d_matrix += d_sums @ inputs.T
-            d_hidden, d_cell = matrix[:, : self.hidden].T @ d_sums, d_cell * keep
-        return np.append(d_matrix, output @ error)
-
-    def _forward(self, matrix: np.ndarray, changes: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
-        """The last hidden state of each window, and what each step keeps for the way back.
-
-        There is one ``matrix`` for all windows, or one for each.
+
+        # What does not depend on later steps is done for all steps at once, over the tape.
+        kept, through, admitted = keep.copy(), show * (1 - squashed**2), admit * (1 - fresh**2)
+        for gate, passed in (admit, fresh), (keep, old_cell), (show, squashed):
+            gate *= 1 - gate
+            gate *= passed
+            gate *= 2
+        fresh[:] = admitted
+        d_hidden, d_cell = np.outer(readout, error), np.zeros_like(output)
+        recurrent = matrix[:, : self.hidden].T.copy()
+        steps = (part[::-1] for part in (gates, admit, keep, show, fresh, through, kept))
+        for d_sums, d_admit, d_keep, d_show, d_fresh, slope, carried in zip(*steps, strict=True):
+            d_cell += d_hidden * slope
+            d_admit *= d_cell
+            d_keep *= d_cell
+            d_show *= d_hidden
+            d_fresh *= d_cell
+            d_cell *= carried
+            d_hidden = recurrent.dot(d_sums)
+        return np.append((gates @ inputs.transpose(0, 2, 1)).sum(axis=0), output @ error)
+
+    def _forward(
+        self, matrix: np.ndarray, changes: np.ndarray, taped: bool = False
+    ) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The last hidden state of each window, and a tape: inputs, gates, cells, squashed cells.
+
+        There is one ``matrix`` for all windows, or one for each. Unless ``taped`` for the way back,
+        every step overwrites the one before it.
         """
-        apply = np.matmul if matrix.ndim == 2 else partial(np.einsum, "wgi,iw->gw")
-        hidden, cell = np.zeros((2, self.hidden, len(changes)), matrix.dtype)
-        bias, steps = np.ones((1, len(changes)), matrix.dtype), []
-        for change in changes.T:
-            inputs = np.concatenate([hidden, change[None], bias])
-            # A shifted tanh is a logistic curve, so one call serves the gates and the new value.
-            activations = np.tanh(apply(matrix, inputs)).reshape(4, self.hidden, -1)
-            gates, fresh = 0.5 + 0.5 * activations[:3], activations[3]
-            old_cell, cell = cell, gates[1] * cell + gates[0] * fresh
-            squashed = np.tanh(cell)
-            hidden = gates[2] * squashed
-            steps.append((inputs, gates, fresh, old_cell, squashed))
-        return hidden, steps
+        apply = np.dot if matrix.ndim == 2 else partial(np.einsum, "wgi,iw->gw")
+        size, (windows, length) = self.hidden, changes.shape
+        memory = np.empty((length + 1 if taped else 1, 7 * size + 2, windows))
+        tape = np.split(memory, [size + 2, 5 * size + 2, 6 * size + 2], axis=1)
+        inputs, gates, cells, squashed = tape
+        memory[0], inputs[:, -1], exponents = 0, 1, -2 * matrix
+        admit, keep, show, fresh = np.split(gates, 4, axis=1)
+        with np.errstate(over="ignore"):
+            for step, change in enumerate(changes.T):
+                now, following = (step, step + 1) if taped else (0, 0)
+                inputs[now, size] = change
+                _logistic(apply(exponents, inputs[now], out=gates[now]))
+                cell = np.multiply(keep[now], cells[now], out=cells[following])
+                cell += admit[now] * _stretched(fresh[now])
+                value = _stretched(_logistic(np.multiply(cell, -2.0, out=squashed[now])))
+                np.multiply(show[now], value, out=inputs[following, :size])
+        return inputs[-1, :size].copy(), tape
 
     def _features(self, weights: np.ndarray, windows: np.ndarray, unit: float) -> np.ndarray:
         matrix, _ = self._unpack(weights)
@@ -126,5 +145,19 @@ class Lstm:
         return weights[: -self.hidden].reshape(4 * self.hidden, -1), weights[-self.hidden :]
 
 
+def _logistic(exponents: np.ndarray) -> np.ndarray:
+    """``1 / (1 + exp(x))``, in place."""
+    np.exp(exponents, out=exponents)
+    exponents += 1.0
+    return np.divide(1.0, exponents, out=exponents)
+
+
+def _stretched(values: np.ndarray) -> np.ndarray:
+    """Turn a logistic curve into a tanh, in place. That costs half as much as ``np.tanh``."""
+    values += values
+    values -= 1.0
+    return values
+
+
 def _slices(rows: np.ndarray) -> list[np.ndarray]:
     return [rows[at : at + _RUNS_AT_ONCE] for at in range(0, len(rows), _RUNS_AT_ONCE)]
