@@ -11,13 +11,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, rows_of, smallest_connected
-from tickloom.llm import line_dedup, line_search
+from tickloom.llm import line_dedup, line_search, links
 from tickloom.llm.arrays import mix
 from tickloom.llm.edit_distance import (
     BAND_EDITS,
     banded_distances,
     each_within_edits,
     edit_distance,
+    ends_within_edits,
     leading_edits,
     within_edits,
 )
@@ -108,6 +109,44 @@ def test_variants_join_through_their_original_without_meeting_each_other(writer)
     assert later == {at for at, text in enumerate(brute_force(texts)) if not text}
 
 
+def test_the_ends_rule_out_no_pair_within_its_limit(writer):
+    texts = ["", "", "a", "é" * 70]
+    for words in 1, 5, 20, 40, 90, 200:
+        for _ in range(40):
+            line, cut = writer.text(words), writer.randint(0, words)
+            variant = writer.reworded(line, writer.randint(0, words // 3))
+            texts += [line, writer.choice([variant, variant[cut:], variant[cut:] + line[:cut]])]
+    a, b = np.arange(len(texts)).reshape(-1, 2).T
+    distances = np.array([edit_distance(texts[x], texts[y]) for x, y in zip(a, b)])
+    assert ends_within_edits(texts, a, b, distances).all()
+    assert ends_within_edits(texts, b, a, distances).all()
+    assert all(within_edits(texts[x], texts[y], own) for x, y, own in zip(a, b, distances))
+
+
+def test_the_ends_count_each_edit_once(writer):
+    # The damage is made up for the test: a letter that no line has, close to both ends.
+    for size, edits in (60, 10), (300, 60), (900, 140), (2500, 400):
+        texts = []
+        for _ in range(40):
+            line = writer.text(size)[:size]
+            hit = set(writer.sample([*range(edits), *range(size - edits, size)], edits))
+            texts += [line, "".join("q" if at in hit else own for at, own in enumerate(line))]
+        a, b = np.arange(len(texts)).reshape(-1, 2).T
+        assert ends_within_edits(texts, a, b, np.full(40, edits)).all()
+        assert not ends_within_edits(texts, a, b, np.full(40, edits - 1)).any()
+
+
+def test_crowds_that_share_passages_do_not_multiply_their_texts(spark, writer, configure):
+    configure(BLOCK_NODES, 16)
+    passages = [writer.text(16) for _ in range(9)]
+    texts = [f"{writer.text(8)} {own} {writer.text(8)}" for own in passages for _ in range(40)]
+    texts += [f"{one} {other}" for one, other in zip(passages, passages[1:])]
+    texts += [writer.mistyped(text) for text in texts[::10]]
+    with mock.patch.object(links, "_verified", wraps=links._verified) as verified:
+        assert deduplicated(spark, texts) == brute_force(texts)
+    assert sum(call.args[0].count() for call in verified.call_args_list) < 1.5 * len(texts)
+
+
 def test_leading_edits_end_with_either_text():
     symbols = np.random.default_rng(0).integers(4, size=(2, 100, 8))
     planes = np.packbits([symbols & 1, symbols & 2], axis=3, bitorder="little")[..., 0]
@@ -189,6 +228,18 @@ def test_chains_and_crowds_match_brute_force(spark, writer, configure):
     assert (len(kept & set(chain)), len(kept & set(echoes))) == (1, 4)
 
 
+def test_a_crowd_without_links_is_verified_in_bounded_waves(spark, writer, configure):
+    configure(BLOCK_NODES, 16)
+    passage = writer.text(16)
+    texts = [f"{writer.text(8)} {passage} {writer.text(8)}" for _ in range(200)]
+    texts += [writer.mistyped(text) for text in texts[::5]]
+    configure(line_search.WAVE_BYTES, 400_000)
+    with mock.patch.object(links, "_verified", wraps=links._verified) as verified:
+        assert deduplicated(spark, texts) == brute_force(texts)
+    copies = [call.args[0].count() / len(texts) for call in verified.call_args_list]
+    assert max(copies) < 8 < 12 < sum(copies)
+
+
 def test_null_and_repeated_ids_keep_their_columns(spark):
     docs = rows_of(spark, [(None, "one\ntwo"), (7, "one\nthree"), (7, "one\nthree")])
     result = dedup_lines(docs)
