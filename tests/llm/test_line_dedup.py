@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import documents, rows_of, smallest_connected
 from tickloom.llm import line_dedup, line_search, links
 from tickloom.llm.arrays import mix
+from tickloom.llm.collisions import KEYS_PER_BUCKET
 from tickloom.llm.edit_distance import (
     BAND_EDITS,
     banded_distances,
@@ -168,6 +169,54 @@ def test_anchors_are_light_and_waves_change_no_result(spark, writer, configure):
     assert waves.call_count == 3
 
 
+def test_anchors_are_the_first_places_of_the_lowest_distinct_ranks(writer):
+    def plain_places(line: str, width: int) -> list[int]:
+        ring = np.array([ord(own) for own in f"{line} "], np.uint32)
+        ranks = line_search._stretches(np.resize(ring, (1, len(ring) + width)), width)[1]
+        firsts = np.unique(ranks[0, : len(ring)], return_index=True)[1]
+        return sorted(firsts[: line_search.ANCHORS].tolist())
+
+    texts = ["a", "é" * 500, *(writer.text(words) for words in range(1, 200))]
+    texts += ["tick tock " * count + writer.text(count // 4 + 1) for count in range(1, 100)]
+    codes, bounds = line_search.characters(*normalise(pa.array(texts)))
+    for width in 1, 5, 13:
+        found = [[] for _ in texts]
+        for part in range(3):
+            share = line_search.Share(width, part, 3)
+            own, entries, _ = line_search.anchors(codes, bounds[:-1], np.diff(bounds) - 1, share)
+            for line, before in zip(own, entries["before"].tolist(), strict=True):
+                found[line].append(before * line_search.PLACE_UNIT)
+        assert list(map(sorted, found)) == [plain_places(normal(text), width) for text in texts]
+
+
+def test_a_batch_passes_on_each_line_once_and_in_order_of_size(writer):
+    pool = [writer.text(words) for words in range(60, 0, -1)]
+    ids = list(range(100, 0, -1))
+    batch = pa.record_batch({"text": ["\n\n".join(pool)] * 100, "row_id": ids, "fingerprint": ids})
+    rows = pa.Table.from_batches(line_dedup._occurrences([batch])).to_pylist()
+    assert len(rows) == len(pool) * len(ids)
+    searched = [(row["row_id"], len(row["text"].decode()) - 1) for row in rows if row["text"]]
+    assert searched == sorted((1, len(line)) for line in pool)
+
+
+def test_a_pair_found_at_many_anchors_gives_one_row_per_line(spark, writer, configure):
+    configure(KEYS_PER_BUCKET, 200)
+    originals = [writer.text(60) for _ in range(20)]
+    texts = originals + [writer.mistyped(line) for line in originals]
+    rows = [(owner, f"{text} ".encode(), len(text)) for owner, text in enumerate(texts)]
+    table = spark.createDataFrame(rows, "owner long, text binary, size int")
+    found = sorted(line_search.candidate_buckets(table, 85).collect())
+    assert [row.owner for row in found] == list(range(len(texts)))
+    assert all(len(row["keys"]) == len(set(row["keys"])) for row in found)
+    assert all(set(a["keys"]) & set(b["keys"]) for a, b in zip(found, found[len(originals) :]))
+
+
+def test_copies_of_a_row_in_different_tasks_keep_the_same_lines(spark):
+    rows = [(7, "one\ntwo\none"), (3, "two"), (7, "one\ntwo\none"), (9, "\n?\n")]
+    docs = spark.sparkContext.parallelize(rows, len(rows)).toDF("doc_id long, text string")
+    assert sorted(dedup_lines(docs).collect()) == [(3, "two"), (7, "one"), (7, "one"), rows[3]]
+
+
 def test_each_block_is_the_majority_of_its_grams(writer):
     texts = ["", "ab", writer.text(10), writer.text(300), writer.randbytes(4000).hex()]
     blocks, _ = simhash_blocks(*normalise(pa.array(texts)))
