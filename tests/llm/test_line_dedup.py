@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from functools import partial
 from itertools import combinations
 from unittest import mock
 
@@ -21,6 +22,7 @@ from tickloom.llm.edit_distance import (
     edit_distance,
     ends_within_edits,
     leading_edits,
+    plainly_within_edits,
     within_edits,
 )
 from tickloom.llm.line_dedup import (
@@ -110,6 +112,75 @@ def test_variants_join_through_their_original_without_meeting_each_other(writer)
     assert later == {at for at, text in enumerate(brute_force(texts)) if not text}
 
 
+def test_lines_that_repeat_themselves_need_no_full_alignment():
+    line = "tick tock goes the clock " * 200
+    assert plainly_within_edits(f"one {line}two", f"six {line}ten", 30)
+
+
+def test_small_tiles_are_verified_together_and_stay_apart(writer):
+    tiles = []
+    for words in (2, 10, 40, 150) * 15:
+        line = writer.text(words)
+        changes = [writer.randint(1, words // 4 + 1) for _ in range(writer.randint(1, 5))]
+        tiles.append([line, *(writer.reworded(line, count) for count in changes)])
+    seats = [(tile, normal(text)) for tile, texts in enumerate(tiles * 2) for text in texts]
+    sketches, _ = simhash_blocks(
+        *normalise(pa.array([text for _, text in seats])), line_search.GRAM_BYTES
+    )
+    rows = [[] for _ in tiles * 2]
+    for node, (tile, text) in enumerate(seats):
+        names = dict.fromkeys(["node", "label", "side"], node)
+        rows[tile].append({**names, "text": text, "sketch": sketches[node].tobytes()})
+    judge = mock.Mock(wraps=partial(line_dedup._verifier, 85))
+    found = list(links._edges(rows, links.Joint(judge)))
+    expected = [
+        (x, y)
+        for (x, (here, a)), (y, (there, b)) in combinations(enumerate(seats), 2)
+        if here == there and 100 * edit_distance(a, b) <= 15 * max(len(a), len(b))
+    ]
+    nodes = range(len(seats))
+    assert smallest_connected(nodes, found) == smallest_connected(nodes, expected)
+    assert judge.call_count == 1
+
+
+def test_tiles_are_gathered_only_up_to_the_size_of_a_large_one():
+    for text, size, count in ("a", 2, 20_000), ("a", 700, 5), ("a" * 400_000, 2, 12):
+        gathered = list(links._gathered([[{"text": text}] * size] * count))
+        assert sum(len(rows) for rows, _ in gathered) == size * count
+        for rows, offsets in gathered:
+            assert offsets == list(range(0, len(rows) + 1, size))
+            assert len(rows) <= links.JOINT_ROWS
+            assert len(rows) * (size - 1) // 2 <= links.JOINT_PAIRS
+            assert len(rows) * len(text) <= 2 * links.BLOCK_BYTES
+
+
+def test_only_anchors_that_recur_near_their_place_are_searched():
+    def entries_at(*places: tuple[int, int, int, int]) -> np.ndarray:
+        entries = np.zeros(len(places), line_search.ENTRY)
+        entries["key"], entries["owner"], before, after = np.transpose(places)
+        entries["before"], entries["after"] = np.divide([before, after], line_search.PLACE_UNIT)
+        return entries
+
+    short = entries_at((7, 1, 115, 85), (7, 2, 0, 200), (7, 3, 100, 100), (7, 1, 115, 85))
+    assert line_search._shared(short, 85)[0]["owner"].tolist() == [3, 1]
+    assert sorted(line_search.candidates(short, 10, 85)["owner"].to_pylist()) == [1, 3]
+    size, key = 1 << 29, 2**32 - 1
+    places = [(key, 1, size // 16, size), (key, 2, size, 0), (key, 3, 0, size)]
+    huge = entries_at(*places, *((other, 4, 5, 5) for other in range(100)))
+    assert sorted(line_search.candidates(huge, 13, 85)["owner"].to_pylist()) == [1, 3]
+
+
+def test_the_tasks_of_a_wave_follow_its_anchors_and_not_its_files(spark, writer):
+    cores = spark.sparkContext.defaultParallelism
+    texts = [writer.text(60) for _ in range(4 * cores)]
+    rows = [(owner, f"{text} ".encode()) for owner, text in enumerate(texts)]
+    table = spark.createDataFrame(rows, "owner long, text binary").repartition(len(rows))
+    original = type(table).mapInArrow
+    with mock.patch.object(type(table), "mapInArrow", autospec=True, side_effect=original) as dealt:
+        line_search._search_wave(table, {line_search.Share(11): 48 * len(rows)}, 85)
+    assert dealt.call_args.args[0].rdd.getNumPartitions() == cores
+
+
 def test_the_ends_rule_out_no_pair_within_its_limit(writer):
     texts = ["", "", "a", "é" * 70]
     for words in 1, 5, 20, 40, 90, 200:
